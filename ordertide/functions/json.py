@@ -14,6 +14,7 @@ A field's *text* is a string's content, null for JSON null, and the JSON spellin
 """
 
 from collections.abc import Mapping
+from json import dumps
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -111,5 +112,5 @@ def json_string(text: Column) -> Column:
 
 def json_object(values: Mapping[str, Column]) -> Column:
     """An object made of values that are JSON already. A key whose value is SQL null is left out."""
-    pairs = [F.concat(json_string(F.lit(key)), F.lit(":"), value) for key, value in values.items()]
+    pairs = [F.concat(F.lit(f"{dumps(key)}:"), value) for key, value in values.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))

@@ -52,7 +52,8 @@ def predict_delivery_times(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Each order's `predicted_hours`, with its `actual_hours` if it has been delivered."""
     scored = _with_label_and_path(orders).withColumn("predicted_hours", F.lit(None).cast("double"))
     for depth in range(len(_LEAST_EXAMPLES)):
-        scored = lookup(scored.withColumn("node", F.slice("path", 1, depth)), model.select("node", "hours"), ["node"])
+        at_depth = scored.withColumn("node", F.slice("path", 1, depth))
+        scored = lookup(at_depth, model.select("node", "hours"), ["node"], stored_table=True)
         scored = scored.withColumn("predicted_hours", F.coalesce("hours", "predicted_hours")).drop("node", "hours")
     return scored.drop("path")
 

@@ -1,7 +1,8 @@
 """From changes and documents to the JSON messages that are published."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,32 @@ from ordertide.functions.values import is_absent
 from ordertide.schemas import LONG, TEXT, TIME, document_fields
 
 
-def encode_envelope(
-    operation: Column, captured_at: Column, document_id: Column, collection: Column, data: Column
-) -> Column:
+class Messages(NamedTuple):
+    """Messages to publish: one for each of `rows`, which name their `topic`, `document_id` and `change_id`.
+
+    `value` computes a row's bytes. It is an expression so that it runs once, after the rows have been placed.
+    A document's messages share a partition and follow `order` in it.
+    """
+
+    rows: DataFrame
+    value: Column
+    order: Sequence[str]
+
+
+def _quoted_time(time: Column, separator: str) -> Column:
+    return F.coalesce(F.concat(F.lit('"'), time_text(time, separator), F.lit('"')), F.lit("null"))
+
+
+def encode_envelope(operation: Column, captured_at: Column, collection: Column, data: Column) -> Column:
     """The envelope as UTF-8 JSON. `data` is JSON text and goes in as it is; if null, the key is left out."""
-    headers = {
-        "operation": operation,
-        "timestamp": time_text(captured_at, "T"),
-        "document_id": document_id,
-        "collection": collection,
+    envelope = {
+        "operation": json.json_string(operation),
+        "timestamp": _quoted_time(captured_at, "T"),
+        "document_id": json.json_string(F.col("document_id")),
+        "collection": json.json_string(collection),
+        "data": data,
     }
-    quoted = {name: json.json_string(text) for name, text in headers.items()}
-    return json.json_object({**quoted, "data": data}).cast("binary")
+    return json.json_object(envelope).cast("binary")
 
 
 def route_changes(changes: DataFrame, routes: Mapping[str, str]) -> DataFrame:
@@ -35,22 +50,25 @@ def route_changes(changes: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     return changes.where(collection.isin(*routes)).withColumn("topic", translate(collection, routes))
 
 
-def change_messages(routed: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """One message per routed change, keyed by document so that a document's changes share a partition.
+def change_messages(routed: DataFrame, clock: datetime | None = None) -> Messages:
+    """One message per routed change.
 
     An insert, update or replace carries its document: {} if the event had none, null if it was already gone.
     A delete carries null, and other operations no data at all.
     """
     operation, document = F.col("operation_type"), F.col("full_document")
-    image = F.when(document.isNull(), "{}").when(json.document_texts(document).isNull(), "null").otherwise(document)
+    is_object = json.document_texts(document).isNotNull()
+    image = F.when(document.isNull(), "{}").when(is_object, document).otherwise("null")
     data = F.when(operation.isin(*IMAGE_OPERATIONS), image).when(operation == "delete", "null")
-    document_id = F.coalesce("document_key._id", F.lit(""))
-    return routed.select(
+    rows = routed.select(
         "topic",
-        document_id.cast("binary").alias("msg_key"),
-        encode_envelope(operation, now(clock), document_id, F.coalesce("ns.coll", F.lit("")), data).alias("msg_value"),
         "change_id",
+        operation,
+        document,
+        F.coalesce("document_key._id", F.lit("")).alias("document_id"),
+        F.coalesce("ns.coll", F.lit("")).alias("collection"),
     )
+    return Messages(rows, encode_envelope(operation, now(clock), F.col("collection"), data), ["change_id"])
 
 
 def document_json(documents: DataFrame) -> Column:
@@ -59,7 +77,7 @@ def document_json(documents: DataFrame) -> Column:
     def encoded(field: StructField) -> Column:
         value = F.col(field.name)
         if field.dataType == TIME:
-            return json.json_string(time_text(value))
+            return _quoted_time(value, " ")
         if field.dataType == TEXT:
             return json.json_string(value)
         return F.coalesce(value.cast("string"), F.lit("null"))
@@ -68,13 +86,8 @@ def document_json(documents: DataFrame) -> Column:
     return json.json_object({"_id": json.json_string(F.col("document_id")), **fields})
 
 
-def snapshot_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> DataFrame:
-    """One insert message per stored document."""
-    document_id = F.col("document_id")
-    envelope = encode_envelope(F.lit("insert"), now(clock), document_id, F.lit(collection), document_json(documents))
-    return documents.select(
-        F.lit(topic).alias("topic"),
-        document_id.cast("binary").alias("msg_key"),
-        envelope.alias("msg_value"),
-        F.lit(None).cast(LONG).alias("change_id"),
-    )
+def snapshot_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
+    """One insert message per stored document, in storage order."""
+    rows = documents.withColumns({"topic": F.lit(topic), "change_id": F.lit(None).cast(LONG)})
+    envelope = encode_envelope(F.lit("insert"), now(clock), F.lit(collection), document_json(documents))
+    return Messages(rows, envelope, ["document_id"])

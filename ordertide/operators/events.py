@@ -1,5 +1,7 @@
 """Order events: the inserts and updates that the warehouse loads, flattened to typed columns."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,33 @@ def is_event() -> Column:
 
 def flatten_payload(decoded: DataFrame) -> DataFrame:
     """Add EVENT_COLUMNS to decoded records, and the UNREADABLE flags for values that didn't convert."""
+    texts, conversions, flags = _flattening()
+    # A generator, so that the constraint checks test the converted values instead of converting again.
+    return decoded.withColumns(texts).select("*", F.inline(F.array(conversions))).withColumns(flags)
+
+
+@cache
+def _flattening() -> tuple[dict[str, Column], Column, dict[str, Column]]:
     data = F.col("data")
-    typed = F.struct(
-        F.col("operation").alias("cdc_operation"),
-        payload("order_id").alias("order_id"),
-        payload("customer_id").alias("customer_id"),
-        readable_amount(field_or(data, "amount", str(DEFAULT_AMOUNT))).alias("amount"),
-        field_or(data, "status", DEFAULT_STATUS).alias("status"),
-        readable_time(payload("created_at")).alias("order_created_at"),
-        readable_time(payload("updated_at")).alias("order_updated_at"),
+    texts = {
+        "cdc_operation": F.col("operation"),
+        "order_id": payload("order_id"),
+        "customer_id": payload("customer_id"),
+        "status": field_or(data, "status", DEFAULT_STATUS),
+        "amount_text": field_or(data, "amount", str(DEFAULT_AMOUNT)),
+        "created_at_text": payload("created_at"),
+        "updated_at_text": payload("updated_at"),
+    }
+    conversions = F.struct(
+        readable_amount(F.col("amount_text")).alias("amount"),
+        readable_time(F.col("created_at_text")).alias("order_created_at"),
+        readable_time(F.col("updated_at_text")).alias("order_updated_at"),
     )
     flags = {
-        UNREADABLE[field]: F.col(column).isNull() & payload(field).isNotNull()
+        UNREADABLE[field]: F.col(column).isNull() & F.col(f"{field}_text").isNotNull()
         for field, column in _CONVERTED.items()
     }
-    # A generator, so that the constraint checks test these values instead of converting them again.
-    return decoded.select("*", F.inline(F.array(typed))).withColumns(flags)
+    return texts, conversions, flags
 
 
 def order_events(records: DataFrame) -> DataFrame:

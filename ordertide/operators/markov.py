@@ -68,7 +68,7 @@ def _iterate(moves: DataFrame, goal: str) -> DataFrame:
     )
     while not reached.where(F.col("gain") > F.col("probability") * _TOLERANCE).isEmpty():
         gain = F.col("odds") * F.col("gain")
-        arrivals = lookup(odds, reached, ["state"], "inner").select("source", gain, gain)
+        arrivals = lookup(odds, reached, ["state"], "inner", stored_table=True).select("source", gain, gain)
         reached = materialize(
             reached.withColumn("gain", F.lit(0.0))
             .union(arrivals)

@@ -5,6 +5,8 @@ A *message* is a record whose value is UTF-8 text of exactly one JSON object wit
 message with a payload and a document id; a *deletion* is a delete message with a document id.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,17 @@ def decode_records(records: DataFrame) -> DataFrame:
     * `data`: the map of field texts if data is an object; `data_type`: its JSON type, or "absent".
     * `parse_fault`: null for a message, else "bad_encoding", "bad_json" or "no_operation".
     """
+    # As a generator, the parser runs once per row. As a projection, it would be copied into later filters.
+    return spread(records, POSITION).select("*", F.inline(F.array(_envelope())))
+
+
+@cache
+def _envelope() -> Column:
     text = message_text()
-    envelope = F.coalesce(
+    return F.coalesce(
         let(json.parse_plain(text, _ENVELOPE), _plain_envelope),
         let(json.members(json.mark_scalars(text)), lambda members: _any_envelope(members, text)),
     )
-    # As a generator, the parser runs once per row. As a projection, it would be copied into later filters.
-    return spread(records, POSITION).select("*", F.inline(F.array(envelope)))
 
 
 def _plain_envelope(parsed: Column) -> Column:
@@ -84,9 +90,15 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return decode_records(records).where(F.col("parse_fault").isNull())
 
 
-def marked_data() -> Column:
-    """The message's data with its JSON types intact, for `json.members` and `json.value_text`."""
-    return json.members(json.mark_scalars(message_text()))["data"]
+def data_json() -> Column:
+    """The message's data object as JSON, with numbers spelled as they were sent.
+
+    Publishers put data last. If what follows its key is one whole object, that stretch of text is the answer.
+    """
+    text = message_text()
+    tail = F.regexp_extract(text, r'(?s)^[^\\]*?"data":\s*(\{.*)\}\z', 1)
+    as_sent = let(tail, lambda candidate: F.when(json.parse_plain(candidate).isNotNull(), candidate))
+    return F.coalesce(as_sent, let(json.members(json.mark_scalars(text))["data"], json.value_text))
 
 
 def payload(name: str) -> Column:
@@ -149,7 +161,7 @@ def envelope_table(records: DataFrame) -> DataFrame:
             "document_id",
             "collection",
             F.sort_array(F.map_keys("data")).alias("data_fields"),
-            F.when(F.col("data_type") == "object", let(marked_data(), json.value_text)).alias("data"),
+            F.when(F.col("data_type") == "object", data_json()).alias("data"),
         )
         .dropDuplicates(POSITION)
     )

@@ -4,17 +4,20 @@ Each warehouse row remembers the sequences of its first and last event. Merging
 however the events are split into batches, in whatever order these come, and however often one is repeated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.schemas import ARRIVAL_ORDER, LONG, TIME, struct_of
+from ordertide.operators.merge import net_upserts
+from ordertide.schemas import ARRIVAL_ORDER, LONG, SET_ONCE, TIME, struct_of
 
 # A later generation comes after all of an earlier one. A revision is a repair of the row that an event left.
 # A null sequence, as in rows that the table started with, is before all others.
 SEQUENCE = struct_of(generation=LONG, appended_at=TIME, partition_id=LONG, record_offset=LONG, revision=LONG)
 
+FROM_FIRST_EVENT = [*SET_ONCE, "first_sequence"]
+
 Sequencing = Callable[[int], Column]
 
 
@@ -36,3 +39,9 @@ def revised(sequence: Column) -> Column:
     """The place right after `sequence`: later than its event, earlier than the next one."""
     parts = {name: sequence[name] for name in SEQUENCE.fieldNames()}
     return _sequence(**parts | {"revision": F.zeroifnull(sequence["revision"]) + 1})
+
+
+def net_changes(events: DataFrame, *aggregates: Column, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+    """One row per order from its events, with the `first_sequence` and `last_sequence` among them."""
+    tracked = events.withColumn("first_sequence", F.col("sequence")).withColumnRenamed("sequence", "last_sequence")
+    return net_upserts(tracked, keys, FROM_FIRST_EVENT, ["first_sequence"], ["last_sequence"], *aggregates)

@@ -43,21 +43,27 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, costly_rows: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    costly_rows: bool = False,
+    stored_table: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key. `how` is left, inner, left_semi or left_anti.
 
     A small table is broadcast. With a large one, rows of ordinary keys take a shuffle join, while rows of
     heavy keys stay where they are and receive their few table rows by broadcast. That reads `rows` three
-    times; set `costly_rows` to have them computed once.
+    times; set `costly_rows` to have them computed once. Set `stored_table` if `table` is a plain scan.
     """
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-
-    # Estimates ignore how far filters and aggregates shrink a table, so measure it before giving up.
-    table = materialize(table)
-    if fits_broadcast(table):
+    small = fits_broadcast(table)
+    if not small and not stored_table:
+        # Estimates ignore how far filters and aggregates shrink a table, so measure it before giving up.
+        table = materialize(table)
+        small = fits_broadcast(table)
+    if small:
         return rows.join(F.broadcast(table), keys, how)
 
     if costly_rows:

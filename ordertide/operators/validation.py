@@ -4,6 +4,7 @@ Events are checked one by one before they are merged, so a bad event never hides
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ordertide.functions.values import cut, exceeds
 from ordertide.operators.customers import with_customer
 from ordertide.operators.events import EVENT_COLUMNS, UNREADABLE, flatten_payload, is_loaded_operation
 from ordertide.operators.messages import decode_records, has_payload, payload
+from ordertide.operators.skew import fits_broadcast, lookup
 from ordertide.schemas import REQUIRED, WIDTHS
 
 ACCEPTED = "accepted"
@@ -30,11 +32,12 @@ REJECT_STAGES = {
     "bad_time": "write",
 }
 
-Enrichment = Callable[[DataFrame], DataFrame]
+# Adds customer_name and customer_tier to events, from a table with customer_id, name and tier.
+Enrichment = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def looked_up_in(customers: DataFrame) -> Enrichment:
-    return lambda events: with_customer(events, customers, costly_rows=True)
+def look_up_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_customer(events, customers, costly_rows=True)
 
 
 def is_accepted() -> Column:
@@ -50,22 +53,31 @@ def check_constraints(events: DataFrame, decided: Column | None = None) -> DataF
 
     Rows for which `decided` is not null keep that outcome.
     """
+    outcome = _verdict() if decided is None else F.coalesce(decided, _verdict())
+    fitted = {name: cut(F.col(name), width) for name, width in WIDTHS.items()}
+    return events.withColumns({"outcome": outcome, **fitted})
+
+
+@cache
+def _verdict() -> Column:
     missing = {name: F.col(name).isNull() for name in REQUIRED}
     missing["amount"] &= ~F.col(UNREADABLE["amount"])
-    verdict = first_that_holds(
+    return first_that_holds(
         missing_value=any_of(missing.values()),
         too_long=any_of(exceeds(F.col(name), width) for name, width in WIDTHS.items()),
         bad_amount=F.col(UNREADABLE["amount"]),
         bad_time=F.col(UNREADABLE["created_at"]) | F.col(UNREADABLE["updated_at"]),
         accepted=F.lit(True),
     )
-    outcome = verdict if decided is None else F.coalesce(decided, verdict)
-    fitted = {name: cut(F.col(name), width) for name, width in WIDTHS.items()}
-    return events.withColumns({"outcome": outcome, **fitted})
 
 
 def check_records(
-    records: DataFrame, enrich: Enrichment, extra_fields: Sequence[str] = (), *, keep_bytes: bool = True
+    records: DataFrame,
+    customers: DataFrame,
+    *,
+    enrich: Enrichment = look_up_customers,
+    extra_fields: Sequence[str] = (),
+    keep_bytes: bool = True,
 ) -> DataFrame:
     """Every row of `records` with its `outcome` and, for events, the values that the warehouse would store.
 
@@ -81,11 +93,29 @@ def check_records(
         ),
     )
     events = flatten_payload(decode_records(records)).select(
-        *(name for name in records.columns if keep_bytes or name != "msg_value"),
+        *records.columns,
         *EVENT_COLUMNS,
         *UNREADABLE.values(),
         F.array(*map(payload, extra_fields)).cast("array<string>").alias("extra_values"),
         early_outcome.alias("outcome"),
     )
-    checked = check_constraints(enrich(events), F.col("outcome")).drop(*UNREADABLE.values())
-    return checked.withColumn("msg_value", F.when(is_rejected(), F.col("msg_value"))) if keep_bytes else checked
+    if not keep_bytes:
+        events = events.drop("msg_value")
+    elif not fits_broadcast(customers.select("customer_id", "name", "tier")):
+        events = _shed_bytes(events, customers)
+    return check_constraints(enrich(events, customers), F.col("outcome")).drop(*UNREADABLE.values())
+
+
+def _shed_bytes(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Drop the raw bytes of events that can't be rejected, ahead of a customer join that will shuffle.
+
+    An event that is sound in itself fails only if its customer's name or tier is too long, which is rare.
+    """
+    overlong = exceeds(F.col("name"), WIDTHS["customer_name"]) | exceeds(F.col("tier"), WIDTHS["customer_tier"])
+    suspects = customers.where(overlong).select("customer_id", F.lit(True).alias("suspect")).distinct()
+    marked = lookup(events, suspects, ["customer_id"], costly_rows=True)
+
+    no_customer = dict.fromkeys(["customer_name", "customer_tier"], F.lit(""))
+    may_fail = F.col("suspect") | F.coalesce("outcome", _verdict()).isin(*REJECT_STAGES)
+    lightened = marked.withColumns(no_customer).withColumn("msg_value", F.when(may_fail, F.col("msg_value")))
+    return lightened.select(*events.columns)

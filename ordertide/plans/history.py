@@ -149,7 +149,8 @@ def _order_changes(feed: DataFrame, *operations: str) -> DataFrame:
 def attach_current_documents(feed: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order update with its document as it is now, for feeds that carry only keys."""
     updates = _order_changes(feed, "update").select("change_id", "document_id").distinct()
-    joined = lookup(updates, orders.drop("absent_fields").withColumn("found", F.lit(True)), ["document_id"])
+    documents = orders.drop("absent_fields").withColumn("found", F.lit(True))
+    joined = lookup(updates, documents, ["document_id"], costly_rows=True, stored_table=True)
     return joined.withColumn("found", F.col("found").isNotNull())
 
 

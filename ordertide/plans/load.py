@@ -4,44 +4,49 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.expressions import translate
 from ordertide.functions.times import moment, now
-from ordertide.operators.sequence import Sequencing, by_arrival
+from ordertide.operators.sequence import Sequencing, by_arrival, net_changes
 from ordertide.operators.validation import (
+    FILTERED,
     REJECT_STAGES,
     Enrichment,
     check_records,
     is_accepted,
     is_rejected,
-    looked_up_in,
+    look_up_customers,
 )
-from ordertide.schemas import ARRIVAL_ORDER, POSITION
-from ordertide.session import cached
+from ordertide.schemas import ARRIVAL_ORDER, POSITION, TOPIC_RECORD, WAREHOUSE_COLUMNS
+from ordertide.session import materialize, scratch_scope
 from ordertide.sources.files import Journal
 from ordertide.sources.tables import Batch, Table
-from ordertide.sources.warehouse import QUARANTINED_RECORD, OrderSink
+from ordertide.sources.warehouse import OrderSink
 
 log = logging.getLogger(__name__)
 
 
 def accepted_events(records: DataFrame, customers: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """The events that a load would apply, with their `sequence`. Repeated records are still repeated."""
-    accepted = check_records(records, looked_up_in(customers), keep_bytes=False).where(is_accepted())
-    return accepted.withColumns({"processed_at": now(clock), "sequence": by_arrival(0)})
+    """The events that a load would apply, with arrival and `sequence`. Repeated records are still repeated."""
+    accepted = check_records(records, customers, keep_bytes=False).where(is_accepted())
+    stamped = accepted.withColumn("processed_at", now(clock))
+    return stamped.select(*WAREHOUSE_COLUMNS, *ARRIVAL_ORDER, by_arrival(0).alias("sequence"))
 
 
-def rejects(checked: DataFrame) -> DataFrame:
-    """The quarantine's rows for checked records."""
-    return (
-        checked.where(is_rejected())
-        .withColumns({"reason": F.col("outcome"), "stage": translate(F.col("outcome"), REJECT_STAGES)})
-        .to(QUARANTINED_RECORD)
-        .dropDuplicates(POSITION)
-    )
+def _reject() -> Column:
+    outcome = F.col("outcome")
+    stage = translate(outcome, REJECT_STAGES)
+    return F.struct(*TOPIC_RECORD.names, "sequence", stage.alias("stage"), outcome.alias("reason"))
+
+
+def find_rejects(records: DataFrame, customers: DataFrame) -> DataFrame:
+    """The records that a load would quarantine, each once, with stage and reason."""
+    rejected = check_records(records, customers).where(is_rejected()).withColumn("sequence", by_arrival(0))
+    return rejected.select(_reject().alias("reject")).select("reject.*").dropDuplicates(POSITION)
 
 
 def report_rejects(quarantined: DataFrame) -> dict[str, int]:
@@ -51,6 +56,13 @@ def report_rejects(quarantined: DataFrame) -> dict[str, int]:
     return counts
 
 
+class Settlement(NamedTuple):
+    """What a batch of records comes to: one net change per order, and the distinct rejected records."""
+
+    changes: DataFrame
+    rejects: DataFrame
+
+
 @dataclass(frozen=True)
 class OrderLoad:
     """The steps from topic records to warehouse rows, shared by batch and streaming jobs.
@@ -64,28 +76,50 @@ class OrderLoad:
     customers: Callable[[], DataFrame]
     clock: datetime | None = None
     sequencing: Sequencing = by_arrival
-
-    def check(self, records: DataFrame, enrich: Enrichment | None = None) -> DataFrame:
-        """`records` with their outcome and warehouse values. A record that has a `sequence` keeps it."""
-        checked = check_records(records, enrich or looked_up_in(self.customers()), self.warehouse.extra_fields())
-        if "sequence" not in records.columns:
-            checked = checked.withColumn("sequence", self.sequencing(self.warehouse.generation()))
-        return checked.withColumn("processed_at", now(self.clock))
-
-    def store(self, checked: DataFrame, batch: Batch | None = None) -> None:
-        self.quarantine.append(rejects(checked), batch)
-        self.warehouse.upsert(checked.where(is_accepted()), batch)
+    enrich: Enrichment = look_up_customers
+
+    def settle(self, records: DataFrame, *per_order: Column) -> Settlement:
+        """Work out a batch, with further aggregates `per_order`. Records that have a `sequence` keep it.
+
+        One scan and one shuffle serve both outputs: accepted events are grouped by order and rejects by
+        position, in the same aggregate. Only its much smaller result is staged.
+        """
+        extra_fields = self.warehouse.extra_fields()
+        checked = check_records(records, self.customers(), enrich=self.enrich, extra_fields=extra_fields)
+        sequence = F.col("sequence") if "sequence" in records.columns else self.sequencing(self.warehouse.generation())
+        rows = (
+            checked.where(~F.col("outcome").isin(*FILTERED))
+            .withColumns({"sequence": sequence, "processed_at": now(self.clock)})
+            .withColumns(
+                {
+                    "order_id": F.when(is_accepted(), F.col("order_id")),
+                    "position": F.when(~is_accepted(), F.struct(*POSITION)),
+                    "reject": F.when(~is_accepted(), _reject()),
+                }
+            )
+            .select(*WAREHOUSE_COLUMNS, "extra_values", "sequence", "position", "reject")
+        )
+        net = materialize(net_changes(rows, *per_order, keys=["order_id", "position"]))
+        return Settlement(
+            changes=net.where(F.col("order_id").isNotNull()).drop("position", "reject"),
+            rejects=net.where(F.col("order_id").isNull()).select("reject.*"),
+        )
+
+    def store(self, settled: Settlement, batch: Batch | None = None) -> None:
+        self.quarantine.append(settled.rejects, batch)
+        self.warehouse.upsert(settled.changes, batch)
 
     def apply(self, records: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert the good records and quarantine the bad ones, parsing each once."""
-        with cached(self.check(records)) as checked:
-            self.store(checked, batch)
+        """Upsert the good records and quarantine the bad ones."""
+        with scratch_scope():
+            self.store(self.settle(records), batch)
 
     def rebuild(self, records: DataFrame) -> None:
         """Replace warehouse and quarantine by what `records` alone give."""
-        with cached(self.check(records)) as checked:
-            self.quarantine.replace(rejects(checked))
-            self.warehouse.replace(checked.where(is_accepted()))
+        with scratch_scope():
+            settled = self.settle(records)
+            self.quarantine.replace(settled.rejects)
+            self.warehouse.replace(settled.changes)
 
 
 def load_next_records(records: DataFrame, load: OrderLoad, limit: int, state: str) -> None:

@@ -14,7 +14,7 @@ from ordertide.functions.values import money_sum
 from ordertide.operators.messages import has_payload, message_text, parse_messages, payload, sent_at, spread
 from ordertide.operators.ordered import find_gaps
 from ordertide.operators.skew import lookup
-from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected, looked_up_in
+from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected
 from ordertide.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT, POSITION, document_fields
 
 _PARTITION = ["topic", "partition_id"]
@@ -27,7 +27,7 @@ def _day():
 
 def account_for_records(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day and partition, how many records the load accepts, rejects and filters. The three add up."""
-    checked = check_records(records, looked_up_in(customers), keep_bytes=False)
+    checked = check_records(records, customers, keep_bytes=False)
     distinct = checked.groupBy(_day(), *POSITION, "outcome", "amount").count()
     return distinct.groupBy("day", "partition_id").agg(
         F.count("*").alias("records"),

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.expressions import any_of
@@ -11,33 +11,36 @@ from ordertide.functions.values import cut, exceeds
 from ordertide.operators.customers import with_customer
 from ordertide.operators.events import snapshot_events
 from ordertide.operators.merge import net_upserts
-from ordertide.operators.sequence import by_arrival
+from ordertide.operators.sequence import FROM_FIRST_EVENT, by_arrival, net_changes
 from ordertide.operators.validation import check_constraints, is_accepted
-from ordertide.plans.load import OrderLoad, accepted_events, rejects
-from ordertide.schemas import POSITION, SET_ONCE, WAREHOUSE_COLUMNS, WIDTHS
+from ordertide.plans.load import OrderLoad, accepted_events
+from ordertide.schemas import SET_ONCE, WAREHOUSE_COLUMNS, WIDTHS
 from ordertide.session import cached, materialize
 from ordertide.sources.tables import Table
-from ordertide.sources.warehouse import Warehouse, collapse_events
+from ordertide.sources.warehouse import Warehouse
 
 
 def upsert_with_report(records: DataFrame, load: OrderLoad) -> DataFrame:
     """Load `records` into a Parquet warehouse as one batch; return each row written, with what it replaced."""
     warehouse: Warehouse = load.warehouse
     before = warehouse.version()
-    checked = materialize(load.check(records))
-    load.store(checked)
-
-    events = _events_per_order(checked, "events")
-    old = warehouse.read(before).select(
-        "order_id", F.col("status").alias("old_status"), F.col("amount").alias("old_amount"), F.lit(True).alias("known")
+    settled = load.settle(records, _count_events("events"))
+    load.store(settled)
+
+    old = warehouse.read(before).select("order_id", F.struct("status", "amount").alias("old"))
+    written = warehouse.written_since(before).join(settled.changes.select("order_id", "events"), "order_id")
+    return written.join(old, "order_id", "left").select(
+        *WAREHOUSE_COLUMNS,
+        F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("action"),
+        "events",
+        F.col("old.status").alias("old_status"),
+        F.col("old.amount").alias("old_amount"),
     )
-    action = F.when(F.col("known"), "updated").otherwise("inserted")
-    report = warehouse.written_since(before).join(events, "order_id").join(old, "order_id", "left")
-    return report.select(*WAREHOUSE_COLUMNS, action.alias("action"), "events", "old_status", "old_amount")
 
 
-def _events_per_order(checked: DataFrame, name: str) -> DataFrame:
-    return checked.where(is_accepted()).groupBy("order_id").agg(F.count_distinct(*POSITION).alias(name))
+def _count_events(name: str) -> Column:
+    """An order's distinct events: copies of a record share their sequence."""
+    return F.count_distinct("last_sequence").alias(name)
 
 
 def upsert_newest(events: DataFrame, warehouse: Warehouse) -> None:
@@ -50,7 +53,7 @@ def upsert_newest(events: DataFrame, warehouse: Warehouse) -> None:
     winners = net_upserts(
         events.select(*WAREHOUSE_COLUMNS, version.alias("version"), sequence.alias("first_sequence")),
         ["order_id"],
-        [*SET_ONCE, "first_sequence"],
+        FROM_FIRST_EVENT,
         ["first_sequence"],
         ["version", "first_sequence"],
         F.max("first_sequence").alias("last_arrival"),
@@ -66,7 +69,7 @@ def restore_as_of(records: DataFrame, customers: DataFrame, warehouse: Warehouse
     """Roll an old copy of the warehouse forward to `until`, as if each record had been loaded on arrival."""
     events = accepted_events(records.where(F.col("appended_at") < moment(until)), customers)
     arrived = {"processed_at": F.col("appended_at"), "sequence": by_arrival(warehouse.generation())}
-    warehouse.upsert(events.withColumns(arrived))
+    warehouse.upsert(net_changes(events.withColumns(arrived)))
     warehouse.compact()
 
 
@@ -109,7 +112,7 @@ def replay_quarantine(load: OrderLoad) -> DataFrame:
 
     Each event has kept its sequence, so it takes its original place and never overwrites a newer one.
     """
-    checked = materialize(load.check(load.quarantine.read().drop("stage", "reason")))
-    load.warehouse.upsert(checked.where(is_accepted()))
-    load.quarantine.replace(rejects(checked))
-    return _events_per_order(checked, "recovered_events")
+    settled = load.settle(load.quarantine.read().drop("stage", "reason"), _count_events("recovered_events"))
+    load.warehouse.upsert(settled.changes)
+    load.quarantine.replace(settled.rejects)
+    return settled.changes.select("order_id", "recovered_events")

@@ -86,7 +86,7 @@ def snapshot_publish(
     """Publish every stored order as an insert, giving new consumers the starting point that capture lacks."""
     work = Workspace(spark, data_dir, out)
     topics = work.topics()
-    topics.publish(snapshot_messages(work.read("order_docs"), ORDERS, ORDER_TOPIC, clock), ["msg_key"], clock)
+    topics.publish(snapshot_messages(work.read("order_docs"), ORDERS, ORDER_TOPIC, clock), clock)
     return decode_records(topics.read(ORDER_TOPIC)).select(
         "document_id",
         "topic",

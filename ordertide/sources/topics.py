@@ -1,10 +1,9 @@
 """Topics, on a Kafka cluster or as Parquet folders with the same rows.
 
-Messages to publish have the columns `topic`, `msg_key`, `msg_value` and `change_id`, the feed position of the
-change that they carry, if any.
+Records are keyed by document id, and carry the `change_id` of the change in them, if there is one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ordertide.functions.expressions import translate
 from ordertide.functions.times import now
+from ordertide.operators.envelopes import Messages
 from ordertide.operators.merge import unseen
 from ordertide.operators.ordered import number_rows
 from ordertide.schemas import LONG, TIME, TOPIC_RECORD
@@ -27,8 +27,7 @@ _END_OFFSETS = "_end_offsets.json"
 
 
 class Topics(Protocol):
-    def publish(self, messages: DataFrame, order: Sequence[str], clock: datetime | None = None) -> None:
-        """Append `messages` so that those with one key follow `order`."""
+    def publish(self, messages: Messages, clock: datetime | None = None) -> None: ...
 
     def unpublished(self, changes: DataFrame) -> DataFrame:
         """One row for each `change_id` that is not known to be published."""
@@ -50,14 +49,19 @@ class FileTopics:
         self._folder = Folder(spark, location)
         self._folder.create()
 
-    def publish(self, messages: DataFrame, order: Sequence[str], clock: datetime | None = None) -> None:
+    def publish(self, messages: Messages, clock: datetime | None = None) -> None:
         segments = self._segments()
         ends = self._folder.read_json(f"segment={segments}/{_END_OFFSETS}") if segments else {}
         partition = F.concat_ws("/", "topic", "partition_id")
 
-        placed = messages.withColumn("partition_id", F.pmod(F.xxhash64("msg_key"), self.partitions))
-        records = number_rows(placed, order, "index", keys=["topic", "partition_id"]).withColumns(
-            {"record_offset": F.col("index") + F.zeroifnull(translate(partition, ends)), "appended_at": now(clock)}
+        placed = messages.rows.withColumn("partition_id", F.pmod(F.xxhash64("document_id"), self.partitions))
+        records = number_rows(placed, messages.order, "index", keys=["topic", "partition_id"]).withColumns(
+            {
+                "record_offset": F.col("index") + F.zeroifnull(translate(partition, ends)),
+                "appended_at": now(clock),
+                "msg_key": F.col("document_id").cast("binary"),
+                "msg_value": messages.value,
+            }
         )
         draft = f"_draft-{uuid4().hex}"
         records.to(PUBLISHED_RECORD).write.partitionBy("topic").parquet(self._folder.locate(draft))
@@ -98,10 +102,8 @@ class KafkaTopics:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], clock: datetime | None = None) -> None:
-        by_key = ["topic", "msg_key", *order]
-        rows = to_kafka_rows(messages.repartitionByRange(*by_key).sortWithinPartitions(*by_key))
-        rows.write.format("kafka").options(**self._connection()).save()
+    def publish(self, messages: Messages, clock: datetime | None = None) -> None:
+        to_kafka_rows(messages).write.format("kafka").options(**self._connection()).save()
 
     def unpublished(self, changes: DataFrame) -> DataFrame:
         return changes.dropDuplicates(["change_id"])
@@ -119,12 +121,13 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def to_kafka_rows(messages: DataFrame) -> DataFrame:
+def to_kafka_rows(messages: Messages) -> DataFrame:
     change_id = F.col("change_id").cast("string").cast("binary")
-    return messages.select(
+    by_document = ["topic", "document_id", *messages.order]
+    return messages.rows.repartitionByRange(*by_document).sortWithinPartitions(*by_document).select(
         "topic",
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
+        F.col("document_id").cast("binary").alias("key"),
+        messages.value.alias("value"),
         F.array(F.struct(F.lit("change_id").alias("key"), change_id.alias("value"))).alias("headers"),
     )
 

@@ -2,24 +2,23 @@
 
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ordertide.functions.times import month_start
 from ordertide.operators.merge import earliest, net_upserts
-from ordertide.operators.sequence import SEQUENCE, revised
-from ordertide.schemas import POSITION, SET_ONCE, TEXT, TOPIC_RECORD, WAREHOUSE_COLUMNS, WAREHOUSE_ORDER, struct_of
+from ordertide.operators.sequence import FROM_FIRST_EVENT, SEQUENCE, revised
+from ordertide.schemas import POSITION, TEXT, TOPIC_RECORD, WAREHOUSE_ORDER, struct_of
 from ordertide.sources.tables import WRITE_NUMBER, Batch, KeyedTable
 
 _TRACKING = struct_of(first_sequence=SEQUENCE, last_sequence=SEQUENCE)
-_SET_ONCE = [*SET_ONCE, "first_sequence"]
 
 QUARANTINED_RECORD = StructType([*TOPIC_RECORD, *struct_of(sequence=SEQUENCE, stage=TEXT, reason=TEXT)])
 
 
 class OrderSink(Protocol):
-    """What the load needs of a warehouse, whether in files or in a database."""
+    """What the load needs of a warehouse, in files or in a database. `changes` come from `net_changes`."""
 
     def generation(self) -> int: ...
 
@@ -27,21 +26,15 @@ class OrderSink(Protocol):
 
     def extra_fields(self) -> list[str]: ...
 
-    def upsert(self, events: DataFrame, batch: Batch | None = None) -> None: ...
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None: ...
 
-    def replace(self, events: DataFrame) -> None: ...
-
-
-def collapse_events(events: DataFrame, *aggregates: Column, extra: tuple[Column, ...] = ()) -> DataFrame:
-    """One row per order from accepted events, with the sequences of its first and last one."""
-    tracked = events.select(*WAREHOUSE_COLUMNS, *extra, *(F.col("sequence").alias(n) for n in _TRACKING.names))
-    return net_upserts(tracked, ["order_id"], _SET_ONCE, ["first_sequence"], ["last_sequence"], *aggregates)
+    def replace(self, changes: DataFrame) -> None: ...
 
 
 def merge_orders(rows: DataFrame) -> DataFrame:
     """Merge stored versions of each order. Of two writes of one event the earlier stands."""
     write = F.zeroifnull(WRITE_NUMBER)
-    return net_upserts(rows, ["order_id"], _SET_ONCE, ["first_sequence", write], ["last_sequence", -write])
+    return net_upserts(rows, ["order_id"], FROM_FIRST_EVENT, ["first_sequence", write], ["last_sequence", -write])
 
 
 class Warehouse:
@@ -69,13 +62,12 @@ class Warehouse:
         """The rows inserted or overwritten after `version`, as they stand now."""
         return self.table.written_since(version).drop(*_TRACKING.names)
 
-    def upsert(self, events: DataFrame, batch: Batch | None = None) -> None:
-        """Merge accepted events: new orders are inserted, known ones keep SET_ONCE and take all else."""
-        self.table.append(self._collapse(events), batch)
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Merge net changes: new orders are inserted, known ones keep SET_ONCE and take all else."""
+        self.table.append(self._with_extra_columns(changes), batch)
 
-    def replace(self, events: DataFrame) -> None:
-        """Replace all rows by what `events` leave in an empty table."""
-        self.table.replace(self._collapse(events))
+    def replace(self, changes: DataFrame) -> None:
+        self.table.replace(self._with_extra_columns(changes))
 
     def insert(self, rows: DataFrame) -> None:
         """Add finished rows of orders that the table lacks. Any event overwrites them."""
@@ -133,9 +125,9 @@ class Warehouse:
         ]
         return self.read().agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
-    def _collapse(self, events: DataFrame) -> DataFrame:
-        extra = (F.col("extra_values")[index].alias(name) for index, name in enumerate(self.extra_fields()))
-        return collapse_events(events, extra=tuple(extra))
+    def _with_extra_columns(self, changes: DataFrame) -> DataFrame:
+        values = F.col("extra_values")
+        return changes.withColumns({name: values[index] for index, name in enumerate(self.extra_fields())})
 
 
 def open_quarantine(spark: SparkSession, location: str) -> KeyedTable:

@@ -40,8 +40,7 @@ class Capture:
         self._reader.follow_while(F.col("wall_time") < moment(end), self._publish)
 
     def _publish(self, changes: DataFrame, batch: Batch) -> None:
-        messages = change_messages(self._topics.unpublished(changes), self._clock)
-        self._topics.publish(messages, ["change_id"], self._clock)
+        self._topics.publish(change_messages(self._topics.unpublished(changes), self._clock), self._clock)
 
 
 def capture_and_load(

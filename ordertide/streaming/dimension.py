@@ -1,5 +1,7 @@
 """Keeping a customer table from the customers topic, so that enrichment needn't query the source store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from ordertide.operators.skew import lookup
 from ordertide.plans.load import OrderLoad
 from ordertide.plans.replicas import Replica, last_captured
 from ordertide.schemas import CAPTURE_ORDER
-from ordertide.session import cached, materialize
+from ordertide.session import materialize
 from ordertide.sources.tables import Batch
 from ordertide.streaming.progress import follow
 
@@ -38,9 +40,8 @@ def stream_both_topics(
         changes = materialize(customers.changes(batch_records.where(F.col("topic") == CUSTOMER_TOPIC)))
         arriving = changes.withColumn("known_at", F.col("appended_at"))
         states = customers.table.read().unionByName(arriving, allowMissingColumns=True)
-        orders = batch_records.where(F.col("topic") == ORDER_TOPIC)
-        with cached(load.check(orders, lambda events: with_customer_at_arrival(events, states))) as checked:
-            load.store(checked, batch)
+        at_arrival = replace(load, customers=lambda: states, enrich=with_customer_at_arrival)
+        at_arrival.apply(batch_records.where(F.col("topic") == ORDER_TOPIC), batch)
         # Last, so that a retried batch starts from the same customers.
         customers.table.append(last_captured(changes), batch)
 

@@ -8,10 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.expressions import translate
 from ordertide.functions.values import money_sum
-from ordertide.operators.merge import latest
-from ordertide.operators.validation import is_accepted
 from ordertide.plans.load import OrderLoad
-from ordertide.session import cached
 from ordertide.sources.tables import Batch, Table
 from ordertide.sources.warehouse import Warehouse
 from ordertide.streaming.progress import LogReader, follow
@@ -55,11 +52,10 @@ def stream_orders_with_totals(
         totals.replace(opening)
 
     def handle(batch_records: DataFrame, batch: Batch) -> None:
-        with cached(load.check(batch_records)) as checked:
-            # The moves are measured against the warehouse before this batch, so they are committed first.
-            moves = _moves(checked.where(is_accepted()), warehouse)
-            totals.replace(_add_up(totals.read().unionByName(moves)), batch)
-            load.store(checked, batch)
+        settled = load.settle(batch_records)
+        # The moves are measured against the warehouse before this batch, so they are committed first.
+        totals.replace(_add_up(totals.read().unionByName(_moves(settled.changes, warehouse))), batch)
+        load.store(settled, batch)
 
     return follow(records, state, handle, every)
 
@@ -69,13 +65,18 @@ def _add_up(contributions: DataFrame) -> DataFrame:
     return totals.where(F.col("orders") != 0)
 
 
-def _moves(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each order that `events` overwrite: its new contribution, and its stored one negated."""
+def _moves(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """For each order that `changes` overwrite: its new contribution, and its stored one negated."""
 
-    def contribution(sign: int):
-        return F.struct(*_GROUP, F.lit(sign).alias("orders"), (F.col("amount") * sign).alias("amount"))
+    def contributions(rows: DataFrame, sign: int, name: str) -> DataFrame:
+        signed = [F.lit(sign).alias("orders"), (F.col("amount") * sign).alias("amount")]
+        return rows.select("order_id", F.struct(*_GROUP, *signed, "last_sequence").alias(name))
 
-    new = latest(events.select("order_id", "sequence", contribution(1).alias("new")), ["order_id"], ["sequence"])
-    old = warehouse.table.rows_for(events).select("order_id", "last_sequence", contribution(-1).alias("old"))
-    overwrites = F.col("last_sequence").isNull() | (F.col("sequence") > F.col("last_sequence"))
-    return new.join(old, "order_id", "left").where(overwrites).select(F.inline(F.array_compact(F.array("new", "old"))))
+    new, old = contributions(changes, 1, "new"), contributions(warehouse.table.rows_for(changes), -1, "old")
+    stored_sequence = F.col("old.last_sequence")
+    return (
+        new.join(old, "order_id", "left")
+        .where(stored_sequence.isNull() | (F.col("new.last_sequence") > stored_sequence))
+        .select(F.inline(F.array_compact(F.array("new", "old"))))
+        .drop("last_sequence")
+    )
