@@ -48,7 +48,7 @@ def is_absent(name: str) -> Column:
     return F.array_contains("absent_fields", name).eqNullSafe(True)
 
 
-def column_or(name: str, default: str | int) -> Column:
+def column_or(name: str, default: str | int | None) -> Column:
     """A field of a stored document: `default` if it is absent, but null if its value is null."""
     return F.when(is_absent(name), F.lit(default)).otherwise(F.col(name))
 

@@ -1,15 +1,18 @@
 """Customer segments by how often, for how much and how recently they order."""
 
-from itertools import count
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.session import cached, materialize
 
-_MOST_ATTEMPTS = 10
+# Passes that pick the starting centres: the usual number, and enough to find a few rare distinct points.
+_USUAL_SEEDING = 2
+_THOROUGH_SEEDING = 12
 
 
 def buying_habits(orders: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def buying_habits(orders: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
-            (F.sum("amount").cast("double") / F.count("*")).alias("mean_amount"),
+            (F.sum("amount") / F.count("*")).cast("double").alias("mean_amount"),
             F.max(created).cast("date").alias("last_day"),
         )
     )
@@ -28,14 +31,14 @@ def buying_habits(orders: DataFrame) -> DataFrame:
     return habits.withColumn("idle_days", F.datediff(today, "last_day")).drop("last_day")
 
 
-def segment_customers(habits: DataFrame, segments: int, seed: int, restarts: int = 3) -> DataFrame:
+def segment_customers(habits: DataFrame, segments: int, seed: int, restarts: int = 4) -> DataFrame:
     """Add each customer's `segment`, by k-means over the standardised logarithms of its habits."""
     coordinates = [F.log("orders"), F.log("mean_amount"), F.log1p("idle_days")]
     spreads = habits.agg(*(F.struct(F.avg(c), F.stddev_pop(c), F.max(c) > F.min(c)) for c in coordinates)).first()
     if not any(varies for _, _, varies in spreads):
         return habits.withColumn("segment", F.lit(0))
 
-    scaled: list[Column] = [(c - mean) / spread for c, (mean, spread, varies) in zip(coordinates, spreads) if varies]
+    scaled = [(c - mean) / spread for c, (mean, spread, varies) in zip(coordinates, spreads) if varies]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     with cached(points.select("features")) as features:
         model = _best_clustering(features, segments, seed, restarts)
@@ -43,19 +46,21 @@ def segment_customers(habits: DataFrame, segments: int, seed: int, restarts: int
 
 
 def _best_clustering(features: DataFrame, segments: int, seed: int, restarts: int) -> KMeansModel:
-    """The tightest of several runs. While that leaves a segment empty needlessly, seeding tries harder."""
+    """Of several runs side by side, the one that uses the most segments and then is tightest."""
 
     def used(model: KMeansModel) -> int:
         return sum(size > 0 for size in model.summary.clusterSizes)
 
-    runs = []
-    for attempt in count(1):
-        seeding_steps = 2 if attempt <= restarts else 2 * attempt
-        k_means = KMeans(k=segments, seed=seed + attempt, initSteps=seeding_steps, tol=0.02, predictionCol="segment")
-        model = k_means.fit(features)
-        runs.append((used(model), -model.summary.trainingCost, attempt, model))
-        most_used, _, _, best = max(runs)
-        if attempt >= restarts and (
-            most_used == segments or attempt >= _MOST_ATTEMPTS or most_used == features.distinct().count()
-        ):
-            return best
+    def best_run(seeding: int) -> KMeansModel:
+        @inheritable_thread_target(features.sparkSession)
+        def fit(run_seed: int) -> KMeansModel:
+            return KMeans(k=segments, seed=run_seed, initSteps=seeding, tol=0.02, predictionCol="segment").fit(features)
+
+        with ThreadPoolExecutor(restarts) as pool:
+            runs = pool.map(fit, range(seed, seed + restarts))
+            return max(runs, key=lambda model: (used(model), -model.summary.trainingCost))
+
+    best = best_run(_USUAL_SEEDING)
+    if used(best) < segments and used(best) < features.distinct().count():
+        best = best_run(_THOROUGH_SEEDING)
+    return best

@@ -82,21 +82,25 @@ def event_table(records: DataFrame) -> DataFrame:
     )
 
 
+def document_amount() -> Column:
+    """A stored order's amount in cents: 0 if it is absent, null if it is null, not finite or too big."""
+    # Going through text rounds the digits that were entered: 1.005 becomes 1.01, although its double is lower.
+    return column_or("amount", DEFAULT_AMOUNT).cast("string").try_cast(MONEY)
+
+
 def snapshot_events(orders: DataFrame) -> DataFrame:
     """Stored order documents as insert events, with their `document_id` and the UNREADABLE flags."""
-    given = column_or("amount", DEFAULT_AMOUNT)
-    # Going through text rounds the digits that were entered: 1.005 becomes 1.01, although its double is lower.
-    amount = given.cast("string").try_cast(MONEY)
-    return orders.select(
+    converted = orders.withColumn("cents", F.explode(F.array(document_amount())))
+    return converted.select(
         "document_id",
         F.lit("insert").alias("cdc_operation"),
-        "order_id",
-        "customer_id",
-        amount.alias("amount"),
+        column_or("order_id", None).alias("order_id"),
+        column_or("customer_id", None).alias("customer_id"),
+        F.col("cents").alias("amount"),
         column_or("status", DEFAULT_STATUS).alias("status"),
-        F.col("created_at").alias("order_created_at"),
-        F.col("updated_at").alias("order_updated_at"),
-        (given.isNotNull() & amount.isNull()).alias(UNREADABLE["amount"]),
+        column_or("created_at", None).alias("order_created_at"),
+        column_or("updated_at", None).alias("order_updated_at"),
+        (F.col("amount").isNotNull() & F.col("cents").isNull()).alias(UNREADABLE["amount"]),
         F.lit(False).alias(UNREADABLE["created_at"]),
         F.lit(False).alias(UNREADABLE["updated_at"]),
     )

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.skew import heavy_key_test, lookup, shuffle_width
+from ordertide.operators.skew import fits_one_task, heavy_key_rows, heavy_key_test, lookup, shuffle_width
 from ordertide.session import materialize
 
 _BLOCK = "_block"
@@ -78,18 +78,24 @@ def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Neighbour
 ) -> DataFrame:
     """Add `columns`, each computed along `order` within `keys`. `order` must tell a key's rows apart."""
+    windowed = {name: step.over(step.value, keys, order) for name, step in columns.items()}
+    if fits_one_task(rows):
+        return rows.withColumns(windowed)
     rows = materialize(rows)
     is_heavy = heavy_key_test(rows, keys)
-    windowed = {name: step.over(step.value, keys, order) for name, step in columns.items()}
     if is_heavy is None:
         return rows.withColumns(windowed)
     heavy = _scan_in_blocks(rows.where(is_heavy), keys, order, columns)
     return rows.where(~is_heavy).withColumns(windowed).unionByName(heavy)
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition `rows`. The cuts come from a sample, so store the result before using it twice."""
-    return rows.repartitionByRange(shuffle_width(rows), *order).withColumn(_BLOCK, F.spark_partition_id())
+def _sorted_with_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`rows` with an `_id` that rises along `order` and is consecutive within each `_task`.
+
+    The cuts between tasks come from a sample, so the result is stored rather than computed twice.
+    """
+    in_order = rows.repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
 
 
 def _scan_in_blocks(
@@ -97,7 +103,8 @@ def _scan_in_blocks(
 ) -> DataFrame:
     # One struct stands for key and block, so that null keys join like any other.
     part = F.struct(*keys, _BLOCK).alias("_part")
-    blocked = materialize(_in_blocks(rows, [*keys, *order]))
+    block = F.expr(f"_id div {heavy_key_rows(rows)}")
+    blocked = _sorted_with_ids(rows, [*keys, *order]).withColumn(_BLOCK, block).drop("_task", "_id")
     summaries = blocked.groupBy(*keys, _BLOCK).agg(
         *(step.of_block(order).alias(name) for name, step in columns.items())
     )
@@ -112,22 +119,22 @@ def _scan_in_blocks(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows 0, 1, 2, ... along `order`, from 0 again for each value of `keys`, in one shuffle."""
-    placed = materialize(
-        _in_blocks(rows, [*keys, *order])
-        .sortWithinPartitions(*keys, *order)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
-    part = F.struct(*keys, _BLOCK).alias("_part")
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    """Number the rows 0, 1, 2, ... along `order`, from 0 again for each value of `keys`.
+
+    After one sort, each task's ids need only a shift by the number of rows in the tasks before it.
+    """
+    if keys and fits_one_task(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1)
+    placed = _sorted_with_ids(rows, [*keys, *order])
+    part = F.struct(*keys, "_task").alias("_part")
+    earlier_tasks = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
-        placed.groupBy(*keys, _BLOCK)
-        .agg(F.count("*").alias("rows"), F.min(name).alias("first_id"))
-        .select(part, (F.zeroifnull(F.sum("rows").over(earlier_blocks)) - F.col("first_id")).alias("_shift"))
+        placed.groupBy(*keys, "_task")
+        .agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
+        .select(part, (F.zeroifnull(F.sum("rows").over(earlier_tasks)) - F.col("first_id")).alias("_shift"))
     )
-    # `keys` must have few values, such as topic partitions: there is one shift per key and block.
-    numbered = placed.select("*", part).join(F.broadcast(shifts), "_part")
-    return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
+    numbered = lookup(placed.select("*", part), shifts, ["_part"], "inner")
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def as_of_join(

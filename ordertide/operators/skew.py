@@ -10,6 +10,7 @@ from ordertide.session import materialize
 # Session setting: a key with more rows than this is too heavy for one task.
 HEAVY_KEY_ROWS = "spark.ordertide.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 50_000
+_TYPICAL_ROW_BYTES = 64
 
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and takes the ordinary path.
 _MAX_HEAVY_KEYS = 10_000
@@ -29,15 +30,23 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heavy_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of `rows` together are about as small as one heavy key, so that none is worth looking for."""
+    return estimated_bytes(rows) <= heavy_key_rows(rows) * _TYPICAL_ROW_BYTES
+
+
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys of `rows` that are too heavy for one task; None if no key is.
 
     Keys are counted by their hash, which bounds what is collected however long they are. A collision only
     makes a light key take the heavy path, which is just as correct.
     """
-    most_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > most_rows)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > heavy_key_rows(rows))
     heaviest = counts.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
 

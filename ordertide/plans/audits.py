@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.domain import CUSTOMERS, ORDERS
+from ordertide.domain import CUSTOMERS, DEFAULT_STATUS, ORDERS
 from ordertide.functions.expressions import all_that_hold, first_that_holds
 from ordertide.functions.times import micros_between, within
-from ordertide.functions.values import order_number
+from ordertide.functions.values import column_or, order_number
 from ordertide.operators.components import connected_components
-from ordertide.operators.events import order_events, snapshot_events
+from ordertide.operators.events import document_amount, order_events
 from ordertide.operators.merge import latest, net_upserts
 from ordertide.operators.messages import document_changes, document_images, payload
 from ordertide.operators.ordered import find_gaps, following, max_before, scan
@@ -23,15 +23,19 @@ from ordertide.session import materialize
 
 def reconcile(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """Orders that the warehouse lacks, holds in excess, or holds with other values than the collection."""
-    compared = {"customer_id": "customer_id", "amount": "amount", "status": "status", "updated_at": "order_updated_at"}
-    values = F.struct(*compared.values())
-    documents = snapshot_events(orders).where(F.col("order_id").isNotNull())
-    sources = latest(documents.select("order_id", "document_id", values.alias("source")), ["order_id"], ["document_id"])
-    pairs = sources.join(stored.select("order_id", values.alias("copy")), "order_id", "full")
+    compared = ["customer_id", "amount", "status", "updated_at"]
+    documents = orders.where(F.col("order_id").isNotNull()).withColumns(
+        {"amount": document_amount(), "status": column_or("status", DEFAULT_STATUS)}
+    )
+    candidates = documents.select("order_id", "document_id", F.struct(*compared).alias("source"))
+    copies = stored.withColumnRenamed("order_updated_at", "updated_at").select(
+        "order_id", F.struct(*compared).alias("copy")
+    )
+    pairs = latest(candidates, ["order_id"], ["document_id"]).join(copies, "order_id", "full")
 
     source, copy = F.col("source"), F.col("copy")
     finding = first_that_holds(missing=copy.isNull(), extra=source.isNull(), different=source != copy)
-    differing = {name: (source != copy) & ~source[c].eqNullSafe(copy[c]) for name, c in compared.items()}
+    differing = {name: (source != copy) & ~source[name].eqNullSafe(copy[name]) for name in compared}
     return pairs.where(~source.eqNullSafe(copy)).select(
         "order_id",
         finding.alias("finding"),

@@ -24,20 +24,31 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"),
         F.sum(F.when(F.col("status") == DELIVERED, F.col("amount"))).alias("delivered_revenue"),
     )
-    levels = F.lit(["month_tier", "month", "tier", "total"])
+    month, tier, nothing = F.col("month"), F.col("customer_tier"), F.lit(None)
+    levels = {"month_tier": (month, tier), "month": (month, nothing), "tier": (nothing, tier), "total": (nothing, nothing)}
+    cells = [
+        F.struct(F.lit(level).alias("level"), by_month.alias("month"), by_tier.alias("customer_tier"))
+        for level, (by_month, by_tier) in levels.items()
+    ]
+    spread = per_customer.select(F.inline(F.array(*cells)), "customer_id", "orders", "revenue", "delivered_revenue")
     return (
-        per_customer.cube("month", "customer_tier")
+        _with_level_even_if_empty(spread, "total")
+        .groupBy("level", "month", "customer_tier")
         .agg(
-            levels[F.grouping_id().cast("int")].alias("level"),
-            F.sum("orders").alias("orders"),
+            F.zeroifnull(F.sum("orders")).alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
             money_sum("revenue").alias("revenue"),
             money_sum("delivered_revenue").alias("delivered_revenue"),
         )
-        .select("level", "month", "customer_tier", "orders", "customers", "revenue", "delivered_revenue")
     )
 
 
+def _with_level_even_if_empty(rows: DataFrame, level: str) -> DataFrame:
+    """Add a row of nulls to the grand total. Spark's own cube and rollup give no total of no rows."""
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(level).alias("level"))
+    return rows.unionByName(placeholder, allowMissingColumns=True)
+
+
 def summarise_customers(orders: DataFrame) -> DataFrame:
     """Each customer's orders and spend, with name and tier from the row that was loaded last."""
     last_loaded = F.max_by(F.struct("customer_name", "customer_tier"), F.struct("processed_at", "order_id"))
@@ -80,10 +91,8 @@ def active_customers(orders: DataFrame) -> DataFrame:
     )
     starts = {"day": F.col("day"), "month": month_start(F.col("day")), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(level).alias("level"), start.alias("period_start")) for level, start in starts.items()]
-    total_even_if_empty = orders.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("level"))
     return (
-        days.select(F.inline(F.array(*periods)), "orders", "sketch")
-        .unionByName(total_even_if_empty, allowMissingColumns=True)
+        _with_level_even_if_empty(days.select(F.inline(F.array(*periods)), "orders", "sketch"), "all")
         .groupBy("level", "period_start")
         .agg(
             F.zeroifnull(F.sum("orders")).alias("orders"),

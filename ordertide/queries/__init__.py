@@ -4,3 +4,20 @@ Keyword arguments default to values that suit a data set ending in June 2024, an
 runs are repeatable. Jobs never change `data_dir`: they write to `out`, or to a new folder in scratch space.
 `sql/` states the same results in DuckDB's SQL, as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ordertide.queries import analytics, audits, capturing, history, loading, monitoring, shop, streams, upkeep
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, by the name of their function."""
+    return {
+        name: function
+        for module in (loading, capturing, shop, upkeep, audits, monitoring, history, streams, analytics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

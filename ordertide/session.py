@@ -14,13 +14,8 @@ _scoped_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_ta
 
 def build_session(name: str = "ordertide") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

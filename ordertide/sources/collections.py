@@ -45,6 +45,12 @@ def open_collection(
     return KeyedTable(spark, location, ["document_id"]).create(schema, start_from)
 
 
+def read_collection(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The current documents of a stored collection, or those of a Parquet dump."""
+    stored = KeyedTable(spark, location, ["document_id"])
+    return stored.read() if stored.exists() else read_dump(spark, location, schema)
+
+
 def set_fields(documents: DataFrame, **values: Column) -> DataFrame:
     """Give documents new field values; those fields are then no longer absent."""
     still_absent = F.filter("absent_fields", lambda name: ~name.isin(*values))

@@ -1,6 +1,7 @@
 """Small metadata files on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -35,9 +36,13 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def count(self, pattern: str) -> int:
-        if not self._fs.exists(self._path):
-            return 0
-        return len(self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
+        return len(self._list(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._list(pattern)]
+
+    def _list(self, pattern: str) -> Sequence:
+        return self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)) if self.has(".") else []
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)

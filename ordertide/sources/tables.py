@@ -57,18 +57,24 @@ class Version:
 class Table:
     """A table that is appended to or replaced. One job writes at a time; compaction may run beside it."""
 
+    # Beyond this many, `append` folds the newer half into one, so that endless streams keep reads cheap.
+    most_increments = 100
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, f"{location}/_journal")
 
+    def exists(self) -> bool:
+        return len(self._journal) > 0
+
     def create(self, schema: StructType, start_from: str | None = None) -> Self:
         """Create the table unless it exists: empty, or with the rows of the Parquet data at `start_from`.
 
         That data is shared rather than copied, which is safe because a table never writes to its old files.
         """
-        if not len(self._journal):
+        if not self.exists():
             snapshot = Folder(self.spark, start_from).locate() if start_from else None
             self._journal.append(asdict(Version(1, schema.toNullable().jsonValue(), snapshot)), after=0)
         return self
@@ -91,12 +97,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.has_batch(batch):
-            folder = self._write(rows, self.version().number + 1)
+            folder = self._write("increment", rows, self.version().number + 1)
             self._commit(lambda old: old.but(increments=[*old.increments, folder]), batch)
+            self._fold_recent_increments()
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **properties) -> None:
         if not self.has_batch(batch):
-            folder = self._write(rows)
+            folder = self._write("snapshot", rows)
             self._commit(
                 lambda old: old.but(snapshot=folder, increments=[], properties=old.properties | properties), batch
             )
@@ -114,7 +121,7 @@ class Table:
         folded = self.version()
         if not folded.increments:
             return
-        folder = self._write(arrange(self._rows(folded)))
+        folder = self._write("snapshot", arrange(self._rows(folded)))
 
         def swap(current: Version) -> Version:
             if current.folders[: len(folded.folders)] != folded.folders:
@@ -123,15 +130,39 @@ class Table:
 
         self._commit(swap)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded, failed or still running writes, for the storage's own expiry to go by."""
+        written = self._folder.names("{snapshot,increment,folded}-*")
+        return [self._folder.locate(name) for name in sorted(set(written) - set(self.version().folders))]
+
+    def _fold_recent_increments(self) -> None:
+        version = self.version()
+        if len(version.increments) <= self.most_increments:
+            return
+        recent = version.increments[self.most_increments // 2 :]
+        folder = self._write("folded", self._merged(version, self._scan(version, recent)), version.number)
+
+        def swap(current: Version) -> Version:
+            # If a compaction has taken some of them meanwhile, there is nothing left to gain.
+            older, tail = current.increments[: -len(recent)], current.increments[-len(recent) :]
+            return current.but(increments=[*older, folder]) if tail == recent else current
+
+        self._commit(swap)
+
     def _rows(self, version: Version) -> DataFrame:
         return self._scan(version, version.folders)
 
+    def _merged(self, version: Version, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = version.columns.add(WRITE_NUMBER, LONG)
+        if not folders:
+            return self.spark.range(0).select().to(schema.toNullable())
         return self.spark.read.schema(schema).parquet(*map(self._folder.locate, folders))
 
-    def _write(self, rows: DataFrame, write_number: int | None = None) -> str:
-        folder = f"{'increment' if write_number else 'snapshot'}-{uuid4().hex}"
+    def _write(self, kind: str, rows: DataFrame, write_number: int | None = None) -> str:
+        folder = f"{kind}-{uuid4().hex}"
         conformed = rows.to(self.version().columns).withColumn(WRITE_NUMBER, F.lit(write_number).cast(LONG))
         conformed.write.parquet(self._folder.locate(folder))
         return folder
@@ -165,8 +196,8 @@ class KeyedTable(Table):
         """The current rows of the keys that increments after `version` have written."""
         current, before = self.version(), self.version(version)
         later = (self.version(number) for number in range(version + 1, current.number + 1))
-        folders = {folder for state in later for folder in state.increments} - set(before.increments)
-        return self.rows_for(self._scan(current, sorted(folders)), current.number)
+        appended = {folder for state in later for folder in state.increments if folder.startswith("increment")}
+        return self.rows_for(self._scan(current, sorted(appended - set(before.increments))), current.number)
 
     def _rows(self, version: Version) -> DataFrame:
         everything = self._scan(version, version.folders)

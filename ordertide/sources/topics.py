@@ -63,11 +63,12 @@ class FileTopics:
                 "msg_value": messages.value,
             }
         )
-        draft = f"_draft-{uuid4().hex}"
+        draft = f"_drafts/{uuid4().hex}"
         records.to(PUBLISHED_RECORD).write.partitionBy("topic").parquet(self._folder.locate(draft))
 
         # One row per topic partition.
-        ends |= dict(records.groupBy(partition).agg(F.max("record_offset") + 1).collect())
+        written = self.spark.read.schema(PUBLISHED_RECORD).parquet(self._folder.locate(draft))
+        ends |= dict(written.groupBy(partition).agg(F.max("record_offset") + 1).collect())
         self._folder.write_json(f"{draft}/{_END_OFFSETS}", ends)
         self._folder.publish(draft, f"segment={segments + 1}")
 
