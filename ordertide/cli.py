@@ -182,8 +182,10 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the warehouse's increments into one snapshot, laid out for lookups."""
-    _parquet_warehouse(spark, args).compact(cluster=True)
+    """Fold the warehouse's increments into one snapshot, laid out for lookups, and list the folders it replaces."""
+    warehouse = _parquet_warehouse(spark, args)
+    warehouse.compact(cluster=True)
+    print(*warehouse.table.unused_folders(), sep="\n")
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -26,6 +26,7 @@ DEFAULT_NAME = "Unknown"
 DEFAULT_TIER = "Bronze"
 DEFAULT_STATUS = "unknown"
 DEFAULT_AMOUNT = 0
+FIELD_DEFAULTS = {"amount": DEFAULT_AMOUNT, "status": DEFAULT_STATUS, "name": DEFAULT_NAME, "tier": DEFAULT_TIER}
 
 # Business keys are a prefix and a number; an empty shop numbers its orders from FIRST_ORDER_NUMBER.
 ORDER_PREFIX = "ORDER-"

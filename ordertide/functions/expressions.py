@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over no elements hands its start value straight to the finishing function, without copying it.
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def translate(key: Column, table: Mapping) -> Column:

@@ -49,11 +49,15 @@ def parse_plain(text: Column, fields: str | None = None) -> Column:
     return let(F.from_json(sealed, f"{_SEAL} array<{element}>, bad string", _STRICT), first_if_intact)
 
 
-def is_faithful(fields: Column, money: str) -> Column:
-    """Whether a map from `parse_plain` can be trusted: no key repeats, and `money` needs no rounding."""
+def has_unique_keys(fields: Column) -> Column:
+    """Whether a map from `parse_plain` is free of repeated keys. A struct keeps the last by itself."""
     keys = F.map_keys(fields)
-    sub_cent_digits = fields[money].like("%.___%").eqNullSafe(True)
-    return fields.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys)) & ~sub_cent_digits
+    return fields.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys))
+
+
+def needs_no_rounding(amount: Column) -> Column:
+    """Whether a field text from `parse_plain` is in whole cents, so that no digit that it lost can matter."""
+    return ~amount.like("%.___%").eqNullSafe(True)
 
 
 def mark_scalars(text: Column) -> Column:
@@ -100,8 +104,11 @@ def member_texts(marked: Column) -> Column:
 
 def document_texts(text: Column) -> Column:
     """A JSON document as a map of field texts; null unless `text` is exactly one object."""
-    plain = let(parse_plain(text), lambda fields: F.when(is_faithful(fields, "amount"), fields))
-    return F.coalesce(plain, member_texts(mark_scalars(text)))
+
+    def if_faithful(fields: Column) -> Column:
+        return F.when(has_unique_keys(fields) & needs_no_rounding(fields["amount"]), fields)
+
+    return F.coalesce(let(parse_plain(text), if_faithful), member_texts(mark_scalars(text)))
 
 
 def json_string(text: Column) -> Column:

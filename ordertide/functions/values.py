@@ -38,13 +38,8 @@ def store_id(created_at: Column, write_number: int, serial: Column) -> Column:
     return F.format_string("%08x%016x", epoch_seconds(created_at), serial.bitwiseXOR(write_number << 40))
 
 
-def field_or(fields: Column, name: str, default: str) -> Column:
-    """A field of a payload map: `default` if the key is absent, but null if its value is null."""
-    return F.when(F.map_contains_key(fields, name), fields[name]).otherwise(default)
-
-
 def is_absent(name: str) -> Column:
-    """Whether a stored document lacks the field `name`."""
+    """Whether a stored document or a decoded payload lacks the field `name`."""
     return F.array_contains("absent_fields", name).eqNullSafe(True)
 
 

@@ -15,7 +15,7 @@ from ordertide.operators.customers import with_customer
 from ordertide.operators.messages import document_images
 from ordertide.operators.ordered import previous, scan
 from ordertide.operators.skew import lookup
-from ordertide.plans.replicas import order_fields
+from ordertide.plans.replicas import order_values
 from ordertide.schemas import CAPTURE_ORDER
 from ordertide.session import materialize
 
@@ -52,8 +52,8 @@ def score_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _measure(records: DataFrame) -> DataFrame:
-    fields = order_fields()
-    images = document_images(records, **{n: fields[n] for n in ("order_id", "customer_id", "amount", "status")})
+    values = order_values()
+    images = document_images(records, **{n: values[n] for n in ("order_id", "customer_id", "amount", "status")})
     steps = scan(images.distinct(), ["document_id"], CAPTURE_ORDER, before=previous("captured_at", "amount", "status"))
 
     before, amount, status = F.col("before"), F.col("amount"), F.col("status")

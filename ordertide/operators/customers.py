@@ -24,12 +24,13 @@ def customer_directory(customers: DataFrame) -> DataFrame:
 def with_customer(rows: DataFrame, customers: DataFrame, *, costly_rows: bool = False) -> DataFrame:
     """Add `customer_document_id`, `customer_name` and `customer_tier`; rows are neither lost nor multiplied."""
     directory = customer_directory(customers)
-    if not fits_broadcast(directory) and estimated_bytes(rows) < estimated_bytes(directory):
-        # A small batch of a large shop: only its own customers need sorting out.
-        rows, costly_rows = materialize(rows) if costly_rows else rows, False
-        wanted = rows.select("customer_id").distinct()
-        directory = customer_directory(lookup(customers, wanted, ["customer_id"], "left_semi"))
-    return default_unknown_customers(lookup(rows, directory, ["customer_id"], costly_rows=costly_rows))
+    if not fits_broadcast(directory):
+        rows = materialize(rows) if costly_rows else rows
+        if estimated_bytes(rows) < estimated_bytes(directory):
+            # A small batch of a large shop: only its own customers need sorting out.
+            wanted = rows.select("customer_id").distinct()
+            directory = customer_directory(lookup(customers, wanted, ["customer_id"], "left_semi"))
+    return default_unknown_customers(lookup(rows, directory, ["customer_id"]))
 
 
 def default_unknown_customers(rows: DataFrame) -> DataFrame:

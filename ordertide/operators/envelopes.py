@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from ordertide.domain import IMAGE_OPERATIONS
 from ordertide.functions import json
@@ -71,8 +71,8 @@ def change_messages(routed: DataFrame, clock: datetime | None = None) -> Message
     return Messages(rows, encode_envelope(operation, now(clock), F.col("collection"), data), ["change_id"])
 
 
-def document_json(documents: DataFrame) -> Column:
-    """A row of `documents` as a JSON object: absent fields are left out, explicit nulls are written."""
+def document_json(shape: StructType) -> Column:
+    """A stored document as a JSON object: absent fields are left out, explicit nulls are written."""
 
     def encoded(field: StructField) -> Column:
         value = F.col(field.name)
@@ -82,12 +82,18 @@ def document_json(documents: DataFrame) -> Column:
             return json.json_string(value)
         return F.coalesce(value.cast("string"), F.lit("null"))
 
-    fields = {field.name: F.when(~is_absent(field.name), encoded(field)) for field in document_fields(documents.schema)}
+    fields = {field.name: F.when(~is_absent(field.name), encoded(field)) for field in document_fields(shape)}
     return json.json_object({"_id": json.json_string(F.col("document_id")), **fields})
 
 
-def snapshot_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
-    """One insert message per stored document, in storage order."""
+def document_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
+    """One message per document, in storage order, with the operation in its extra column `operation`."""
+    operation = F.col("operation")
+    data = F.when(operation == "delete", "null").otherwise(document_json(documents.drop("operation").schema))
     rows = documents.withColumns({"topic": F.lit(topic), "change_id": F.lit(None).cast(LONG)})
-    envelope = encode_envelope(F.lit("insert"), now(clock), F.lit(collection), document_json(documents))
-    return Messages(rows, envelope, ["document_id"])
+    return Messages(rows, encode_envelope(operation, now(clock), F.lit(collection), data), ["document_id"])
+
+
+def snapshot_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
+    """One insert message per stored document."""
+    return document_messages(documents.withColumn("operation", F.lit("insert")), collection, topic, clock)

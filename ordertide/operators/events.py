@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordertide.domain import DEFAULT_AMOUNT, DEFAULT_STATUS, LOADED_OPERATIONS
 from ordertide.functions.expressions import all_that_hold
 from ordertide.functions.times import readable_time
-from ordertide.functions.values import column_or, field_or, readable_amount
-from ordertide.operators.messages import decode_records, has_payload, payload
+from ordertide.functions.values import column_or, readable_amount
+from ordertide.operators.messages import decode_records, has_payload, payload, payload_or_default
 from ordertide.schemas import MONEY, POSITION
 
 EVENT_COLUMNS = [
@@ -37,33 +37,28 @@ def is_event() -> Column:
 
 def flatten_payload(decoded: DataFrame) -> DataFrame:
     """Add EVENT_COLUMNS to decoded records, and the UNREADABLE flags for values that didn't convert."""
-    texts, conversions, flags = _flattening()
     # A generator, so that the constraint checks test the converted values instead of converting again.
-    return decoded.withColumns(texts).select("*", F.inline(F.array(conversions))).withColumns(flags)
+    return decoded.select("*", F.inline(F.array(_conversions()))).withColumns(_texts_and_flags())
 
 
 @cache
-def _flattening() -> tuple[dict[str, Column], Column, dict[str, Column]]:
-    data = F.col("data")
-    texts = {
+def _conversions() -> Column:
+    return F.struct(
+        readable_amount(payload_or_default("amount")).alias("amount"),
+        readable_time(payload("created_at")).alias("order_created_at"),
+        readable_time(payload("updated_at")).alias("order_updated_at"),
+    )
+
+
+@cache
+def _texts_and_flags() -> dict[str, Column]:
+    return {
         "cdc_operation": F.col("operation"),
         "order_id": payload("order_id"),
         "customer_id": payload("customer_id"),
-        "status": field_or(data, "status", DEFAULT_STATUS),
-        "amount_text": field_or(data, "amount", str(DEFAULT_AMOUNT)),
-        "created_at_text": payload("created_at"),
-        "updated_at_text": payload("updated_at"),
-    }
-    conversions = F.struct(
-        readable_amount(F.col("amount_text")).alias("amount"),
-        readable_time(F.col("created_at_text")).alias("order_created_at"),
-        readable_time(F.col("updated_at_text")).alias("order_updated_at"),
-    )
-    flags = {
-        UNREADABLE[field]: F.col(column).isNull() & F.col(f"{field}_text").isNotNull()
-        for field, column in _CONVERTED.items()
+        "status": payload_or_default("status"),
+        **{UNREADABLE[name]: F.col(column).isNull() & payload(name).isNotNull() for name, column in _CONVERTED.items()},
     }
-    return texts, conversions, flags
 
 
 def order_events(records: DataFrame) -> DataFrame:
@@ -73,11 +68,10 @@ def order_events(records: DataFrame) -> DataFrame:
 
 def event_table(records: DataFrame) -> DataFrame:
     """One row per order event, naming the fields that got a default and those that were unreadable."""
-    defaulted = all_that_hold(**{name: ~F.map_contains_key("data", name) for name in ("amount", "status")})
     unreadable = all_that_hold(**{field: F.col(flag) for field, flag in UNREADABLE.items()})
     return (
         order_events(records)
-        .select(*POSITION, *EVENT_COLUMNS, defaulted.alias("defaulted"), unreadable.alias("unreadable"))
+        .select(*POSITION, *EVENT_COLUMNS, F.col("absent_fields").alias("defaulted"), unreadable.alias("unreadable"))
         .dropDuplicates(POSITION)
     )
 

@@ -5,20 +5,21 @@ A *message* is a record whose value is UTF-8 text of exactly one JSON object wit
 message with a payload and a document id; a *deletion* is a delete message with a document id.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.domain import IMAGE_OPERATIONS
+from ordertide.domain import FIELD_DEFAULTS, IMAGE_OPERATIONS
 from ordertide.functions import json
-from ordertide.functions.expressions import first_that_holds, let
+from ordertide.functions.expressions import any_of, first_that_holds, let
 from ordertide.functions.times import readable_time
+from ordertide.functions.values import is_absent
 from ordertide.operators.skew import estimated_bytes
-from ordertide.schemas import ARRIVAL_ORDER, POSITION
+from ordertide.schemas import ARRIVAL_ORDER, ORDER_FIELDS, POSITION
 
 _HEADERS = ("operation", "timestamp", "document_id", "collection")
-_ENVELOPE = ", ".join(f"{name}: string" for name in _HEADERS) + ", data: map<string, string>"
 _BYTES_PER_DECODING_TASK = 256 * 1024
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
@@ -41,53 +42,84 @@ def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 2 * max(1, size // _SMALLEST_FILE_SPLIT) else rows
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, fields: Sequence[str] | None = ORDER_FIELDS) -> DataFrame:
     """Add the envelope's columns to every record. No input fails, and none is dropped.
 
     * `operation`, `timestamp`, `document_id`, `collection`: field texts.
-    * `data`: the map of field texts if data is an object; `data_type`: its JSON type, or "absent".
+    * `data`: if it is an object, a struct with the texts of `fields`; for None, a map of all its fields.
+    * `data_type`: its JSON type, or "absent". `has_payload`: whether it is an object with a key.
+    * `absent_fields`: those of `fields` that have a default and that data lacks.
     * `parse_fault`: null for a message, else "bad_encoding", "bad_json" or "no_operation".
     """
+    envelope = _envelope(fields and tuple(dict.fromkeys(fields)))
     # As a generator, the parser runs once per row. As a projection, it would be copied into later filters.
-    return spread(records, POSITION).select("*", F.inline(F.array(_envelope())))
+    return spread(records, POSITION).select("*", F.inline(F.array(envelope)))
 
 
 @cache
-def _envelope() -> Column:
+def _envelope(fields: tuple[str, ...] | None) -> Column:
     text = message_text()
+    data_type = f"struct<{_as_texts(fields)}>" if fields else "map<string, string>"
+    plain = json.parse_plain(text, f"{_as_texts(_HEADERS)}, data: {data_type}")
     return F.coalesce(
-        let(json.parse_plain(text, _ENVELOPE), _plain_envelope),
-        let(json.members(json.mark_scalars(text)), lambda members: _any_envelope(members, text)),
+        let(plain, lambda parsed: _plain_envelope(parsed, fields)),
+        let(json.members(json.mark_scalars(text)), lambda members: _any_envelope(members, text, fields)),
     )
 
 
-def _plain_envelope(parsed: Column) -> Column:
+def _as_texts(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`: string" for name in names)
+
+
+def _defaulted(fields: Sequence[str] | None) -> list[str]:
+    return [name for name in FIELD_DEFAULTS if name in (fields or ())]
+
+
+def _plain_envelope(parsed: Column, fields: Sequence[str] | None) -> Column:
+    """The envelope of an ordinary message. A struct can't tell null from absent, so such cases give null."""
+    data = parsed["data"]
+    if fields:
+        telling = [data[name] for name in _defaulted(fields)] or [F.coalesce(*(data[name] for name in fields))]
+        unambiguous = ~any_of(value.isNull() for value in telling)
+    else:
+        unambiguous = json.has_unique_keys(data) & (F.size(data) > 0)
+    if not fields or "amount" in fields:
+        unambiguous &= json.needs_no_rounding(data["amount"])
     envelope = F.struct(
         *(parsed[name].alias(name) for name in (*_HEADERS, "data")),
         F.lit("object").alias("data_type"),
+        F.lit(True).alias("has_payload"),
+        F.array().cast("array<string>").alias("absent_fields"),
         F.lit(None).cast("string").alias("parse_fault"),
     )
-    return F.when(parsed["operation"].isNotNull() & json.is_faithful(parsed["data"], "amount"), envelope)
+    return F.when(parsed["operation"].isNotNull() & unambiguous, envelope)
 
 
-def _any_envelope(members: Column, text: Column) -> Column:
-    data = members["data"]
+def _any_envelope(members: Column, text: Column, fields: Sequence[str] | None) -> Column:
+    data_type = F.when(F.map_contains_key(members, "data"), json.value_type(members["data"])).otherwise("absent")
     fault = first_that_holds(
         bad_encoding=text.isNull(),
         bad_json=members.isNull(),
         no_operation=~F.map_contains_key(members, "operation"),
     )
-    return F.struct(
-        *(json.value_text(members[name]).alias(name) for name in _HEADERS),
-        json.member_texts(data).alias("data"),
-        F.when(F.map_contains_key(members, "data"), json.value_type(data)).otherwise("absent").alias("data_type"),
-        fault.alias("parse_fault"),
-    )
+
+    def envelope(texts: Column) -> Column:
+        data = F.when(texts.isNotNull(), F.struct(*(texts[name].alias(name) for name in fields))) if fields else texts
+        return F.struct(
+            *(json.value_text(members[name]).alias(name) for name in _HEADERS),
+            data.alias("data"),
+            data_type.alias("data_type"),
+            (F.size(texts) > 0).eqNullSafe(True).alias("has_payload"),
+            F.array_except(F.lit(_defaulted(fields)).cast("array<string>"), F.map_keys(texts)).alias("absent_fields"),
+            fault.alias("parse_fault"),
+        )
+
+    return let(json.member_texts(members["data"]), envelope)
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, fields: Sequence[str] | None = ORDER_FIELDS) -> DataFrame:
     """The decoded records that are messages."""
-    return decode_records(records).where(F.col("parse_fault").isNull())
+    return decode_records(records, fields).where(F.col("parse_fault").isNull())
 
 
 def data_json() -> Column:
@@ -105,8 +137,13 @@ def payload(name: str) -> Column:
     return F.col("data")[name]
 
 
+def payload_or_default(name: str) -> Column:
+    """A payload field's text: its default if it is absent, but null if its value is null."""
+    return F.when(is_absent(name), str(FIELD_DEFAULTS[name])).otherwise(payload(name))
+
+
 def has_payload() -> Column:
-    return (F.size("data") > 0).eqNullSafe(True)
+    return F.col("has_payload")
 
 
 def sent_at() -> Column:
@@ -126,33 +163,33 @@ def is_deletion() -> Column:
     return (F.col("operation") == "delete") & (F.col("document_id") != "")
 
 
-def document_changes(records: DataFrame, **fields: Column) -> DataFrame:
-    """Images and deletions with their place in capture order, a `deleted` flag and the given `fields`.
+def document_changes(records: DataFrame, fields: Sequence[str] = ORDER_FIELDS, /, **values: Column) -> DataFrame:
+    """Images and deletions with their place in capture order, a `deleted` flag and `values` of their `fields`.
 
     Repeated records are still repeated: jobs that count call `distinct` on these narrow rows, and jobs that
     only pick a first or last change need not.
     """
     return (
-        decode_records(records)
+        decode_records(records, fields)
         .where(is_image() | is_deletion())
         .select(
             "document_id",
             capture_time().alias("captured_at"),
             *ARRIVAL_ORDER,
             is_deletion().alias("deleted"),
-            *(value.alias(name) for name, value in fields.items()),
+            *(value.alias(name) for name, value in values.items()),
         )
     )
 
 
-def document_images(records: DataFrame, **fields: Column) -> DataFrame:
-    return document_changes(records, **fields).where(~F.col("deleted")).drop("deleted")
+def document_images(records: DataFrame, fields: Sequence[str] = ORDER_FIELDS, /, **values: Column) -> DataFrame:
+    return document_changes(records, fields, **values).where(~F.col("deleted")).drop("deleted")
 
 
 def envelope_table(records: DataFrame) -> DataFrame:
     """One row per message: its typed envelope, with data as JSON and the sorted list of data's keys."""
     return (
-        parse_messages(records)
+        parse_messages(records, fields=None)
         .select(
             *POSITION,
             "appended_at",

@@ -51,6 +51,12 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose keys aren't `wanted`, if that takes no shuffle. Callers must not rely on it."""
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -15,7 +15,7 @@ from ordertide.operators.customers import with_customer
 from ordertide.operators.events import EVENT_COLUMNS, UNREADABLE, flatten_payload, is_loaded_operation
 from ordertide.operators.messages import decode_records, has_payload, payload
 from ordertide.operators.skew import fits_broadcast, lookup
-from ordertide.schemas import REQUIRED, WIDTHS
+from ordertide.schemas import ORDER_FIELDS, REQUIRED, WIDTHS
 
 ACCEPTED = "accepted"
 FILTERED = ("other_operation", "empty_payload")
@@ -37,6 +37,8 @@ Enrichment = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def look_up_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
+    if "msg_value" in events.columns and not fits_broadcast(customers):
+        events = shed_bytes(events, customers)
     return with_customer(events, customers, costly_rows=True)
 
 
@@ -92,7 +94,7 @@ def check_records(
             empty_payload=~has_payload(),
         ),
     )
-    events = flatten_payload(decode_records(records)).select(
+    events = flatten_payload(decode_records(records, [*ORDER_FIELDS, *extra_fields])).select(
         *records.columns,
         *EVENT_COLUMNS,
         *UNREADABLE.values(),
@@ -101,12 +103,10 @@ def check_records(
     )
     if not keep_bytes:
         events = events.drop("msg_value")
-    elif not fits_broadcast(customers.select("customer_id", "name", "tier")):
-        events = _shed_bytes(events, customers)
     return check_constraints(enrich(events, customers), F.col("outcome")).drop(*UNREADABLE.values())
 
 
-def _shed_bytes(events: DataFrame, customers: DataFrame) -> DataFrame:
+def shed_bytes(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Drop the raw bytes of events that can't be rejected, ahead of a customer join that will shuffle.
 
     An event that is sound in itself fails only if its customer's name or tier is too long, which is rare.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.domain import CUSTOMERS, DEFAULT_STATUS, ORDERS
-from ordertide.functions.expressions import all_that_hold, first_that_holds
+from ordertide.functions.expressions import all_that_hold, first_that_holds, translate
 from ordertide.functions.times import micros_between, within
 from ordertide.functions.values import column_or, order_number
 from ordertide.operators.components import connected_components
@@ -14,8 +14,9 @@ from ordertide.operators.events import document_amount, order_events
 from ordertide.operators.merge import latest, net_upserts
 from ordertide.operators.messages import document_changes, document_images, payload
 from ordertide.operators.ordered import find_gaps, following, max_before, scan
-from ordertide.operators.skew import lookup
-from ordertide.plans.replicas import order_fields
+from ordertide.operators.skew import lookup, prefilter
+from ordertide.operators.validation import REJECT_STAGES, check_records, is_accepted, is_rejected
+from ordertide.plans.replicas import order_values
 from ordertide.plans.shop import is_open
 from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER, POSITION
 from ordertide.session import materialize
@@ -49,8 +50,7 @@ def reconcile(orders: DataFrame, stored: DataFrame) -> DataFrame:
 
 def unpublished_writes(orders: DataFrame, records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Creations and last updates from `start` up to `end` for which the topic has no image."""
-    fields = order_fields()
-    images = document_images(records, operation=fields["operation"], updated_at=fields["updated_at"])
+    images = document_images(records, **order_values())
     # A document's update times are joined, never gathered in an array, since it may have any number of them.
     per_update = materialize(
         images.groupBy("document_id", "updated_at").agg(
@@ -63,7 +63,9 @@ def unpublished_writes(orders: DataFrame, records: DataFrame, start: datetime, e
     updates = per_update.select("document_id", "updated_at", F.lit(True).alias("updated"))
 
     created, updated = within(F.col("created_at"), start, end), within(F.col("updated_at"), start, end)
-    lost = all_that_hold(insert=created & ~F.col("inserted").eqNullSafe(True), update=updated & F.col("updated").isNull())
+    lost = all_that_hold(
+        insert=created & ~F.col("inserted").eqNullSafe(True), update=updated & F.col("updated").isNull()
+    )
     return (
         orders.where(created | updated)
         .join(updates, ["document_id", "updated_at"], "left")
@@ -91,18 +93,13 @@ def trace_deletions(records: DataFrame, events: DataFrame, stored: DataFrame, or
         )
         .where(F.col("deleted_at").isNotNull())
     )
-    # What warehouse and collection know is reduced to one row per id first, and ids may be hot on both sides.
     row = F.struct("sequence", "status", "amount").alias("row")
-    loaded = stored.select("order_id", "status", "amount").unionByName(
-        events.select("order_id", "status", "amount", "sequence"), allowMissingColumns=True
-    )
+    loaded = stored.unionByName(events, allowMissingColumns=True).select("order_id", row)
+    in_use = orders.select("order_id", F.lit(True).alias("id_in_use"))
     traces = (
-        loaded.select("order_id", row)
-        .unionByName(orders.select("order_id", F.lit(True).alias("id_in_use")), allowMissingColumns=True)
-        .unionByName(deletions.select("order_id", F.lit(True).alias("wanted")), allowMissingColumns=True)
+        prefilter(loaded.unionByName(in_use, allowMissingColumns=True), deletions, ["order_id"])
         .groupBy("order_id")
-        .agg(*(F.max(name).alias(name) for name in ("row", "id_in_use", "wanted")))
-        .where("wanted")
+        .agg(F.max("row").alias("row"), F.max("id_in_use").alias("id_in_use"))
     )
     return lookup(deletions, traces, ["order_id"]).select(
         "document_id",
@@ -138,6 +135,26 @@ def late_events(records: DataFrame) -> DataFrame:
     )
 
 
+def blocked_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders whose last event the load rejects, which leaves their warehouse row stale or missing."""
+    broke_constraint = translate(F.col("outcome"), REJECT_STAGES) == "write"
+    checked = check_records(records, customers, keep_bytes=False).where(is_accepted() | broke_constraint)
+    events = checked.select("order_id", "outcome", "status", *ARRIVAL_ORDER).dropna(subset=["order_id"])
+    last_accepted_at = F.max(F.when(is_accepted(), F.col("appended_at"))).alias("last_accepted_at")
+    return (
+        latest(events, ["order_id"], ARRIVAL_ORDER, last_accepted_at)
+        .where(is_rejected())
+        .select(
+            "order_id",
+            F.col("outcome").alias("reason"),
+            F.col("status").alias("missed_status"),
+            *POSITION,
+            F.col("appended_at").alias("rejected_at"),
+            "last_accepted_at",
+        )
+    )
+
+
 def mixed_customers(events: DataFrame, stored: DataFrame) -> DataFrame:
     """Orders that keep one customer's id but take name and tier from the customer of a later event."""
     changes = events.select(

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from ordertide.domain import (
-    DEFAULT_TIER,
-    IMAGE_OPERATIONS,
-    NEXT_STATUS,
-    ORDERS,
-    STATUS_FLOW,
-    TIERS,
-)
+from ordertide.domain import DEFAULT_TIER, IMAGE_OPERATIONS, NEXT_STATUS, ORDERS, STATUS_FLOW, TIERS
 from ordertide.functions.expressions import first_that_holds, translate
 from ordertide.functions.json import document_texts
 from ordertide.functions.times import micros_between, week_start
@@ -25,15 +18,15 @@ from ordertide.operators.messages import (
     decode_records,
     document_changes,
     document_images,
-    has_payload,
     payload,
+    payload_or_default,
     spread,
 )
 from ordertide.operators.ordered import as_of_join, exact_quantiles, following, previous, scan, sum_before
 from ordertide.operators.skew import lookup
-from ordertide.plans.replicas import customer_fields
+from ordertide.plans.replicas import customer_values
 from ordertide.plans.shop import is_open
-from ordertide.schemas import CAPTURE_ORDER, LONG, POSITION, TEXT, TIME, struct_of
+from ordertide.schemas import CAPTURE_ORDER, CUSTOMER_FIELDS, LONG, POSITION, TEXT, TIME, struct_of
 from ordertide.session import materialize
 from ordertide.sources.tables import Batch, KeyedTable, Table
 
@@ -94,8 +87,8 @@ class CustomerHistory:
         self._versions = KeyedTable(spark, f"{location}/versions", ["document_id", "version"]).create(CUSTOMER_VERSION)
 
     def apply(self, records: DataFrame, batch: Batch | None = None) -> None:
-        fields = customer_fields()
-        arriving = document_changes(records, **fields)
+        values = customer_values()
+        arriving = document_changes(records, CUSTOMER_FIELDS, **values)
         first_load = self._changes.create(arriving.schema).is_unwritten()
         if not first_load:
             arriving = materialize(arriving)
@@ -104,7 +97,7 @@ class CustomerHistory:
         changes = self._changes.read()
         if not first_load:
             changes = lookup(changes, arriving.select("document_id").distinct(), ["document_id"], "left_semi")
-        self._versions.append(versions_of(changes, list(fields)), batch)
+        self._versions.append(versions_of(changes, list(values)), batch)
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -118,8 +111,9 @@ def tiers_at_capture(order_records: DataFrame, customer_records: DataFrame, cust
     """
     ids = {name: payload(name) for name in ("order_id", "customer_id")}
     events = decode_records(order_records).where(is_event()).withColumns({**ids, "captured_at": capture_time()})
-    fields = customer_fields()
-    published = document_images(customer_records, customer_id=fields["customer_id"], customer_tier=fields["tier"])
+    published = document_images(
+        customer_records, CUSTOMER_FIELDS, customer_id=payload("customer_id"), customer_tier=payload_or_default("tier")
+    )
     current = customer_directory(customers).select("customer_id", "customer_tier")
     matched = as_of_join(
         events.select(*POSITION, *ids, "captured_at").distinct(),
@@ -161,7 +155,7 @@ def changed_fields(feed: DataFrame) -> DataFrame:
     images = (
         spread(_order_changes(feed, *IMAGE_OPERATIONS).dropna(subset=["document_id"]), ["change_id"])
         .withColumn("data", F.explode(F.array(document_texts(F.col("full_document")))))
-        .where(has_payload())
+        .where(F.size("data") > 0)
         .select("change_id", "document_id", "wall_time", *(value.alias(name) for name, value in values.items()))
         .distinct()
     )
@@ -181,7 +175,7 @@ def changed_fields(feed: DataFrame) -> DataFrame:
 def _count_moves(records: DataFrame, field: str, *by: Column) -> DataFrame:
     """Count how a payload field moves between consecutive images that have it."""
     source, target = f"from_{field}", f"to_{field}"
-    images = document_images(records, **{target: payload(field)}).dropna(subset=[target]).distinct()
+    images = document_images(records, [field], **{target: payload(field)}).dropna(subset=[target]).distinct()
     return (
         scan(images, ["document_id"], CAPTURE_ORDER, before=previous(target))
         .withColumn(source, F.col("before")[target])

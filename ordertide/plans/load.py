@@ -13,7 +13,6 @@ from ordertide.functions.expressions import translate
 from ordertide.functions.times import moment, now
 from ordertide.operators.sequence import Sequencing, by_arrival, net_changes
 from ordertide.operators.validation import (
-    FILTERED,
     REJECT_STAGES,
     Enrichment,
     check_records,
@@ -88,13 +87,12 @@ class OrderLoad:
         checked = check_records(records, self.customers(), enrich=self.enrich, extra_fields=extra_fields)
         sequence = F.col("sequence") if "sequence" in records.columns else self.sequencing(self.warehouse.generation())
         rows = (
-            checked.where(~F.col("outcome").isin(*FILTERED))
-            .withColumns({"sequence": sequence, "processed_at": now(self.clock)})
+            checked.withColumns({"sequence": sequence, "processed_at": now(self.clock)})
             .withColumns(
                 {
                     "order_id": F.when(is_accepted(), F.col("order_id")),
-                    "position": F.when(~is_accepted(), F.struct(*POSITION)),
-                    "reject": F.when(~is_accepted(), _reject()),
+                    "position": F.when(is_rejected(), F.struct(*POSITION)),
+                    "reject": F.when(is_rejected(), _reject()),
                 }
             )
             .select(*WAREHOUSE_COLUMNS, "extra_values", "sequence", "position", "reject")
@@ -102,7 +100,7 @@ class OrderLoad:
         net = materialize(net_changes(rows, *per_order, keys=["order_id", "position"]))
         return Settlement(
             changes=net.where(F.col("order_id").isNotNull()).drop("position", "reject"),
-            rejects=net.where(F.col("order_id").isNull()).select("reject.*"),
+            rejects=net.where(F.col("reject.reason").isNotNull()).select("reject.*"),
         )
 
     def store(self, settled: Settlement, batch: Batch | None = None) -> None:

@@ -1,9 +1,10 @@
 """The health of the topics and of the load: accounting, drift, lag, gaps, delay and hot keys."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.domain import CUSTOMER_TOPIC, ORDER_TOPIC
@@ -11,17 +12,18 @@ from ordertide.functions import json
 from ordertide.functions.expressions import any_of
 from ordertide.functions.times import micros_between
 from ordertide.functions.values import money_sum
-from ordertide.operators.messages import has_payload, message_text, parse_messages, payload, sent_at, spread
+from ordertide.operators.messages import message_text, parse_messages, payload, sent_at, spread
 from ordertide.operators.ordered import find_gaps
 from ordertide.operators.skew import lookup
 from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected
-from ordertide.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT, POSITION, document_fields
+from ordertide.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, POSITION
+from ordertide.session import materialize
 
 _PARTITION = ["topic", "partition_id"]
-_DOCUMENT_OF = {ORDER_TOPIC: ORDER_DOCUMENT, CUSTOMER_TOPIC: CUSTOMER_DOCUMENT}
+_FIELDS_OF = {ORDER_TOPIC: ORDER_FIELDS, CUSTOMER_TOPIC: CUSTOMER_FIELDS}
 
 
-def _day():
+def _day() -> Column:
     return F.col("appended_at").cast("date").alias("day")
 
 
@@ -51,8 +53,7 @@ def profile_payloads(records: DataFrame) -> DataFrame:
         .distinct()
     )
     expected = any_of(
-        (F.col("topic") == topic) & F.col("field").isin("_id", *(field.name for field in document_fields(document)))
-        for topic, document in _DOCUMENT_OF.items()
+        (F.col("topic") == topic) & F.col("field").isin("_id", *fields) for topic, fields in _FIELDS_OF.items()
     )
     return (
         shapes.select("topic", "appended_at", F.inline_outer("shape").alias("field", "json_type"))
@@ -84,19 +85,29 @@ def lag_per_partition(records: DataFrame, commits: DataFrame) -> DataFrame:
     stretch_start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     stretches = (
         lookup(distinct, cuts, _PARTITION)
-        .groupBy(*_PARTITION, stretch_start.alias("start"))
+        .groupBy(*_PARTITION, stretch_start.alias("committed_offset"))
         .agg(F.count("*").alias("records"), F.max("record_offset").alias("last"), F.min("appended_at").alias("oldest"))
+        .transform(materialize)
     )
-    pending = F.col("committed_offset").isNull() | (F.col("start") >= F.col("committed_offset"))
-    return (
-        stretches.join(positions.select("group_id", "topic").distinct(), "topic")
+    readers = (
+        stretches.select(*_PARTITION)
+        .distinct()
+        .join(positions.select("group_id", "topic").distinct(), "topic")
         .join(positions, ["group_id", *_PARTITION], "left")
-        .groupBy("group_id", *_PARTITION, "committed_offset")
-        .agg(
-            (F.max("last") + 1).alias("end_offset"),
-            F.sum(F.when(pending, F.col("records")).otherwise(0)).alias("pending_records"),
-            F.min(F.when(pending, F.col("oldest"))).alias("oldest_pending_at"),
+    )
+    partition = Window.partitionBy(*_PARTITION)
+    ahead = partition.orderBy(F.desc_nulls_last("committed_offset"))
+    return (
+        readers.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            "group_id",
+            *_PARTITION,
+            "committed_offset",
+            (F.max("last").over(partition) + 1).alias("end_offset"),
+            F.zeroifnull(F.sum("records").over(ahead)).alias("pending_records"),
+            F.min("oldest").over(ahead).alias("oldest_pending_at"),
         )
+        .dropna(subset=["group_id"])
     )
 
 
@@ -117,7 +128,7 @@ def publish_delays(records: DataFrame, accuracy: int = 2000) -> DataFrame:
     percentiles = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
     delay = micros_between(sent_at(), F.col("appended_at"))
     return (
-        parse_messages(records)
+        parse_messages(records, ["_id"])
         .select("topic", *POSITION, _day(), delay.alias("delay"))
         .distinct()
         .groupBy("topic", "day")
@@ -132,6 +143,18 @@ def publish_delays(records: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def load_delays(stored: DataFrame, target: timedelta) -> DataFrame:
+    """Per day of loading, how long after their last change orders reached the warehouse."""
+    delay = micros_between(F.coalesce("order_updated_at", "order_created_at"), F.col("processed_at")) / 1e6
+    return stored.groupBy(F.col("processed_at").cast("date").alias("day")).agg(
+        F.count("*").alias("orders"),
+        F.count(delay).alias("timed_orders"),
+        F.count_if(delay > target.total_seconds()).alias("late_orders"),
+        F.avg(delay).alias("mean_seconds"),
+        F.max(delay).alias("max_seconds"),
+    )
+
+
 def hot_keys(records: DataFrame, fields: Sequence[str], share: float) -> DataFrame:
     """The values that make up at least `share` of a payload field, found with a fixed-size sketch.
 
@@ -139,7 +162,7 @@ def hot_keys(records: DataFrame, fields: Sequence[str], share: float) -> DataFra
     misses no such value, and lists none below half of it.
     """
     listed, tracked = ceil(2 / share), ceil(16 / share)
-    values = parse_messages(records).where(has_payload()).select(*POSITION, *(payload(n).alias(n) for n in fields))
+    values = parse_messages(records, fields).select(*POSITION, *(payload(n).alias(n) for n in fields))
     frequent = F.call_function("approx_top_k", F.col("key_value"), F.lit(listed), F.lit(tracked))
     return (
         values.distinct()

@@ -27,8 +27,9 @@ def upsert_with_report(records: DataFrame, load: OrderLoad) -> DataFrame:
     settled = load.settle(records, _count_events("events"))
     load.store(settled)
 
-    old = warehouse.read(before).select("order_id", F.struct("status", "amount").alias("old"))
-    written = warehouse.written_since(before).join(settled.changes.select("order_id", "events"), "order_id")
+    replaced = warehouse.table.rows_for(settled.changes, before)
+    old = replaced.select("order_id", F.struct("status", "amount").alias("old"))
+    written = warehouse.rows_for(settled.changes).join(settled.changes.select("order_id", "events"), "order_id")
     return written.join(old, "order_id", "left").select(
         *WAREHOUSE_COLUMNS,
         F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("action"),
@@ -57,8 +58,8 @@ def upsert_newest(events: DataFrame, warehouse: Warehouse) -> None:
         ["first_sequence"],
         ["version", "first_sequence"],
         F.max("first_sequence").alias("last_arrival"),
-    )
-    stored = warehouse.table.read().select("order_id", "last_sequence", version.alias("stored_version"))
+    ).transform(materialize)
+    stored = warehouse.table.rows_for(winners).select("order_id", "last_sequence", version.alias("stored_version"))
     newer = winners.join(stored, "order_id", "left").where(
         F.col("stored_version").isNull() | (F.col("version") >= F.col("stored_version"))
     )

@@ -1,21 +1,22 @@
 """True copies of the collections, built from their topics. Unlike the warehouse they honour replace and delete."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.domain import DEFAULT_NAME, DEFAULT_TIER
+from ordertide.functions.expressions import first_that_holds
 from ordertide.functions.times import readable_time
-from ordertide.functions.values import field_or, readable_amount
+from ordertide.functions.values import readable_amount
 from ordertide.operators.merge import latest
-from ordertide.operators.messages import decode_records, document_changes, is_deletion, is_image, payload
+from ordertide.operators.messages import document_changes, payload, payload_or_default
 from ordertide.operators.skew import lookup
-from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER, POSITION, TOPIC_RECORD
+from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER, CUSTOMER_FIELDS, ORDER_FIELDS, POSITION, TOPIC_RECORD
 from ordertide.sources.tables import Batch, KeyedTable
 
 
-def order_fields() -> dict[str, Column]:
+def order_values() -> dict[str, Column]:
     return {
         "order_id": payload("order_id"),
         "customer_id": payload("customer_id"),
@@ -27,12 +28,8 @@ def order_fields() -> dict[str, Column]:
     }
 
 
-def customer_fields() -> dict[str, Column]:
-    return {
-        "customer_id": payload("customer_id"),
-        "name": field_or(F.col("data"), "name", DEFAULT_NAME),
-        "tier": field_or(F.col("data"), "tier", DEFAULT_TIER),
-    }
+def customer_values() -> dict[str, Column]:
+    return {"customer_id": payload("customer_id"), **{name: payload_or_default(name) for name in ("name", "tier")}}
 
 
 def last_captured(changes: DataFrame) -> DataFrame:
@@ -40,24 +37,49 @@ def last_captured(changes: DataFrame) -> DataFrame:
 
 
 class Replica:
-    """The last captured state of each document, with the columns `fields`.
+    """The last captured state of each document, as `values` computed from the payload's `fields`.
 
     A deletion stays in the table as a marker, so an image that arrives late can't bring its document back.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fields: Mapping[str, Column]):
-        self.fields = fields
+    def __init__(self, spark: SparkSession, location: str, fields: Sequence[str], values: Mapping[str, Column]):
+        self._fields, self._values = fields, values
         self.table = KeyedTable(spark, location, ["document_id"], last_captured)
-        self.table.create(self.changes(spark.range(0).to(TOPIC_RECORD)).schema)
+        if not self.table.exists():
+            self.table.create(self.changes(spark.range(0).to(TOPIC_RECORD)).schema)
+
+    @classmethod
+    def of_orders(cls, spark: SparkSession, location: str) -> Self:
+        return cls(spark, location, ORDER_FIELDS, order_values())
+
+    @classmethod
+    def of_customers(cls, spark: SparkSession, location: str) -> Self:
+        return cls(spark, location, CUSTOMER_FIELDS, customer_values())
 
     def changes(self, records: DataFrame) -> DataFrame:
-        return document_changes(records, **self.fields)
+        return document_changes(records, self._fields, **self._values)
 
     def apply(self, records: DataFrame, batch: Batch | None = None) -> None:
         self.table.append(last_captured(self.changes(records)), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("deleted")).select("document_id", *self.fields, "captured_at")
+        return self.table.read().where(~F.col("deleted")).select("document_id", *self._values, "captured_at")
+
+
+def corrections(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """The documents to publish, each with its `operation`, for a replica of the topic to equal `orders`."""
+    values = order_values()
+    published = F.struct(*(values[name].alias(name) for name in ORDER_FIELDS))
+    replica = last_captured(document_changes(records, published=published)).where(~F.col("deleted"))
+    amount = readable_amount(F.col("amount").cast("string")).alias("amount")
+    stored = orders.withColumn("stored", F.struct(*(amount if name == "amount" else name for name in ORDER_FIELDS)))
+    operation = first_that_holds(
+        insert=F.col("published").isNull(),
+        delete=F.col("stored").isNull(),
+        update=F.col("published") != F.col("stored"),
+    )
+    compared = stored.join(replica.select("document_id", "published"), "document_id", "full")
+    return compared.select(*orders.columns, operation.alias("operation")).dropna(subset=["operation"])
 
 
 def compact_topic(records: DataFrame) -> DataFrame:
@@ -66,7 +88,7 @@ def compact_topic(records: DataFrame) -> DataFrame:
     Winners are chosen on positions alone and their bytes fetched afterwards, so superseded bytes never reach
     an aggregate.
     """
-    changes = decode_records(records).where(is_image() | is_deletion())
+    changes = document_changes(records, ["_id"], operation=F.col("operation"))
     positions = changes.select("document_id", "operation", *ARRIVAL_ORDER).distinct()
     winners = latest(positions, ["document_id"], ARRIVAL_ORDER, (F.count("*") - 1).alias("superseded"))
     return lookup(records, winners.drop("appended_at"), POSITION, "inner").dropDuplicates(POSITION)

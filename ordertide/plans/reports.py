@@ -24,8 +24,8 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"),
         F.sum(F.when(F.col("status") == DELIVERED, F.col("amount"))).alias("delivered_revenue"),
     )
-    month, tier, nothing = F.col("month"), F.col("customer_tier"), F.lit(None)
-    levels = {"month_tier": (month, tier), "month": (month, nothing), "tier": (nothing, tier), "total": (nothing, nothing)}
+    month, tier, every = F.col("month"), F.col("customer_tier"), F.lit(None)
+    levels = {"month_tier": (month, tier), "month": (month, every), "tier": (every, tier), "total": (every, every)}
     cells = [
         F.struct(F.lit(level).alias("level"), by_month.alias("month"), by_tier.alias("customer_tier"))
         for level, (by_month, by_tier) in levels.items()
@@ -84,10 +84,11 @@ def active_customers(orders: DataFrame) -> DataFrame:
 
     Orders are read once into a sketch per day; months and the total are unions of those sketches.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_SIZE_LOG2)
     days = (
         orders.dropna(subset=["created_at", "customer_id"])
         .groupBy(F.col("created_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_SIZE_LOG2).alias("sketch"))
+        .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
     )
     starts = {"day": F.col("day"), "month": month_start(F.col("day")), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(level).alias("level"), start.alias("period_start")) for level, start in starts.items()]

@@ -14,9 +14,7 @@ from ordertide.sources.tables import Table
 
 # Invented names.
 FIRST_NAMES = ("Arvel", "Brisa", "Corwen", "Delmi", "Eskar", "Fiorel", "Galven", "Hesper", "Ilvra", "Jorund", "Kesla")
-LAST_NAMES = (
-    "Ashvale", "Brenmoor", "Caldrith", "Dunwarden", "Elmsend", "Farrowby", "Glenmarch", "Hollowen", "Ivesbrook", "Juniver"
-)
+LAST_NAMES = ("Ashvale", "Brenmor", "Caldrin", "Dunwar", "Elmsend", "Farroby", "Glenmar", "Holwen", "Ivesk", "Juniver")
 
 # The range of order amounts, and the share of seeded orders in each status.
 LOWEST_AMOUNT = 10.0

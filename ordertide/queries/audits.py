@@ -43,6 +43,12 @@ def late_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_events(Dataset(spark, data_dir).read("order_topic"))
 
 
+def orders_blocked_by_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejects that matter: those that no later event of the same order has made up for."""
+    data = Dataset(spark, data_dir)
+    return audits.blocked_orders(data.read("order_topic"), data.read("customer_docs"))
+
+
 def mixed_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the load leaves with one customer's id but another's name and tier."""
     data = Dataset(spark, data_dir)

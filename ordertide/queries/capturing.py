@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.domain import ORDER_TOPIC, ORDERS, TOPIC_OF
-from ordertide.operators.envelopes import snapshot_messages
+from ordertide.operators.envelopes import document_messages, snapshot_messages
 from ordertide.operators.messages import decode_records, message_text, payload
 from ordertide.plans.history import attach_current_documents
+from ordertide.plans.replicas import corrections
 from ordertide.queries.workspace import RUN_CLOCK, Workspace
 from ordertide.sources.dataset import Dataset
 from ordertide.streaming.capture import Capture, capture_and_load
@@ -31,7 +32,7 @@ def order_change_capture(
     work = Workspace(spark, data_dir, out)
     topics = work.topics()
     Capture(work.stream("change_feed"), topics, {collection: topic}, work.output("state"), clock).run()
-    return decode_records(topics.read(topic)).select(
+    return decode_records(topics.read(topic), fields=None).select(
         "change_id",
         "topic",
         "operation",
@@ -59,7 +60,7 @@ def routed_change_capture(
     state = work.output("state")
     Capture(work.stream("change_feed"), work.topics(), TOPIC_OF, state, clock).run_until(stop_at)
     Capture(work.stream("change_feed"), work.topics(), TOPIC_OF, state, restart_clock).run()
-    return decode_records(work.topics().read_all()).select(
+    return decode_records(work.topics().read_all(), ["customer_id"]).select(
         "change_id",
         "topic",
         "operation",
@@ -87,7 +88,7 @@ def snapshot_publish(
     work = Workspace(spark, data_dir, out)
     topics = work.topics()
     topics.publish(snapshot_messages(work.read("order_docs"), ORDERS, ORDER_TOPIC, clock), clock)
-    return decode_records(topics.read(ORDER_TOPIC)).select(
+    return decode_records(topics.read(ORDER_TOPIC), fields=None).select(
         "document_id",
         "topic",
         F.sort_array(F.map_keys("data")).alias("data_fields"),
@@ -98,6 +99,19 @@ def snapshot_publish(
     )
 
 
+def topic_resync(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, clock: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Publish just the inserts, updates and deletes that bring the topic's consumers in line with the collection."""
+    work = Workspace(spark, data_dir, out)
+    topics = work.topics()
+    missed = corrections(work.read("order_docs"), work.read("order_topic"))
+    topics.publish(document_messages(missed, ORDERS, ORDER_TOPIC, clock), clock)
+    return decode_records(topics.read(ORDER_TOPIC)).select(
+        "document_id", "operation", payload("order_id").alias("order_id"), payload("status").alias("status")
+    )
+
+
 def post_image_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order update of the feed with the document as it is now."""
     data = Dataset(spark, data_dir)

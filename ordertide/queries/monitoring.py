@@ -1,5 +1,7 @@
 """The health of the topics and of the load."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans import monitoring
@@ -33,6 +35,11 @@ def approx_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.publish_delays(Dataset(spark, data_dir).both_topics())
 
 
+def warehouse_freshness(spark: SparkSession, data_dir: str, *, target: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """The daily delay from a change in the store to its row in the warehouse, and the rows that miss `target`."""
+    return monitoring.load_delays(Dataset(spark, data_dir).read("warehouse_orders"), target)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
     """The customers and orders with at least `share` of the change traffic, which skew lookups and upserts."""
     return monitoring.hot_keys(Dataset(spark, data_dir).read("order_topic"), ["customer_id", "order_id"], share)

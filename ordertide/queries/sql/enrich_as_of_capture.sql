@@ -1,5 +1,6 @@
 SELECT e.partition_id, e.record_offset, e.order_id, e.customer_id, e.captured_at,
-       CASE WHEN h.seq IS NOT NULL THEN h.tier_or_default WHEN c.is_first THEN c.tier ELSE 'Bronze' END AS customer_tier,
+       CASE WHEN h.seq IS NOT NULL THEN h.tier_or_default WHEN c.is_first THEN c.tier ELSE 'Bronze' END
+           AS customer_tier,
        CASE WHEN h.seq IS NOT NULL THEN 'history' WHEN c.is_first THEN 'current' ELSE 'default' END AS tier_source,
        h.captured_at AS tier_since
 FROM order_events e

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans.replicas import Replica, customer_fields
+from ordertide.plans.replicas import Replica
 from ordertide.queries.workspace import RUN_CLOCK, Workspace
 from ordertide.schemas import POSITION
 from ordertide.streaming import relay
@@ -17,7 +17,7 @@ from ordertide.streaming.monitors import ChangeBursts, ChangeRates, DeliveryMatc
 def customer_dimension_stream(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep a table of current customers from their topic."""
     work = Workspace(spark, data_dir, out)
-    customers = Replica(spark, work.output("customers"), customer_fields())
+    customers = Replica.of_customers(spark, work.output("customers"))
     stream_replica(work.stream("customer_topic"), customers, work.output("state"))
     return customers.read()
 
@@ -27,7 +27,7 @@ def two_topic_warehouse_stream(
 ) -> DataFrame:
     """Load the warehouse from both topics, enriching each order event from the customer table of its instant."""
     work = Workspace(spark, data_dir, out)
-    warehouse, customers = work.warehouse_copy(), Replica(spark, work.output("customers"), customer_fields())
+    warehouse, customers = work.warehouse_copy(), Replica.of_customers(spark, work.output("customers"))
     seed_customers(customers, work.read("customer_docs"))
     records = work.both_topics(streaming=True)
     stream_both_topics(records, customers, work.load_into(warehouse, clock), work.output("state"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.times import moment
 from ordertide.plans import exports, repairs
 from ordertide.plans.load import accepted_events
-from ordertide.plans.replicas import Replica, compact_topic, order_fields
+from ordertide.plans.replicas import Replica, compact_topic
 from ordertide.plans.shop import shorten_customers
 from ordertide.queries.workspace import RUN_CLOCK, Workspace
 from ordertide.schemas import POSITION
@@ -137,7 +137,7 @@ def daily_open_backlog(
 def orders_mirror(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Build a true replica of the orders collection, with the replaces and deletes that the warehouse drops."""
     work = Workspace(spark, data_dir, out)
-    mirror = Replica(spark, work.output("orders_mirror"), order_fields())
+    mirror = Replica.of_orders(spark, work.output("orders_mirror"))
     mirror.apply(work.read("order_topic"))
     return mirror.read()
 

@@ -107,3 +107,7 @@ SET_ONCE = ["customer_id", "order_created_at"]
 def document_fields(document: StructType) -> list[StructField]:
     """The fields that a document itself holds, without the store's bookkeeping."""
     return [field for field in document if field.name not in ("document_id", "absent_fields")]
+
+
+ORDER_FIELDS = tuple(field.name for field in document_fields(ORDER_DOCUMENT))
+CUSTOMER_FIELDS = tuple(field.name for field in document_fields(CUSTOMER_DOCUMENT))

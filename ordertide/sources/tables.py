@@ -57,8 +57,9 @@ class Version:
 class Table:
     """A table that is appended to or replaced. One job writes at a time; compaction may run beside it."""
 
-    # Beyond this many, `append` folds the newer half into one, so that endless streams keep reads cheap.
-    most_increments = 100
+    # Every so many increments are folded into one, and so many of those again. An endless stream thus keeps few
+    # folders, and rewrites each row only a few times.
+    fold_width = 32
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -132,15 +133,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded, failed or still running writes, for the storage's own expiry to go by."""
-        written = self._folder.names("{snapshot,increment,folded}-*")
+        written = self._folder.names("{snapshot,increment,folded}*")
         return [self._folder.locate(name) for name in sorted(set(written) - set(self.version().folders))]
 
     def _fold_recent_increments(self) -> None:
         version = self.version()
-        if len(version.increments) <= self.most_increments:
+        recent = version.increments[-self.fold_width :]
+        kinds = {folder.split("-")[0] for folder in recent}
+        if len(recent) < self.fold_width or len(kinds) > 1:
             return
-        recent = version.increments[self.most_increments // 2 :]
-        folder = self._write("folded", self._merged(version, self._scan(version, recent)), version.number)
+        merged = self._merged(version, self._scan(version, recent))
+        folder = self._write(f"folded_{kinds.pop()}", merged, version.number)
 
         def swap(current: Version) -> Version:
             # If a compaction has taken some of them meanwhile, there is nothing left to gain.
@@ -148,6 +151,7 @@ class Table:
             return current.but(increments=[*older, folder]) if tail == recent else current
 
         self._commit(swap)
+        self._fold_recent_increments()
 
     def _rows(self, version: Version) -> DataFrame:
         return self._scan(version, version.folders)

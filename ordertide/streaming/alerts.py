@@ -27,8 +27,8 @@ class StuckOrders:
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=72)):
         self._location, self._patience = location, patience
-        fields = {name: payload(name) for name in ("order_id", "customer_id", "status")}
-        self._documents = Replica(spark, f"{location}/documents", fields)
+        fields = ("order_id", "customer_id", "status")
+        self._documents = Replica(spark, f"{location}/documents", fields, {name: payload(name) for name in fields})
         self._open = Table(spark, f"{location}/open_orders").create(_OPEN_ORDER)
         self._alerts = Table(spark, f"{location}/alerts").create(self._overdue().schema)
 

@@ -10,7 +10,8 @@ from ordertide.domain import CUSTOMER_TOPIC, DEFAULT_NAME, DEFAULT_TIER, ORDER_T
 from ordertide.functions.values import column_or
 from ordertide.operators.customers import default_unknown_customers
 from ordertide.operators.ordered import as_of_join
-from ordertide.operators.skew import lookup
+from ordertide.operators.skew import lookup, prefilter
+from ordertide.operators.validation import shed_bytes
 from ordertide.plans.load import OrderLoad
 from ordertide.plans.replicas import Replica, last_captured
 from ordertide.schemas import CAPTURE_ORDER
@@ -54,10 +55,12 @@ def with_customer_at_arrival(events: DataFrame, states: DataFrame) -> DataFrame:
     A customer id belongs to the lowest document that holds it in any of the `states`. If that one is deleted
     or renumbered in a batch, another document with the same id takes over with the next batch.
     """
-    holders = states.where(~F.col("deleted")).groupBy("customer_id").agg(F.min("document_id").alias("document_id"))
+    events = materialize(shed_bytes(events, states))
+    candidates = prefilter(states.where(~F.col("deleted")), events, ["customer_id"])
+    holders = materialize(candidates.groupBy("customer_id").agg(F.min("document_id").alias("document_id")))
     matched = as_of_join(
-        lookup(events, holders, ["customer_id"], costly_rows=True),
-        states,
+        lookup(events, holders, ["customer_id"], stored_table=True),
+        prefilter(states, holders, ["document_id"]),
         key="document_id",
         time="appended_at",
         since="known_at",

@@ -66,7 +66,7 @@ def drop_resent_messages(records: DataFrame, location: str, state: str, every: s
 
     def handle(batch_records: DataFrame, _: Batch) -> None:
         described = {"value_sha256": F.sha2("msg_value", 256), "captured_at": sent_at()}
-        messages = parse_messages(batch_records).withColumns(described).to(UNIQUE_RECORD)
+        messages = parse_messages(batch_records, ["_id"]).withColumns(described).to(UNIQUE_RECORD)
         first_copies = earliest(messages, ["value_sha256"], ARRIVAL_ORDER)
         stored = read_unique_messages(messages.sparkSession, location) if folder.count("*.parquet") else None
         unseen(first_copies, stored, ["value_sha256"], near="captured_at").write.mode("append").parquet(location)

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 
 from ordertide.domain import TOPIC_OF
 from ordertide.operators.envelopes import change_messages, route_changes
-from ordertide.queries.capturing import routed_change_capture, snapshot_publish
+from ordertide.plans.replicas import corrections
+from ordertide.queries.capturing import routed_change_capture, snapshot_publish, topic_resync
 from ordertide.schemas import CHANGE
+from ordertide.sources.dataset import Dataset
 from ordertide.sources.feed import changes_from_json
 from ordertide.sources.topics import FileTopics, KafkaTopics, from_kafka_rows, to_kafka_rows
 from tests.support import ABSENT, CLOCK, at, change, data_set, dicts, document, frame, keyed, order, stored_rows
 
+SENT = "2024-07-02T00:00:00"
+
 
 def messages(spark, *changes):
     return change_messages(route_changes(frame(spark, list(changes), CHANGE), TOPIC_OF), CLOCK)
@@ -30,7 +34,7 @@ def test_envelope_data_depends_on_the_operation(spark):
     rows, value, _ = messages(spark, *(case for case, _ in cases), change(6, collection="carts"))
     published = [json.loads(row[0]) for row in rows.orderBy("change_id").select(value).collect()]
     assert [envelope.get("data", ABSENT) for envelope in published] == [data for _, data in cases]
-    assert published[5] == {"operation": "drop", "timestamp": CLOCK.isoformat(), "document_id": "", "collection": "orders"}
+    assert published[5] == {"operation": "drop", "timestamp": SENT, "document_id": "", "collection": "orders"}
 
 
 def test_offsets_have_no_gaps_and_each_document_stays_in_order_in_one_partition(spark, small_data, tmp_path):
@@ -58,13 +62,22 @@ def test_published_snapshot_reads_back_as_the_documents(spark, small_data, tmp_p
         row = published[source["document_id"]]
         fields = ["order_id", "customer_id", "amount", "status", "created_at", "updated_at"]
         data = {"_id": source["document_id"]} | {f: source.get(f) for f in fields if f not in source["absent_fields"]}
-        header = {"operation": "insert", "timestamp": CLOCK.isoformat(), "document_id": source["document_id"]}
-        assert json.dumps(json.loads(row["message"])) == json.dumps(header | {"collection": "orders", "data": data}, default=str)
+        header = {"operation": "insert", "timestamp": SENT, "document_id": data["_id"], "collection": "orders"}
+        assert json.dumps(json.loads(row["message"])) == json.dumps(header | {"data": data}, default=str)
         assert row["data_fields"] == sorted(data)
         assert repr(row["amount"]) == repr(data.get("amount"))
         assert row["created_text"] == (data.get("created_at") and str(data["created_at"]))
 
 
+def test_nothing_is_left_to_correct_after_a_resync(spark, small_data, tmp_path):
+    data = Dataset(spark, str(small_data))
+    published = topic_resync(spark, str(small_data), out=str(tmp_path))
+    assert {row.operation for row in published.collect()} == {"insert", "update", "delete"}
+
+    added = FileTopics(spark, str(tmp_path / "topics")).read_all().drop("change_id")
+    assert corrections(data.read("order_docs"), data.read("order_topic").unionByName(added)).isEmpty()
+
+
 def test_raw_events_tell_a_missing_document_from_one_that_is_gone(spark):
     event = {"operationType": "update", "wallTime": str(at(0)), "ns": {"db": "shop", "coll": "orders"}}
     event["documentKey"] = {"_id": "d1"}
@@ -78,7 +91,7 @@ def test_raw_events_tell_a_missing_document_from_one_that_is_gone(spark):
 def test_rows_survive_the_kafka_row_shape(spark):
     sent = to_kafka_rows(messages(spark, change(7, full_document=order())))
     broker_time = datetime(2024, 3, 10, 7, 30, 0, 123_000, tzinfo=UTC)
-    received = sent.withColumns({"partition": F.lit(3), "offset": F.lit(5).cast("long"), "timestamp": F.lit(broker_time)})
+    received = sent.withColumns({"partition": F.lit(3), "offset": F.lit(5), "timestamp": F.lit(broker_time)})
     (record,) = dicts(from_kafka_rows(received))
     assert json.loads(record.pop("msg_value"))["data"] == order()
     assert tuple(record.values()) == (5, 3, "orders-cdc", broker_time.replace(tzinfo=None), b"d1", 7)
@@ -86,4 +99,5 @@ def test_rows_survive_the_kafka_row_shape(spark):
 
 def test_kafka_is_read_from_the_earliest_offset_unless_told_otherwise(spark):
     assert KafkaTopics(spark, "broker:9092").subscription("t")["startingOffsets"] == "earliest"
-    assert KafkaTopics(spark, "broker:9092", {"startingOffsets": "latest"}).subscription("t")["startingOffsets"] == "latest"
+    from_now = KafkaTopics(spark, "broker:9092", {"startingOffsets": "latest"})
+    assert from_now.subscription("t")["startingOffsets"] == "latest"

@@ -41,7 +41,8 @@ def test_publish_delay_percentiles_are_close_in_rank(spark, medium_data):
         for percent in (50, 95, 99):
             estimate, slack = row[f"p{percent}_micros"], 0.002 * len(exact) + 1
             assert estimate in exact
-            assert bisect_left(exact, estimate) + 1 - slack <= percent * len(exact) / 100 <= bisect_right(exact, estimate) + slack
+            first, last = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
+            assert first - slack <= percent * len(exact) / 100 <= last + slack
 
 
 def test_hot_keys_are_all_found_and_no_cold_one_is(spark, medium_data):
@@ -103,7 +104,8 @@ def test_delivery_model_does_as_well_as_tier_medians_on_newer_orders(spark, medi
     medians = {tier: median(values) for tier, values in by_tier.items() if tier is not None}
 
     rows, tested = keyed(analytics.delivery_time_model(spark, str(medium_data)), "order_id"), newer & hours.keys()
-    assert {key: row["actual_hours"] for key, row in rows.items()} == pytest.approx({key: hours.get(key) for key in newer})
+    labels = {key: row["actual_hours"] for key, row in rows.items()}
+    assert labels == pytest.approx({key: hours.get(key) for key in newer})
     assert all(0 <= row["predicted_hours"] < math.inf for row in rows.values())
     plain_error = mean(abs(hours[key] - medians.get(orders[key]["customer_tier"], overall)) for key in tested)
     assert mean(abs(hours[key] - rows[key]["predicted_hours"]) for key in tested) <= 1.02 * plain_error
@@ -125,7 +127,8 @@ def test_delivery_model_predicts_nothing_without_examples(spark, tmp_path):
 def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, medium_data):
     rows = dicts(analytics.customer_segments(spark, str(medium_data)))
     habits = duck(medium_data).execute(
-        "SELECT customer_id, count(*), avg(amount), max(max(order_created_at)::DATE) OVER () - max(order_created_at)::DATE"
+        "SELECT customer_id, count(*), avg(amount),"
+        " max(max(order_created_at)::DATE) OVER () - max(order_created_at)::DATE"
         " FROM warehouse_orders WHERE amount > 0 AND order_created_at IS NOT NULL GROUP BY customer_id"
     )
     expected = {name: pytest.approx(values) for name, *values in habits.fetchall()}
@@ -162,7 +165,8 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark,
     volumes = Counter((row["created_at"] - start) // timedelta(hours=1) for row in orders)
     rows = dicts(analytics.order_volume_forecast(spark, str(medium_data)).orderBy("hour_start"))
 
-    assert [(r["hour_start"], r["actual"]) for r in rows] == [(start + timedelta(hours=h), volumes[h]) for h in range(336)]
+    expected = [(start + timedelta(hours=hour), volumes[hour]) for hour in range(336)]
+    assert [(row["hour_start"], row["actual"]) for row in rows] == expected
     last_week_error = mean(abs(volumes[hour] - volumes[hour % 168 - 168]) for hour in range(336))
     assert mean(abs(row["forecast"] - row["actual"]) for row in rows) <= 0.9 * last_week_error
 

@@ -187,9 +187,10 @@ def test_version_guard_holds_across_batches(spark, load):
 
 
 def test_backfill_and_refresh_are_repeatable_and_give_way_to_events(spark, load, tmp_path):
-    orders = frame(spark, [document("a", **order(1, amount=1.005)), document("b", **order(2, amount=1e9))], ORDER_DOCUMENT)
+    documents = [document("a", **order(1, amount=1.005)), document("b", **order(2, amount=1e9))]
+    orders, customers = frame(spark, documents, ORDER_DOCUMENT), load.customers()
     refused = Table(spark, str(tmp_path / "refused"))
-    added = [repairs.backfill_from_snapshot(orders, load.customers(), load.warehouse, refused).count() for _ in range(2)]
+    added = [repairs.backfill_from_snapshot(orders, customers, load.warehouse, refused).count() for _ in range(2)]
     assert added == [1, 0]
     assert bag(refused.read()) == bag([("b", "bad_amount")])
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from ordertide.domain import FIELD_DEFAULTS
 from ordertide.operators.messages import decode_records, envelope_table
 from ordertide.plans.monitoring import profile_payloads
 from ordertide.queries.loading import parse_order_messages
@@ -90,9 +91,10 @@ def is_text_of(text, value) -> bool:
     return canonical(read_json(text)) == canonical(value)
 
 
+@pytest.mark.parametrize("fields", [None, ["amount", "status"], ["a", "data"]], ids=["all", "defaulted", "optional"])
 @pytest.mark.parametrize("values", [AWKWARD, generated_messages()], ids=["awkward", "generated"])
-def test_decoding_agrees_with_python(spark, values):
-    decoded = keyed(decode_records(frame(spark, topic(*values), TOPIC_RECORD)), "record_offset")
+def test_decoding_agrees_with_python(spark, values, fields):
+    decoded = keyed(decode_records(frame(spark, topic(*values), TOPIC_RECORD), fields), "record_offset")
     for offset, value in enumerate(values):
         row = decoded[offset]
         try:
@@ -104,9 +106,13 @@ def test_decoding_agrees_with_python(spark, values):
         assert row["parse_fault"] is None, value
         assert all(is_text_of(row[name], envelope.get(name)) for name in ("operation", "document_id")), value
         assert (row["data_type"] == "absent") == ("data" not in envelope), value
+        assert row["has_payload"] == (isinstance(data, dict) and data != {}), value
         if isinstance(data, dict):
-            assert sorted(key for key, _ in row["data"]) == sorted(data), value
-            assert all(is_text_of(text, data[key]) for key, text in row["data"]), value
+            texts = row["data"].items() if fields else row["data"]
+            assert sorted(key for key, _ in texts) == sorted(fields or data), value
+            assert all(is_text_of(text, data.get(key)) for key, text in texts), value
+            defaulted = [name for name in fields or [] if name in FIELD_DEFAULTS and name not in data]
+            assert row["absent_fields"] == defaulted, value
         else:
             assert row["data"] is None, value
 

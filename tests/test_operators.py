@@ -60,12 +60,13 @@ def test_scan_equals_walking_each_key_in_order(spark, either_scale):
 def test_hot_key_is_spread_over_tasks(spark, as_if_huge, operator):
     spark.conf.set(HEAVY_KEY_ROWS, "1000")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(40_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(0))
+    rows = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") * (F.col("id") % 2))
+    table = spark.range(40_000).select(F.col("id").alias("key"), F.lit(1).alias("before"))
     try:
         if operator == "scan":
             result = ordered.scan(rows, ["key"], ["id"], before=ordered.previous("id"))
         else:
-            result = lookup(rows, spark.range(40_000).select(F.col("id").alias("key"), F.lit(1).alias("before")), ["key"])
+            result = lookup(rows, table, ["key"])
         placed = result.select("key", "before", F.spark_partition_id().alias("task")).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -89,9 +90,8 @@ def test_rows_are_numbered_without_gaps(spark):
 
 def test_as_of_join_takes_the_last_version_at_or_before(spark, either_scale):
     rows, versions = skewed_rows(), skewed_rows(seed=1)
-    joined = ordered.as_of_join(
-        frame(spark, rows, SCHEMA), frame(spark, versions, SCHEMA), key="key", time="time", since="time", rank=["time"], name="v"
-    )
+    sides = frame(spark, rows, SCHEMA), frame(spark, versions, SCHEMA)
+    joined = ordered.as_of_join(*sides, key="key", time="time", since="time", rank=["time"], name="v")
     expected = [
         (time, max((v[1] for v in versions if key is not None and v[0] == key and v[1] <= time), default=None))
         for key, time, _ in rows
@@ -134,17 +134,20 @@ def test_reach_probabilities_equal_a_long_walk(spark, max_direct_moves):
         walk[states.index(source), states.index(target)] = weight
     expected = np.linalg.matrix_power(walk / walk.sum(axis=1, keepdims=True), 1000)[:, -1]
 
-    result = keyed(reach_probabilities(frame(spark, moves, "s string, t string, w long"), "goal", max_direct_moves), "state")
+    chain = frame(spark, moves, "s string, t string, w long")
+    result = keyed(reach_probabilities(chain, "goal", max_direct_moves), "state")
     assert [result[state]["probability"] for state in states] == pytest.approx(expected, rel=1e-12, abs=0)
     assert [result[state]["moves_out"] for state in states] == [10_000, 10_000, 1, 1, 0, 5]
 
 
 def test_sample_has_exact_sizes_is_even_and_ignores_the_split(spark, either_scale):
     sizes = {"large": 40_001, None: 100, "single": 1}
-    rows = frame(spark, [(name, f"{name}{n}", n) for name, size in sizes.items() for n in range(size)], "s string, id string, n long")
+    members = [(name, f"{name}{n}", n) for name, size in sizes.items() for n in range(size)]
+    rows = frame(spark, members, "s string, id string, n long")
     sample = dicts(stratified_sample(rows, ["s"], "id", 100, seed=1))
 
-    assert Counter((row["s"], row["stratum_rows"]) for row in sample) == {("large", 40_001): 401, (None, 100): 1, ("single", 1): 1}
+    drawn = Counter((row["s"], row["stratum_rows"]) for row in sample)
+    assert drawn == {("large", 40_001): 401, (None, 100): 1, ("single", 1): 1}
     assert abs(sum(row["n"] < 20_000 for row in sample if row["s"] == "large") - 200) <= 2.5 * math.sqrt(401)
     assert bag(stratified_sample(rows.repartition(5), ["s"], "id", 100, seed=1)) == bag(sample)
     assert bag(stratified_sample(rows, ["s"], "id", 100, seed=2)) != bag(sample)

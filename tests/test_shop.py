@@ -12,7 +12,19 @@ from ordertide.queries import upkeep
 from ordertide.queries.workspace import Workspace
 from ordertide.schemas import ORDER_DOCUMENT
 from ordertide.sources.collections import RAW_DOCUMENTS, read_dump
-from tests.support import ABSENT, CLOCK, assert_matches_sql, at, bag, customer, data_set, dicts, document, keyed, stored_rows
+from tests.support import (
+    ABSENT,
+    CLOCK,
+    assert_matches_sql,
+    at,
+    bag,
+    customer,
+    data_set,
+    dicts,
+    document,
+    keyed,
+    stored_rows,
+)
 
 TIERS = {"Bronze", "Silver", "Gold", "Diamond"}
 
@@ -46,7 +58,8 @@ def test_signups_without_a_tier_get_an_even_repeatable_draw(spark, medium_data,
     added = keyed(queries.customer_intake(spark, str(medium_data), out=str(tmp_path)), "signup_id")
     for signup in signups:
         row = added[signup["signup_id"]]
-        assert row == signup | {"tier": signup["tier"] or row["tier"], "tier_drawn": not signup["tier"], "created_at": CLOCK}
+        completed = {"tier": signup["tier"] or row["tier"], "tier_drawn": not signup["tier"], "created_at": CLOCK}
+        assert row == signup | completed
     assert_shares([row["tier"] for row in added.values() if row["tier_drawn"]], dict.fromkeys(TIERS, 0.25))
 
     reordered = data_set(tmp_path, customer_signups=signups[::-1])
@@ -74,15 +87,18 @@ def test_generated_orders(spark, medium_data, tmp_path):
     assert buyers == sorted(buyers)
     assert set(buyers) == {row["customer_id"] for row in customers} - {None}
     assert_shares(list(Counter(buyers).values()), dict.fromkeys(range(1, 6), 0.2))
-    assert_shares([row["status"] for row in rows], {"delivered": 0.6, "shipped": 0.2, "processing": 0.15, "pending": 0.05})
+    status_shares = {"delivered": 0.6, "shipped": 0.2, "processing": 0.15, "pending": 0.05}
+    assert_shares([row["status"] for row in rows], status_shares)
     assert all(10 <= amount <= 500 and amount == round(amount, 2) for amount in amounts)
     assert abs(sum(amounts) / len(rows) - 255) <= 5 * 490 / math.sqrt(12 * len(rows))
-    assert keyed(queries.generate_orders(spark, str(data_set(tmp_path, customer_docs=customers[::-1]))), "order_id") == orders
+    reordered = data_set(tmp_path, customer_docs=customers[::-1])
+    assert keyed(queries.generate_orders(spark, str(reordered)), "order_id") == orders
 
 
 def test_tier_change_touches_only_changed_documents_and_is_repeatable(spark, tmp_path):
     customers = [customer(1, updated_at=at(0)), customer(2, tier=ABSENT, name=ABSENT, updated_at=ABSENT)]
-    proposals = [{"proposal_id": n, "document_id": f"c{n}", "new_tier": "Gold", "proposed_at": at(0)} for n in (1, 2, 3)]
+    to_gold = {"new_tier": "Gold", "proposed_at": at(0)}
+    proposals = [{"proposal_id": n, "document_id": f"c{n}", **to_gold} for n in (1, 2, 3)]
     work = Workspace(spark, str(data_set(tmp_path, customer_docs=customers, tier_proposals=proposals)))
     collection = work.collection_copy("customer_docs")
 
@@ -96,12 +112,14 @@ def test_each_advance_moves_open_orders_one_step(spark, tmp_path):
     data = data_set(tmp_path, order_docs=[document(str(n), status=status) for n, status in enumerate(statuses)])
     orders = Workspace(spark, str(data)).collection_copy("order_docs")
     assert [shop.advance_orders(orders, CLOCK).count() for _ in range(2)] == [2, 1]
-    assert [row.status for row in orders.read().orderBy("document_id").collect()] == ["shipped", "delivered", *statuses[2:]]
+    stored = orders.read().orderBy("document_id").collect()
+    assert [row.status for row in stored] == ["shipped", "delivered", *statuses[2:]]
 
 
 def test_raw_dump_tells_absent_from_null_and_refuses_broken_lines(spark, tmp_path):
     dump = tmp_path / "orders.jsonl"
-    dump.write_text(json.dumps({"_id": "a", "order_id": "ORDER-1", "amount": 1.5, "status": None, "created_at": str(at(0))}))
+    stored = {"_id": "a", "order_id": "ORDER-1", "amount": 1.5, "status": None, "created_at": str(at(0))}
+    dump.write_text(json.dumps(stored))
     documents = read_dump(spark, str(dump), ORDER_DOCUMENT, RAW_DOCUMENTS)
     assert bag(documents) == bag([("a", "ORDER-1", None, 1.5, None, at(0), None, ["customer_id", "updated_at"])])
 

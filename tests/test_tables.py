@@ -71,14 +71,14 @@ def test_compaction_keeps_rows_written_meanwhile_and_survives_interruption(spark
 
 
 def test_many_increments_are_folded_without_rewriting_the_snapshot(spark, table):
-    table.most_increments = 3
+    table.fold_width = 3
     table.replace(rows(spark, ("base", 0)))
     snapshot = table.version().snapshot
-    for number in range(7):
+    for number in range(13):
         table.append(rows(spark, ("hot", number), (f"k{number}", number)))
     assert table.version().snapshot == snapshot
     assert len(table.version().increments) <= 3
-    assert bag(table.read()) == bag([("base", 0), ("hot", 6), *((f"k{n}", n) for n in range(7))])
+    assert bag(table.read()) == bag([("base", 0), ("hot", 12), *((f"k{n}", n) for n in range(13))])
 
 
 def test_table_that_starts_from_plain_parquet_never_changes_it(spark, tmp_path):
