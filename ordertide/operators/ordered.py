@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.skew import fits_one_task, heavy_key_rows, heavy_key_test, lookup, shuffle_width
+from ordertide.operators.skew import fits_one_task, heavy_key_rows, heavy_key_test, lookup
 from ordertide.session import materialize
 
 _BLOCK = "_block"
@@ -94,7 +94,7 @@ def _sorted_with_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts between tasks come from a sample, so the result is stored rather than computed twice.
     """
-    in_order = rows.repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(in_order.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
 
 

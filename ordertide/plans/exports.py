@@ -1,8 +1,9 @@
 """What the warehouse hands to downstream tables: extracts, daily net changes and the daily backlog."""
 
 from datetime import date, datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -12,6 +13,8 @@ from ordertide.functions.values import money_sum
 from ordertide.operators.merge import latest
 from ordertide.plans.shop import is_open
 from ordertide.schemas import LONG, MONEY, MONEY_TOTAL, TEXT, struct_of
+from ordertide.sources.files import Folder, Journal
+from ordertide.sources.tables import Table
 
 DAILY_CHANGE = struct_of(
     day=DateType(),
@@ -28,10 +31,10 @@ DAILY_CHANGE = struct_of(
 
 
 def export_processed_between(orders: DataFrame, start: datetime, end: datetime, location: str) -> DataFrame:
-    """Write the rows loaded from `start` up to `end` to that range's own folder, and read them back."""
-    folder = f"{location}/{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}"
-    orders.where(within(F.col("processed_at"), start, end)).write.mode("overwrite").parquet(folder)
-    return orders.sparkSession.read.schema(orders.schema).parquet(folder)
+    """Replace the extract of the rows loaded from `start` up to `end`, and read it back."""
+    extract = Table(orders.sparkSession, f"{location}/{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}")
+    extract.create(orders.schema).replace(orders.where(within(F.col("processed_at"), start, end)))
+    return extract.read()
 
 
 def _daily_states(last_of_day: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,11 +73,26 @@ def daily_changes(events: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def publish_daily_changes(changes: DataFrame, location: str) -> DataFrame:
-    """Write one folder per day, replacing only the days in `changes`, and read all days back."""
-    writer = changes.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy("day").parquet(location)
-    return changes.sparkSession.read.schema(DAILY_CHANGE).parquet(location).select(*DAILY_CHANGE.names)
+class DailyChanges:
+    """Daily changes in one folder per day. A journal names each day's current folder."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._journal = Journal(spark, f"{location}/_journal")
+
+    def publish(self, changes: DataFrame) -> None:
+        """Replace the days that `changes` has rows for, all at once, and leave the other days."""
+        run = f"run={uuid4().hex}"
+        changes.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self._location}/{run}")
+        days = Folder(self._spark, f"{self._location}/{run}").names("day=*")
+        self._journal.append(self._journal.latest({}) | dict.fromkeys(days, run))
+
+    def folders(self) -> list[str]:
+        return [f"{self._location}/{run}/{day}" for day, run in sorted(self._journal.latest({}).items())]
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.schema(DAILY_CHANGE).option("basePath", self._location)
+        return reader.parquet(*self.folders()).select(*DAILY_CHANGE.names)
 
 
 def open_backlog(events: DataFrame, stored: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -121,8 +121,9 @@ def warehouse_daily_changes(spark: SparkSession, data_dir: str, *, out: str | No
     """Publish each day's net changes of the warehouse, with the values before and after."""
     work = Workspace(spark, data_dir, out)
     events = accepted_events(work.read("order_topic"), work.read("customer_docs"))
-    changes = exports.daily_changes(events, work.read("warehouse_orders"))
-    return exports.publish_daily_changes(changes, work.output("daily_changes"))
+    published = exports.DailyChanges(spark, work.output("daily_changes"))
+    published.publish(exports.daily_changes(events, work.read("warehouse_orders")))
+    return published.read()
 
 
 def daily_open_backlog(

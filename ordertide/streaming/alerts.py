@@ -11,7 +11,7 @@ from ordertide.functions.times import moment
 from ordertide.operators.messages import payload
 from ordertide.plans.replicas import Replica, last_captured
 from ordertide.schemas import TEXT, TIME, struct_of
-from ordertide.session import cached
+from ordertide.session import materialize
 from ordertide.sources.tables import Batch, Table
 from ordertide.streaming.progress import follow
 
@@ -41,12 +41,13 @@ class StuckOrders:
     def _handle(self, records: DataFrame, batch: Batch) -> None:
         newest = records.agg(F.max("appended_at")).first()[0]
         horizon = max(self._horizon(), newest or datetime.min)
-        with cached(last_captured(self._documents.changes(records))) as touched:
-            self._documents.table.append(touched, batch)
-            states = self._documents.table.rows_for(touched)
-            now_open = states.where(~F.col("deleted") & F.col("status").isin(*OPEN_STATUSES)).to(_OPEN_ORDER)
-            still_open = self._open.read().join(touched, "document_id", "left_anti")
-            self._open.replace(still_open.unionByName(now_open), batch, horizon=horizon.isoformat())
+        touched = materialize(last_captured(self._documents.changes(records)))
+        self._documents.table.append(touched, batch)
+
+        states = self._documents.table.rows_for(touched)
+        now_open = states.where(~F.col("deleted") & F.col("status").isin(*OPEN_STATUSES)).to(_OPEN_ORDER)
+        still_open = self._open.read().join(touched, "document_id", "left_anti")
+        self._open.replace(still_open.unionByName(now_open), batch, horizon=horizon.isoformat())
         self._alerts.replace(self._overdue(), batch)
 
     def _horizon(self) -> datetime:

@@ -15,7 +15,7 @@ from ordertide.operators.merge import unseen
 from ordertide.operators.ordered import min_after, scan
 from ordertide.operators.skew import lookup
 from ordertide.schemas import LONG, TEXT, TIME, struct_of
-from ordertide.session import cached
+from ordertide.session import materialize
 from ordertide.sources.tables import Batch, KeyedTable, Table
 from ordertide.streaming.progress import Handler, follow
 
@@ -25,10 +25,10 @@ def follow_distinct_changes(changes: DataFrame, state: str, handle: Handler, eve
     seen = Table(changes.sparkSession, f"{state}/seen").create(struct_of(change_id=LONG))
 
     def handle_new(rows: DataFrame, batch: Batch) -> None:
-        with cached(unseen(rows, None if seen.is_unwritten() else seen.read(), ["change_id"], "change_id")) as new:
-            # Ids are noted last, so that a retried batch finds the same changes new.
-            handle(new, batch)
-            seen.append(new, batch)
+        new = materialize(unseen(rows, None if seen.is_unwritten() else seen.read(), ["change_id"], "change_id"))
+        handle(new, batch)
+        # Ids are noted last, so that a retried batch finds the same changes new.
+        seen.append(new, batch)
 
     return follow(changes, state, handle_new, every)
 
@@ -159,14 +159,14 @@ class DeliveryMatches:
         return self._matches.read().withColumn("on_time", F.col("delivered_at").isNotNull())
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as new:
-            steps = new if self._steps.is_unwritten() else new.unionByName(self._steps_near(new)).distinct()
-            delivery = F.when(F.col("is_delivery"), F.col("wall_time"))
-            order = ["wall_time", "is_delivery", "change_id"]
-            placed = scan(steps, ["document_id"], order, next_delivery=min_after(delivery)).where(~F.col("is_delivery"))
-            in_time = F.when(F.col("next_delivery") <= F.col("wall_time") + self._deadline, F.col("next_delivery"))
-            self._matches.append(placed.withColumns({"placed_at": F.col("wall_time"), "delivered_at": in_time}), batch)
-            self._steps.append(new, batch)
+        new = materialize(rows.distinct())
+        steps = new if self._steps.is_unwritten() else new.unionByName(self._steps_near(new)).distinct()
+        time, delivery = F.col("wall_time"), F.col("delivery")
+        order = ["wall_time", "is_delivery", "change_id"]
+        scanned = scan(steps, ["document_id"], order, delivery=min_after(F.when(F.col("is_delivery"), time)))
+        match = {"placed_at": time, "delivered_at": F.when(delivery <= time + self._deadline, delivery)}
+        self._matches.append(scanned.where(~F.col("is_delivery")).withColumns(match), batch)
+        self._steps.append(new, batch)
 
     def _steps_near(self, new: DataFrame) -> DataFrame:
         first, last = new.agg(F.min("wall_time"), F.max("wall_time")).first()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordertide.operators.skew import HEAVY_KEY_ROWS
+from tests.rough import roughened
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +36,19 @@ def medium_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def rough_data(small_data, tmp_path_factory) -> Path:
+    return roughened(small_data, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small data take the plans for large data: no table is small, and keys of a few rows are heavy."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_KEY_ROWS: "4"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HEAVY_KEY_ROWS: "4",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

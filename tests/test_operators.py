@@ -59,17 +59,13 @@ def test_scan_equals_walking_each_key_in_order(spark, either_scale):
 @pytest.mark.parametrize("operator", ["scan", "lookup"])
 def test_hot_key_is_spread_over_tasks(spark, as_if_huge, operator):
     spark.conf.set(HEAVY_KEY_ROWS, "1000")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") * (F.col("id") % 2))
     table = spark.range(40_000).select(F.col("id").alias("key"), F.lit(1).alias("before"))
-    try:
-        if operator == "scan":
-            result = ordered.scan(rows, ["key"], ["id"], before=ordered.previous("id"))
-        else:
-            result = lookup(rows, table, ["key"])
-        placed = result.select("key", "before", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    if operator == "scan":
+        result = ordered.scan(rows, ["key"], ["id"], before=ordered.previous("id"))
+    else:
+        result = lookup(rows, table, ["key"])
+    placed = result.select("key", "before", F.spark_partition_id().alias("task")).collect()
     assert max(Counter(row.task for row in placed if row.key == 0).values()) <= 20_000 * 0.35
 
 
@@ -80,7 +76,7 @@ def test_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
-def test_rows_are_numbered_without_gaps(spark):
+def test_rows_are_numbered_without_gaps(spark, either_scale):
     rows = skewed_rows()
     per_key = [(*row, number) for group in by_key(rows).values() for number, row in enumerate(group)]
     overall = [(*row, number) for number, row in enumerate(sorted(rows, key=lambda row: row[1]))]
