@@ -77,7 +77,7 @@ def _database(spark: SparkSession, args: Arguments) -> DatabaseWarehouse | None:
     if not args.warehouse.startswith("jdbc:"):
         return None
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return DatabaseWarehouse(spark, args.warehouse, properties).create()
+    return DatabaseWarehouse(spark, args.warehouse, properties)
 
 
 def _parquet_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -88,7 +88,7 @@ def _parquet_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def _load(spark: SparkSession, args: Arguments) -> OrderLoad:
     return OrderLoad(
-        warehouse=_database(spark, args) or Warehouse(spark, args.warehouse).create(),
+        warehouse=(_database(spark, args) or Warehouse(spark, args.warehouse)).create(),
         quarantine=open_quarantine(spark, f"{args.state}/quarantine"),
         customers=lambda: read_collection(spark, args.customers, CUSTOMER_DOCUMENT),
         clock=args.clock,
@@ -104,8 +104,7 @@ def _keep_running(spark: SparkSession, args: Arguments) -> None:
 def setup(spark: SparkSession, args: Arguments) -> None:
     """Create the warehouse table unless it exists."""
     if database := _database(spark, args):
-        if args.start_from and database.is_empty():
-            database.insert(spark.read.parquet(args.start_from))
+        database.create(spark.read.parquet(args.start_from) if args.start_from else None)
     else:
         Warehouse(spark, args.warehouse).create(args.start_from)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,12 @@ def encode_envelope(operation: Column, captured_at: Column, collection: Column,
     return json.json_object(envelope).cast("binary")
 
 
+@cache
+def changed_document() -> Column:
+    """A feed change's document as a map of field texts; null if it carries no object."""
+    return json.document_texts(F.col("full_document"))
+
+
 def route_changes(changes: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     """The changes of the collections in `routes`, each with its collection's `topic`."""
     collection = F.col("ns.coll")
@@ -57,7 +64,7 @@ def change_messages(routed: DataFrame, clock: datetime | None = None) -> Message
     A delete carries null, and other operations no data at all.
     """
     operation, document = F.col("operation_type"), F.col("full_document")
-    is_object = json.document_texts(document).isNotNull()
+    is_object = changed_document().isNotNull()
     image = F.when(document.isNull(), "{}").when(is_object, document).otherwise("null")
     data = F.when(operation.isin(*IMAGE_OPERATIONS), image).when(operation == "delete", "null")
     rows = routed.select(

@@ -15,7 +15,6 @@ from ordertide.operators.skew import fits_one_task, heavy_key_rows, heavy_key_te
 from ordertide.session import materialize
 
 _BLOCK = "_block"
-_RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -156,27 +155,6 @@ def as_of_join(
     return matched.where("_is_row").select(*rows.columns, name)
 
 
-def find_gaps(rows: DataFrame, keys: Sequence[str], number: str, *details: str) -> DataFrame:
-    """One row per run of missing integers between two rows of a key, which come as `below` and `above`.
-
-    Numbers are grouped in ranges of fixed size, which bounds each group and drops repeated rows before the
-    shuffle. Only the first and last number of each range are compared with other ranges.
-    """
-    entry = F.struct(number, *details)
-    ranges = rows.groupBy(*keys, F.shiftright(number, _RANGE_BITS).alias("_range"))
-
-    present = ranges.agg(F.sort_array(F.collect_set(entry)).alias("below"))
-    successors = F.slice("below", 2, 1 << _RANGE_BITS).alias("above")
-    inside = present.select(*keys, F.inline(F.arrays_zip("below", successors)))
-
-    ends = ranges.agg(F.min(entry).alias("above"), F.max(entry).alias("last"))
-    between = scan(ends, keys, ["_range"], below=Neighbour(F.col("last"))).select(*inside.columns)
-
-    low, high = F.col("below")[number], F.col("above")[number]
-    gaps = inside.union(between).where(high > low + 1)
-    return gaps.withColumns({"gap_start": low + 1, "gap_end": high - 1, "missing": high - low - 1})
-
-
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
     """Per group, the values at positions ceil(share * n) of its n non-null values in ascending order."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()

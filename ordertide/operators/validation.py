@@ -37,7 +37,8 @@ Enrichment = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def look_up_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
-    if "msg_value" in events.columns and not fits_broadcast(customers):
+    will_shuffle = not fits_broadcast(customers.select("document_id", "customer_id", "name", "tier"))
+    if will_shuffle and "msg_value" in events.columns:
         events = shed_bytes(events, customers)
     return with_customer(events, customers, costly_rows=True)
 

@@ -11,9 +11,10 @@ from ordertide.functions.times import micros_between, within
 from ordertide.functions.values import column_or, order_number
 from ordertide.operators.components import connected_components
 from ordertide.operators.events import document_amount, order_events
+from ordertide.operators.gaps import find_gaps
 from ordertide.operators.merge import latest, net_upserts
 from ordertide.operators.messages import document_changes, document_images, payload
-from ordertide.operators.ordered import find_gaps, following, max_before, scan
+from ordertide.operators.ordered import following, max_before, scan
 from ordertide.operators.skew import lookup, prefilter
 from ordertide.operators.validation import REJECT_STAGES, check_records, is_accepted, is_rejected
 from ordertide.plans.replicas import order_values

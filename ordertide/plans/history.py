@@ -8,10 +8,10 @@ from pyspark.sql.types import BooleanType
 
 from ordertide.domain import DEFAULT_TIER, IMAGE_OPERATIONS, NEXT_STATUS, ORDERS, STATUS_FLOW, TIERS
 from ordertide.functions.expressions import first_that_holds, translate
-from ordertide.functions.json import document_texts
 from ordertide.functions.times import micros_between, week_start
 from ordertide.functions.values import readable_amount
 from ordertide.operators.customers import customer_directory
+from ordertide.operators.envelopes import changed_document
 from ordertide.operators.events import is_event
 from ordertide.operators.messages import (
     capture_time,
@@ -154,7 +154,7 @@ def changed_fields(feed: DataFrame) -> DataFrame:
     values["amount"] = readable_amount(payload("amount")).cast("string")
     images = (
         spread(_order_changes(feed, *IMAGE_OPERATIONS).dropna(subset=["document_id"]), ["change_id"])
-        .withColumn("data", F.explode(F.array(document_texts(F.col("full_document")))))
+        .withColumn("data", F.explode(F.array(changed_document())))
         .where(F.size("data") > 0)
         .select("change_id", "document_id", "wall_time", *(value.alias(name) for name, value in values.items()))
         .distinct()

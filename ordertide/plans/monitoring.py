@@ -12,8 +12,8 @@ from ordertide.functions import json
 from ordertide.functions.expressions import any_of
 from ordertide.functions.times import micros_between
 from ordertide.functions.values import money_sum
+from ordertide.operators.gaps import find_gaps
 from ordertide.operators.messages import message_text, parse_messages, payload, sent_at, spread
-from ordertide.operators.ordered import find_gaps
 from ordertide.operators.skew import lookup
 from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected
 from ordertide.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, POSITION

@@ -63,8 +63,11 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Make the finished file or folder `draft` appear under `name`, whole or not at all."""
-        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
+        if not self.has(name) and self._fs.rename(self._child(draft), self._child(name)):
+            return
+        if self.has(name):
             raise ConcurrentWriteError(f"{self.locate(name)} was written by another job")
+        raise OSError(f"Could not rename {self.locate(draft)} to {name}")
 
 
 class TemporaryFolder(Folder):

@@ -7,6 +7,7 @@ A write costs only its own rows, a failed one leaves no trace, and files are nev
 
 import dataclasses
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -120,7 +121,7 @@ class Table:
     def compact(self, arrange: Step = lambda rows: rows) -> None:
         """Fold the increments into a new snapshot. Rows stay the same, and writes made meanwhile are kept."""
         folded = self.version()
-        if not folded.increments:
+        if not folded.folders:
             return
         folder = self._write("snapshot", arrange(self._rows(folded)))
 
@@ -172,10 +173,13 @@ class Table:
         return folder
 
     def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> None:
-        old = self.version()
-        batches = old.last_batches | ({batch.job: batch.number} if batch else {})
-        new = change(old).but(number=old.number + 1, last_batches=batches)
-        self._journal.append(asdict(new), after=old.number)
+        """Apply `change` to the current version; if another job commits first, apply it to that one's."""
+        while True:
+            old = self.version()
+            batches = old.last_batches | ({batch.job: batch.number} if batch else {})
+            new = change(old).but(number=old.number + 1, last_batches=batches)
+            with suppress(ConcurrentWriteError):
+                return self._journal.append(asdict(new), after=old.number)
 
 
 class KeyedTable(Table):

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from ordertide.domain import DELIVERED, ORDERS
-from ordertide.functions.json import document_texts
 from ordertide.functions.times import epoch_seconds, moment
+from ordertide.operators.envelopes import changed_document
 from ordertide.operators.merge import unseen
 from ordertide.operators.ordered import min_after, scan
 from ordertide.operators.skew import lookup
@@ -146,7 +146,7 @@ class DeliveryMatches:
 
     def run(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         operation = F.col("operation_type")
-        delivers = operation.isin("update", "replace") & (document_texts(F.col("full_document"))["status"] == DELIVERED)
+        delivers = operation.isin("update", "replace") & (changed_document()["status"] == DELIVERED)
         steps = (
             feed.withColumns({"document_id": F.col("document_key._id"), "is_delivery": operation != "insert"})
             .where((F.col("ns.coll") == ORDERS) & F.col("document_id").isNotNull())

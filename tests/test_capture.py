@@ -12,7 +12,21 @@ from ordertide.schemas import CHANGE
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.feed import changes_from_json
 from ordertide.sources.topics import FileTopics, KafkaTopics, from_kafka_rows, to_kafka_rows
-from tests.support import ABSENT, CLOCK, at, change, data_set, dicts, document, frame, keyed, order, stored_rows
+from tests.support import (
+    ABSENT,
+    CLOCK,
+    at,
+    change,
+    data_set,
+    dicts,
+    document,
+    frame,
+    keyed,
+    message,
+    order,
+    stored_rows,
+    topic,
+)
 
 SENT = "2024-07-02T00:00:00"
 
@@ -70,8 +84,10 @@ def test_published_snapshot_reads_back_as_the_documents(spark, small_data, tmp_p
 
 
 def test_nothing_is_left_to_correct_after_a_resync(spark, small_data, tmp_path):
-    data = Dataset(spark, str(small_data))
-    published = topic_resync(spark, str(small_data), out=str(tmp_path))
+    never_deleted = topic(message(order(), document_id="gone"), partition=99)
+    records, orders = stored_rows(small_data, "order_topic") + never_deleted, stored_rows(small_data, "order_docs")
+    data = Dataset(spark, str(data_set(tmp_path, order_topic=records, order_docs=orders)))
+    published = topic_resync(spark, data.folder, out=str(tmp_path))
     assert {row.operation for row in published.collect()} == {"insert", "update", "delete"}
 
     added = FileTopics(spark, str(tmp_path / "topics")).read_all().drop("change_id")

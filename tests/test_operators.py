@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import ordered
 from ordertide.operators.components import connected_components
+from ordertide.operators.gaps import find_gaps
 from ordertide.operators.markov import reach_probabilities
 from ordertide.operators.sampling import stratified_sample
 from ordertide.operators.skew import HEAVY_KEY_ROWS, lookup
@@ -95,9 +96,9 @@ def test_as_of_join_takes_the_last_version_at_or_before(spark, either_scale):
     assert bag(joined.select("time", F.col("v.time").alias("since"))) == bag(expected)
 
 
-def test_gaps_are_found_inside_and_between_ranges(spark, either_scale):
+def test_gaps_are_found_inside_and_between_ranges(spark):
     numbers = sorted({*range(4090, 4100), 8191, 8193, 12287, 12288, -5, 10**17, *range(20_000, 90_000, 1_001)})
-    gaps = ordered.find_gaps(frame(spark, [(n,) for n in numbers * 2], "n long"), [], "n")
+    gaps = find_gaps(frame(spark, [(n,) for n in numbers * 2], "n long"), [], "n")
     expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(numbers) if high > low + 1]
     assert bag(gaps.select("gap_start", "gap_end", "missing")) == bag(expected)
 
@@ -137,9 +138,9 @@ def test_reach_probabilities_equal_a_long_walk(spark, max_direct_moves):
 
 
 def test_sample_has_exact_sizes_is_even_and_ignores_the_split(spark, either_scale):
-    sizes = {"large": 40_001, None: 100, "single": 1}
-    members = [(name, f"{name}{n}", n) for name, size in sizes.items() for n in range(size)]
-    rows = frame(spark, members, "s string, id string, n long")
+    n = F.col("id")
+    stratum = F.when(n <= 40_000, "large").when(n == 40_001, "single")
+    rows = spark.range(40_102).select(stratum.alias("s"), n.cast("string").alias("id"), n.alias("n"))
     sample = dicts(stratified_sample(rows, ["s"], "id", 100, seed=1))
 
     drawn = Counter((row["s"], row["stratum_rows"]) for row in sample)

@@ -102,6 +102,21 @@ def test_second_of_two_competing_commits_fails(spark, tmp_path):
     assert Journal(spark, str(tmp_path)).latest({}) == {"writer": 1}
 
 
+def test_append_that_loses_the_race_to_a_compaction_commits_after_it(spark, table, monkeypatch):
+    append = Journal.append
+
+    def after_a_compaction(journal, entry, after):
+        monkeypatch.undo()
+        KeyedTable(spark, table.location, ["key"]).compact()
+        append(journal, entry, after)
+
+    table.append(rows(spark, ("a", 1), ("b", 1)))
+    monkeypatch.setattr(Journal, "append", after_a_compaction)
+    table.append(rows(spark, ("a", 2)))
+    assert table.version().snapshot is not None
+    assert bag(table.read()) == bag([("a", 2), ("b", 1)])
+
+
 def test_scratch_scope_removes_only_the_tables_made_inside_it(spark):
     def file_of(staged) -> Path:
         return Path(urlparse(staged.inputFiles()[0]).path)
