@@ -181,7 +181,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the warehouse's increments into one snapshot, laid out for lookups, and list the folders it replaces."""
+    """Fold the warehouse's increments into one snapshot, laid out for lookups, and list old unused folders."""
     warehouse = _parquet_warehouse(spark, args)
     warehouse.compact(cluster=True)
     print(*warehouse.table.unused_folders(), sep="\n")

@@ -1,4 +1,4 @@
-"""What the warehouse hands to downstream tables: extracts, daily net changes and the daily backlog."""
+"""What the warehouse hands to downstream tables: extracts, totals, daily net changes and the daily backlog."""
 
 from datetime import date, datetime
 from uuid import uuid4
@@ -15,7 +15,9 @@ from ordertide.plans.shop import is_open
 from ordertide.schemas import LONG, MONEY, MONEY_TOTAL, TEXT, struct_of
 from ordertide.sources.files import Folder, Journal
 from ordertide.sources.tables import Table
+from ordertide.sources.warehouse import Warehouse
 
+STATUS_TOTAL = struct_of(status=TEXT, customer_tier=TEXT, orders=LONG, amount=MONEY_TOTAL)
 DAILY_CHANGE = struct_of(
     day=DateType(),
     order_id=TEXT,
@@ -37,6 +39,31 @@ def export_processed_between(orders: DataFrame, start: datetime, end: datetime,
     return extract.read()
 
 
+def update_status_totals(totals: Table, warehouse: Warehouse) -> None:
+    """Bring the order count and amount per status and tier up to the warehouse's current version.
+
+    The totals note the version that they reflect, and only orders written since then are moved between groups.
+    So nothing is counted twice, whenever this runs and whichever job wrote those orders.
+    """
+    current = warehouse.table.version()
+    counted = totals.create(STATUS_TOTAL).version().properties.get("warehouse_version", 0)
+    if counted == current.number:
+        return
+
+    def signed(orders: DataFrame, sign: int) -> DataFrame:
+        return orders.select("status", "customer_tier", F.lit(sign), F.col("amount") * sign).toDF(*STATUS_TOTAL.names)
+
+    if counted < current.replaced_at:
+        parts = signed(warehouse.read(current.number), 1)
+    else:
+        moved = warehouse.table.keys_appended(counted, current.number)
+        before, after = (warehouse.table.rows_for(moved, version) for version in (counted, current.number))
+        parts = totals.read().union(signed(before, -1)).union(signed(after, 1))
+    sums = F.sum("orders").alias("orders"), money_sum("amount").alias("amount")
+    groups = parts.groupBy("status", "customer_tier").agg(*sums).where(F.col("orders") > 0)
+    totals.replace(groups, warehouse_version=current.number)
+
+
 def _daily_states(last_of_day: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each order's end-of-day state `new` the state `old` that it began the day with.
 

@@ -23,7 +23,7 @@ from ordertide.operators.validation import (
 from ordertide.schemas import ARRIVAL_ORDER, POSITION, TOPIC_RECORD, WAREHOUSE_COLUMNS
 from ordertide.session import materialize, scratch_scope
 from ordertide.sources.files import Journal
-from ordertide.sources.tables import Batch, Table
+from ordertide.sources.tables import Batch, KeyedTable
 from ordertide.sources.warehouse import OrderSink
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ class OrderLoad:
     """
 
     warehouse: OrderSink
-    quarantine: Table
+    quarantine: KeyedTable
     customers: Callable[[], DataFrame]
     clock: datetime | None = None
     sequencing: Sequencing = by_arrival
@@ -104,7 +104,8 @@ class OrderLoad:
         )
 
     def store(self, settled: Settlement, batch: Batch | None = None) -> None:
-        self.quarantine.append(settled.rejects, batch)
+        # A retry may see other customers and so other rejects. They are always stored, and merge by position.
+        self.quarantine.append(settled.rejects)
         self.warehouse.upsert(settled.changes, batch)
 
     def apply(self, records: DataFrame, batch: Batch | None = None) -> None:

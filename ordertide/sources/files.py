@@ -1,7 +1,10 @@
 """Small metadata files on any file system that Spark can reach."""
 
 import json
+import math
+import time
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
@@ -38,8 +41,10 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._list(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._list(pattern)]
+    def names(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
+        latest_millis = math.inf if older_than is None else (time.time() - older_than.total_seconds()) * 1000
+        entries = (entry for entry in self._list(pattern) if entry.getModificationTime() <= latest_millis)
+        return [entry.getPath().getName() for entry in entries]
 
     def _list(self, pattern: str) -> Sequence:
         return self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)) if self.has(".") else []

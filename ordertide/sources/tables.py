@@ -9,6 +9,7 @@ import dataclasses
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -36,10 +37,14 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """A journal entry. `replaced_at` is the version that last set all rows; a compaction has `claimed` increments."""
+
     number: int
     schema: dict
     snapshot: str | None = None
     increments: list[str] = field(default_factory=list)
+    replaced_at: int = 1
+    claimed: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
@@ -105,9 +110,10 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **properties) -> None:
         if not self.has_batch(batch):
-            folder = self._write("snapshot", rows)
+            contents = {"snapshot": self._write("snapshot", rows), "increments": [], "claimed": 0}
             self._commit(
-                lambda old: old.but(snapshot=folder, increments=[], properties=old.properties | properties), batch
+                lambda old: old.but(**contents, replaced_at=old.number + 1, properties=old.properties | properties),
+                batch,
             )
 
     def add_column(self, column: StructField) -> None:
@@ -120,26 +126,24 @@ class Table:
 
     def compact(self, arrange: Step = lambda rows: rows) -> None:
         """Fold the increments into a new snapshot. Rows stay the same, and writes made meanwhile are kept."""
-        folded = self.version()
-        if not folded.folders:
-            return
+        folded = self._commit(lambda old: old.but(claimed=len(old.increments)))
         folder = self._write("snapshot", arrange(self._rows(folded)))
 
         def swap(current: Version) -> Version:
             if current.folders[: len(folded.folders)] != folded.folders:
                 raise ConcurrentWriteError(f"{self.location} was rewritten during compaction")
-            return current.but(snapshot=folder, increments=current.increments[len(folded.increments) :])
+            return current.but(snapshot=folder, increments=current.increments[folded.claimed :], claimed=0)
 
         self._commit(swap)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded, failed or still running writes, for the storage's own expiry to go by."""
-        written = self._folder.names("{snapshot,increment,folded}*")
+    def unused_folders(self, older_than: timedelta = timedelta(days=1)) -> list[str]:
+        """Folders of superseded or failed writes, for the storage's own expiry. Young ones may still be in work."""
+        written = self._folder.names("{snapshot,increment,folded}*", older_than)
         return [self._folder.locate(name) for name in sorted(set(written) - set(self.version().folders))]
 
     def _fold_recent_increments(self) -> None:
         version = self.version()
-        recent = version.increments[-self.fold_width :]
+        recent = version.increments[version.claimed :][-self.fold_width :]
         kinds = {folder.split("-")[0] for folder in recent}
         if len(recent) < self.fold_width or len(kinds) > 1:
             return
@@ -149,7 +153,8 @@ class Table:
         def swap(current: Version) -> Version:
             # If a compaction has taken some of them meanwhile, there is nothing left to gain.
             older, tail = current.increments[: -len(recent)], current.increments[-len(recent) :]
-            return current.but(increments=[*older, folder]) if tail == recent else current
+            untouched = tail == recent and len(older) >= current.claimed
+            return current.but(increments=[*older, folder]) if untouched else current
 
         self._commit(swap)
         self._fold_recent_increments()
@@ -172,14 +177,15 @@ class Table:
         conformed.write.parquet(self._folder.locate(folder))
         return folder
 
-    def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> None:
+    def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> Version:
         """Apply `change` to the current version; if another job commits first, apply it to that one's."""
         while True:
             old = self.version()
             batches = old.last_batches | ({batch.job: batch.number} if batch else {})
             new = change(old).but(number=old.number + 1, last_batches=batches)
             with suppress(ConcurrentWriteError):
-                return self._journal.append(asdict(new), after=old.number)
+                self._journal.append(asdict(new), after=old.number)
+                return new
 
 
 class KeyedTable(Table):
@@ -200,12 +206,16 @@ class KeyedTable(Table):
         rows = self._with_keys(self._scan(state, state.folders), wanted, "left_semi")
         return self._merged(state, rows) if len(state.folders) > 1 else rows.drop(WRITE_NUMBER)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The current rows of the keys that increments after `version` have written."""
-        current, before = self.version(), self.version(version)
-        later = (self.version(number) for number in range(version + 1, current.number + 1))
+    def keys_appended(self, after: int, up_to: int) -> DataFrame:
+        """The keys that were appended between two versions, perhaps with repeats."""
+        before, *later = (self.version(number) for number in range(after, up_to + 1))
         appended = {folder for state in later for folder in state.increments if folder.startswith("increment")}
-        return self.rows_for(self._scan(current, sorted(appended - set(before.increments))), current.number)
+        return self._scan(before, sorted(appended - set(before.increments))).select(*self.keys)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows of the keys that were appended after `version`."""
+        current = self.version().number
+        return self.rows_for(self.keys_appended(version, current), current)
 
     def _rows(self, version: Version) -> DataFrame:
         everything = self._scan(version, version.folders)

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.expressions import translate
-from ordertide.functions.values import money_sum
+from ordertide.plans.exports import update_status_totals
 from ordertide.plans.load import OrderLoad
 from ordertide.sources.tables import Batch, Table
-from ordertide.sources.warehouse import Warehouse
 from ordertide.streaming.progress import LogReader, follow
 
-_GROUP = ["status", "customer_tier"]
-
 
 def stream_orders(records: DataFrame, load: OrderLoad, state: str, every: str | None = None) -> StreamingQuery:
     """Load a stream of topic records. A restart with the same `state` loses and doubles nothing."""
@@ -42,41 +39,11 @@ def resume_orders(records: DataFrame, load: OrderLoad, state: str, every: str |
 def stream_orders_with_totals(
     records: DataFrame, load: OrderLoad, totals: Table, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load into a Parquet warehouse, and keep its order count and amount per status and tier in `totals`.
-
-    The warehouse is added up once. After that each batch only moves the orders that it touches.
-    """
-    warehouse: Warehouse = load.warehouse
-    opening = _add_up(warehouse.read().withColumn("orders", F.lit(1)))
-    if totals.create(opening.schema).is_unwritten():
-        totals.replace(opening)
+    """Load into a Parquet warehouse, and bring its `totals` per status and tier up to date after each batch."""
 
     def handle(batch_records: DataFrame, batch: Batch) -> None:
-        settled = load.settle(batch_records)
-        # The moves are measured against the warehouse before this batch, so they are committed first.
-        totals.replace(_add_up(totals.read().unionByName(_moves(settled.changes, warehouse))), batch)
-        load.store(settled, batch)
+        load.apply(batch_records, batch)
+        update_status_totals(totals, load.warehouse)
 
+    update_status_totals(totals, load.warehouse)
     return follow(records, state, handle, every)
-
-
-def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy(*_GROUP).agg(F.sum("orders").alias("orders"), money_sum("amount").alias("amount"))
-    return totals.where(F.col("orders") != 0)
-
-
-def _moves(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each order that `changes` overwrite: its new contribution, and its stored one negated."""
-
-    def contributions(rows: DataFrame, sign: int, name: str) -> DataFrame:
-        signed = [F.lit(sign).alias("orders"), (F.col("amount") * sign).alias("amount")]
-        return rows.select("order_id", F.struct(*_GROUP, *signed, "last_sequence").alias(name))
-
-    new, old = contributions(changes, 1, "new"), contributions(warehouse.table.rows_for(changes), -1, "old")
-    stored_sequence = F.col("old.last_sequence")
-    return (
-        new.join(old, "order_id", "left")
-        .where(stored_sequence.isNull() | (F.col("new.last_sequence") > stored_sequence))
-        .select(F.inline(F.array_compact(F.array("new", "old"))))
-        .drop("last_sequence")
-    )

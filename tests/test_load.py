@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 
 from ordertide.plans import repairs
+from ordertide.plans.exports import update_status_totals
 from ordertide.plans.load import OrderLoad, accepted_events, load_next_records, report_rejects
 from ordertide.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT, POSITION, TOPIC_RECORD
-from ordertide.sources.tables import Table
+from ordertide.sources.tables import Batch, Table
 from ordertide.sources.warehouse import Warehouse, open_quarantine
 from tests import one_by_one
 from tests.support import ABSENT, CLOCK, at, bag, customer, document, frame, keyed, message, order, stored_rows, topic
@@ -141,6 +142,36 @@ def test_record_delivered_again_later_changes_nothing(spark, load):
     assert table(load)["ORDER-1"]["processed_at"] == CLOCK
 
 
+def test_retry_that_sees_other_customers_loses_no_record(spark, load, monkeypatch):
+    source, batch = records(spark, message(order())), Batch("job", 0)
+    monkeypatch.setattr(Warehouse, "upsert", None)
+    with pytest.raises(TypeError):
+        load.apply(source, batch)
+    monkeypatch.undo()
+
+    overlong = frame(spark, [customer(1, tier="t" * 21)], CUSTOMER_DOCUMENT)
+    replace(load, customers=lambda: overlong).apply(source, batch)
+    assert (table(load), reasons(load)) == ({}, {(0, 0): "too_long"})
+
+
+def test_totals_follow_loads_repairs_and_rebuilds(spark, load, tmp_path):
+    def totals():
+        stored = Table(spark, str(tmp_path / "totals"))
+        update_status_totals(stored, load.warehouse)
+        return bag(stored.read())
+
+    load.apply(records(spark, message(order(1)), message(order(2))))
+    assert totals() == totals() == bag([("pending", "Gold", 2, 21)])
+
+    repairs.refresh_customers(load.warehouse, frame(spark, [customer(1, tier=None)], CUSTOMER_DOCUMENT))
+    load.warehouse.compact()
+    load.apply(records(spark, message(order(2, status="shipped", amount=1)), first_offset=2))
+    assert totals() == bag([("pending", None, 1, Decimal("10.5")), ("shipped", "Gold", 1, 1)])
+
+    load.rebuild(records(spark, message(order(3, amount=3))))
+    assert totals() == bag([("pending", "Gold", 1, 3)])
+
+
 def test_record_limit_counts_distinct_records_good_or_bad_and_the_next_run_goes_on(spark, load, tmp_path):
     rows = topic(b"junk", message(order(1)), message(None, "delete"), message(order(2)), message(order(3)))
     source = frame(spark, rows[::-1] + rows[:1] * 20, TOPIC_RECORD)

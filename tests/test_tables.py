@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -55,7 +56,10 @@ def test_compaction_keeps_rows_written_meanwhile_and_survives_interruption(spark
         raise KeyboardInterrupt
 
     def with_concurrent_write(merged):
-        KeyedTable(spark, table.location, ["key"]).append(rows(spark, ("a", 3)))
+        stream = KeyedTable(spark, table.location, ["key"])
+        stream.fold_width = 3
+        for value in (7, 8, 9, 3):
+            stream.append(rows(spark, ("a", value)))
         return merged
 
     table.append(rows(spark, ("a", 1), ("b", 1)))
@@ -92,7 +96,8 @@ def test_table_that_starts_from_plain_parquet_never_changes_it(spark, tmp_path):
     table.compact()
     assert bag(table.read()) == bag([("a", 1, None), ("b", 2, "new")])
     assert {path: path.read_bytes() for path in source.iterdir()} == files
-    assert [Path(folder).name.split("-")[0] for folder in table.unused_folders()] == ["increment"]
+    assert table.unused_folders() == []
+    assert [Path(folder).name.split("-")[0] for folder in table.unused_folders(timedelta(0))] == ["increment"]
 
 
 def test_second_of_two_competing_commits_fails(spark, tmp_path):
