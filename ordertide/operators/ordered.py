@@ -108,8 +108,11 @@ def _scan_in_blocks(
         *(step.of_block(order).alias(name) for name, step in columns.items())
     )
     far = [step.over(F.col(name), keys, [_BLOCK]).alias(name) for name, step in columns.items()]
+    # A set number of tasks, as rows of one key compress so well that Spark would merge their blocks again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         blocked.select("*", part)
+        .repartition(tasks, "_part")
         .withColumns({name: step.over(step.value, ["_part"], order) for name, step in columns.items()})
         .join(summaries.select(part, F.struct(*far).alias("_far")), "_part")
         .withColumns({name: step.merge(F.col(name), F.col("_far")[name]) for name, step in columns.items()})

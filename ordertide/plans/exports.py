@@ -56,7 +56,7 @@ def update_status_totals(totals: Table, warehouse: Warehouse) -> None:
     if counted < current.replaced_at:
         parts = signed(warehouse.read(current.number), 1)
     else:
-        moved = warehouse.table.keys_appended(counted, current.number)
+        moved = warehouse.table.appended(counted, current.number)
         before, after = (warehouse.table.rows_for(moved, version) for version in (counted, current.number))
         parts = totals.read().union(signed(before, -1)).union(signed(after, 1))
     sums = F.sum("orders").alias("orders"), money_sum("amount").alias("amount")

@@ -88,7 +88,7 @@ def backfill_from_snapshot(
         refused.create(bad.schema).replace(bad)
         rows = net_upserts(checked.where(is_accepted()), ["order_id"], SET_ONCE, ["document_id"], ["document_id"])
         warehouse.insert(rows.join(warehouse.read(), "order_id", "left_anti"))
-    return warehouse.written_since(before)
+    return warehouse.table.appended(before, warehouse.version()).select(*WAREHOUSE_COLUMNS)
 
 
 def refresh_customers(warehouse: Warehouse, customers: DataFrame, clock: datetime | None = None) -> DataFrame:

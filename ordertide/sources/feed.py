@@ -11,13 +11,11 @@ from ordertide.sources.files import stream_files
 RAW_EVENTS = "events"
 
 
-def stream_feed(
-    spark: SparkSession, location: str, feed_format: str = "parquet", files_per_batch: int | None = None
-) -> DataFrame:
+def stream_feed(spark: SparkSession, location: str, feed_format: str = "parquet") -> DataFrame:
     """Follow the change feed, from RAW_EVENTS or from files in the shape CHANGE."""
     if feed_format == RAW_EVENTS:
-        return changes_from_json(stream_files(spark, location, struct_of(value=TEXT), "text", files_per_batch))
-    return stream_files(spark, location, CHANGE, feed_format, files_per_batch)
+        return changes_from_json(stream_files(spark, location, struct_of(value=TEXT), "text"))
+    return stream_files(spark, location, CHANGE, feed_format)
 
 
 def changes_from_json(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Session setting: the most input that a micro-batch takes, so that a long backlog is committed piece by piece.
+BATCH_BYTES = "spark.ordertide.batchBytes"
+_DEFAULT_BATCH_BYTES = str(2**40)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of this write is visible; it can be run again."""
@@ -115,19 +119,11 @@ class Journal:
         self._folder.publish(draft, self._name((len(self) if after is None else after) + 1))
 
 
-def stream_files(
-    spark: SparkSession,
-    location: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
+def stream_files(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Follow a folder, or one file, from its beginning."""
     if Folder(spark, location).is_file():
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         parent, _, name = location.rpartition("/")
         location = f"{parent or '.'}/{{{name}}}"
     reader = spark.readStream.schema(schema).format(file_format)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(location)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, _DEFAULT_BATCH_BYTES)).load(location)

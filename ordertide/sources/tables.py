@@ -102,6 +102,12 @@ class Table:
         """The rows of the current or an earlier version. Later writes don't affect the result."""
         return self._rows(self.version(version)).drop(WRITE_NUMBER)
 
+    def appended(self, after: int, up_to: int) -> DataFrame:
+        """The rows that were appended between two versions, as they were written."""
+        states = [self.version(number) for number in range(after, up_to + 1)]
+        folders = {folder for state in states for folder in state.increments if folder.startswith("increment")}
+        return self._scan(states[-1], sorted(folders - set(states[0].increments))).drop(WRITE_NUMBER)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.has_batch(batch):
             folder = self._write("increment", rows, self.version().number + 1)
@@ -206,16 +212,10 @@ class KeyedTable(Table):
         rows = self._with_keys(self._scan(state, state.folders), wanted, "left_semi")
         return self._merged(state, rows) if len(state.folders) > 1 else rows.drop(WRITE_NUMBER)
 
-    def keys_appended(self, after: int, up_to: int) -> DataFrame:
-        """The keys that were appended between two versions, perhaps with repeats."""
-        before, *later = (self.version(number) for number in range(after, up_to + 1))
-        appended = {folder for state in later for folder in state.increments if folder.startswith("increment")}
-        return self._scan(before, sorted(appended - set(before.increments))).select(*self.keys)
-
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were appended after `version`."""
         current = self.version().number
-        return self.rows_for(self.keys_appended(version, current), current)
+        return self.rows_for(self.appended(version, current), current)
 
     def _rows(self, version: Version) -> DataFrame:
         everything = self._scan(version, version.folders)

@@ -81,10 +81,10 @@ class FileTopics:
     def read(self, topic: str) -> DataFrame:
         return self.read_all().where(F.col("topic") == topic)
 
-    def stream(self, topic: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, topic: str) -> DataFrame:
         in_files = StructType([column for column in PUBLISHED_RECORD if column.name != "topic"])
         files = f"{self._folder.locate()}/segment=*/topic={topic}/*.parquet"
-        records = stream_files(self.spark, files, in_files, files_per_batch=files_per_batch)
+        records = stream_files(self.spark, files, in_files)
         return records.withColumn("topic", F.lit(topic)).select(*PUBLISHED_RECORD.names)
 
     def _segments(self) -> int:

@@ -13,7 +13,7 @@ from ordertide.queries import streams
 from ordertide.queries.workspace import Workspace
 from ordertide.schemas import TIER_PROPOSAL
 from ordertide.sources.dataset import TABLES
-from ordertide.sources.files import Folder
+from ordertide.sources.files import BATCH_BYTES, Folder
 from ordertide.streaming.load import resume_orders, stream_orders, stream_orders_until
 from ordertide.streaming.relay import read_archive
 from tests.support import (
@@ -79,6 +79,23 @@ def test_result_ignores_batches_lateness_repeats_and_failures(spark, small_data,
     assert_matches_sql(run(), name, small_data)
 
 
+@pytest.mark.parametrize(
+    ("name", "source"), [("orders_warehouse_resume", "order_topic"), ("routed_change_capture", "change_feed")]
+)
+def test_stop_positions_hold_over_several_unordered_batches(spark, rough_data, tmp_path, name, source):
+    rows = stored_rows(rough_data, source)
+    tables = {table: stored_rows(rough_data, table) for table in TABLES}
+    data = data_set(tmp_path, **tables | {source: rows[::2]})
+    add_rows(data, source, rows[1::2])
+    spark.conf.set(BATCH_BYTES, "1")
+    try:
+        result = QUERIES[name](spark, str(data), out=str(tmp_path / "out"))
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    assert len(list(tmp_path.glob("out/state/run-*/checkpoint/commits/[0-9]"))) == 4
+    assert_matches_sql(result, name, rough_data)
+
+
 def test_resent_message_stays_suppressed_after_a_restart(spark, tmp_path):
     timed, untimed, respelled = message(order(), minute=1), message(order()), message(order()) + b" "
     data, out = data_set(tmp_path, order_topic=topic(timed, timed, untimed, b"junk")), str(tmp_path / "out")
