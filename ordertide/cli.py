@@ -1,6 +1,7 @@
 """The command line: `python -m ordertide <command>`, or the same arguments through spark-submit."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -53,6 +54,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": 0},
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME"},
     "data": {"required": True, "help": "folder with the shop's tables"},
+    "out": {"help": "folder for the job's tables and state; a later run goes on from them"},
     "save": {"help": "new folder for the result as Parquet; by default its first rows are shown"},
 }
 
@@ -189,7 +191,9 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries over a folder of tables."""
-    result = queries.by_name()[args.name](spark, args.data)
+    function = queries.by_name()[args.name]
+    accepted = inspect.signature(function).parameters
+    result = function(spark, args.data, **{name: getattr(args, name) for name in ("out", "clock") if name in accepted})
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -208,7 +212,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     backfill: ("warehouse", "orders", "customers", "state", "clock"),
     refresh: ("warehouse", "customers", "clock"),
     compact: ("warehouse",),
-    query: ("name", "data", "save"),
+    query: ("name", "data", "out", "clock", "save"),
 }
 
 

@@ -4,6 +4,7 @@
 keys, passes numbers through a double, and can't tell the string "1" from the number 1. There are two readers:
 
 * `parse_plain` is one `from_json` call. It answers for ordinary documents and gives null for the rest.
+  `parse_variant` does the same for jobs that need the JSON types.
 * `mark_scalars` with `members` is exact, and several times slower. It first rewrites each string as
   `"|text"` and each number as `"digits|"`, so that type and spelling survive the parser.
 
@@ -20,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.functions.expressions import let
+from ordertide.functions.expressions import let, translate
 
 FINITE_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
@@ -111,6 +112,17 @@ def document_texts(text: Column) -> Column:
     return F.coalesce(let(parse_plain(text), if_faithful), member_texts(mark_scalars(text)))
 
 
+def parse_variant(text: Column) -> Column:
+    """`text` as element 0 of a variant array, which keeps JSON types cheaply; null unless it is one plain value."""
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _SEAL, pair))
+
+
+def variant_type(value: Column) -> Column:
+    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    return F.coalesce(translate(F.substring_index(F.schema_of_variant(value), "<", 1), names), F.lit("number"))
+
+
 def json_string(text: Column) -> Column:
     """`text` as a quoted JSON string, or JSON null."""
     in_brackets = F.to_json(F.array(text))

@@ -133,6 +133,23 @@ def data_json() -> Column:
     return F.coalesce(as_sent, let(json.members(json.mark_scalars(text))["data"], json.value_text))
 
 
+@cache
+def payload_types() -> Column:
+    """The JSON type of each field of a message's data, straight from the record; null if there is no such object."""
+    text = message_text()
+
+    def of_plain(sealed: Column) -> Column:
+        fields = F.try_variant_get(sealed, "$[0].data", "map<string, variant>")
+        types = F.transform_values(fields, lambda _, value: json.variant_type(value))
+        return F.when(F.try_variant_get(sealed, "$[0].operation", "string").isNotNull(), types)
+
+    def of_any(members: Column) -> Column:
+        types = F.transform_values(json.members(members["data"]), lambda _, value: json.value_type(value))
+        return F.when(F.map_contains_key(members, "operation"), types)
+
+    return F.coalesce(let(json.parse_variant(text), of_plain), let(json.members(json.mark_scalars(text)), of_any))
+
+
 def payload(name: str) -> Column:
     return F.col("data")[name]
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.domain import CUSTOMER_TOPIC, ORDER_TOPIC
-from ordertide.functions import json
 from ordertide.functions.expressions import any_of
 from ordertide.functions.times import micros_between
 from ordertide.functions.values import money_sum
 from ordertide.operators.gaps import find_gaps
-from ordertide.operators.messages import message_text, parse_messages, payload, sent_at, spread
+from ordertide.operators.messages import parse_messages, payload, payload_types, sent_at, spread
 from ordertide.operators.skew import lookup
 from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected
 from ordertide.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, POSITION
@@ -43,15 +42,8 @@ def account_for_records(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 def profile_payloads(records: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types each topic's payloads carry, and since when."""
-    envelope = F.col("envelope")
-    types = F.transform_values(json.members(envelope["data"]), lambda _, value: json.value_type(value))
-    shapes = (
-        spread(records, POSITION)
-        .withColumn("envelope", F.explode(F.array(json.members(json.mark_scalars(message_text())))))
-        .where(F.map_contains_key(envelope, "operation"))
-        .select("topic", *POSITION, "appended_at", F.map_entries(types).alias("shape"))
-        .distinct()
-    )
+    shape = F.map_entries(payload_types()).alias("shape")
+    shapes = spread(records, POSITION).select("topic", *POSITION, "appended_at", shape).distinct()
     expected = any_of(
         (F.col("topic") == topic) & F.col("field").isin("_id", *fields) for topic, fields in _FIELDS_OF.items()
     )

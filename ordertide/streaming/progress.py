@@ -1,5 +1,7 @@
 """Running a stream batch by batch, and remembering how far it got."""
 
+import logging
+import time
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -12,6 +14,8 @@ from ordertide.session import scratch_scope
 from ordertide.sources.files import Journal
 from ordertide.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, Batch], None]
 
 
@@ -21,15 +25,17 @@ def follow(stream: DataFrame, state: str, handle: Handler, every: str | None = N
     With an interval `every`, such as "1 minute", the running query is returned. Without one, the call ends
     when all data that is available now has been handled. After a failure the last batch comes again.
     """
-    # The job's name lives with its checkpoint, so a new checkpoint's batch 0 is never taken for a retry.
-    identity = Journal(stream.sparkSession, f"{state}/identity")
+    # The job's name lives inside its checkpoint, so a new checkpoint's batch 0 is never taken for a retry.
+    identity = Journal(stream.sparkSession, f"{state}/checkpoint/identity")
     if not len(identity):
         identity.append({"job": uuid4().hex}, after=0)
     job = identity.entry(1)["job"]
 
     def handle_batch(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         with scratch_scope():
             handle(rows, Batch(job, number))
+        log.info("Batch %d of %s took %.1f s", number, state, time.monotonic() - started)
 
     writer = stream.writeStream.option("checkpointLocation", f"{state}/checkpoint").foreachBatch(handle_batch)
     if every:

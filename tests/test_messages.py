@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ordertide.domain import FIELD_DEFAULTS
-from ordertide.operators.messages import decode_records, envelope_table
+from ordertide.operators.messages import decode_records, envelope_table, payload_types
 from ordertide.plans.monitoring import profile_payloads
 from ordertide.queries.loading import parse_order_messages
 from ordertide.schemas import TOPIC_RECORD
@@ -141,10 +141,32 @@ def test_envelopes_keep_awkward_data_exactly(spark):
     assert_envelopes_agree(envelope_table(frame(spark, records, TOPIC_RECORD)), records)
 
 
+def test_huge_and_deeply_nested_values_never_fail_the_job(spark):
+    huge = json.dumps({"operation": "insert", "data": {"note": 'a"📦\\' * 100_000, "amount": 1.005}}, ensure_ascii=False)
+    nested = ['{"operation": "insert", "data": {"a": %s}}' % ("[" * depth + "]" * depth) for depth in (900, 100_000)]
+    records = frame(spark, topic(*(text.encode() for text in [huge, huge[:-99], *nested])), TOPIC_RECORD)
+
+    faults = decode_records(records).orderBy("record_offset").select("parse_fault", payload_types()).collect()
+    assert [fault for fault, _ in faults] == [None, "bad_json", None, "bad_json"]
+    assert json.loads(keyed(envelope_table(records), "record_offset")[0]["data"]) == json.loads(huge)["data"]
+
+
 def test_parsed_topic_agrees_with_python(spark, medium_data):
     assert_envelopes_agree(parse_order_messages(spark, str(medium_data)), stored_rows(medium_data, "order_topic"))
 
 
+def test_payload_types_agree_with_python(spark):
+    names = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    records = frame(spark, topic(*AWKWARD, *generated_messages()), TOPIC_RECORD)
+    for value, types in records.select("msg_value", payload_types()).collect():
+        try:
+            data = read_message(value).get("data")
+        except Rejected:
+            data = None
+        expected = {key: names[type(item)] for key, item in data.items()} if isinstance(data, dict) else None
+        assert types == expected, value
+
+
 def test_profile_tells_json_types_apart(spark):
     value = b'{"operation": "x", "data": {"a": "1", "b": 1, "c": NaN, "d": null, "e": [], "f": {"g": 1}, "a": true}}'
     profile = keyed(profile_payloads(frame(spark, topic(value) * 2, TOPIC_RECORD)), "field")
