@@ -18,7 +18,17 @@ _MAX_HEAVY_KEYS = 10_000
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, as `explain("cost")` shows it. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_size_of(sources.apply(index)) for index in range(sources.size()))
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -31,8 +41,11 @@ def heavy_key_rows(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all of `rows` together are about as small as one heavy key, so that none is worth looking for."""
-    return estimated_bytes(rows) <= heavy_key_rows(rows) * _TYPICAL_ROW_BYTES
+    """Whether all of `rows` together are about as small as one heavy key, so that none is worth looking for.
+
+    The input counts too, because the estimate of a few columns parsed from wide rows is far too low.
+    """
+    return max(estimated_bytes(rows), input_bytes(rows)) <= heavy_key_rows(rows) * _TYPICAL_ROW_BYTES
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ordertide import queries
+from ordertide.operators.events import order_events
+from ordertide.operators.skew import HEAVY_KEY_ROWS, fits_one_task
 from ordertide.plans.load import accepted_events
 from ordertide.queries.workspace import Workspace
 from ordertide.sources.dataset import Dataset
@@ -44,6 +46,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, plan_of):
     assert "Exchange" not in plan_of(QUERIES["last_order_by_key"](spark, str(small_data)))
 
 
+def test_narrow_columns_parsed_from_a_large_topic_do_not_count_as_small(spark, medium_data):
+    order_ids = order_events(Dataset(spark, medium_data).read("order_topic")).select("order_id")
+    spark.conf.set(HEAVY_KEY_ROWS, str(order_ids.count() // 4))
+    try:
+        assert not fits_one_task(order_ids)
+    finally:
+        spark.conf.unset(HEAVY_KEY_ROWS)
+
+
 def test_small_upsert_does_not_make_readers_shuffle_the_snapshot(spark, small_data, plan_of):
     work = Workspace(spark, str(small_data))
     warehouse = work.warehouse_copy()
