@@ -34,14 +34,27 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, root, f"ordertide-{label}")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
-    The rows are then computed once, outlive any executor, and have a size that the planner knows.
+    The rows are then computed once, outlive any executor, and have a size that the planner knows. The shuffle
+    files behind them are freed at once, as nothing will read them again.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder.locate())
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder.locate())
     if (made := _scoped_tables.get()) is not None:
         made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.locate())
