@@ -175,7 +175,7 @@ def _descend(examples: list[_Example], languages: list[str], epochs: int, seed:
     seen = np.zeros(BUCKETS, bool)
     steps = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for index, rate in zip(steps, np.linspace(1.0, 0.0, len(steps), endpoint=False).tolist()):
-        buckets, shares, _, language = examples[index]
+        buckets, shares, _, language, _ = examples[index]
         rows = embeddings[buckets]
         mean = shares @ rows
         error = _softmax(mean @ weights)
