@@ -14,10 +14,14 @@ from ordertide import queries
 from ordertide.domain import CUSTOMERS, ORDER_TOPIC, ORDERS, TOPIC_OF
 from ordertide.operators.sequence import by_arrival, by_change_id
 from ordertide.plans import repairs, seeding
+from ordertide.plans.imports import DOCUMENT_SHAPES, FEED, StoreImport
 from ordertide.plans.load import OrderLoad, load_next_records, report_rejects
+from ordertide.plans.monitoring import group_lag
+from ordertide.plans.rekeying import rekey_topic
 from ordertide.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT, TOPIC_RECORD
 from ordertide.session import build_session, scratch_scope
 from ordertide.sources.collections import open_collection, read_collection, read_dump
+from ordertide.sources.commits import ConsumerGroup
 from ordertide.sources.database import DatabaseWarehouse
 from ordertide.sources.feed import stream_feed
 from ordertide.sources.files import stream_files
@@ -25,7 +29,8 @@ from ordertide.sources.tables import Table
 from ordertide.sources.topics import FileTopics, KafkaTopics, Topics
 from ordertide.sources.warehouse import Warehouse, open_quarantine
 from ordertide.streaming.capture import Capture, capture_and_load
-from ordertide.streaming.load import stream_orders
+from ordertide.streaming.load import load_and_commit
+from ordertide.streaming.progress import LogReader
 
 Arguments = argparse.Namespace
 
@@ -45,6 +50,13 @@ _OPTIONS = {
     "topics": {"help": f"folder of the topics, or {_KAFKA}host:port"},
     "records": {"help": "Parquet rows of the orders topic, read in place of --topics"},
     "state": {"required": True, "help": "folder for read positions and the quarantine"},
+    "group": {"default": "stream-loader", "help": "consumer group under which the load commits its positions"},
+    "customer-id": {"help": "fetch this customer's orders"},
+    "between": {"nargs": 2, "type": datetime.fromisoformat, "help": "fetch the orders loaded in this range"},
+    "target": {"required": True, "help": "folder to write to"},
+    "partitions": {"type": int, "default": 32},
+    "source": {"required": True, "choices": [FEED, *DOCUMENT_SHAPES], "help": "what the lines hold"},
+    "lines": {"required": True, "help": "files of JSON lines as the store exports them"},
     "every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
     "max-records": {"type": int, "help": "load only this many further records, then stop"},
     "feed-order": {"action": "store_true", "help": "apply captured records by change id instead of by arrival"},
@@ -98,6 +110,17 @@ def _load(spark: SparkSession, args: Arguments) -> OrderLoad:
     )
 
 
+def _group(spark: SparkSession, args: Arguments) -> ConsumerGroup:
+    return ConsumerGroup(spark, f"{args.state}/offset_commits", args.group, ORDER_TOPIC)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
+
+
 def _keep_running(spark: SparkSession, args: Arguments) -> None:
     if args.every:
         spark.streams.awaitAnyTermination()
@@ -140,7 +163,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
         load_next_records(_records(spark, args), job, args.max_records, state)
     else:
         records = stream_files(spark, args.records, TOPIC_RECORD) if args.records else None
-        stream_orders(_topics(spark, args).stream(ORDER_TOPIC) if records is None else records, job, state, args.every)
+        reader = LogReader(_topics(spark, args).stream(ORDER_TOPIC) if records is None else records, state)
+        reader.follow(load_and_commit(job, _group(spark, args)), args.every)
         _keep_running(spark, args)
     report_rejects(job.quarantine.read())
 
@@ -189,15 +213,38 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     print(*warehouse.table.unused_folders(), sep="\n")
 
 
+def find(spark: SparkSession, args: Arguments) -> None:
+    """Fetch warehouse rows by customer or by load time, while the load keeps running."""
+    if (args.customer_id is None) == (args.between is None):
+        raise SystemExit("Give either --customer-id or --between")
+    warehouse = _parquet_warehouse(spark, args)
+    found = warehouse.processed_between(*args.between) if args.between else warehouse.of_customer(args.customer_id)
+    _deliver(found, args)
+
+
+def lag(spark: SparkSession, args: Arguments) -> None:
+    """Report how far the streaming load is behind on each partition of the orders topic."""
+    _deliver(group_lag(_records(spark, args), _group(spark, args)), args)
+
+
+def rekey(spark: SparkSession, args: Arguments) -> None:
+    """Copy the orders topic to a folder in which it is keyed by document."""
+    rekey_topic(_records(spark, args), args.target, args.partitions)
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Import change events or a collection export in the store's own JSON."""
+    target = StoreImport(spark, args.target)
+    target.add(args.source, args.lines)
+    report_rejects(target.rejects.read())
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries over a folder of tables."""
     function = queries.by_name()[args.name]
     accepted = inspect.signature(function).parameters
     result = function(spark, args.data, **{name: getattr(args, name) for name in ("out", "clock") if name in accepted})
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _deliver(result, args)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
@@ -205,13 +252,17 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     seed: ("collections", "count", "orders-per-customer", "seed", "clock"),
     reload: ("collections", "customers", "orders", "dump-format"),
     capture: ("feed", "feed-format", "collection", "topics", "state", "every", "clock"),
-    load: (*_LOAD_OPTIONS, "topics", "records", "every", "max-records", "feed-order"),
+    load: (*_LOAD_OPTIONS, "topics", "records", "every", "max-records", "feed-order", "group"),
     run: (*_LOAD_OPTIONS, "feed", "feed-format", "topics", "every"),
     rebuild: (*_LOAD_OPTIONS, "topics", "records", "feed-order"),
     replay: _LOAD_OPTIONS,
     backfill: ("warehouse", "orders", "customers", "state", "clock"),
     refresh: ("warehouse", "customers", "clock"),
     compact: ("warehouse",),
+    find: ("warehouse", "customer-id", "between", "save"),
+    lag: ("topics", "records", "state", "group", "save"),
+    rekey: ("topics", "records", "target", "partitions"),
+    ingest: ("source", "lines", "target"),
     query: ("name", "data", "out", "clock", "save"),
 }
 

@@ -29,6 +29,13 @@ _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({FINITE_NUMBER}|NaN|-?Infinity)(?!\s*:)'
 _MARKED_SCALAR = rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"'
 
+# Spark's parser spells numbers anew, but whole numbers and plain amounts come out as they went in.
+_KEPT_NUMBER = r"(?:0|-?[1-9][0-9]*+|-?(?:0|[1-9][0-9]{0,6})\.[0-9][1-9]?)"
+_RESPELLED_NUMBER = rf"[:,\[]\s*+(?={FINITE_NUMBER}\s*+[,\]}}])(?!{_KEPT_NUMBER}[\s,\]}}])"
+
+# Spark's parser refuses values nested 1,000 levels deep; a few levels go to wrapping them.
+_READABLE_DEPTH = 990
+
 # A key that no input can know, and so none can imitate.
 _SEAL = f"k{uuid4().hex[:16]}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
@@ -56,9 +63,24 @@ def has_unique_keys(fields: Column) -> Column:
     return fields.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys))
 
 
-def needs_no_rounding(amount: Column) -> Column:
-    """Whether a field text from `parse_plain` is in whole cents, so that no digit that it lost can matter."""
-    return ~amount.like("%.___%").eqNullSafe(True)
+def keeps_numbers(text: Column) -> Column:
+    """Whether `parse_plain` gives every number in `text` the spelling that it has there."""
+    return ~text.rlike(_RESPELLED_NUMBER)
+
+
+def is_unreadably_deep_object(text: Column) -> Column:
+    """Whether `text` is one pair of braces around balanced brackets that nest too deeply to be parsed."""
+
+    def step(seen: Column, bracket: Column) -> Column:
+        depth = seen[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(depth, F.greatest(seen[1], depth), seen[2] + (depth <= 0).cast("int"))
+
+    def verdict(seen: Column) -> Column:
+        depth, deepest, times_closed = seen[0], seen[1], seen[2]
+        return (depth == 0) & (times_closed == 1) & (deepest > _READABLE_DEPTH)
+
+    brackets = F.split(F.regexp_replace(text, rf'(?s)"{_STRING_BODY}"?|[^"\[\]{{}}]++', ""), "")
+    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.aggregate(brackets, F.lit([0, 0, 0]), step, verdict)
 
 
 def mark_scalars(text: Column) -> Column:
@@ -107,7 +129,7 @@ def document_texts(text: Column) -> Column:
     """A JSON document as a map of field texts; null unless `text` is exactly one object."""
 
     def if_faithful(fields: Column) -> Column:
-        return F.when(has_unique_keys(fields) & needs_no_rounding(fields["amount"]), fields)
+        return F.when(has_unique_keys(fields) & keeps_numbers(text), fields)
 
     return F.coalesce(let(parse_plain(text), if_faithful), member_texts(mark_scalars(text)))
 

@@ -29,7 +29,7 @@ def score_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
     Tiers are served at different speeds, so an order is compared with the others of its customer's tier.
     Unknown customers and unlisted tiers form one more group.
     """
-    orders = materialize(with_customer(_measure(records), customers, costly_rows=True))
+    orders = materialize(with_customer(_measure(records), customers))
     listed = F.col("customer_document_id").isNotNull() & F.col("customer_tier").isin(*TIERS)
     peers = F.when(listed, F.col("customer_tier")).otherwise("other")
     traits = orders.select(*_ORDER, peers.alias("peers"), F.inline(_traits()))

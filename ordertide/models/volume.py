@@ -1,31 +1,35 @@
 """A forecast of new orders per hour: a linear trend, times a weekday share, times an hour-of-day share."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import epoch_seconds, moment, within
+from ordertide.functions.times import epoch_seconds, moment
 from ordertide.session import materialize
 
 _HOURS_PER_WEEK = 7 * 24
 
 
-def forecast_volume(orders: DataFrame, start: datetime, days: int, history_weeks: int = 26) -> DataFrame:
+def forecast_volume(orders: DataFrame, start: datetime, days: int) -> DataFrame:
     """The `actual` and `forecast` number of orders in each hour of the `days` from `start`.
 
-    Spark reduces the orders to hourly counts. The fit sees those of the `history_weeks` before `start` only.
+    The fit sees every hour before `start`. Spark reduces them to one total per week and one per hour of the week.
     """
     hours, created = days * 24, F.col("created_at")
     hour = F.floor((epoch_seconds(created) - epoch_seconds(moment(start))) / 3600)
-    in_view = within(created, start - timedelta(weeks=history_weeks), start + timedelta(days=days))
-    volumes = materialize(orders.where(in_view).groupBy(hour.alias("hour")).agg(F.count("*").alias("actual")))
+    known = orders.where(created < moment(start + timedelta(days=days)))
+    volumes = materialize(known.groupBy(hour.alias("hour")).agg(F.count("*").alias("actual")))
 
-    history = np.zeros(history_weeks * _HOURS_PER_WEEK)
-    for past in volumes.where(F.col("hour") < 0).collect():
-        history[past.hour] = past.actual
-    forecast = F.lit(extrapolate(history.reshape(history_weeks, 7, 24), hours))
+    week, hour_of_week = F.floor(F.col("hour") / _HOURS_PER_WEEK), F.pmod("hour", _HOURS_PER_WEEK)
+    # An hour far above the usual for its time of the week, such as a bulk import, counts as a usual one.
+    usual = F.median("actual").over(Window.partitionBy(hour_of_week))
+    calm = F.when(F.col("actual") > 3 * usual + 6 * F.sqrt(usual + 1), F.ceil(usual)).otherwise(F.col("actual"))
+    history = volumes.where(F.col("hour") < 0).withColumn("actual", calm)
+    weekly, profile = (dict(history.groupBy(period).sum("actual").collect()) for period in (week, hour_of_week))
+    forecast = F.lit(extrapolate(weekly, profile, hours))
 
     calendar = orders.sparkSession.range(hours, numPartitions=1).toDF("hour")
     return calendar.join(volumes, "hour", "left").select(
@@ -35,21 +39,20 @@ def forecast_volume(orders: DataFrame, start: datetime, days: int, history_weeks
     )
 
 
-def extrapolate(history: np.ndarray, hours: int) -> np.ndarray:
-    """The volumes of the next `hours`, from past volumes by week, day and hour."""
-    active_weeks = np.flatnonzero(history.sum(axis=(1, 2)))
-    if not active_weeks.size:
+def extrapolate(weekly: Mapping[int, int], profile: Mapping[int, int], hours: int) -> np.ndarray:
+    """The volumes of the next `hours`, from past volumes by week, -1 being the last, and by hour of the week.
+
+    The trend runs through the weeks in which the shop traded. A week with next to no orders, such as that of a stray
+    date, counts for as little, and a week without any is a gap in the record.
+    """
+    if not weekly:
         return np.zeros(hours)
-    history = _without_spikes(history[active_weeks[0] :])
+    weeks, totals = np.array(sorted(weekly.items()), float).T
+    typical = (totals**2).sum() / totals.sum()
+    trust = np.minimum(4 * totals / typical, 1) ** 4
+    trend = np.polyfit(weeks, totals, deg=1 if trust.sum() >= 4 else 0, w=trust)
 
-    weekly = history.sum(axis=(1, 2))
-    shape = np.outer(history.sum(axis=(0, 2)), history.sum(axis=(0, 1))).ravel() / weekly.sum() ** 2
-    trend = np.polyfit(np.arange(len(weekly)), weekly, deg=1 if len(weekly) >= 4 else 0)
+    by_hour = np.array([profile.get(hour, 0) for hour in range(_HOURS_PER_WEEK)]).reshape(7, 24) / totals.sum()
+    shape = np.outer(by_hour.sum(axis=1), by_hour.sum(axis=0)).ravel()
     week, hour_of_week = np.divmod(np.arange(hours), _HOURS_PER_WEEK)
-    return np.maximum(np.polyval(trend, len(weekly) + week), 0) * shape[hour_of_week]
-
-
-def _without_spikes(history: np.ndarray) -> np.ndarray:
-    """Cap hours that are far above the usual for their time of the week, such as a bulk import."""
-    usual = np.median(history, axis=0)
-    return np.minimum(history, 3 * usual + 6 * np.sqrt(usual + 1))
+    return np.maximum(np.polyval(trend, week), 0) * shape[hour_of_week]

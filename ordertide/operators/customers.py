@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.domain import DEFAULT_NAME, DEFAULT_TIER
 from ordertide.functions.values import column_or
 from ordertide.operators.merge import earliest
-from ordertide.operators.skew import estimated_bytes, fits_broadcast, lookup
+from ordertide.operators.skew import estimated_bytes, fits_broadcast, input_bytes, lookup, prefilter
 from ordertide.session import materialize
 
 
@@ -21,16 +21,23 @@ def customer_directory(customers: DataFrame) -> DataFrame:
     return earliest(entries, ["customer_id"], ["customer_document_id"])
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, *, costly_rows: bool = False) -> DataFrame:
-    """Add `customer_document_id`, `customer_name` and `customer_tier`; rows are neither lost nor multiplied."""
+def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add `customer_document_id`, `customer_name` and `customer_tier`; rows are neither lost nor multiplied.
+
+    `rows` are computed once, and only the smaller of the two sides is ever staged.
+    """
     directory = customer_directory(customers)
-    if not fits_broadcast(directory):
-        rows = materialize(rows) if costly_rows else rows
-        if estimated_bytes(rows) < estimated_bytes(directory):
-            # A small batch of a large shop: only its own customers need sorting out.
-            wanted = rows.select("customer_id").distinct()
-            directory = customer_directory(lookup(customers, wanted, ["customer_id"], "left_semi"))
-    return default_unknown_customers(lookup(rows, directory, ["customer_id"]))
+    if fits_broadcast(directory):
+        joined = rows.join(F.broadcast(directory), "customer_id", "left")
+    elif input_bytes(rows) < estimated_bytes(directory):
+        # A small batch of a large shop: only its own customers need sorting out.
+        rows = materialize(rows)
+        own = customer_directory(prefilter(customers, rows, ["customer_id"]))
+        joined = lookup(rows, own, ["customer_id"], stored_table=True)
+    else:
+        # With a plain scan on the other side, adaptive execution splits a hot customer's rows over many tasks.
+        joined = rows.join(materialize(directory), "customer_id", "left")
+    return default_unknown_customers(joined)
 
 
 def default_unknown_customers(rows: DataFrame) -> DataFrame:

@@ -61,10 +61,11 @@ def change_messages(routed: DataFrame, clock: datetime | None = None) -> Message
     """One message per routed change.
 
     An insert, update or replace carries its document: {} if the event had none, null if it was already gone.
-    A delete carries null, and other operations no data at all.
+    A delete carries null, and other operations no data at all. A document nested too deeply to be parsed is passed
+    on as it is, so that a load quarantines it rather than taking it for gone.
     """
     operation, document = F.col("operation_type"), F.col("full_document")
-    is_object = changed_document().isNotNull()
+    is_object = changed_document().isNotNull() | json.is_unreadably_deep_object(document)
     image = F.when(document.isNull(), "{}").when(is_object, document).otherwise("null")
     data = F.when(operation.isin(*IMAGE_OPERATIONS), image).when(operation == "delete", "null")
     rows = routed.select(
@@ -94,13 +95,18 @@ def document_json(shape: StructType) -> Column:
 
 
 def document_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
-    """One message per document, in storage order, with the operation in its extra column `operation`."""
-    operation = F.col("operation")
-    data = F.when(operation == "delete", "null").otherwise(document_json(documents.drop("operation").schema))
+    """One message per document, in storage order, by its extra columns `operation` and `not_before`.
+
+    A message is stamped with the clock, or with `not_before` if that is later.
+    """
+    operation, captured_at = F.col("operation"), F.greatest(now(clock), "not_before")
+    shape = documents.drop("operation", "not_before").schema
+    data = F.when(operation == "delete", "null").otherwise(document_json(shape))
     rows = documents.withColumns({"topic": F.lit(topic), "change_id": F.lit(None).cast(LONG)})
-    return Messages(rows, encode_envelope(operation, now(clock), F.lit(collection), data), ["document_id"])
+    return Messages(rows, encode_envelope(operation, captured_at, F.lit(collection), data), ["document_id"])
 
 
 def snapshot_messages(documents: DataFrame, collection: str, topic: str, clock: datetime | None = None) -> Messages:
     """One insert message per stored document."""
-    return document_messages(documents.withColumn("operation", F.lit("insert")), collection, topic, clock)
+    inserts = documents.withColumns({"operation": F.lit("insert"), "not_before": F.lit(None).cast(TIME)})
+    return document_messages(inserts, collection, topic, clock)

@@ -1,78 +1,60 @@
-"""The chance that a random walk over observed moves ever reaches a goal state."""
+"""The chance that a random walk over observed moves ever reaches a goal state.
 
-from collections import defaultdict
+States are eliminated one set at a time, as in Grassmann, Taksar and Heyman (1985): a move into a state is replaced
+by that state's own moves, and a move back to where it started is dropped. Nothing is subtracted and nothing has to
+converge, so the result is exact however heavy a loop is. A sparse chain takes a logarithmic number of steps.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.expressions import translate
 from ordertide.operators.skew import lookup
 from ordertide.session import materialize
 
-_TOLERANCE = 1e-13
 
-
-def reach_probabilities(moves: DataFrame, goal: str, max_direct_moves: int = 2000) -> DataFrame:
-    """Each `state` with its `moves_out` and `probability`. `moves` has one row per source, target and weight.
-
-    A chain with up to `max_direct_moves` rows, as any real status flow is, is solved exactly as a small linear
-    system. A larger one is iterated on the cluster until further steps add nothing.
-    """
+def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
+    """Each `state` with its `moves_out` and `probability`. `moves` has one row per source, target and weight."""
     moves = materialize(moves.toDF("source", "target", "weight"))
     ends = moves.select("source", "weight").union(moves.select("target", F.lit(0)))
     states = ends.groupBy(F.col("source").alias("state")).agg(F.sum("weight").alias("moves_out"))
 
-    onward = moves.where(F.col("source") != goal)
-    if onward.count() <= max_direct_moves:
-        states = states.withColumn("probability", translate(F.col("state"), _solve(onward.collect(), goal)))
-    else:
-        states = states.join(_iterate(onward, goal), "state", "left")
-    probability = F.when(F.col("state") == goal, 1.0).otherwise(F.coalesce("probability", F.lit(0.0)))
-    return states.withColumn("probability", F.least(probability, F.lit(1.0)))
+    remaining = moves.where((F.col("source") != goal) & (F.col("source") != F.col("target")) & (F.col("weight") > 0))
+    while not (waypoints := materialize(_waypoints(remaining))).isEmpty():
+        remaining = materialize(_bypass(remaining, waypoints, goal))
 
+    arriving = F.sum(F.when(F.col("target") == goal, F.col("weight"))) / F.sum("weight")
+    odds = remaining.groupBy(F.col("source").alias("state")).agg(arriving.alias("odds"))
+    probability = F.when(F.col("state") == goal, 1.0).otherwise(F.coalesce("odds", F.lit(0.0)))
+    return states.join(odds, "state", "left").select("state", "moves_out", probability.alias("probability"))
 
-def _solve(moves: list[Row], goal: str) -> dict[str, float]:
-    sources_of = defaultdict(set)
-    for move in moves:
-        sources_of[move.target].add(move.source)
 
-    # States without a way to the goal are left out: they get exactly 0, and would make the system singular.
-    hopeful, frontier = set(), {goal}
-    while frontier:
-        frontier = {source for state in frontier for source in sources_of[state]} - hopeful
-        hopeful |= frontier
-    index = {state: position for position, state in enumerate(sorted(hopeful))}
+def _waypoints(moves: DataFrame) -> DataFrame:
+    """The states with moves both in and out. Their `turn` is the earlier, the fewer moves their bypass takes."""
+    ends = moves.select(F.col("source").alias("state"), "weight").union(moves.select("target", F.lit(None)))
+    cost = F.count("weight") * (F.count("*") - F.count("weight"))
+    states = ends.groupBy("state").agg(F.sum("weight").alias("total"), cost.alias("cost")).where(F.col("cost") > 0)
+    turn = F.struct(F.floor(F.log(4.0, "cost")).alias("cost"), F.xxhash64("state").alias("draw"), "state")
+    return states.select("state", "total", turn.alias("turn"))
 
-    balance, direct = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, weight in moves:
-        if source in index:
-            balance[index[source], index[source]] += weight
-            if target == goal:
-                direct[index[source]] += weight
-            elif target in index:
-                balance[index[source], index[target]] -= weight
-    return dict(zip(index, np.linalg.solve(balance, direct).tolist()))
 
+def _bypass(moves: DataFrame, waypoints: DataFrame, goal: str) -> DataFrame:
+    """Lead all moves past the waypoints whose turn is before that of all their neighbours.
 
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Add up the chance of arriving in exactly 1, 2, 3, ... moves; `gain` is the latest term."""
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    odds = materialize(
-        lookup(moves, totals, ["source"]).select(
-            "source", F.col("target").alias("state"), (F.col("weight") / F.col("total")).alias("odds")
-        )
-    )
-    reached = moves.sparkSession.range(1).select(
-        F.lit(goal).alias("state"), F.lit(1.0).alias("probability"), F.lit(1.0).alias("gain")
+    Dead ends merge into the null target, so that they don't multiply the moves.
+    """
+    for end in ("source", "target"):
+        moves = lookup(moves, waypoints.toDF(end, f"{end}_total", f"{end}_turn"), [end], stored_table=True)
+    leads_on = (F.col("target") == goal) | F.col("target_turn").isNotNull()
+    moves = moves.withColumn("target", F.when(leads_on, F.col("target")))
+
+    neighbours = moves.dropna(subset=["source_total", "target_total"])
+    waiting = neighbours.select(F.greatest("source_turn", "target_turn")["state"].alias("source")).distinct()
+    onward = moves.dropna(subset=["source_total"]).join(waiting, "source", "left_anti")
+    onward = onward.selectExpr("source AS target", "target AS beyond", "weight / source_total AS share")
+    target = F.when(F.col("share").isNull(), F.col("target")).otherwise(F.col("beyond"))
+    return (
+        moves.join(onward, "target", "left")
+        .groupBy("source", target.alias("target"))
+        .agg(F.sum(F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"))
+        .where(~F.col("source").eqNullSafe(F.col("target")) & (F.col("weight") > 0))
     )
-    while not reached.where(F.col("gain") > F.col("probability") * _TOLERANCE).isEmpty():
-        gain = F.col("odds") * F.col("gain")
-        arrivals = lookup(odds, reached, ["state"], "inner", stored_table=True).select("source", gain, gain)
-        reached = materialize(
-            reached.withColumn("gain", F.lit(0.0))
-            .union(arrivals)
-            .groupBy("state")
-            .agg(F.sum("probability").alias("probability"), F.sum("gain").alias("gain"))
-        )
-    return reached.drop("gain")

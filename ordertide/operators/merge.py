@@ -49,16 +49,14 @@ def _pick(
     return grouped.select(*(f"{name}.*" if name in names else name for name in grouped.columns))
 
 
-def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], near: str) -> DataFrame:
+def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """One row for each key of `rows` that `stored` lacks.
 
-    Copies agree in the column `near`, so only stored rows within its range in `rows` are read. If `near`
-    grows with time, a batch is checked against the files it overlaps rather than against all history.
+    Copies agree in the date column `day`, by which `stored` is partitioned, so only the days in `rows` are read.
     """
     distinct = rows.dropDuplicates(list(keys))
     if stored is None:
         return distinct
-    column, kind = F.col(near), rows.schema[near].dataType
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    nearby = stored.where(column.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) | column.isNull())
-    return distinct.join(nearby.select(*keys), list(keys), "left_anti")
+    day, days = F.col("day"), {row.day for row in rows.select("day").distinct().collect()}
+    same_days = stored.where(day.isin(list(days - {None})) | (day.isNull() & F.lit(None in days)))
+    return distinct.join(same_days.select(*keys), list(keys), "left_anti")

@@ -83,8 +83,7 @@ def _plain_envelope(parsed: Column, fields: Sequence[str] | None) -> Column:
         unambiguous = ~any_of(value.isNull() for value in telling)
     else:
         unambiguous = json.has_unique_keys(data) & (F.size(data) > 0)
-    if not fields or "amount" in fields:
-        unambiguous &= json.needs_no_rounding(data["amount"])
+    unambiguous &= json.keeps_numbers(message_text())
     envelope = F.struct(
         *(parsed[name].alias(name) for name in (*_HEADERS, "data")),
         F.lit("object").alias("data_type"),

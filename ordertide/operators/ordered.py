@@ -88,12 +88,13 @@ def scan(
     return rows.where(~is_heavy).withColumns(windowed).unionByName(heavy)
 
 
-def _sorted_with_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_with_ids(rows: DataFrame, order: Sequence[str], drop_copies: bool = False) -> DataFrame:
     """`rows` with an `_id` that rises along `order` and is consecutive within each `_task`.
 
     The cuts between tasks come from a sample, so the result is stored rather than computed twice.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order)
+    in_order = (ranged.dropDuplicates(list(order)) if drop_copies else ranged).sortWithinPartitions(*order)
     return materialize(in_order.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
 
 
@@ -120,14 +121,21 @@ def _scan_in_blocks(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = (), *, drop_copies: bool = False
+) -> DataFrame:
     """Number the rows 0, 1, 2, ... along `order`, from 0 again for each value of `keys`.
 
-    After one sort, each task's ids need only a shift by the number of rows in the tasks before it.
+    After one sort, each task's ids need only a shift by the number of rows in the tasks before it. With
+    `drop_copies`, the same shuffle leaves one of the rows that are equal in `keys` and `order`.
     """
+    identity = [*keys, *order]
     if keys and fits_one_task(rows):
+        rows = rows.repartition(*keys).dropDuplicates(identity) if drop_copies else rows
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1)
-    placed = _sorted_with_ids(rows, [*keys, *order])
+    if drop_copies and (is_crowd := heavy_key_test(rows, identity)) is not None:
+        rows = rows.where(~is_crowd).unionByName(rows.where(is_crowd).dropDuplicates(identity))
+    placed = _sorted_with_ids(rows, identity, drop_copies)
     part = F.struct(*keys, "_task").alias("_part")
     earlier_tasks = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (

@@ -14,6 +14,11 @@ _TYPICAL_ROW_BYTES = 64
 
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and takes the ordinary path.
 _MAX_HEAVY_KEYS = 10_000
+# Heavy keys are found in a sample that holds about so many rows of the lightest of them.
+_SAMPLED_ROWS_PER_HEAVY_KEY = 100
+
+# A set of keys is broadcast as at most so many integers, however many and however long the keys are.
+_SLOTS = 2**22
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,19 +56,26 @@ def fits_one_task(rows: DataFrame) -> bool:
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys of `rows` that are too heavy for one task; None if no key is.
 
-    Keys are counted by their hash, which bounds what is collected however long they are. A collision only
-    makes a light key take the heavy path, which is just as correct.
+    Keys are counted in a sample, and by their hash, which bounds what is shuffled and collected. A wrong guess only
+    sends a key of about the limit down the other path, which is just as correct.
     """
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > heavy_key_rows(rows))
+    share = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / heavy_key_rows(rows))
+    counts = rows.select(key_hash.alias("key_hash")).sample(share, seed=0).groupBy("key_hash").count()
+    counts = counts.where(F.col("count") > share * heavy_key_rows(rows))
     heaviest = counts.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose keys aren't `wanted`, if that takes no shuffle. Callers must not rely on it."""
-    wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else rows
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose keys may be `wanted`: all that are, and a few more. With left_anti, all other rows.
+
+    Keys are compared by their hash slot, so `rows` aren't shuffled and the broadcast has a fixed bound. With left,
+    all rows stay, and those that may be wanted have `_wanted` true.
+    """
+    slot = F.pmod(F.xxhash64(*keys), _SLOTS).alias("_slot")
+    slots = wanted.select(slot).distinct().withColumn("_wanted", F.lit(True))
+    return rows.select("*", slot).join(F.broadcast(slots), "_slot", how).drop("_slot")
 
 
 def lookup(

@@ -14,7 +14,7 @@ from ordertide.functions.values import cut, exceeds
 from ordertide.operators.customers import with_customer
 from ordertide.operators.events import EVENT_COLUMNS, UNREADABLE, flatten_payload, is_loaded_operation
 from ordertide.operators.messages import decode_records, has_payload, payload
-from ordertide.operators.skew import fits_broadcast, lookup
+from ordertide.operators.skew import fits_broadcast, prefilter
 from ordertide.schemas import ORDER_FIELDS, REQUIRED, WIDTHS
 
 ACCEPTED = "accepted"
@@ -40,7 +40,7 @@ def look_up_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
     will_shuffle = not fits_broadcast(customers.select("document_id", "customer_id", "name", "tier"))
     if will_shuffle and "msg_value" in events.columns:
         events = shed_bytes(events, customers)
-    return with_customer(events, customers, costly_rows=True)
+    return with_customer(events, customers)
 
 
 def is_accepted() -> Column:
@@ -54,10 +54,13 @@ def is_rejected() -> Column:
 def check_constraints(events: DataFrame, decided: Column | None = None) -> DataFrame:
     """Set the `outcome` of enriched events by the warehouse's constraints, and cut excess spaces.
 
-    Rows for which `decided` is not null keep that outcome.
+    Rows for which `decided` is not null keep that outcome. A text that is too long stays whole.
     """
     outcome = _verdict() if decided is None else F.coalesce(decided, _verdict())
-    fitted = {name: cut(F.col(name), width) for name, width in WIDTHS.items()}
+    fitted = {
+        name: F.when(exceeds(F.col(name), width), F.col(name)).otherwise(cut(F.col(name), width))
+        for name, width in WIDTHS.items()
+    }
     return events.withColumns({"outcome": outcome, **fitted})
 
 
@@ -113,10 +116,9 @@ def shed_bytes(events: DataFrame, customers: DataFrame) -> DataFrame:
     An event that is sound in itself fails only if its customer's name or tier is too long, which is rare.
     """
     overlong = exceeds(F.col("name"), WIDTHS["customer_name"]) | exceeds(F.col("tier"), WIDTHS["customer_tier"])
-    suspects = customers.where(overlong).select("customer_id", F.lit(True).alias("suspect")).distinct()
-    marked = lookup(events, suspects, ["customer_id"], costly_rows=True)
+    marked = prefilter(events, customers.where(overlong), ["customer_id"], "left")
 
     no_customer = dict.fromkeys(["customer_name", "customer_tier"], F.lit(""))
-    may_fail = F.col("suspect") | F.coalesce("outcome", _verdict()).isin(*REJECT_STAGES)
+    may_fail = F.col("_wanted") | F.coalesce("outcome", _verdict()).isin(*REJECT_STAGES)
     lightened = marked.withColumns(no_customer).withColumn("msg_value", F.when(may_fail, F.col("msg_value")))
     return lightened.select(*events.columns)

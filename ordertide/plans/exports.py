@@ -1,9 +1,10 @@
 """What the warehouse hands to downstream tables: extracts, totals, daily net changes and the daily backlog."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -13,7 +14,7 @@ from ordertide.functions.values import money_sum
 from ordertide.operators.merge import latest
 from ordertide.plans.shop import is_open
 from ordertide.schemas import LONG, MONEY, MONEY_TOTAL, TEXT, struct_of
-from ordertide.sources.files import Folder, Journal
+from ordertide.sources.files import Folder, export_parquet
 from ordertide.sources.tables import Table
 from ordertide.sources.warehouse import Warehouse
 
@@ -33,10 +34,9 @@ DAILY_CHANGE = struct_of(
 
 
 def export_processed_between(orders: DataFrame, start: datetime, end: datetime, location: str) -> DataFrame:
-    """Replace the extract of the rows loaded from `start` up to `end`, and read it back."""
-    extract = Table(orders.sparkSession, f"{location}/{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}")
-    extract.create(orders.schema).replace(orders.where(within(F.col("processed_at"), start, end)))
-    return extract.read()
+    """Replace the plain Parquet extract of the rows loaded from `start` up to `end`, and read it back."""
+    folder = f"{location}/{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}"
+    return export_parquet(orders.where(within(F.col("processed_at"), start, end)), folder)
 
 
 def update_status_totals(totals: Table, warehouse: Warehouse) -> None:
@@ -56,8 +56,7 @@ def update_status_totals(totals: Table, warehouse: Warehouse) -> None:
     if counted < current.replaced_at:
         parts = signed(warehouse.read(current.number), 1)
     else:
-        moved = warehouse.table.appended(counted, current.number)
-        before, after = (warehouse.table.rows_for(moved, version) for version in (counted, current.number))
+        before, after = warehouse.table.before_and_after(counted, current.number)
         parts = totals.read().union(signed(before, -1)).union(signed(after, 1))
     sums = F.sum("orders").alias("orders"), money_sum("amount").alias("amount")
     groups = parts.groupBy("status", "customer_tier").agg(*sums).where(F.col("orders") > 0)
@@ -100,26 +99,17 @@ def daily_changes(events: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-class DailyChanges:
-    """Daily changes in one folder per day. A journal names each day's current folder."""
+def export_daily_changes(changes: DataFrame, days: Iterable[date], location: str) -> DataFrame:
+    """Replace the plain Parquet folder `day=<date>` of each of `days`, by an empty one if it has no `changes`.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._location = spark, location
-        self._journal = Journal(spark, f"{location}/_journal")
-
-    def publish(self, changes: DataFrame) -> None:
-        """Replace the days that `changes` has rows for, all at once, and leave the other days."""
-        run = f"run={uuid4().hex}"
-        changes.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self._location}/{run}")
-        days = Folder(self._spark, f"{self._location}/{run}").names("day=*")
-        self._journal.append(self._journal.latest({}) | dict.fromkeys(days, run))
-
-    def folders(self) -> list[str]:
-        return [f"{self._location}/{run}/{day}" for day, run in sorted(self._journal.latest({}).items())]
-
-    def read(self) -> DataFrame:
-        reader = self._spark.read.schema(DAILY_CHANGE).option("basePath", self._location)
-        return reader.parquet(*self.folders()).select(*DAILY_CHANGE.names)
+    Other days stay. Returns all days, read back.
+    """
+    folder, draft = Folder(changes.sparkSession, location), f"_drafts/{uuid4().hex}"
+    changes.hint("rebalance", "day").write.partitionBy("day").parquet(folder.locate(draft))
+    for name in (f"day={day}" for day in days):
+        folder.create(f"{draft}/{name}")
+        folder.supersede(f"{draft}/{name}", name)
+    return changes.sparkSession.read.schema(DAILY_CHANGE).parquet(location).select(*DAILY_CHANGE.names)
 
 
 def open_backlog(events: DataFrame, stored: DataFrame, first_day: date, last_day: date) -> DataFrame:

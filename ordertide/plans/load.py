@@ -28,6 +28,8 @@ from ordertide.sources.warehouse import OrderSink
 
 log = logging.getLogger(__name__)
 
+_MAX_TOP_K = 1_000_000
+
 
 def accepted_events(records: DataFrame, customers: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The events that a load would apply, with arrival and `sequence`. Repeated records are still repeated."""
@@ -132,7 +134,6 @@ def load_next_records(records: DataFrame, load: OrderLoad, limit: int, state: st
 
 
 def _arrived_after(arrival: dict) -> Column:
-    """Spelled out column by column, so that the scan can skip files by time."""
     time, partition, offset = map(F.col, ARRIVAL_ORDER)
     at_time = moment(datetime.fromisoformat(arrival["appended_at"]))
     in_partition = (partition == arrival["partition_id"]) & (offset > arrival["record_offset"])
@@ -142,14 +143,14 @@ def _arrived_after(arrival: dict) -> Column:
 def _nth_arrival(records: DataFrame, n: int) -> dict | None:
     """The arrival of the n-th distinct record, or of the last if there are fewer.
 
-    A top-k of twice the rows wanted replaces deduplicating the whole topic. It is repeated only if copies
-    took up more than half of it.
+    A top-k of twice the rows wanted replaces deduplicating the whole topic. It is repeated if copies took up
+    more than half of it, or if n is more than one task should gather.
     """
     found = None
     while n > 0:
         rest = records.where(_arrived_after(found)) if found else records
-        rows = rest.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER).limit(2 * n)
-        head = rows.distinct().orderBy(*ARRIVAL_ORDER).limit(n)
+        rows = rest.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER).limit(min(2 * n, _MAX_TOP_K))
+        head = rows.distinct().orderBy(*ARRIVAL_ORDER).limit(min(n, _MAX_TOP_K))
         count, last = head.agg(F.count("*"), F.max(F.struct(*ARRIVAL_ORDER))).first()
         if not count:
             break

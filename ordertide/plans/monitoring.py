@@ -17,6 +17,7 @@ from ordertide.operators.skew import lookup
 from ordertide.operators.validation import FILTERED, check_records, is_accepted, is_rejected
 from ordertide.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, POSITION
 from ordertide.session import materialize
+from ordertide.sources.commits import ConsumerGroup
 
 _PARTITION = ["topic", "partition_id"]
 _FIELDS_OF = {ORDER_TOPIC: ORDER_FIELDS, CUSTOMER_TOPIC: CUSTOMER_FIELDS}
@@ -103,6 +104,16 @@ def lag_per_partition(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def group_lag(records: DataFrame, group: ConsumerGroup) -> DataFrame:
+    """One group's lag on the `records` of its topic, with the time of each commit, even if it has made none yet."""
+    commits = group.commits()
+    names = {"group_id": F.lit(group.group_id), "topic": F.lit(group.topic)}
+    subscription = records.sparkSession.range(1).withColumns(names).drop("id")
+    lag = lag_per_partition(records.withColumns(names), commits.unionByName(subscription, allowMissingColumns=True))
+    times = commits.groupBy("partition_id").agg(F.max_by("committed_at", "commit_id").alias("committed_at"))
+    return lag.join(times, "partition_id", "left").select(*lag.columns[:4], "committed_at", *lag.columns[4:])
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Runs of missing offsets inside each partition, with the arrival times on either side."""
     return find_gaps(records, _PARTITION, "record_offset", "appended_at").select(

@@ -1,6 +1,7 @@
 """True copies of the collections, built from their topics. Unlike the warehouse they honour replace and delete."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,7 @@ from ordertide.functions.expressions import first_that_holds
 from ordertide.functions.times import readable_time
 from ordertide.functions.values import readable_amount
 from ordertide.operators.merge import latest
-from ordertide.operators.messages import document_changes, payload, payload_or_default
-from ordertide.operators.skew import lookup
+from ordertide.operators.messages import document_changes, is_image, payload, payload_or_default
 from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER, CUSTOMER_FIELDS, ORDER_FIELDS, POSITION, TOPIC_RECORD
 from ordertide.sources.tables import Batch, KeyedTable
 
@@ -67,28 +67,31 @@ class Replica:
 
 
 def corrections(orders: DataFrame, records: DataFrame) -> DataFrame:
-    """The documents to publish, each with its `operation`, for a replica of the topic to equal `orders`."""
+    """The documents to publish, each with its `operation`, for a replica of the topic to equal `orders`.
+
+    `not_before` is the earliest capture time at which a correction outranks the document's last change.
+    """
     values = order_values()
     published = F.struct(*(values[name].alias(name) for name in ORDER_FIELDS))
-    replica = last_captured(document_changes(records, published=published)).where(~F.col("deleted"))
+    replica = last_captured(document_changes(records, published=F.when(is_image(), published)))
     amount = readable_amount(F.col("amount").cast("string")).alias("amount")
     stored = orders.withColumn("stored", F.struct(*(amount if name == "amount" else name for name in ORDER_FIELDS)))
     operation = first_that_holds(
-        insert=F.col("published").isNull(),
-        delete=F.col("stored").isNull(),
+        insert=F.col("published").isNull() & F.col("stored").isNotNull(),
+        delete=F.col("published").isNotNull() & F.col("stored").isNull(),
         update=F.col("published") != F.col("stored"),
     )
-    compared = stored.join(replica.select("document_id", "published"), "document_id", "full")
-    return compared.select(*orders.columns, operation.alias("operation")).dropna(subset=["operation"])
+    not_before = (F.col("captured_at") + timedelta(microseconds=1)).alias("not_before")
+    compared = stored.join(replica.select("document_id", "published", not_before), "document_id", "full")
+    return compared.select(*orders.columns, operation.alias("operation"), "not_before").dropna(subset=["operation"])
 
 
 def compact_topic(records: DataFrame) -> DataFrame:
     """Each document's last image or deletion to arrive, byte for byte, with the number that it supersedes.
 
-    Winners are chosen on positions alone and their bytes fetched afterwards, so superseded bytes never reach
-    an aggregate.
+    Each task drops the bytes that it sees superseded before the shuffle. Records are counted by position alone.
     """
-    changes = document_changes(records, ["_id"], operation=F.col("operation"))
-    positions = changes.select("document_id", "operation", *ARRIVAL_ORDER).distinct()
-    winners = latest(positions, ["document_id"], ARRIVAL_ORDER, (F.count("*") - 1).alias("superseded"))
-    return lookup(records, winners.drop("appended_at"), POSITION, "inner").dropDuplicates(POSITION)
+    rest = {name: F.col(name) for name in (*records.columns, "operation") if name not in ARRIVAL_ORDER}
+    changes = document_changes(records, ["_id"], **rest).drop("captured_at", "deleted")
+    positions = changes.groupBy("document_id").agg((F.count_distinct(*POSITION) - 1).alias("superseded"))
+    return latest(changes, ["document_id"], ARRIVAL_ORDER).join(positions, "document_id")

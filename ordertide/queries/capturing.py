@@ -11,7 +11,9 @@ from ordertide.operators.messages import decode_records, message_text, payload
 from ordertide.plans.history import attach_current_documents
 from ordertide.plans.replicas import corrections
 from ordertide.queries.workspace import RUN_CLOCK, Workspace
+from ordertide.session import materialize
 from ordertide.sources.dataset import Dataset
+from ordertide.sources.topics import FileTopics
 from ordertide.streaming.capture import Capture, capture_and_load
 
 
@@ -102,11 +104,17 @@ def snapshot_publish(
 def topic_resync(
     spark: SparkSession, data_dir: str, *, out: str | None = None, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
-    """Publish just the inserts, updates and deletes that bring the topic's consumers in line with the collection."""
+    """Publish just the inserts, updates and deletes that bring the topic's consumers in line with the collection.
+
+    They continue the retained topic's partitions and offsets. Earlier corrections count, so a rerun adds none.
+    Returns all corrections published so far.
+    """
     work = Workspace(spark, data_dir, out)
-    topics = work.topics()
-    missed = corrections(work.read("order_docs"), work.read("order_topic"))
-    topics.publish(document_messages(missed, ORDERS, ORDER_TOPIC, clock), clock)
+    retained = work.read("order_topic")
+    ends = dict(retained.groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
+    topics = FileTopics(spark, work.output("topics"), end_offsets=ends)
+    missed = corrections(work.read("order_docs"), retained.unionByName(topics.read(ORDER_TOPIC).drop("change_id")))
+    topics.publish(document_messages(materialize(missed), ORDERS, ORDER_TOPIC, clock), clock)
     return decode_records(topics.read(ORDER_TOPIC)).select(
         "document_id", "operation", payload("order_id").alias("order_id"), payload("status").alias("status")
     )

@@ -1,5 +1,6 @@
 -- Enriched events with the first constraint that each breaks, and with excess spaces cut.
-SELECT * REPLACE (left(order_id, 50) AS order_id, left(customer_id, 50) AS customer_id,
+SELECT * REPLACE (if(length(rtrim(order_id, ' ')) > 50, order_id, left(order_id, 50)) AS order_id,
+                  left(customer_id, 50) AS customer_id,
                   left(customer_name, 255) AS customer_name, left(customer_tier, 20) AS customer_tier,
                   left(status, 20) AS status),
        CASE WHEN order_id IS NULL OR customer_id IS NULL OR status IS NULL

@@ -5,13 +5,18 @@ WITH stored AS (
            if(c.document_id IS NULL, 'Bronze', c.tier) AS customer_tier
     FROM order_events e LEFT JOIN customer_entries c ON c.customer_id = e.customer_id AND c.is_first
 ), states AS (
-    SELECT document_id, customer_id, name, tier, false AS deleted, 0 AS seq, '-infinity'::TIMESTAMP AS known_at
-    FROM customer_entries
+    SELECT document_id, customer_id, if(list_contains(absent_fields, 'name'), 'Unknown', name) AS name,
+           if(list_contains(absent_fields, 'tier'), 'Bronze', tier) AS tier,
+           false AS deleted, 0 AS seq, '-infinity'::TIMESTAMP AS known_at
+    FROM customer_dump
     UNION ALL
     SELECT document_id, customer_id, name_or_default, tier_or_default, deleted, seq, appended_at
-    FROM document_changes WHERE topic = 'customers-cdc'
-), holders AS (
-    SELECT customer_id, min(document_id) AS document_id FROM states WHERE NOT deleted GROUP BY ALL
+    FROM document_changes WHERE topic = 'customers-cdc' AND captured_at >= '2024-05-20'
+), periods AS (
+    SELECT *, coalesce(min(known_at) OVER later_captured, 'infinity') AS outdated_at
+    FROM states
+    WINDOW later_captured AS (PARTITION BY document_id ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    QUALIFY NOT deleted
 )
 SELECT *, 'stored' AS customers FROM stored
 UNION ALL BY NAME
@@ -23,10 +28,9 @@ SELECT * REPLACE (left(customer_name, 255) AS customer_name, left(customer_tier,
 FROM stored
 UNION ALL BY NAME
 SELECT e.*, 'at_arrival' AS customers,
-       if(NOT s.deleted AND s.customer_id = e.customer_id, s.name, 'Unknown') AS customer_name,
-       if(NOT s.deleted AND s.customer_id = e.customer_id, s.tier, 'Bronze') AS customer_tier
+       if(s.document_id IS NULL, 'Unknown', s.name) AS customer_name,
+       if(s.document_id IS NULL, 'Bronze', s.tier) AS customer_tier
 FROM order_events e
-LEFT JOIN holders h ON h.customer_id = e.customer_id
-LEFT JOIN states s ON s.document_id = h.document_id AND s.known_at <= e.appended_at
+LEFT JOIN periods s ON s.customer_id = e.customer_id AND s.known_at <= e.appended_at AND e.appended_at < s.outdated_at
 WHERE e.source = 'orders-cdc'
-QUALIFY row_number() OVER (PARTITION BY e.seq ORDER BY s.seq DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY e.seq ORDER BY s.document_id) = 1

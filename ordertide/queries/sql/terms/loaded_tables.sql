@@ -5,7 +5,8 @@ WITH valid AS (
     SELECT partition_id, arg_max(next_offset, commit_id) AS next_offset
     FROM offset_commits WHERE group_id = 'warehouse-loader' AND topic = 'orders-cdc' GROUP BY ALL
 ), writes AS (
-    SELECT unnest(['stream', 'resume', 'bounded', 'live', 'compaction', 'as_of', 'two_topics']) AS job,
+    SELECT unnest(['stream', 'resume', 'bounded', 'live', 'compaction', 'as_of', 'two_topics', 'load 1', 'load 2'])
+               AS job,
            0 AS seq, *
     FROM warehouse_orders
     UNION ALL BY NAME
@@ -22,7 +23,8 @@ WITH valid AS (
     SELECT 'live' AS job, * FROM valid
     WHERE source = 'orders-cdc' AND customers = if(appended_at < '2024-06-03', 'stored', 'retiered')
     UNION ALL BY NAME
-    SELECT 'compaction' AS job,
+    SELECT unnest(['compaction', 'load 2', 'load 1']
+                  [:1 + (appended_at < '2024-06-09')::INT + (appended_at < '2024-05-30')::INT]) AS job,
            * REPLACE (CASE WHEN appended_at < '2024-05-30' THEN TIMESTAMP '2024-05-30'
                            WHEN appended_at < '2024-06-09' THEN TIMESTAMP '2024-06-09'
                            ELSE processed_at END AS processed_at)

@@ -9,7 +9,7 @@ from ordertide.queries.workspace import RUN_CLOCK, Workspace
 from ordertide.schemas import POSITION
 from ordertide.streaming import relay
 from ordertide.streaming.alerts import StuckOrders
-from ordertide.streaming.dimension import seed_customers, stream_both_topics, stream_replica
+from ordertide.streaming.dimension import CustomerLog, stream_both_topics, stream_replica
 from ordertide.streaming.load import stream_orders_with_totals
 from ordertide.streaming.monitors import ChangeBursts, ChangeRates, DeliveryMatches
 
@@ -23,14 +23,22 @@ def customer_dimension_stream(spark: SparkSession, data_dir: str, *, out: str |
 
 
 def two_topic_warehouse_stream(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, clock: datetime = RUN_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dumped_at: datetime = datetime(2024, 5, 20),
+    out: str | None = None,
+    clock: datetime = RUN_CLOCK,
 ) -> DataFrame:
-    """Load the warehouse from both topics, enriching each order event from the customer table of its instant."""
+    """Load the warehouse from both topics, enriching each order event from the customer table of its instant.
+
+    That table starts from the customer dump, which was taken at `dumped_at`.
+    """
     work = Workspace(spark, data_dir, out)
-    warehouse, customers = work.warehouse_copy(), Replica.of_customers(spark, work.output("customers"))
-    seed_customers(customers, work.read("customer_docs"))
-    records = work.both_topics(streaming=True)
-    stream_both_topics(records, customers, work.load_into(warehouse, clock), work.output("state"))
+    warehouse = work.warehouse_copy()
+    customers = CustomerLog(spark, work.output("customers"), work.read("customer_dump"), dumped_at)
+    topics = work.stream("order_topic"), work.stream("customer_topic")
+    stream_both_topics(*topics, customers, work.load_into(warehouse, clock), work.output("state"))
     return warehouse.read()
 
 

@@ -1,19 +1,27 @@
 """Reading from, repairing and maintaining the warehouse and the retained topic."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.times import moment
 from ordertide.plans import exports, repairs
+from ordertide.plans.erasure import erase_deleted_customers
 from ordertide.plans.load import accepted_events
+from ordertide.plans.rekeying import OLD_POSITION, rekey_topic, with_key_positions
 from ordertide.plans.replicas import Replica, compact_topic
 from ordertide.plans.shop import shorten_customers
 from ordertide.queries.workspace import RUN_CLOCK, Workspace
 from ordertide.schemas import POSITION
+from ordertide.session import scratch_scope
 from ordertide.sources.dataset import Dataset
+from ordertide.sources.files import export_parquet
+from ordertide.sources.warehouse import Warehouse
+
+_EARLIER_LOADS = (datetime(2024, 5, 30), datetime(2024, 6, 9))
 
 
 def orders_by_customer(spark: SparkSession, data_dir: str, *, customer_id: str = "CUSTOMER-1") -> DataFrame:
@@ -56,20 +64,50 @@ def warehouse_compaction(
     spark: SparkSession,
     data_dir: str,
     *,
-    earlier_loads: Sequence[datetime] = (datetime(2024, 5, 30), datetime(2024, 6, 9)),
+    earlier_loads: Sequence[datetime] = _EARLIER_LOADS,
     out: str | None = None,
     clock: datetime = RUN_CLOCK,
 ) -> DataFrame:
     """Load what had arrived by each of `earlier_loads`, then the rest, and fold all into one snapshot."""
     work = Workspace(spark, data_dir, out)
+    *_, warehouse = _load_in_steps(work, earlier_loads, clock)
+    warehouse.compact(cluster=True)
+    return warehouse.read()
+
+
+def live_warehouse_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: str = "CUSTOMER-1",
+    start: datetime = datetime(2024, 5, 15),
+    end: datetime = datetime(2024, 6, 9),
+    earlier_loads: Sequence[datetime] = _EARLIER_LOADS,
+    out: str | None = None,
+    clock: datetime = RUN_CLOCK,
+) -> DataFrame:
+    """After each of several loads, fetch one customer's rows, and those loaded from `start` up to `end`."""
+    found = [
+        rows.select(F.lit(number).alias("after_load"), F.lit(name).alias("lookup"), "*")
+        for number, warehouse in enumerate(_load_in_steps(Workspace(spark, data_dir, out), earlier_loads, clock), 1)
+        for name, rows in (
+            ("customer", warehouse.of_customer(customer_id)),
+            ("processed", warehouse.processed_between(start, end)),
+        )
+    ]
+    return reduce(lambda some, more: some.union(more), found)
+
+
+def _load_in_steps(work: Workspace, earlier_loads: Sequence[datetime], clock: datetime) -> Iterator[Warehouse]:
+    """Load what had arrived by each of `earlier_loads`, then the rest, and yield the warehouse after each."""
     warehouse, waiting = work.warehouse_copy(), work.read("order_topic")
     for load_time in earlier_loads:
         arrived = F.col("appended_at") < moment(load_time)
         work.load_into(warehouse, load_time).apply(waiting.where(arrived))
         waiting = waiting.where(~arrived)
+        yield warehouse
     work.load_into(warehouse, clock).apply(waiting)
-    warehouse.compact(cluster=True)
-    return warehouse.read()
+    yield warehouse
 
 
 def dead_letter_replay(
@@ -118,12 +156,12 @@ def warehouse_add_column(
 
 
 def warehouse_daily_changes(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Publish each day's net changes of the warehouse, with the values before and after."""
+    """Publish each day's net changes of the warehouse, replacing every day on which the topic has records."""
     work = Workspace(spark, data_dir, out)
-    events = accepted_events(work.read("order_topic"), work.read("customer_docs"))
-    published = exports.DailyChanges(spark, work.output("daily_changes"))
-    published.publish(exports.daily_changes(events, work.read("warehouse_orders")))
-    return published.read()
+    records = work.read("order_topic")
+    days = [row[0] for row in records.select(F.col("appended_at").cast("date")).distinct().collect()]
+    changes = exports.daily_changes(accepted_events(records, work.read("customer_docs")), work.read("warehouse_orders"))
+    return exports.export_daily_changes(changes, days, work.output("daily_changes"))
 
 
 def daily_open_backlog(
@@ -148,3 +186,25 @@ def topic_compaction(spark: SparkSession, data_dir: str, *, out: str | None = No
     work = Workspace(spark, data_dir, out)
     kept = work.store("compacted_topic", compact_topic(work.read("order_topic")))
     return kept.select("document_id", *POSITION, "appended_at", "operation", "msg_value", "superseded")
+
+
+def topic_rekey(spark: SparkSession, data_dir: str, *, partitions: int = 32, out: str | None = None) -> DataFrame:
+    """Copy the orders topic to one with `partitions` partitions that is keyed by document, and read that back."""
+    work = Workspace(spark, data_dir, out)
+    rekeyed = with_key_positions(rekey_topic(work.read("order_topic"), work.output("rekeyed_topic"), partitions))
+    return rekeyed.select(*OLD_POSITION, "msg_key", "key_position", *POSITION, "msg_value")
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store customers topic, dump and warehouse without the deleted customers, and return the stored receipt.
+
+    The copies are clean from their first version, and are named like the tables that they are to replace. Staged
+    names are removed, and the receipt is written last.
+    """
+    work = Workspace(spark, data_dir, out)
+    tables = ["customer_topic", "customer_dump", "warehouse_orders"]
+    with scratch_scope():
+        *copies, receipt = erase_deleted_customers(*map(work.read, tables))
+        for table, rows in zip(tables, copies):
+            export_parquet(rows, work.output(f"{table}.parquet"))
+        return export_parquet(receipt, work.output("erasure_receipt.parquet"))

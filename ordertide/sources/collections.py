@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.functions.expressions import all_that_hold
+from ordertide.functions.expressions import all_that_hold, let
 from ordertide.functions.json import document_texts
+from ordertide.functions.wrappers import unwrapped
 from ordertide.schemas import document_fields
 from ordertide.sources.tables import KeyedTable
 
-# JSON lines in the shape of message payloads: `_id` and whatever fields the document has.
+# JSON lines in the shape of message payloads: `_id` and whatever fields the document has, wrapped or not.
 RAW_DOCUMENTS = "documents"
 
 
@@ -27,8 +28,8 @@ def documents_from_json(lines: DataFrame, schema: StructType) -> DataFrame:
 
     A dump is loaded whole or not at all: a line that is not a document with an `_id` fails the job.
     """
-    fields = F.col("fields")
-    parsed = lines.where(F.trim("value") != "").withColumn("fields", document_texts(F.col("value")))
+    fields, plain = F.col("fields"), let(unwrapped(F.col("value")), document_texts)
+    parsed = lines.where(F.trim("value") != "").withColumn("fields", F.explode(F.array(plain)))
     not_a_document = F.raise_error(F.concat(F.lit("Not a JSON document with an _id: "), "value"))
     absent = {field.name: ~F.map_contains_key(fields, field.name) for field in document_fields(schema)}
     return parsed.select(

@@ -13,6 +13,7 @@ TABLES = {
     "customer_topic": schemas.TOPIC_RECORD,
     "order_docs": schemas.ORDER_DOCUMENT,
     "customer_docs": schemas.CUSTOMER_DOCUMENT,
+    "customer_dump": schemas.CUSTOMER_DOCUMENT,
     "warehouse_orders": schemas.WAREHOUSE_ORDER,
     "offset_commits": schemas.OFFSET_COMMIT,
     "order_requests": schemas.ORDER_REQUEST,

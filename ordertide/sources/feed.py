@@ -1,9 +1,10 @@
 """The document store's change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions import json
+from ordertide.functions.wrappers import unwrapped
 from ordertide.schemas import CHANGE, TEXT, TIME, struct_of
 from ordertide.sources.files import stream_files
 
@@ -19,23 +20,27 @@ def stream_feed(spark: SparkSession, location: str, feed_format: str = "parquet"
 
 
 def changes_from_json(lines: DataFrame) -> DataFrame:
-    """Changes from JSON texts in the column `value`.
+    """Changes from JSON texts in the column `value`, whose ids and dates may be wrapped.
 
-    A line without a position fails the job: capture could neither publish it once nor say that it is lost.
+    A line that is malformed or has no position fails the job: capture could neither publish it once nor say that it
+    is lost. Events that have a resume token instead of a position go through `plans.imports` first.
     """
-    event = F.col("event")
-    parsed = lines.where(F.trim("value") != "").select(
-        "value", F.explode(F.array(json.members(json.mark_scalars(F.col("value"))))).alias("event")
-    )
+    members = json.members(json.mark_scalars(unwrapped(F.col("value"))))
+    parsed = lines.where(F.trim("value") != "").select("value", F.explode(F.array(members)).alias("event"))
     no_position = F.raise_error(F.concat(F.lit("Not a change event with a changeId: "), "value"))
+    position = F.coalesce(json.value_text(F.col("event")["changeId"]).try_cast("long"), no_position)
+    return parsed.select(position.alias("change_id"), *change_columns(F.col("event")))
+
+
+def change_columns(event: Column) -> list[Column]:
+    """All columns of CHANGE but its id, from the marked members of a change event without wrappers."""
     namespace = json.member_texts(event["ns"])
     document = event["fullDocument"]
     object_or_null = F.when(json.value_type(document) == "object", json.value_text(document)).otherwise("null")
-    return parsed.select(
-        F.coalesce(json.value_text(event["changeId"]).try_cast("long"), no_position).alias("change_id"),
+    return [
         json.value_text(event["operationType"]).alias("operation_type"),
         json.value_text(event["wallTime"]).try_cast(TIME).alias("wall_time"),
         F.struct(namespace["db"].alias("db"), namespace["coll"].alias("coll")).alias("ns"),
         F.struct(json.member_texts(event["documentKey"])["_id"].alias("_id")).alias("document_key"),
         F.when(F.map_contains_key(event, "fullDocument"), object_or_null).alias("full_document"),
-    )
+    ]

@@ -42,6 +42,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str = ".") -> int:
+        """The bytes in the file or folder `name`."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def count(self, pattern: str) -> int:
         return len(self._list(pattern))
 
@@ -53,8 +57,8 @@ class Folder:
     def _list(self, pattern: str) -> Sequence:
         return self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)) if self.has(".") else []
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
+    def create(self, name: str = ".") -> None:
+        self._fs.mkdirs(self._child(name))
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
@@ -81,6 +85,14 @@ class Folder:
             raise ConcurrentWriteError(f"{self.locate(name)} was written by another job")
         raise OSError(f"Could not rename {self.locate(draft)} to {name}")
 
+    def supersede(self, draft: str, name: str) -> None:
+        """Put `draft` in the place of `name`. What was there is kept under `_superseded`, which readers pass over."""
+        if self.has(name):
+            shelf = f"_superseded/{uuid4().hex}"
+            self.create(shelf)
+            self.publish(name, f"{shelf}/{name}")
+        self.publish(draft, name)
+
 
 class TemporaryFolder(Folder):
     """A folder with a fresh, random name inside `parent`. It is the only kind that this library removes."""
@@ -122,6 +134,15 @@ class Journal:
         self._folder.publish(draft, self._name((len(self) if after is None else after) + 1))
 
 
+def export_parquet(rows: DataFrame, location: str) -> DataFrame:
+    """Make `location` a plain Parquet folder of just `rows`, and read it back. A failed write changes nothing."""
+    parent, _, name = location.rstrip("/").rpartition("/")
+    folder, draft = Folder(rows.sparkSession, parent or "."), f"_drafts/{uuid4().hex}"
+    rows.write.parquet(folder.locate(draft))
+    folder.supersede(draft, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def stream_files(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Follow a folder, or one file, from its beginning."""
     if Folder(spark, location).is_file():

@@ -3,28 +3,38 @@
 Plain Parquet has no MERGE, and an overwrite is visible while it runs. So every write goes to a new folder,
 and one small journal entry then says which folders make up the table: a snapshot and the increments since.
 A write costs only its own rows, a failed one leaves no trace, and files are never changed or removed.
+A keyed table's snapshot is partitioned by a hash bucket of the key, so that a small batch reads only a few buckets.
 """
 
 import dataclasses
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from types import MappingProxyType
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ordertide.operators.merge import latest
-from ordertide.operators.skew import fits_broadcast
+from ordertide.operators.skew import estimated_bytes, fits_broadcast, prefilter
 from ordertide.schemas import LONG
+from ordertide.session import materialize
 from ordertide.sources.files import ConcurrentWriteError, Folder, Journal
 
 # The column that tells a merge rule which of two rows was written later. It is null in a snapshot.
 WRITE_NUMBER = "_write"
 
+# Session setting: the size that a bucket of a keyed table's snapshot should have.
+BUCKET_BYTES = "spark.ordertide.bucketBytes"
+_DEFAULT_BUCKET_BYTES = str(2**28)
+_MAX_BUCKETS = 2**14
+_BUCKET = "key_bucket"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -43,6 +53,7 @@ class Version:
     schema: dict
     snapshot: str | None = None
     increments: list[str] = field(default_factory=list)
+    buckets: int = 1
     replaced_at: int = 1
     claimed: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -66,6 +77,8 @@ class Table:
     # Every so many increments are folded into one, and so many of those again. An endless stream thus keeps few
     # folders, and rewrites each row only a few times.
     fold_width = 32
+    # Columns that every write computes from the others.
+    derived: Mapping[str, Column] = MappingProxyType({})
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -77,13 +90,13 @@ class Table:
         return len(self._journal) > 0
 
     def create(self, schema: StructType, start_from: str | None = None) -> Self:
-        """Create the table unless it exists: empty, or with the rows of the Parquet data at `start_from`.
-
-        That data is shared rather than copied, which is safe because a table never writes to its old files.
-        """
+        """Create the table unless it exists: empty, or with a copy of the Parquet rows at `start_from`."""
         if not self.exists():
-            snapshot = Folder(self.spark, start_from).locate() if start_from else None
-            self._journal.append(asdict(Version(1, schema.toNullable().jsonValue(), snapshot)), after=0)
+            first = Version(1, schema.toNullable().jsonValue())
+            if start_from:
+                rows = self.spark.read.schema(first.columns).parquet(start_from)
+                first = first.but(**self._write_snapshot(first, rows, estimated_bytes(rows)))
+            self._journal.append(asdict(first), after=0)
         return self
 
     def version(self, number: int | None = None) -> Version:
@@ -104,19 +117,22 @@ class Table:
 
     def appended(self, after: int, up_to: int) -> DataFrame:
         """The rows that were appended between two versions, as they were written."""
+        return self._appended(after, up_to).drop(WRITE_NUMBER)
+
+    def _appended(self, after: int, up_to: int) -> DataFrame:
         states = [self.version(number) for number in range(after, up_to + 1)]
         folders = {folder for state in states for folder in state.increments if folder.startswith("increment")}
-        return self._scan(states[-1], sorted(folders - set(states[0].increments))).drop(WRITE_NUMBER)
+        return self._scan(states[-1], sorted(folders - set(states[0].increments)))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.has_batch(batch):
             folder = self._write("increment", rows, self.version().number + 1)
             self._commit(lambda old: old.but(increments=[*old.increments, folder]), batch)
-            self._fold_recent_increments()
+            self._tidy()
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **properties) -> None:
         if not self.has_batch(batch):
-            contents = {"snapshot": self._write("snapshot", rows), "increments": [], "claimed": 0}
+            contents = {"snapshot": self._write("snapshot", rows), "buckets": 1, "increments": [], "claimed": 0}
             self._commit(
                 lambda old: old.but(**contents, replaced_at=old.number + 1, properties=old.properties | properties),
                 batch,
@@ -133,12 +149,12 @@ class Table:
     def compact(self, arrange: Step = lambda rows: rows) -> None:
         """Fold the increments into a new snapshot. Rows stay the same, and writes made meanwhile are kept."""
         folded = self._commit(lambda old: old.but(claimed=len(old.increments)))
-        folder = self._write("snapshot", arrange(self._rows(folded)))
+        snapshot = self._write_snapshot(folded, arrange(self._rows(folded)), self._size(folded.folders))
 
         def swap(current: Version) -> Version:
             if current.folders[: len(folded.folders)] != folded.folders:
                 raise ConcurrentWriteError(f"{self.location} was rewritten during compaction")
-            return current.but(snapshot=folder, increments=current.increments[folded.claimed :], claimed=0)
+            return current.but(**snapshot, increments=current.increments[folded.claimed :], claimed=0)
 
         self._commit(swap)
 
@@ -147,7 +163,11 @@ class Table:
         written = self._folder.names("{snapshot,increment,folded}*", older_than)
         return [self._folder.locate(name) for name in sorted(set(written) - set(self.version().folders))]
 
-    def _fold_recent_increments(self) -> None:
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(map(self._folder.size, folders))
+
+    def _tidy(self) -> None:
+        """Fold the most recent increments if there are enough of one kind."""
         version = self.version()
         recent = version.increments[version.claimed :][-self.fold_width :]
         kinds = {folder.split("-")[0] for folder in recent}
@@ -163,7 +183,7 @@ class Table:
             return current.but(increments=[*older, folder]) if untouched else current
 
         self._commit(swap)
-        self._fold_recent_increments()
+        self._tidy()
 
     def _rows(self, version: Version) -> DataFrame:
         return self._scan(version, version.folders)
@@ -179,10 +199,19 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, write_number: int | None = None) -> str:
         folder = f"{kind}-{uuid4().hex}"
-        conformed = rows.to(self.version().columns).withColumn(WRITE_NUMBER, F.lit(write_number).cast(LONG))
-        conformed.write.parquet(self._folder.locate(folder))
+        numbered = self._conformed(self.version(), rows).withColumn(WRITE_NUMBER, F.lit(write_number).cast(LONG))
+        numbered.write.parquet(self._folder.locate(folder))
         return folder
 
+    def _conformed(self, version: Version, rows: DataFrame) -> DataFrame:
+        return rows.to(version.columns).withColumns(dict(self.derived))
+
+    def _write_snapshot(self, version: Version, rows: DataFrame, size: int) -> dict:
+        """Store `rows`, of about `size` bytes, and return the fields of a version that has them as its snapshot."""
+        folder = f"snapshot-{uuid4().hex}"
+        self._conformed(version, rows).write.parquet(self._folder.locate(folder))
+        return {"snapshot": folder}
+
     def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> Version:
         """Apply `change` to the current version; if another job commits first, apply it to that one's."""
         while True:
@@ -198,42 +227,102 @@ class KeyedTable(Table):
     """A table whose increments are merged by key when it is read.
 
     `merge` reduces the rows of each key and must not care how they were split into writes; by default the
-    latest write wins. Rows given to `append` or `replace` must be reduced already.
+    latest write wins. Rows given to `append` or `replace` must be reduced already. A compacted snapshot's files are
+    sorted by `layout`. The table compacts itself once its increments outgrow both a bucket and a fifth of the whole.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], merge: Step | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        merge: Step | None = None,
+        layout: Sequence[Column | str] = (),
+    ):
         super().__init__(spark, location)
-        self.keys = list(keys)
+        self.keys, self.layout = list(keys), list(layout)
         self._merge = merge or (lambda rows: latest(rows, self.keys, [WRITE_NUMBER]))
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose keys occur in `wanted`. Only those are merged."""
+        """The rows whose keys occur in `wanted`. Only their buckets are read, and only they are merged."""
         state = self.version(version)
-        rows = self._with_keys(self._scan(state, state.folders), wanted, "left_semi")
+        stored = self._snapshot(state, near=wanted).unionByName(self._scan(state, state.increments))
+        rows = self._with_keys(stored, wanted)
         return self._merged(state, rows) if len(state.folders) > 1 else rows.drop(WRITE_NUMBER)
 
+    def find(self, condition: Column) -> DataFrame:
+        """The current rows that meet `condition`, which is pushed down to the files.
+
+        It may test only columns that `merge` takes from one version, as only keys with a matching version are merged.
+        """
+        state = self.version()
+        in_snapshot, increments = self._snapshot(state).where(condition), self._scan(state, state.increments)
+        in_increments = materialize(increments.where(condition).select(*self.keys))
+        versions = in_snapshot.unionByName(self._with_keys(increments, in_increments.union(in_snapshot[self.keys])))
+        if not in_increments.isEmpty():
+            versions = versions.unionByName(self._with_keys(self._snapshot(state, near=in_increments), in_increments))
+        return self._merged(state, versions).where(condition)
+
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were appended after `version`."""
         current = self.version().number
         return self.rows_for(self.appended(version, current), current)
 
+    def before_and_after(self, version: int, later: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys appended between two versions, as of each. The stored ones are read once."""
+        appended = self._appended(version, later)
+        before = materialize(self.rows_for(appended, version))
+        return before, self._merged(self.version(later), before.unionByName(appended, allowMissingColumns=True))
+
     def _rows(self, version: Version) -> DataFrame:
-        everything = self._scan(version, version.folders)
+        snapshot, increments = self._snapshot(version), self._scan(version, version.increments)
         if len(version.folders) <= 1:
-            return everything
-        increments = self._scan(version, version.increments)
-        if version.snapshot is None or not fits_broadcast(increments.select(*self.keys)):
-            return self._merged(version, everything)
-
-        # Few keys have changed, so the rest of the snapshot passes through without a shuffle.
-        snapshot = self._scan(version, [version.snapshot])
-        changed = self._with_keys(snapshot, increments, "left_semi").unionByName(increments)
-        unchanged = self._with_keys(snapshot, increments, "left_anti").drop(WRITE_NUMBER)
-        return unchanged.unionByName(self._merged(version, changed))
+            return snapshot if version.snapshot else increments
+        if version.snapshot is None:
+            return self._merged(version, increments)
+        # Rows that no increment can have touched pass through without a shuffle.
+        touched, untouched = (prefilter(snapshot, increments, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.drop(WRITE_NUMBER).unionByName(self._merged(version, touched.unionByName(increments)))
+
+    def _snapshot(self, version: Version, near: DataFrame | None = None) -> DataFrame:
+        """The snapshot's rows: all, or those in the buckets of the keys in `near`."""
+        rows = self._scan(version, [version.snapshot] if version.snapshot else [])
+        if near is not None and _BUCKET in rows.columns:
+            buckets = near.select(self._bucket(version.buckets)).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([row[0] for row in buckets]))
+        return rows.drop(_BUCKET)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), buckets).cast("int")
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES, _DEFAULT_BUCKET_BYTES))
+
+    def _write_snapshot(self, version: Version, rows: DataFrame, size: int) -> dict:
+        folder, rows = f"snapshot-{uuid4().hex}", self._conformed(version, rows)
+        buckets = min(math.ceil(size / self._bucket_bytes()), _MAX_BUCKETS)
+        if buckets > 1:
+            placed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            writer = placed.sortWithinPartitions(_BUCKET, *self.layout).write.partitionBy(_BUCKET)
+        else:
+            writer = (rows.sortWithinPartitions(*self.layout) if self.layout else rows).write
+        writer.parquet(self._folder.locate(folder))
+        return {"snapshot": folder, "buckets": buckets}
+
+    def _tidy(self) -> None:
+        version = self.version()
+        pending = self._size(version.increments)
+        if pending > self._bucket_bytes() and len(version.folders) > 1 and 5 * pending > self._size(version.folders):
+            # If another compaction finishes first, it has done the job.
+            with suppress(ConcurrentWriteError):
+                self.compact()
+        super()._tidy()
 
     def _merged(self, version: Version, rows: DataFrame) -> DataFrame:
         return self._merge(rows).to(version.columns)
 
-    def _with_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _with_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+        candidates = rows if fits_broadcast(renamed) else prefilter(rows, others, self.keys)
+        return candidates.join(renamed, same_key, "left_semi")

@@ -6,9 +6,11 @@ Records are keyed by document id, and carry the `change_id` of the change in the
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import takewhile
 from typing import Protocol
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,21 +18,21 @@ from pyspark.sql.types import StructField, StructType
 from ordertide.functions.expressions import translate
 from ordertide.functions.times import now
 from ordertide.operators.envelopes import Messages
-from ordertide.operators.merge import unseen
 from ordertide.operators.ordered import number_rows
 from ordertide.schemas import LONG, TIME, TOPIC_RECORD
 from ordertide.sources.files import Folder, stream_files
 
 PUBLISHED_RECORD = StructType([*TOPIC_RECORD, StructField("change_id", LONG)])
 
-_END_OFFSETS = "_end_offsets.json"
+_SUMMARY = "_summary.json"
 
 
 class Topics(Protocol):
-    def publish(self, messages: Messages, clock: datetime | None = None) -> None: ...
+    def publish(self, messages: Messages, clock: datetime | None = None) -> None:
+        """Send each message once, however often its row is repeated."""
 
     def unpublished(self, changes: DataFrame) -> DataFrame:
-        """One row for each `change_id` that is not known to be published."""
+        """The rows whose `change_id` is not known to be published."""
 
     def read(self, topic: str) -> DataFrame: ...
 
@@ -40,24 +42,30 @@ class Topics(Protocol):
 class FileTopics:
     """Topics in `<location>/segment=<n>/topic=<name>/`, for one publisher at a time.
 
-    A segment holds one `publish` call and appears all at once. Offsets in a partition have no gaps.
+    A segment holds one `publish` call and appears all at once. Offsets in a partition have no gaps. Given
+    `end_offsets` by partition, it continues a topic that is kept elsewhere, in the same partitions.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partitions: int = 32):
+    def __init__(
+        self, spark: SparkSession, location: str, partitions: int = 32, end_offsets: Mapping[int, int] | None = None
+    ):
         self.spark = spark
-        self.partitions = partitions
+        self._first_offsets = dict(sorted((end_offsets or dict.fromkeys(range(partitions), 0)).items()))
         self._folder = Folder(spark, location)
         self._folder.create()
+        self._known_segments = self._folder.count("segment=*")
 
     def publish(self, messages: Messages, clock: datetime | None = None) -> None:
         segments = self._segments()
-        ends = self._folder.read_json(f"segment={segments}/{_END_OFFSETS}") if segments else {}
+        before = self._summary(segments)
         partition = F.concat_ws("/", "topic", "partition_id")
+        turn = F.pmod(F.xxhash64("document_id"), len(self._first_offsets)).cast("int")
+        partition_ids, first_offsets = map(F.lit, np.array(list(self._first_offsets.items()), np.int64).T)
 
-        placed = messages.rows.withColumn("partition_id", F.pmod(F.xxhash64("document_id"), self.partitions))
-        records = number_rows(placed, messages.order, "index", keys=["topic", "partition_id"]).withColumns(
+        placed = messages.rows.withColumn("partition_id", partition_ids[turn])
+        records = number_rows(placed, messages.order, "index", ["topic", "partition_id"], drop_copies=True).withColumns(
             {
-                "record_offset": F.col("index") + F.zeroifnull(translate(partition, ends)),
+                "record_offset": F.col("index") + F.coalesce(translate(partition, before["ends"]), first_offsets[turn]),
                 "appended_at": now(clock),
                 "msg_key": F.col("document_id").cast("binary"),
                 "msg_value": messages.value,
@@ -68,12 +76,27 @@ class FileTopics:
 
         # One row per topic partition.
         written = self.spark.read.schema(PUBLISHED_RECORD).parquet(self._folder.locate(draft))
-        ends |= dict(written.groupBy(partition).agg(F.max("record_offset") + 1).collect())
-        self._folder.write_json(f"{draft}/{_END_OFFSETS}", ends)
+        reached = written.groupBy(partition).agg(F.max("record_offset") + 1, F.max("change_id")).collect()
+        changes = {before["highest_change"], *(highest for _, _, highest in reached)} - {None}
+        ends = before["ends"] | {name: end for name, end, _ in reached}
+        self._folder.write_json(f"{draft}/{_SUMMARY}", {"ends": ends, "highest_change": max(changes, default=None)})
         self._folder.publish(draft, f"segment={segments + 1}")
 
     def unpublished(self, changes: DataFrame) -> DataFrame:
-        return unseen(changes, self.read_all() if self._segments() else None, ["change_id"], near="change_id")
+        """Reads only the segments from the first that reached these changes' ids; in a feed in order, none."""
+        if not (last := self._segments()):
+            return changes
+        lowest = changes.agg(F.min("change_id")).first()[0]
+
+        def may_overlap(segment: int) -> bool:
+            highest = self._summary(segment)["highest_change"]
+            return None not in (lowest, highest) and highest >= lowest
+
+        folders = [self._folder.locate(f"segment={number}") for number in takewhile(may_overlap, range(last, 0, -1))]
+        if not folders:
+            return changes
+        reader = self.spark.read.schema("change_id long").option("recursiveFileLookup", "true")
+        return changes.join(reader.parquet(*folders).where(F.col("change_id") >= lowest), "change_id", "left_anti")
 
     def read_all(self) -> DataFrame:
         return self.spark.read.schema(PUBLISHED_RECORD).parquet(self._folder.locate()).to(PUBLISHED_RECORD)
@@ -88,15 +111,23 @@ class FileTopics:
         return records.withColumn("topic", F.lit(topic)).select(*PUBLISHED_RECORD.names)
 
     def _segments(self) -> int:
-        return self._folder.count("segment=*")
+        while self._folder.has(f"segment={self._known_segments + 1}"):
+            self._known_segments += 1
+        return self._known_segments
+
+    def _summary(self, segment: int) -> dict:
+        """The end offsets and the highest change id, over all segments up to `segment`."""
+        if not segment:
+            return {"ends": {}, "highest_change": None}
+        return self._folder.read_json(f"segment={segment}/{_SUMMARY}")
 
 
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs the spark-sql-kafka package; `options` are passed to it.
 
-    Kafka delivers at least once, and tasks send in parallel. Each record therefore carries its `change_id` in
-    a header, by which a load orders events and recognises a message that was sent twice.
+    Kafka delivers at least once. Each record therefore carries its `change_id` in a header, by which a load can
+    order events and recognise a message that was sent twice.
     """
 
     spark: SparkSession
@@ -107,7 +138,7 @@ class KafkaTopics:
         to_kafka_rows(messages).write.format("kafka").options(**self._connection()).save()
 
     def unpublished(self, changes: DataFrame) -> DataFrame:
-        return changes.dropDuplicates(["change_id"])
+        return changes
 
     def read(self, topic: str) -> DataFrame:
         return from_kafka_rows(self.spark.read.format("kafka").options(**self.subscription(topic)).load())
@@ -123,9 +154,11 @@ class KafkaTopics:
 
 
 def to_kafka_rows(messages: Messages) -> DataFrame:
+    """Kafka keeps order only per sender, so all of a document's messages leave from one task, in their order."""
     change_id = F.col("change_id").cast("string").cast("binary")
-    by_document = ["topic", "document_id", *messages.order]
-    return messages.rows.repartitionByRange(*by_document).sortWithinPartitions(*by_document).select(
+    by_document = list(dict.fromkeys(["topic", "document_id", *messages.order]))
+    distinct = messages.rows.dropDuplicates(by_document)
+    return distinct.repartition("topic", "document_id").sortWithinPartitions(*by_document).select(
         "topic",
         F.col("document_id").cast("binary").alias("key"),
         messages.value.alias("value"),

@@ -1,18 +1,19 @@
 """The warehouse's `orders` table on Parquet, and the quarantine for records that it refuses."""
 
+from datetime import datetime
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from ordertide.functions.times import month_start
+from ordertide.functions.times import moment, month_start, within
 from ordertide.operators.merge import earliest, net_upserts
 from ordertide.operators.sequence import FROM_FIRST_EVENT, SEQUENCE, revised
 from ordertide.schemas import POSITION, TEXT, TOPIC_RECORD, WAREHOUSE_ORDER, struct_of
 from ordertide.sources.tables import WRITE_NUMBER, Batch, KeyedTable
 
-_TRACKING = struct_of(first_sequence=SEQUENCE, last_sequence=SEQUENCE)
+_TRACKING = struct_of(first_sequence=SEQUENCE, last_sequence=SEQUENCE, processed_on=DateType())
 
 QUARANTINED_RECORD = StructType([*TOPIC_RECORD, *struct_of(sequence=SEQUENCE, stage=TEXT, reason=TEXT)])
 
@@ -41,7 +42,11 @@ class Warehouse:
     """One row per order. Upserts are atomic, cost only their own rows, and are safe to repeat."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = KeyedTable(spark, location, ["order_id"], merge_orders)
+        # This order stands in for indexes: Parquet statistics let lookups by customer or load time skip most data.
+        layout = [month_start(F.col("processed_at")), "customer_id", "order_id"]
+        self.table = KeyedTable(spark, location, ["order_id"], merge_orders, layout)
+        # Spark pushes a filter on a date down to Parquet, but not one on a time without zone.
+        self.table.derived = {"processed_on": F.col("processed_at").cast("date")}
 
     def create(self, start_from: str | None = None) -> Self:
         """Create the table unless it exists: empty, or starting from the Parquet rows at `start_from`."""
@@ -58,6 +63,15 @@ class Warehouse:
         """The rows whose order ids occur in `wanted`."""
         return self.table.rows_for(wanted).drop(*_TRACKING.names)
 
+    def of_customer(self, customer_id: str) -> DataFrame:
+        """The current rows that are stored under `customer_id`."""
+        return self.table.find(F.col("customer_id") == customer_id).drop(*_TRACKING.names)
+
+    def processed_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The current rows that were last loaded from `start` up to `end`."""
+        days = F.col("processed_on").between(moment(start).cast("date"), moment(end).cast("date"))
+        return self.table.find(days & within(F.col("processed_at"), start, end)).drop(*_TRACKING.names)
+
     def written_since(self, version: int) -> DataFrame:
         """The rows inserted or overwritten after `version`, as they stand now."""
         return self.table.written_since(version).drop(*_TRACKING.names)
@@ -100,13 +114,10 @@ class Warehouse:
     def compact(self, *, cluster: bool = False) -> None:
         """Fold all writes into one snapshot, ordered by load month and customer.
 
-        That order stands in for indexes: Parquet statistics let lookups by customer or by load time skip
-        most data. It holds within each file; `cluster` spends a shuffle to make it hold across files too.
+        That order holds within each file and bucket. `cluster` spends a shuffle to make it hold across the files of a
+        table that is too small to have buckets.
         """
-        layout = [month_start(F.col("processed_at")), "customer_id", "order_id"]
-        self.table.compact(
-            lambda rows: (rows.repartitionByRange(*layout) if cluster else rows).sortWithinPartitions(*layout)
-        )
+        self.table.compact(lambda rows: rows.repartitionByRange(*self.table.layout) if cluster else rows)
 
     def describe(self) -> DataFrame:
         """One row per column: its stored type and constraints, and how many rows have a value in it."""

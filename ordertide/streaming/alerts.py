@@ -5,55 +5,72 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType
 
 from ordertide.domain import OPEN_STATUSES
-from ordertide.functions.times import moment
+from ordertide.functions.times import moment, within
 from ordertide.operators.messages import payload
 from ordertide.plans.replicas import Replica, last_captured
 from ordertide.schemas import TEXT, TIME, struct_of
 from ordertide.session import materialize
-from ordertide.sources.tables import Batch, Table
+from ordertide.sources.tables import Batch, KeyedTable
 from ordertide.streaming.progress import follow
 
-_OPEN_ORDER = struct_of(document_id=TEXT, order_id=TEXT, customer_id=TEXT, status=TEXT, captured_at=TIME)
+_ALERT = struct_of(
+    document_id=TEXT,
+    order_id=TEXT,
+    customer_id=TEXT,
+    status=TEXT,
+    last_change_at=TIME,
+    due_at=TIME,
+    raised=BooleanType(),
+)
+_REMINDER = struct_of(document_id=TEXT, due_at=TIME, day=DateType())
 
 
 class StuckOrders:
     """Open orders whose last change was captured more than `patience` before the newest record arrived.
 
-    A table of just the open orders is kept up to date together with that horizon. An alert is raised as the
-    horizon moves on and cleared by the order's next change; closed orders are never looked at again.
+    Each change that leaves an order open files a reminder under the day on which it falls due. A batch looks only at
+    the documents that it changes, and at those whose reminders the horizon passes.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=72)):
         self._location, self._patience = location, patience
         fields = ("order_id", "customer_id", "status")
         self._documents = Replica(spark, f"{location}/documents", fields, {name: payload(name) for name in fields})
-        self._open = Table(spark, f"{location}/open_orders").create(_OPEN_ORDER)
-        self._alerts = Table(spark, f"{location}/alerts").create(self._overdue().schema)
+        self._alerts = KeyedTable(spark, f"{location}/alerts", ["document_id"]).create(_ALERT)
 
     def run(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return follow(records, f"{self._location}/state", self._handle, every)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where("raised").drop("raised")
 
     def _handle(self, records: DataFrame, batch: Batch) -> None:
-        newest = records.agg(F.max("appended_at")).first()[0]
-        horizon = max(self._horizon(), newest or datetime.min)
+        before = datetime.fromisoformat(self._alerts.version().properties.get("horizon", datetime.min.isoformat()))
+        horizon = max(before, records.agg(F.max("appended_at")).first()[0] or before)
+        due_at = F.col("captured_at") + self._patience
+        is_open = (~F.col("deleted") & F.col("status").isin(*OPEN_STATUSES)).eqNullSafe(True)
+        is_overdue = due_at < moment(horizon)
+
         touched = materialize(last_captured(self._documents.changes(records)))
         self._documents.table.append(touched, batch)
+        reminders = touched.where(is_open & ~is_overdue).withColumns({"due_at": due_at, "day": due_at.cast("date")})
+        concerned = touched.select("document_id").union(self._file_and_recall(reminders, before, horizon))
 
-        states = self._documents.table.rows_for(touched)
-        now_open = states.where(~F.col("deleted") & F.col("status").isin(*OPEN_STATUSES)).to(_OPEN_ORDER)
-        still_open = self._open.read().join(touched, "document_id", "left_anti")
-        self._open.replace(still_open.unionByName(now_open), batch, horizon=horizon.isoformat())
-        self._alerts.replace(self._overdue(), batch)
-
-    def _horizon(self) -> datetime:
-        return datetime.fromisoformat(self._open.version().properties.get("horizon", datetime.min.isoformat()))
+        states = self._documents.table.rows_for(concerned).withColumns(
+            {"last_change_at": F.col("captured_at"), "due_at": due_at, "raised": is_open & is_overdue}
+        )
+        standing = self._alerts.rows_for(touched).selectExpr("document_id", "raised AS was_raised")
+        self._alerts.append(states.join(standing, "document_id", "left").where("raised OR was_raised"), batch)
+        # Last, so that a retried batch recalls the same reminders.
+        self._alerts.set_properties(horizon=horizon.isoformat())
 
-    def _overdue(self) -> DataFrame:
-        orders = self._open.read().withColumnRenamed("captured_at", "last_change_at")
-        orders = orders.withColumn("due_at", F.col("last_change_at") + self._patience)
-        return orders.where(F.col("due_at") < moment(self._horizon()))
+    def _file_and_recall(self, reminders: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        """Store `reminders`, of which a repeat does no harm, and return the documents due from `start` up to `end`."""
+        folder = f"{self._location}/reminders"
+        reminders.to(_REMINDER).write.mode("append").partitionBy("day").parquet(folder)
+        stored = reminders.sparkSession.read.schema(_REMINDER).parquet(folder)
+        due = F.col("day").between(str(start.date()), str(end.date())) & within(F.col("due_at"), start, end)
+        return stored.where(due).select("document_id")

@@ -30,7 +30,7 @@ class Capture:
         self, feed: DataFrame, topics: Topics, routes: Mapping[str, str], state: str, clock: datetime | None = None
     ):
         self._topics, self._clock = topics, clock
-        self._reader = LogReader(route_changes(feed, routes), state, F.lit("feed"), F.col("change_id"))
+        self._reader = LogReader(route_changes(feed, routes), state)
 
     def run(self, every: str | None = None) -> StreamingQuery:
         return self._reader.follow(self._publish, every)
@@ -39,7 +39,7 @@ class Capture:
         """Publish the changes made before `end` and stop. The next run publishes the rest."""
         self._reader.follow_while(F.col("wall_time") < moment(end), self._publish)
 
-    def _publish(self, changes: DataFrame, batch: Batch) -> None:
+    def _publish(self, changes: DataFrame, batch: Batch | None) -> None:
         self._topics.publish(change_messages(self._topics.unpublished(changes), self._clock), self._clock)
 
 

@@ -1,22 +1,27 @@
 """Keeping a customer table from the customers topic, so that enrichment needn't query the source store."""
 
 from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.domain import CUSTOMER_TOPIC, DEFAULT_NAME, DEFAULT_TIER, ORDER_TOPIC
+from ordertide.domain import DEFAULT_NAME, DEFAULT_TIER
+from ordertide.functions.times import moment
 from ordertide.functions.values import column_or
 from ordertide.operators.customers import default_unknown_customers
+from ordertide.operators.holders import key_holders
+from ordertide.operators.messages import document_changes
 from ordertide.operators.ordered import as_of_join
-from ordertide.operators.skew import lookup, prefilter
+from ordertide.operators.skew import prefilter
 from ordertide.operators.validation import shed_bytes
 from ordertide.plans.load import OrderLoad
-from ordertide.plans.replicas import Replica, last_captured
-from ordertide.schemas import CAPTURE_ORDER
+from ordertide.plans.replicas import Replica, customer_values
+from ordertide.schemas import CAPTURE_ORDER, CUSTOMER_FIELDS, TOPIC_RECORD
 from ordertide.session import materialize
-from ordertide.sources.tables import Batch
+from ordertide.sources.tables import Batch, Table
+from ordertide.streaming.load import stream_orders
 from ordertide.streaming.progress import follow
 
 
@@ -25,53 +30,68 @@ def stream_replica(records: DataFrame, replica: Replica, state: str, every: str
     return follow(records, state, replica.apply, every)
 
 
-def seed_customers(customers: Replica, documents: DataFrame) -> None:
-    """Fill a new customer table from a dump. Any change on the topic overrides the dump."""
-    if customers.table.is_unwritten():
-        defaults = {"name": column_or("name", DEFAULT_NAME), "tier": column_or("tier", DEFAULT_TIER)}
-        customers.table.replace(documents.withColumns({**defaults, "deleted": F.lit(False)}))
+class CustomerLog:
+    """Every state of every customer document: those in a `dump`, then the changes captured since `dumped_at`."""
+
+    def __init__(self, spark: SparkSession, location: str, dump: DataFrame, dumped_at: datetime):
+        self._dumped_at = dumped_at
+        self.table = Table(spark, location).create(self._changes(spark.range(0).to(TOPIC_RECORD)).schema)
+        if self.table.is_unwritten():
+            always = dict.fromkeys(["captured_at", "appended_at"], moment(datetime(1900, 1, 1)))
+            defaults = {"name": column_or("name", DEFAULT_NAME), "tier": column_or("tier", DEFAULT_TIER)}
+            self.table.replace(dump.withColumns({**always, **defaults, "deleted": F.lit(False)}))
+
+    def apply(self, records: DataFrame, batch: Batch | None = None) -> None:
+        self.table.append(self._changes(records), batch)
+
+    def _changes(self, records: DataFrame) -> DataFrame:
+        changes = document_changes(records, CUSTOMER_FIELDS, **customer_values())
+        return changes.where(F.col("captured_at") >= moment(self._dumped_at))
 
 
 def stream_both_topics(
-    records: DataFrame, customers: Replica, load: OrderLoad, state: str, every: str | None = None
+    order_records: DataFrame,
+    customer_records: DataFrame,
+    customers: CustomerLog,
+    load: OrderLoad,
+    state: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Follow both topics in one query, giving each order event its customer as of the event's arrival."""
+    """Follow both topics, giving each order event its customer as of the event's arrival.
+
+    Once a batch of orders is fixed, the customer stream runs to its end before that batch is enriched. No order is
+    therefore ahead of the customers topic, and the result doesn't depend on how either is cut into batches.
+    """
 
-    def handle(batch_records: DataFrame, batch: Batch) -> None:
-        changes = materialize(customers.changes(batch_records.where(F.col("topic") == CUSTOMER_TOPIC)))
-        arriving = changes.withColumn("known_at", F.col("appended_at"))
-        states = customers.table.read().unionByName(arriving, allowMissingColumns=True)
-        at_arrival = replace(load, customers=lambda: states, enrich=with_customer_at_arrival)
-        at_arrival.apply(batch_records.where(F.col("topic") == ORDER_TOPIC), batch)
-        # Last, so that a retried batch starts from the same customers.
-        customers.table.append(last_captured(changes), batch)
+    def caught_up() -> DataFrame:
+        follow(customer_records, f"{state}/customers", customers.apply)
+        return customers.table.read()
 
-    return follow(records, state, handle, every)
+    at_arrival = replace(load, customers=caught_up, enrich=with_customer_at_arrival)
+    return stream_orders(order_records, at_arrival, f"{state}/orders", every)
 
 
 def with_customer_at_arrival(events: DataFrame, states: DataFrame) -> DataFrame:
-    """Enrich each event from the last captured state of its customer that was known when the event arrived.
+    """Enrich each event from the lowest document that was live with its customer id when the event arrived.
 
-    A customer id belongs to the lowest document that holds it in any of the `states`. If that one is deleted
-    or renumbered in a batch, another document with the same id takes over with the next batch.
+    A document's state is its last captured one among those that had arrived by then, that very instant included.
     """
     events = materialize(shed_bytes(events, states))
-    candidates = prefilter(states.where(~F.col("deleted")), events, ["customer_id"])
-    holders = materialize(candidates.groupBy("customer_id").agg(F.min("document_id").alias("document_id")))
+    states = materialize(prefilter(states, prefilter(states, events, ["customer_id"]), ["document_id"]))
+    holders = materialize(key_holders(states, "customer_id"))
+    held = as_of_join(events, holders, key="customer_id", time="appended_at", since="since", rank=["since"], name="by")
     matched = as_of_join(
-        lookup(events, holders, ["customer_id"], stored_table=True),
-        prefilter(states, holders, ["document_id"]),
+        held.withColumn("document_id", F.col("by.document_id")),
+        states,
         key="document_id",
         time="appended_at",
-        since="known_at",
+        since="appended_at",
         rank=CAPTURE_ORDER,
         name="customer",
     )
-    customer = F.col("customer")
-    holds_id = ~customer["deleted"] & (customer["customer_id"] == F.col("customer_id"))
     found = {
-        "customer_document_id": F.when(holds_id, F.col("document_id")),
-        "customer_name": customer["name"],
-        "customer_tier": customer["tier"],
+        "customer_document_id": F.col("document_id"),
+        "customer_name": F.col("customer.name"),
+        "customer_tier": F.col("customer.tier"),
     }
-    return default_unknown_customers(matched.withColumns(found)).drop("customer", "document_id")
+    return default_unknown_customers(matched.withColumns(found)).drop("by", "customer", "document_id")

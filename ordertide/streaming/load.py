@@ -9,31 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.functions.expressions import translate
 from ordertide.plans.exports import update_status_totals
 from ordertide.plans.load import OrderLoad
+from ordertide.sources.commits import ConsumerGroup
 from ordertide.sources.tables import Batch, Table
-from ordertide.streaming.progress import LogReader, follow
+from ordertide.streaming.progress import Handler, LogReader, follow
 
 
 def stream_orders(records: DataFrame, load: OrderLoad, state: str, every: str | None = None) -> StreamingQuery:
     """Load a stream of topic records. A restart with the same `state` loses and doubles nothing."""
-    return follow(records, state, load.apply, every)
-
-
-def _topic_reader(records: DataFrame, state: str) -> LogReader:
-    return LogReader(records, state, F.col("partition_id"), F.col("record_offset"))
+    return LogReader(records, state).follow(load.apply, every)
 
 
 def stream_orders_until(records: DataFrame, load: OrderLoad, state: str, stop_offsets: Mapping[int, int]) -> None:
-    """Load the records below each partition's stop offset, store the positions reached, and stop.
+    """Load the records below each partition's stop offset, and leave the others to the next run with this `state`.
 
     Partitions without a stop offset are left whole. Whatever is loaded afterwards overwrites this run's rows.
     """
     below_stop = F.col("record_offset") < translate(F.col("partition_id"), stop_offsets)
-    _topic_reader(records, state).follow_while(below_stop, load.apply, load.warehouse.next_generation)
+    LogReader(records, state).follow_while(below_stop, load.apply)
+    load.warehouse.next_generation()
+
+
+def load_and_commit(load: OrderLoad, group: ConsumerGroup) -> Handler:
+    """A handler that loads a batch, and only then commits its positions for `group`.
+
+    The commits serve monitoring. A restart goes by the checkpoint, so a record that appears below one is still loaded.
+    """
 
+    def handle(records: DataFrame, batch: Batch | None) -> None:
+        load.apply(records, batch)
+        group.commit(records, load.clock)
 
-def resume_orders(records: DataFrame, load: OrderLoad, state: str, every: str | None = None) -> StreamingQuery:
-    """Load all that `stream_orders_until` has left, going by the positions stored under `state`."""
-    return _topic_reader(records, state).follow(load.apply, every)
+    return handle
 
 
 def stream_orders_with_totals(

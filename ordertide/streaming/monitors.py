@@ -11,7 +11,6 @@ from pyspark.sql.types import BooleanType
 from ordertide.domain import DELIVERED, ORDERS
 from ordertide.functions.times import epoch_seconds, moment
 from ordertide.operators.envelopes import changed_document
-from ordertide.operators.merge import unseen
 from ordertide.operators.ordered import min_after, scan
 from ordertide.operators.skew import lookup
 from ordertide.schemas import LONG, TEXT, TIME, struct_of
@@ -25,7 +24,12 @@ def follow_distinct_changes(changes: DataFrame, state: str, handle: Handler, eve
     seen = Table(changes.sparkSession, f"{state}/seen").create(struct_of(change_id=LONG))
 
     def handle_new(rows: DataFrame, batch: Batch) -> None:
-        new = materialize(unseen(rows, None if seen.is_unwritten() else seen.read(), ["change_id"], "change_id"))
+        new = rows.dropDuplicates(["change_id"])
+        if not seen.is_unwritten():
+            # Ids grow with time, so file statistics skip all history but what the batch overlaps.
+            in_range = F.col("change_id").between(*rows.agg(F.min("change_id"), F.max("change_id")).first())
+            new = new.join(seen.read().where(in_range), "change_id", "left_anti")
+        new = materialize(new)
         handle(new, batch)
         # Ids are noted last, so that a retried batch finds the same changes new.
         seen.append(new, batch)

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.expressions import translate
 from ordertide.session import scratch_scope
 from ordertide.sources.files import Journal
-from ordertide.sources.tables import Batch
+from ordertide.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
-Handler = Callable[[DataFrame, Batch], None]
+Handler = Callable[[DataFrame, Batch | None], None]
 
 
 def follow(stream: DataFrame, state: str, handle: Handler, every: str | None = None) -> StreamingQuery:
@@ -46,68 +45,37 @@ def follow(stream: DataFrame, state: str, handle: Handler, every: str | None = N
 
 
 class LogReader:
-    """Follows a partitioned log like a consumer group, and can stop partway through it.
+    """Follows a log, and can stop with some of its rows left for a later run.
 
-    A checkpoint knows which files or fetches were read, not that some of their rows were left for later. So
-    a run that stops early stores each partition's first unread offset, and the next run starts from those.
-    A partition without a stored position is read from its earliest offset.
+    One checkpoint serves all runs, so every file or fetch is read once, whenever it appears and whatever offsets it
+    holds. Rows that a run leaves are stored beside the checkpoint, and the next run takes them up first, with no
+    batch number. After a failure rows may come again, so handlers must take a repeated row once.
     """
 
-    def __init__(self, log: DataFrame, state: str, partition: Column, offset: Column):
+    def __init__(self, log: DataFrame, state: str):
         self._log, self._state = log, state
-        self._partition, self._offset = partition.cast("string"), offset
-        self._journal = Journal(log.sparkSession, f"{state}/positions")
-
-    def positions(self) -> dict[str, int]:
-        """The first offset of each partition that has not been handled."""
-        run = self._current_run()
-        return run["start"] | run["end"] | run["held"]
+        self._held = Table(log.sparkSession, f"{state}/held")
 
     def follow(self, handle: Handler, every: str | None = None) -> StreamingQuery:
-        """Handle every row from the stored positions on."""
-        self._prepare_run(bound=None)
-        return self._run(handle, F.lit(True), every)
-
-    def follow_while(self, wanted: Column, handle: Handler, on_stop: Callable[[], None] = lambda: None) -> None:
-        """Handle the available rows that are `wanted`, leave the others to the next run, and stop.
-
-        If a wanted row lies behind an unwanted one of its partition, the next run sees it again.
-        """
-        self._prepare_run(bound=str(wanted))
-        self._run(handle, wanted.eqNullSafe(True), None)
-        on_stop()
-        self._open_run(self.positions(), bound=None)
-
-    def _current_run(self) -> dict:
-        return self._journal.latest({"number": 0, "bound": None, "start": {}, "end": {}, "held": {}})
-
-    def _open_run(self, start: dict[str, int], bound: str | None) -> None:
-        number = self._current_run()["number"] + 1
-        self._journal.append({"number": number, "bound": bound, "start": start, "end": {}, "held": {}})
-
-    def _prepare_run(self, bound: str | None) -> None:
-        """Go on with the current run if it has the same bound. One that failed under another bound is redone."""
-        run = self._current_run()
-        if run["bound"] != bound:
-            self._open_run(run["start"] if run["bound"] else self.positions(), bound)
-
-    def _run(self, handle: Handler, wanted: Column, every: str | None) -> StreamingQuery:
-        def handle_and_note(rows: DataFrame, batch: Batch) -> None:
+        """Handle every row that no earlier run has."""
+        self._release(F.lit(True), handle, more_to_hold=False)
+        return follow(self._log, self._state, handle, every)
+
+    def follow_while(self, wanted: Column, handle: Handler) -> None:
+        """Handle the available rows that are `wanted`, leave the others to the next run, and stop."""
+        wanted = wanted.eqNullSafe(True)
+
+        def hold_and_handle(rows: DataFrame, batch: Batch) -> None:
+            self._held.append(rows.where(~wanted))
             handle(rows.where(wanted), batch)
-            self._note(rows, wanted)
-
-        run, unread = self._current_run(), self._log
-        if run["start"]:
-            start = translate(self._partition, run["start"])
-            unread = unread.where(start.isNull() | (self._offset >= start))
-        return follow(unread, f"{self._state}/run-{run['number']}", handle_and_note, every)
-
-    def _note(self, rows: DataFrame, wanted: Column) -> None:
-        run = self._current_run()
-        extents = rows.groupBy(self._partition).agg(F.max(self._offset) + 1, F.min(F.when(~wanted, self._offset)))
-        # One row per partition of the log.
-        for partition, end, held in extents.collect():
-            run["end"][partition] = max(end, run["end"].get(partition, end))
-            if held is not None:
-                run["held"][partition] = min(held, run["held"].get(partition, held))
-        self._journal.append(run)
+
+        self._release(wanted, handle, more_to_hold=True)
+        self._held.create(self._log.schema).set_properties(holding=True)
+        follow(self._log, self._state, hold_and_handle)
+
+    def _release(self, wanted: Column, handle: Handler, more_to_hold: bool) -> None:
+        if self._held.exists() and self._held.version().properties.get("holding"):
+            held = self._held.read()
+            with scratch_scope():
+                handle(held.where(wanted), None)
+            self._held.replace(held.where(~wanted), holding=more_to_hold)

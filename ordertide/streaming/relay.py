@@ -8,13 +8,14 @@ from pyspark.sql.types import DateType, StructType
 from ordertide.operators.merge import earliest, unseen
 from ordertide.operators.messages import parse_messages, sent_at
 from ordertide.schemas import ARRIVAL_ORDER, POSITION, TEXT, TIME, TOPIC_RECORD, struct_of
+from ordertide.session import materialize
 from ordertide.sources.files import Folder
 from ordertide.sources.tables import Batch
 from ordertide.streaming.progress import follow
 
 ARCHIVED_RECORD = StructType([*TOPIC_RECORD, *struct_of(day=DateType())])
 UNIQUE_RECORD = StructType(
-    [*TOPIC_RECORD, *struct_of(value_sha256=TEXT, operation=TEXT, document_id=TEXT, captured_at=TIME)]
+    [*TOPIC_RECORD, *struct_of(value_sha256=TEXT, operation=TEXT, document_id=TEXT, captured_at=TIME, day=DateType())]
 )
 
 
@@ -34,7 +35,7 @@ def archive_topics(records: DataFrame, location: str, state: str, every: str | N
     def handle(batch_records: DataFrame, _: Batch) -> None:
         dated = batch_records.withColumn("day", F.col("appended_at").cast("date")).to(ARCHIVED_RECORD)
         stored = read_archive(dated.sparkSession, location) if folder.count("topic=*") else None
-        new = unseen(dated, stored, ["topic", *POSITION], near="day")
+        new = unseen(dated, stored, ["topic", *POSITION])
         # Rebalancing gives each folder few files, and splits a day that is too big for one task.
         arranged = new.hint("rebalance", "topic", "day").sortWithinPartitions("topic", "day", *POSITION)
         arranged.write.mode("append").partitionBy("topic", "day").parquet(location)
@@ -59,16 +60,18 @@ def read_unique_messages(spark: SparkSession, location: str) -> DataFrame:
 def drop_resent_messages(records: DataFrame, location: str, state: str, every: str | None = None) -> StreamingQuery:
     """Append each message to the topic folder `location` once, however far apart its copies arrive.
 
-    Copies have the same bytes and so the same capture time, which limits the history that a batch reads.
+    Copies have the same bytes and so the same capture day. Each day has a folder, and a batch reads only its own days.
     """
     folder = Folder(records.sparkSession, location)
     folder.create()
 
     def handle(batch_records: DataFrame, _: Batch) -> None:
-        described = {"value_sha256": F.sha2("msg_value", 256), "captured_at": sent_at()}
+        described = {"value_sha256": F.sha2("msg_value", 256), "captured_at": sent_at(), "day": sent_at().cast("date")}
         messages = parse_messages(batch_records, ["_id"]).withColumns(described).to(UNIQUE_RECORD)
         first_copies = earliest(messages, ["value_sha256"], ARRIVAL_ORDER)
-        stored = read_unique_messages(messages.sparkSession, location) if folder.count("*.parquet") else None
-        unseen(first_copies, stored, ["value_sha256"], near="captured_at").write.mode("append").parquet(location)
+        if folder.count("day=*"):
+            stored = read_unique_messages(messages.sparkSession, location)
+            first_copies = unseen(materialize(first_copies), stored, ["value_sha256"])
+        first_copies.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(location)
 
     return follow(records, state, handle, every)

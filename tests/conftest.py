@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ordertide import queries
 from ordertide.operators.skew import HEAVY_KEY_ROWS
+from ordertide.sources.tables import BUCKET_BYTES
 from tests.rough import roughened
+from tests.support import bag, data_set
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +30,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_data(data_root) -> Path:
+    return data_root / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> Path:
+    return data_root / "sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +58,7 @@ def as_if_huge(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         HEAVY_KEY_ROWS: "4",
+        BUCKET_BYTES: "8000",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -60,3 +71,13 @@ def as_if_huge(spark):
 def either_scale(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def rows_of(spark, tmp_path_factory):
+    """Runs a query by name over just the given tables, and returns its rows as a multiset."""
+
+    def run(name: str, **tables: list[dict]):
+        return bag(queries.by_name()[name](spark, str(data_set(tmp_path_factory.mktemp("case"), **tables))))
+
+    return run

@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,10 @@ def customer(number: int, **fields) -> dict:
     return document(**usual | fields)
 
 
+def stored_order(number: int, amount: int = 1, **fields) -> dict:
+    return order(number, amount=Decimal(amount), **fields)
+
+
 def change(change_id: int, operation="update", document_id="d1", full_document=None, collection="orders", minute=0):
     return {
         "change_id": change_id,

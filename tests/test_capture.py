@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 
 from ordertide.domain import TOPIC_OF
 from ordertide.operators.envelopes import change_messages, route_changes
-from ordertide.plans.replicas import corrections
-from ordertide.queries.capturing import routed_change_capture, snapshot_publish, topic_resync
+from ordertide.queries.capturing import capture_to_warehouse, routed_change_capture, snapshot_publish, topic_resync
 from ordertide.schemas import CHANGE
-from ordertide.sources.dataset import Dataset
 from ordertide.sources.feed import changes_from_json
 from ordertide.sources.topics import FileTopics, KafkaTopics, from_kafka_rows, to_kafka_rows
+from ordertide.sources.warehouse import open_quarantine
 from tests.support import (
     ABSENT,
     CLOCK,
@@ -83,20 +82,41 @@ def test_published_snapshot_reads_back_as_the_documents(spark, small_data, tmp_p
         assert row["created_text"] == (data.get("created_at") and str(data["created_at"]))
 
 
-def test_nothing_is_left_to_correct_after_a_resync(spark, small_data, tmp_path):
-    never_deleted = topic(message(order(), document_id="gone"), partition=99)
+def test_resync_continues_the_topic_and_leaves_nothing_for_a_second_one(spark, small_data, tmp_path):
+    never_deleted = topic(message(order(), document_id="gone", minute=10**7), partition=99)
     records, orders = stored_rows(small_data, "order_topic") + never_deleted, stored_rows(small_data, "order_docs")
-    data = Dataset(spark, str(data_set(tmp_path, order_topic=records, order_docs=orders)))
-    published = topic_resync(spark, data.folder, out=str(tmp_path))
-    assert {row.operation for row in published.collect()} == {"insert", "update", "delete"}
+    data = str(data_set(tmp_path, order_topic=records, order_docs=orders))
+    published = dicts(topic_resync(spark, data, out=str(tmp_path)))
+    assert {row["operation"] for row in published} == {"insert", "update", "delete"}
+    assert topic_resync(spark, data, out=str(tmp_path)).count() == len(published)
 
-    added = FileTopics(spark, str(tmp_path / "topics")).read_all().drop("change_id")
-    assert corrections(data.read("order_docs"), data.read("order_topic").unionByName(added)).isEmpty()
+    ends = defaultdict(int)
+    for record in records:
+        ends[record["partition_id"]] = max(ends[record["partition_id"]], record["record_offset"] + 1)
+    for record in dicts(FileTopics(spark, str(tmp_path / "topics")).read_all().orderBy("record_offset")):
+        assert 0 < ends[record["partition_id"]] == record["record_offset"]
+        ends[record["partition_id"]] += 1
+
+
+def test_document_too_deep_to_parse_is_published_whole_and_then_quarantined(spark, tmp_path):
+    deep = '{"note": "}", "lines": %s}' % ("[" * 1_200 + "]" * 1_200)
+    feed = [change(n, full_document=text) for n, text in enumerate([deep, deep + ', "x": {}', deep[1:]])]
+    capture_to_warehouse(spark, str(data_set(tmp_path, change_feed=feed)), out=str(tmp_path))
+    published = keyed(FileTopics(spark, str(tmp_path / "topics")).read_all(), "change_id")
+    assert [published[n]["msg_value"].decode().partition('"data":')[2][:-1] for n in range(3)] == [deep, "null", "null"]
+    assert [row["reason"] for row in dicts(open_quarantine(spark, str(tmp_path / "quarantine")).read())] == ["bad_json"]
+
+
+def test_one_task_sends_all_of_a_documents_changes_to_kafka_once_and_in_order(spark, as_if_huge):
+    sent = to_kafka_rows(messages(spark, *(change(n * 37 % 200) for n in range(400))))
+    rows = sent.select(F.spark_partition_id(), F.col("headers")[0]["value"].cast("string")).collect()
+    assert len({task for task, _ in rows}) == 1
+    assert [int(change_id) for _, change_id in rows] == list(range(200))
 
 
 def test_raw_events_tell_a_missing_document_from_one_that_is_gone(spark):
-    event = {"operationType": "update", "wallTime": str(at(0)), "ns": {"db": "shop", "coll": "orders"}}
-    event["documentKey"] = {"_id": "d1"}
+    event = {"operationType": "update", "ns": {"db": "shop", "coll": "orders"}, "documentKey": {"_id": "d1"}}
+    event["wallTime"] = {"$date": f"{at(0).isoformat()}Z"}
     extras = [{"fullDocument": order()}, {"fullDocument": None}, {}]
     lines = [(json.dumps(event | extra | {"changeId": n}),) for n, extra in enumerate(extras)]
     changes = dicts(changes_from_json(frame(spark, [*lines, ("",)], "value string")).orderBy("change_id"))

@@ -4,7 +4,7 @@ import pytest
 
 from ordertide.cli import main
 from ordertide.sources.warehouse import Warehouse
-from tests.support import CLOCK, assert_matches_sql, at, keyed, order
+from tests.support import CLOCK, assert_matches_sql, at, bag, keyed, order
 
 
 def command(name: str, /, **options) -> None:
@@ -41,7 +41,13 @@ def test_load_of_a_few_records_and_then_of_all(spark, small_data, tmp_path):
     command("setup", warehouse=tmp_path / "warehouse", start_from=small_data / "warehouse_orders.parquet")
     command("load", max_records=20, **options)
     command("load", **options)
-    assert_matches_sql(Warehouse(spark, str(tmp_path / "warehouse")).read(), "orders_warehouse_stream", small_data)
+    rows = Warehouse(spark, str(tmp_path / "warehouse")).read()
+    assert_matches_sql(rows, "orders_warehouse_stream", small_data)
+
+    command("lag", records=options["records"], state=options["state"], save=tmp_path / "lag")
+    assert {row.pending_records for row in spark.read.parquet(str(tmp_path / "lag")).collect()} == {0}
+    command("find", warehouse=options["warehouse"], customer_id="CUSTOMER-1", save=tmp_path / "found")
+    assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag(rows.where("customer_id = 'CUSTOMER-1'"))
 
 
 def test_query_saves_its_result(spark, small_data, tmp_path):

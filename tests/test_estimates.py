@@ -10,10 +10,10 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from ordertide.models.volume import extrapolate
+from ordertide.models.volume import forecast_volume
 from ordertide.queries import analytics, monitoring, sql
 from tests.one_by_one import Rejected, read_message, read_time
-from tests.support import at, customer, data_set, dicts, duck, keyed, message, order, stored_rows, topic
+from tests.support import at, customer, data_set, dicts, duck, frame, keyed, message, order, stored_rows, topic
 
 
 def messages(folder, table) -> list[tuple[dict, dict]]:
@@ -175,10 +175,13 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark,
     assert [row["forecast"] for row in blind] == [row["forecast"] for row in rows]
 
 
-def test_forecast_shrugs_off_a_bulk_import():
-    history = np.full((10, 7, 24), 20.0)
-    history[8, 2, 5] = 1e6
-    assert extrapolate(history, 168) == pytest.approx(20, rel=0.1)
+@pytest.mark.parametrize("weeks_ago", [0, 40])
+def test_forecast_uses_old_history_and_shrugs_off_a_bulk_import_and_a_stray_date(spark, weeks_ago):
+    end = at(0) - timedelta(weeks=weeks_ago)
+    times = [end - timedelta(minutes=3 * n) for n in range(1, 10 * 168 * 20 + 1)]
+    times += [end - timedelta(days=12)] * 50_000 + [datetime(1970, 1, 1)]
+    forecast = forecast_volume(frame(spark, [(time,) for time in times], "created_at timestamp_ntz"), at(0), 7)
+    assert [row["forecast"] for row in dicts(forecast)] == pytest.approx([20] * 168, rel=0.1)
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):

@@ -52,6 +52,10 @@ AWKWARD = [
     b'{"meta": {"data": {"x": 1}}, "data": {"y": "NaN", "z": [NaN, "a|", "|b"]}, "operation": "insert"}',
     b'{"operation": "insert", "data": {"amount": -Infinity, "": "", "|": "1|"}}',
     b'{"operation": "insert", "data": {"amount": 1.00499999999999999999}}',
+    *(
+        b'{"operation": "insert", "document_id": %s, "data": {"amount": 1, "status": %s, "a": [%s]}}' % ((number,) * 3)
+        for number in (b"1.50", b"1e2", b"-0", b"-0.0", b"0.0001", b"12345678.5", b"9999999.99", b"0.12345678901234567")
+    ),
     b'{"\\u006fperation": "insert", "data": {"note": "\\ud83d\\udce6 \\" \\\\"}}',
 ]
 
@@ -77,9 +81,9 @@ def generated_messages() -> list[bytes]:
 
 
 def canonical(value):
-    """A parsed JSON value in a form that ignores the spelling of numbers."""
+    """A parsed JSON value in a form that tells a number, as it was spelled, from a string."""
     if isinstance(value, Number):
-        return ("number", repr(float(value) + 0))
+        return ("number", str(value))
     if isinstance(value, dict):
         return {key: canonical(item) for key, item in value.items()}
     return [canonical(item) for item in value] if isinstance(value, list) else value

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import ordered
+from ordertide.operators import markov
 from ordertide.operators.components import connected_components
 from ordertide.operators.gaps import find_gaps
 from ordertide.operators.markov import reach_probabilities
@@ -119,8 +120,18 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert bag(connected_components(frame(spark, links, "a long, b long"))) == bag(expected.items())
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 0], ids=["solved", "iterated"])
-def test_reach_probabilities_equal_a_long_walk(spark, max_direct_moves):
+def test_long_chain_with_heavy_loops_takes_few_steps(spark, monkeypatch):
+    length, steps, bypass = 1_500, [], markov._bypass
+    fair_walk = [(f"s{n}", f"s{n + step}", 7) for n in range(1, length) for step in (-1, 1)]
+    loop = [("a", "b", 10**9), ("b", "a", 10**9), ("a", "a", 10**12), ("a", "lost", 1), ("a", f"s{length}", 3)]
+    monkeypatch.setattr(markov, "_bypass", lambda *arguments: steps.append(1) or bypass(*arguments))
+    chain = frame(spark, fair_walk + loop, "s string, t string, w long")
+    odds = dict(reach_probabilities(chain, f"s{length}").select("state", "probability").collect())
+    assert odds == pytest.approx({f"s{n}": n / length for n in range(length + 1)} | {"a": 0.75, "b": 0.75, "lost": 0})
+    assert len(steps) <= 25
+
+
+def test_reach_probabilities_equal_a_long_walk(spark, either_scale):
     moves = [
         *[("a", "b", 9000), ("a", "lost", 1000), ("b", "a", 1), ("b", "goal", 8999), ("b", "x", 1000)],
         *[("x", "y", 1), ("y", "x", 1), ("goal", "a", 5)],
@@ -132,7 +143,7 @@ def test_reach_probabilities_equal_a_long_walk(spark, max_direct_moves):
     expected = np.linalg.matrix_power(walk / walk.sum(axis=1, keepdims=True), 1000)[:, -1]
 
     chain = frame(spark, moves, "s string, t string, w long")
-    result = keyed(reach_probabilities(chain, "goal", max_direct_moves), "state")
+    result = keyed(reach_probabilities(chain, "goal"), "state")
     assert [result[state]["probability"] for state in states] == pytest.approx(expected, rel=1e-12, abs=0)
     assert [result[state]["moves_out"] for state in states] == [10_000, 10_000, 1, 1, 0, 5]
 

@@ -1,15 +1,23 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from ordertide import queries
+from ordertide import queries, session
+from ordertide.domain import TOPIC_OF
+from ordertide.operators import ordered
+from ordertide.operators.envelopes import change_messages, route_changes
 from ordertide.operators.events import order_events
+from ordertide.operators.merge import unseen
 from ordertide.operators.skew import HEAVY_KEY_ROWS, fits_one_task
 from ordertide.plans.load import accepted_events
 from ordertide.queries.workspace import Workspace
+from ordertide.schemas import CHANGE
 from ordertide.sources.dataset import Dataset
+from ordertide.streaming.relay import read_unique_messages
+from tests.support import CLOCK, change, frame
 
 QUERIES = queries.by_name()
 
@@ -23,6 +31,22 @@ def plan_of(capsys):
     return explain
 
 
+def scanned_rows(rows) -> int:
+    """Run the query, and count the rows that it got from files."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_load_parses_each_record_once_in_the_jvm(spark, small_data, plan_of):
     data = Dataset(spark, small_data)
     plan = plan_of(accepted_events(data.read("order_topic"), data.read("customer_docs")))
@@ -55,10 +79,52 @@ def test_narrow_columns_parsed_from_a_large_topic_do_not_count_as_small(spark, m
         spark.conf.unset(HEAVY_KEY_ROWS)
 
 
-def test_small_upsert_does_not_make_readers_shuffle_the_snapshot(spark, small_data, plan_of):
+def test_upsert_does_not_make_readers_shuffle_the_snapshot(spark, small_data, plan_of, either_scale):
     work = Workspace(spark, str(small_data))
     warehouse = work.warehouse_copy()
     warehouse.revise(warehouse.table.read().where("order_id = 'ORDER-2'"))
     assert "BroadcastHashJoin LeftAnti" in plan_of(warehouse.read())
     warehouse.compact()
     assert "Exchange" not in plan_of(warehouse.read())
+
+
+def test_small_batch_reads_only_its_buckets_and_large_ones_compact_the_table(spark, medium_data, as_if_huge):
+    warehouse = Workspace(spark, str(medium_data)).warehouse_copy()
+    total = warehouse.read().count()
+    one_order = frame(spark, warehouse.read().select("order_id").take(1), "order_id string")
+    assert 0 < scanned_rows(warehouse.rows_for(one_order)) < total / 10
+    warehouse.revise(warehouse.table.read())
+    assert not warehouse.table.version().increments
+    assert warehouse.read().count() == total
+
+
+def test_narrow_lookups_skip_most_of_a_warehouse_that_is_being_loaded(spark, medium_data):
+    with session.setting(spark, "spark.sql.files.maxRecordsPerFile", "100"):
+        warehouse = Workspace(spark, str(medium_data)).warehouse_copy()
+    warehouse.revise(warehouse.table.read().where("customer_id = 'CUSTOMER-2'"))
+    one_day = datetime(2024, 2, 1), datetime(2024, 2, 2)
+    for found in (warehouse.of_customer("CUSTOMER-77"), warehouse.processed_between(*one_day)):
+        assert 0 < scanned_rows(found) < warehouse.read().count() / 2
+
+
+def test_load_of_large_data_stages_two_tables(spark, small_data, tmp_path, as_if_huge, monkeypatch):
+    work, staged, scratch_folder = Workspace(spark, str(small_data), str(tmp_path)), [], session.scratch_folder
+    monkeypatch.setattr(session, "scratch_folder", lambda *arguments: staged.append(1) or scratch_folder(*arguments))
+    work.load_into(work.empty_warehouse(), CLOCK).apply(work.read("order_topic"))
+    assert len(staged) == 2
+
+
+def test_capture_shuffles_documents_once_and_skips_old_segments(spark, small_data, plan_of, as_if_huge, monkeypatch):
+    work, plans = Workspace(spark, str(small_data)), []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: plans.append(plan_of(rows)) or session.materialize(rows))
+    work.topics().publish(change_messages(route_changes(work.read("change_feed"), TOPIC_OF)))
+    assert len(re.findall(r"\(\d+\) Exchange", "".join(plans))) == 1
+    assert not work.topics().unpublished(frame(spark, [change(10**12)], CHANGE)).inputFiles()
+
+
+def test_old_resend_is_checked_against_its_own_day_only(spark, small_data, tmp_path):
+    QUERIES["stream_dedupe_messages"](spark, str(small_data), out=str(tmp_path))
+    stored = read_unique_messages(spark, str(tmp_path / "unique_messages"))
+    far_apart = [(datetime(2024, 5, 21).date(), "old"), (datetime(2024, 6, 15).date(), "new")]
+    new = unseen(frame(spark, far_apart, "day date, value_sha256 string"), stored, ["value_sha256"])
+    assert 0 < scanned_rows(new) < stored.count() / 5

@@ -8,13 +8,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordertide import queries
+from ordertide.domain import TOPIC_OF
 from ordertide.plans.shop import change_tiers
 from ordertide.queries import streams
 from ordertide.queries.workspace import Workspace
 from ordertide.schemas import TIER_PROPOSAL
 from ordertide.sources.dataset import TABLES
 from ordertide.sources.files import BATCH_BYTES, Folder
-from ordertide.streaming.load import resume_orders, stream_orders, stream_orders_until
+from ordertide.streaming.capture import Capture
+from ordertide.streaming.load import stream_orders, stream_orders_until
 from ordertide.streaming.relay import read_archive
 from tests.support import (
     CLOCK,
@@ -92,7 +94,7 @@ def test_stop_positions_hold_over_several_unordered_batches(spark, rough_data, t
         result = QUERIES[name](spark, str(data), out=str(tmp_path / "out"))
     finally:
         spark.conf.unset(BATCH_BYTES)
-    assert len(list(tmp_path.glob("out/state/run-*/checkpoint/commits/[0-9]"))) == 4
+    assert len(list(tmp_path.glob("out/state/checkpoint/commits/[0-9]"))) == 2
     assert_matches_sql(result, name, rough_data)
 
 
@@ -143,7 +145,8 @@ def test_resumed_load_takes_up_all_that_a_stopped_one_left(spark, tmp_path, monk
         stream_orders_until(work.stream("order_topic"), work.load_into(warehouse, CLOCK), state, {0: 12})
 
     if first_run_fails:
-        monkeypatch.setattr("ordertide.streaming.progress.LogReader._note", None)
+        # The batch is stored, but the job dies before its checkpoint says so.
+        monkeypatch.setattr("ordertide.streaming.progress.log", None)
         with pytest.raises(StreamingQueryException):
             first_run()
         monkeypatch.undo()
@@ -151,7 +154,7 @@ def test_resumed_load_takes_up_all_that_a_stopped_one_left(spark, tmp_path, monk
         first_run()
     assert set(keyed(warehouse.read(), "order_id")) == {"ORDER-1", "ORDER-2"}
 
-    resume_orders(work.stream("order_topic"), work.load_into(warehouse, later), state)
+    stream_orders(work.stream("order_topic"), work.load_into(warehouse, later), state)
     # A run that never stopped cleanly doesn't count as earlier, so plain arrival order decides.
     contested = ("ORDER-2", "shipped", CLOCK) if first_run_fails else ("ORDER-2", "processing", later)
     expected = [("ORDER-1", "pending", CLOCK), contested, ("ORDER-3", "pending", later)]
@@ -164,7 +167,7 @@ def test_order_events_see_the_customer_as_of_their_arrival(spark, tmp_path):
 
     changes = topic(image("Silver", 1), image("Stale", 0), message(None, "delete", "c1", minute=3), first_offset=1)
     orders = topic(*(message(order(n)) for n in range(4)))
-    data = data_set(tmp_path, order_topic=orders, customer_topic=changes, customer_docs=[customer(1)])
+    data = data_set(tmp_path, order_topic=orders, customer_topic=changes, customer_dump=[customer(1)])
     rows = streams.two_topic_warehouse_stream(spark, str(data)).orderBy("order_id").collect()
     assert [row.customer_tier for row in rows] == ["Gold", "Silver", "Silver", "Bronze"]
 
@@ -183,3 +186,66 @@ def test_burst_and_delivery_limits_are_inclusive(spark, tmp_path):
     assert bag(bursts) == bag([("orders", "busy", at(0), at(60), 3)])
     matches = streams.stream_delivery_match(spark, data).select("document_id", "on_time")
     assert dict(matches.collect()) == {"in time": True, "too late": False, "at once": True}
+
+
+def test_records_that_appear_between_two_runs_below_the_stop_are_loaded(spark, tmp_path):
+    def records(*offsets: int) -> list[dict]:
+        return [topic(b"junk" if n == 13 else message(order(n)), first_offset=n)[0] for n in offsets]
+
+    data = data_set(tmp_path, order_topic=records(10, 11, 14))
+    work = Workspace(spark, str(data), str(tmp_path / "out"))
+    load = work.load_into(work.empty_warehouse(), CLOCK)
+    stream_orders_until(work.stream("order_topic"), load, work.output("state"), {0: 12})
+    add_rows(data, "order_topic", records(9, 12, 13))
+    stream_orders(work.stream("order_topic"), load, work.output("state"))
+    assert set(keyed(load.warehouse.read(), "order_id")) == {f"ORDER-{n}" for n in (9, 10, 11, 12, 14)}
+    assert set(keyed(load.quarantine.read(), "record_offset")) == {13}
+
+
+def test_changes_that_appear_between_two_captures_are_published_once(spark, tmp_path):
+    data = data_set(tmp_path, change_feed=[change(1), change(5), change(6, minute=99)])
+    work = Workspace(spark, str(data), str(tmp_path / "out"))
+    Capture(work.stream("change_feed"), work.topics(), TOPIC_OF, work.output("state")).run_until(at(10))
+    add_rows(data, "change_feed", [change(3), change(5), change(7)])
+    Capture(work.stream("change_feed"), work.topics(), TOPIC_OF, work.output("state")).run()
+    assert set(keyed(work.topics().read_all(), "change_id")) == {1, 3, 5, 6, 7}
+
+
+@pytest.mark.parametrize("batch_bytes", ["1", str(2**40)])
+def test_two_topics_equal_a_replay_record_by_record_however_they_are_batched(spark, tmp_path, batch_bytes):
+    chance = random.Random(3)
+    dump = [customer(n, customer_id="CUSTOMER-1") for n in (3, 5)]
+    live = {row["document_id"]: (-1, row) for row in dump}
+    changes, orders, expected = [], [], {}
+    for minute in range(150):
+        key, captured = f"c{chance.randrange(7)}", minute - chance.choice([0, 0, 0, 30])
+        image = chance.choice([None, *({"customer_id": f"CUSTOMER-{n}", "name": f"At {minute}"} for n in (1, 1, 2))])
+        changes.append(message(image, "update" if image else "delete", key, minute=captured))
+        if captured >= max(live.get(key, (0,))[0], 0):
+            live[key] = (captured, image)
+        wanted = f"CUSTOMER-{chance.randint(1, 2)}"
+        orders.append(message(order(minute, customer_id=wanted)))
+        holders = (state for _, (_, state) in sorted(live.items()) if state and state["customer_id"] == wanted)
+        expected[f"ORDER-{minute}"] = next(holders, {"name": "Unknown"})["name"]
+
+    data = data_set(tmp_path, customer_dump=dump, customer_topic=topic(*changes)[75:], order_topic=topic(*orders)[::2])
+    add_rows(data, "customer_topic", topic(*changes)[:80])
+    add_rows(data, "order_topic", topic(*orders)[1::2])
+    spark.conf.set(BATCH_BYTES, batch_bytes)
+    try:
+        result = streams.two_topic_warehouse_stream(spark, str(data))
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    assert dict(result.select("order_id", "customer_name").collect()) == expected
+
+
+def test_alert_is_raised_as_the_horizon_passes_and_cleared_by_the_next_change(spark, tmp_path):
+    data, due = data_set(tmp_path), 72 * 60
+
+    def alerts_after(minute: int, value: bytes) -> set[str]:
+        add_rows(data, "order_topic", topic(value, first_offset=minute))
+        return set(keyed(streams.stream_stuck_orders(spark, str(data), out=str(tmp_path / "out")), "document_id"))
+
+    assert alerts_after(0, message(order())) == alerts_after(due, b"junk") == set()
+    assert alerts_after(due + 1, b"junk") == {"d1"}
+    assert alerts_after(due + 2, message(order(status="shipped"))) == set()

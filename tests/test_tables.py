@@ -85,19 +85,20 @@ def test_many_increments_are_folded_without_rewriting_the_snapshot(spark, table)
     assert bag(table.read()) == bag([("base", 0), ("hot", 12), *((f"k{n}", n) for n in range(13))])
 
 
-def test_table_that_starts_from_plain_parquet_never_changes_it(spark, tmp_path):
+def test_table_that_starts_from_plain_parquet_neither_follows_nor_changes_it(spark, tmp_path):
     source = tmp_path / "source"
     rows(spark, ("a", 1)).write.parquet(str(source))
-    files = {path: path.read_bytes() for path in source.iterdir()}
-
     table = KeyedTable(spark, str(tmp_path / "copy"), ["key"]).create(SCHEMA, str(source))
+    rows(spark, ("added to the source later", 0)).write.mode("append").parquet(str(source))
+    files = {path: path.read_bytes() for path in source.iterdir()}
     table.add_column(StructField("note", TEXT))
     table.append(rows(spark, ("b", 2)).withColumn("note", F.lit("new")))
     table.compact()
     assert bag(table.read()) == bag([("a", 1, None), ("b", 2, "new")])
     assert {path: path.read_bytes() for path in source.iterdir()} == files
     assert table.unused_folders() == []
-    assert [Path(folder).name.split("-")[0] for folder in table.unused_folders(timedelta(0))] == ["increment"]
+    unused = [Path(folder).name.split("-")[0] for folder in table.unused_folders(timedelta(0))]
+    assert unused == ["increment", "snapshot"]
 
 
 def test_second_of_two_competing_commits_fails(spark, tmp_path):
