@@ -60,7 +60,7 @@ class LanguageModel:
         per_text = np.bincount(terms.owners, minlength=len(texts))
 
         def totals(of_terms: np.ndarray) -> np.ndarray:
-            return _run_sums(of_terms[terms.indexes], per_text)
+            return _run_sums(of_terms.astype(float)[terms.indexes], per_text)
 
         subwords = np.maximum(totals(per_term), 1)
         sums = [totals(_run_sums(component[buckets], per_term)) for component in self.embeddings.T]

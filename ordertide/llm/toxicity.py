@@ -22,8 +22,10 @@ from ordertide.llm.words import distinct_terms
 WORDS_PER_LINK = 5_000
 
 _STEPS = 300
-_SPARSITY = 0.1
-_RIDGE = 0.02
+_PRIOR_TEXTS = 4
+_ODDS_FACTOR = 3.0
+_SPARSITY = 0.5
+_INPUT_RIDGE = 0.02
 
 
 class _Bags(NamedTuple):
@@ -112,10 +114,11 @@ def train_toxicity_chain(
     return ToxicityChain(links)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", threshold: float = 0.3) -> DataFrame:
     """Add `toxicity`, a struct with each category's probability, and `is_toxic`: whether any reaches `threshold`.
 
-    Every word of the text counts, however long it is. A text that is null or has no letters scores 0 throughout.
+    The default takes a miss for about twice as bad as a false alarm. Every word of the text counts, however long it
+    is. A text that is null or has no letters scores 0 throughout.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     fields = ", ".join(f"`{category}`: double" for category in chain.links)
@@ -139,33 +142,41 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _telling_words(bags: _Bags, truth: np.ndarray, rows: np.ndarray) -> pa.Array:
-    """The words that at least triple the odds among `rows`, beyond what chance explains; the most surprising first."""
+def _telling_words(bags: _Bags, truth: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that at least triple the odds among `rows`, beyond what chance explains, and their own log odds."""
     positive, total = bags.texts_with_each_word(rows & truth), bags.texts_with_each_word(rows)
     prior = ((rows & truth).sum() + 0.5) / (rows.sum() + 1)
     surprise = (positive - prior * total) / np.sqrt(prior * (1 - prior) * (total + 1))
     telling = np.flatnonzero((surprise > 2.5) & (positive * (1 - prior) >= 3 * prior * (total - positive)))
-    return bags.vocabulary.take(telling[np.argsort(-surprise[telling], kind="stable")[:WORDS_PER_LINK]])
+    telling = telling[np.argsort(-surprise[telling], kind="stable")[:WORDS_PER_LINK]]
+    shares = (positive[telling] + _PRIOR_TEXTS * prior) / (total[telling] + _PRIOR_TEXTS)
+    return bags.vocabulary.take(telling), np.log(shares / (1 - shares))
 
 
 def _fit(bags: _Bags, inputs: np.ndarray, truth: np.ndarray, rows: np.ndarray) -> Link:
     """Penalised logistic regression on `rows`, by projected Adam steps.
 
-    Word weights stay at or above zero, so that padding a text with harmless words doesn't cancel the others.
+    A word's weight is drawn towards a multiple of its own log odds, as in Wang and Manning, "Baselines and Bigrams"
+    (2012), so that it counts even if it never stood alone. It stays at or above zero, so that padding a text with
+    harmless words doesn't cancel the others.
     """
     if not (rows & truth).any():
         return Link(bags.vocabulary[:0], np.zeros(0), np.eye(inputs.shape[1])[0] * -np.log(rows.sum() + 100))
-    vocabulary = _telling_words(bags, truth, rows)
+    vocabulary, log_odds = _telling_words(bags, truth, rows)
     texts, words = bags.occurrences(vocabulary)
     size = len(vocabulary)
     weights, momentum, spread = np.zeros((3, size + inputs.shape[1]))
-    weights[size] = np.log((rows & truth).sum() / ((rows & ~truth).sum() + 1))
+    of_words, of_inputs = weights[:size], weights[size:]
+    of_inputs[0] = np.log((rows & truth).sum() / ((rows & ~truth).sum() + 1))
     for step in range(1, _STEPS + 1):
-        errors = (_sigmoid(np.bincount(texts, weights[words], len(truth)) + inputs @ weights[size:]) - truth) * rows
-        gradient = np.append(np.bincount(words, errors[texts], size) + _SPARSITY, errors @ inputs) + _RIDGE * weights
+        errors = (_sigmoid(np.bincount(texts, of_words[words], len(truth)) + inputs @ of_inputs) - truth) * rows
+        gradient = np.append(
+            np.bincount(words, errors[texts], size) + of_words - _ODDS_FACTOR * log_odds.clip(0) + _SPARSITY,
+            errors @ inputs + _INPUT_RIDGE * of_inputs,
+        )
         momentum += 0.1 * (gradient - momentum)
         spread += 0.1 * (gradient**2 - spread)
         weights -= 0.3 * (1 - step / _STEPS) * momentum / np.sqrt(spread + 1e-8)
-        weights[:size] = weights[:size].clip(0)
-    used = np.flatnonzero(weights[:size])
-    return Link(vocabulary.take(used), weights[used], weights[size:])
+        of_words.clip(0, out=of_words)
+    used = np.flatnonzero(of_words)
+    return Link(vocabulary.take(used), of_words[used], of_inputs)
