@@ -2,8 +2,8 @@
 
 import base64
 import heapq
-from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
 from pathlib import Path
 from struct import pack
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.frames import spare_name, unpack
 from ordertide.llm.pretokenizer import split_pieces
-from ordertide.llm.tasks import bounded_slices, list_array, map_texts, offsets_of, ship_library
+from ordertide.llm.tasks import bounded_slices, list_array, map_texts, offsets_of, prepare_workers
 
 # The vocabulary is broadcast, so its file may be no larger than this.
 MAX_VOCABULARY_BYTES = 2**26
@@ -33,6 +33,8 @@ class Vocabulary:
         self.ranks = dict(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        # The cache doesn't refer back to this object, so it is freed together with it.
+        self._packed_ids = lru_cache(CACHED_PIECES)(partial(_packed_piece, self.ranks))
 
     @classmethod
     def read(cls, path: str | Path) -> "Vocabulary":
@@ -46,35 +48,6 @@ class Vocabulary:
         """Send only the ranks to executors; each worker fills a cache of its own."""
         return Vocabulary, (self.ranks,)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece. A heap holds the pairs, so even a huge piece takes only n log n steps."""
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        # A part that starts at i ends at end_of[i], and one that ends at j starts at start_of[j].
-        end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if end_of[start] != middle or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_of[end] = end, 0, start
-            if start > 0 and (rank := rank_of(piece[start_of[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, start_of[start], start, end))
-            if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, end, end_of[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(end_of[:size]) if end]
-
-    @cached_property
-    def _packed_ids(self) -> Callable[[bytes], bytes]:
-        @lru_cache(CACHED_PIECES)
-        def packed(piece: bytes) -> bytes:
-            ids = self.merge(piece)
-            return pack(f"<{len(ids)}i", *ids)
-
-        return packed
-
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `token_ids` and `token_offsets`. Only pieces new to this process are merged."""
         pieces = split_pieces(texts)
@@ -95,6 +68,32 @@ class Vocabulary:
         return _join_like(ids, self.tokens.take(pc.if_else(known, flat, None)))
 
 
+def _merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
+    """The ids of one piece. A heap holds the pairs, so even a huge piece takes only n log n steps."""
+    rank_of, size = ranks.get, len(piece)
+    if (whole := rank_of(piece)) is not None:
+        return [whole]
+    # A part that starts at i ends at end_of[i], and one that ends at j starts at start_of[j].
+    end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
+    pairs = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, middle, end = heapq.heappop(pairs)
+        if end_of[start] != middle or end_of[middle] != end:
+            continue
+        end_of[start], end_of[middle], start_of[end] = end, 0, start
+        if start > 0 and (rank := rank_of(piece[start_of[start] : end])) is not None:
+            heapq.heappush(pairs, (rank, start_of[start], start, end))
+        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
+            heapq.heappush(pairs, (rank, start, end, end_of[end]))
+    return [rank_of(piece[start:end]) for start, end in enumerate(end_of[:size]) if end]
+
+
+def _packed_piece(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
+    ids = _merge_pairs(ranks, piece)
+    return pack(f"<{len(ids)}i", *ids)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `token_ids`, and `token_offsets`: where each token starts in the text's UTF-8 bytes.
 
@@ -113,32 +112,33 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
 
     The result is binary because a run of tokens may end in the middle of a character.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(shared.value.decode, _short_batches(batches))
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _in_slices(shared.value.decode, lists)
 
     return docs.withColumn("decoded", decoded(ids))
 
 
 def packed_ids(spark: SparkSession, ids: Column) -> Column:
     """`ids` as little-endian 32-bit integers, the form in which training jobs map them into memory."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _short_batches(batches):
-            yield _join_like(lists, lists.flatten().view(pa.binary(_ID.itemsize)).cast(pa.binary()))
+    def packed(lists: pa.Array) -> pa.Array:
+        return _in_slices(_pack_lists, lists)
 
     return packed(ids)
 
 
-def _short_batches(batches: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
-    for lists in batches:
-        for part in bounded_slices(_lengths(lists) * _ID.itemsize):
-            yield lists[part]
+def _pack_lists(lists: pa.ListArray) -> pa.Array:
+    return _join_like(lists, lists.flatten().view(pa.binary(_ID.itemsize)).cast(pa.binary()))
+
+
+def _in_slices(work: Callable[[pa.ListArray], pa.Array], lists: pa.ListArray) -> pa.Array:
+    return pa.concat_arrays([work(lists[part]) for part in bounded_slices(_lengths(lists) * _ID.itemsize)])
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:

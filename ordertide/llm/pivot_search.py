@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.tasks import equal_runs, ship_library
+from ordertide.llm.tasks import equal_runs, prepare_workers
 from ordertide.session import materialize
 
 SEGMENT_VECTORS = 4_096
@@ -84,7 +84,7 @@ def build_pivot_index(
     rows that share a key, the greatest vector counts. Vectors with fewer components count as filled with zeros.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vectors = materialize(_usable(rows, key, vector))
     count, dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_length())).first()
     space = _Space(dimensions or 1, longest or 0.0)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordertide.llm.tasks import list_array, offsets_of, ship_library, text_slices
+from ordertide.llm.tasks import list_array, offsets_of, prepare_workers, text_slices
 from ordertide.llm.words import running_words
 
 # About so many shingles meet in one call of a task.
@@ -52,7 +52,7 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
     Shingles travel as a bucket and 32 more bits, packed into arrays, at about five bytes each. A collision can only
     make the count `private` too low. One that repeats within a batch is sent once, so that none crowds its bucket.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * tasks, math.ceil(total_shingles / BUCKET_SHINGLES))
 

@@ -18,11 +18,17 @@ from ordertide.session import scratch_folder
 
 SLICE_BYTES = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on every executor, present or future, whether or not it is installed there.
+
+    Unless the session sets their size, Arrow batches are also made small: a worker holds several copies of one.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(ordertide.__file__).parent
@@ -43,7 +49,7 @@ def valid_text(text: Column | str) -> Column:
 
 def bounded_slices(sizes: np.ndarray, total: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs whose `sizes` add up to about `total`, which bounds a task's arrays. No row is split."""
-    return equal_runs(np.cumsum(sizes, dtype=np.int64) // total)
+    return equal_runs(offsets_of(sizes)[:-1] // total)
 
 
 def text_slices(texts: pa.Array, total: int = SLICE_BYTES) -> list[slice]:
@@ -60,7 +66,7 @@ def map_texts(
     spark: SparkSession, text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that `work` computes from bounded arrays of whole, non-null texts."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
