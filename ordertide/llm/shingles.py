@@ -54,7 +54,7 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
     """
     prepare_workers(docs.sparkSession)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * tasks, math.ceil(total_shingles / BUCKET_SHINGLES))
+    buckets = max(tasks, math.ceil(total_shingles / BUCKET_SHINGLES))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
