@@ -3,8 +3,6 @@
 The join is PPJoin (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A line's words are
 ordered by rarity, and two lines can match only if they share one of their first few. Such pairs then face a length
 filter, a positional filter and a bitmap filter (Sandes et al., 2020) before their words are compared.
-
-A line is known by its place: its document `doc`, and a `mark` made of its number and a hash of its text.
 """
 
 from fractions import Fraction
@@ -15,15 +13,19 @@ from pyspark.sql import functions as F
 from ordertide.functions.expressions import let
 from ordertide.llm.frames import similarity_threshold, spare_name, with_fields
 from ordertide.llm.words import has_word, words_of
-from ordertide.session import materialize
+from ordertide.operators.merge import earliest
+from ordertide.operators.skew import prefilter
+from ordertide.session import materialize, setting
 
-# Words are counted in so many cells, and every task receives one byte for each.
-RARITY_CELLS = 2**18
-# Lines to fetch are announced to every task as at most so many integers.
-FETCH_SLOTS = 2**22
+# Words are counted in so many cells, and every task receives one integer for each.
+RARITY_BITS = 18
+RARITY_CELLS = 2**RARITY_BITS
 
-_PLACE = ["doc", "mark"]
+_PLACE = ["doc", "number"]
+# The hash of a line's text tells apart the lines of rows that share a key.
+_LINE = [*_PLACE, "digest"]
 _SKETCH = ["size", "bits", "more_bits"]
+_OTHER_IS_EARLIER = "other.doc < one.doc OR other.doc = one.doc AND other.number < one.number"
 
 
 def remove_repeated_lines(
@@ -35,85 +37,92 @@ def remove_repeated_lines(
     of words is `threshold` or more; case counts. The earlier line may be in the same document, and may be removed
     itself. No match is missed. Lines without a word always stay.
 
-    A null text stays null and has no lines. Rows with a null key take no part and stay as they are. Rows that are
-    equal in key and text count as one document, and each gets its result.
+    A null text stays null and has no lines. Rows with a null key take no part and stay as they are. Of lines with the
+    same key and number neither is earlier, so repeated rows all get the same result.
     """
     least = similarity_threshold(threshold)
     lines = _lines(docs, key, text)
-    firsts = materialize(_first_copies(lines, least))
-
-    # At first each line meets just one likely match, which settles crowds of near copies in linear time.
-    settled = _verified(_likely_matches(firsts, least), lines, least)
-    found = _verified(_candidates(firsts.join(settled, _PLACE, "left_anti"), firsts, least), lines, least)
-
-    kept = firsts.select(*_PLACE).join(settled.union(found), _PLACE, "left_anti")
-    return _with_only(docs, materialize(kept.groupBy("doc").agg(F.collect_list("mark").alias("marks"))), key, text)
+    profiles = materialize(_profiles(lines, _frequency_levels(docs, text), least))
 
+    # Copies and most near copies share an anchor. Settling those first keeps crowds of them from making all pairs.
+    anchors = materialize(profiles.groupBy("anchor").count().where(F.col("count") > 1))
+    crowded = materialize(prefilter(profiles, anchors, ["anchor"]))
+    originals = materialize(earliest(crowded, ["digest", "bits"], _PLACE))
+    copies = crowded.select(*_LINE).join(originals, _LINE, "left_anti")
+    settled = _verified(_likely_matches(originals, least), lines, least)
 
-def _mark(line: Column, number: Column) -> Column:
-    return F.shiftleft(number.cast("long"), 32) + F.shiftrightunsigned(F.xxhash64(line), 32)
+    flagged = originals.join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+    distinct = prefilter(profiles, anchors, ["anchor"], "left_anti").unionByName(flagged, allowMissingColumns=True)
+    found = _verified(_candidates(distinct, least), lines, least)
+    return _without(docs, copies.union(settled).union(found), key, text)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     split = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    filled = split.where(F.col("doc").isNotNull() & has_word(F.col("line")))
-    return filled.select("doc", _mark(F.col("line"), F.col("number")).alias("mark"), "line")
-
-
-def _cell(word_hash: Column) -> Column:
-    return F.shiftright(word_hash, 32).bitwiseAND(RARITY_CELLS - 1).cast("int")
+    return split.where(F.col("doc").isNotNull() & has_word(F.col("line"))).withColumn("digest", F.xxhash64("line"))
 
 
-def _frequency_levels(lines: DataFrame) -> Column:
-    """An array with the logarithm of each cell's count of words, over all lines.
+def _frequency_levels(docs: DataFrame, text: str) -> Column:
+    """An array with the logarithm of each cell's count of words over all texts, shifted to an integer's top bits.
 
-    A rare word that shares a cell with a common one is taken for common. That costs candidates, never a match.
+    A rare word that shares a cell with a common one is taken for common, and words are only parted at spaces and line
+    ends here. Either costs candidates, never a match: any order will do as long as all lines use the same.
     """
-    words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
-    every_cell = lines.sparkSession.range(RARITY_CELLS).select(F.col("id").cast("int"))
-    counts = words.select(_cell(F.xxhash64("word")).alias("cell")).union(every_cell).groupBy("cell").count()
-    level = F.least(3 * F.log2("count"), F.lit(127)).cast("byte")
+    lines = docs.select(F.explode(F.split(text, "\n")).alias("line"))
+    words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
+    cells = words.select(F.hash("word").bitwiseAND(RARITY_CELLS - 1).alias("cell"))
+    every_cell = docs.sparkSession.range(RARITY_CELLS).select(F.col("id").cast("int"))
+    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)):
+        counts = materialize(cells.groupBy("cell").count())
+    counts = every_cell.toDF("cell").join(counts, "cell", "left").fillna(1)
+    level = F.shiftleft((2 * F.log2("count")).cast("int"), 24)
     return counts.agg(F.sort_array(F.collect_list(F.struct("cell", level.alias("level"))))["level"]).scalar()
 
 
 def _parity_bits(tokens: Column) -> Column:
-    """For each of 64 classes of tokens, whether there is an odd number of them."""
+    """For each of the 64 values of a token's lowest six bits, whether an odd number of `tokens` has it."""
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _first_copies(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The first line with each text: its place, the sketch of its set, its `prefix` of rarest tokens, and an `anchor`.
+def _profiles(lines: DataFrame, levels: Column, least: Fraction) -> DataFrame:
+    """For each line: a sketch of its set, its `prefix` of rarest tokens, and an `anchor`.
 
-    A token is a word's hash below its frequency level, so sorting tokens orders them by rarity. The anchor hashes the
-    tokens where the prefix ends, which near copies tend to share, since their own odd words sort first.
+    A token is a word's hash below its frequency level, so sorting tokens orders them by rarity. Words that collide stay
+    separate tokens, so a collision can only let more pairs through the filters. The anchor is the two lowest hashes
+    just past the prefix. Near copies tend to share it, since their own odd words sort first, and other lines don't.
     """
 
     def token(word_hash: Column) -> Column:
-        return F.shiftleft(F.col("levels")[_cell(word_hash)].cast("long"), 56) + F.shiftrightunsigned(word_hash, 8)
-
-    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
-    ordered = lines.withColumn("levels", _frequency_levels(lines)).select(
-        *_PLACE,
-        F.xxhash64(F.lit(1), "line").alias("digest"),
-        F.xxhash64(F.lit(2), "line").alias("more_digest"),
-        F.sort_array(F.transform(F.array_distinct(hashes), token)).alias("tokens"),
-    )
+        level = F.zeroifnull(F.get("levels", word_hash.bitwiseAND(RARITY_CELLS - 1)))
+        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+
+    hashes = F.transform(F.array_distinct(words_of(F.col("line"))), lambda word: F.hash(word))
+    ordered = lines.withColumn("levels", levels).withColumn("tokens", F.sort_array(F.transform(hashes, token)))
     tokens, size = F.col("tokens"), F.size("tokens")
-    prefix_length = (size.cast("long") * (least.denominator - least.numerator) / least.denominator).cast("int") + 1
-    profile = F.struct(
-        *_PLACE,
+    prefix_length = _share_of(size, 1 - least) + _hits_needed(size, least)
+    next_hashes = F.transform(F.slice(tokens, prefix_length, prefix_length + 2), lambda one: F.shiftleft(one, 8))
+    half = F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)
+    return ordered.select(
+        *_LINE,
         size.alias("size"),
         _parity_bits(tokens).alias("bits"),
-        _parity_bits(F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)).alias("more_bits"),
-        F.xxhash64(F.slice(tokens, prefix_length, 3)).alias("anchor"),
-        F.transform(F.slice(tokens, 1, prefix_length), lambda one: F.hash(one)).alias("prefix"),
+        F.when(size > 64, _parity_bits(half)).alias("more_bits"),
+        F.xxhash64(F.slice(F.sort_array(next_hashes), 1, 2)).alias("anchor"),
+        F.slice(tokens, 1, prefix_length).alias("prefix"),
     )
-    profiles = ordered.select("digest", "more_digest", profile.alias("profile"))
-    return profiles.groupBy("digest", "more_digest").agg(F.min("profile").alias("first")).select("first.*")
+
+
+def _share_of(size: Column, share: Fraction) -> Column:
+    return (size.cast("long") * share.numerator / share.denominator).cast("int")
+
+
+def _hits_needed(size: Column, least: Fraction) -> Column:
+    """How many prefix tokens a match must share. Lines too long for the bitmap to tell much get a longer prefix."""
+    return _share_of(size, least / 100) + 1
 
 
 def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:
@@ -121,70 +130,81 @@ def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:
     return overlap.cast("long") * (least.denominator + least.numerator) >= sizes.cast("long") * least.numerator
 
 
-def _filtered_pairs(joined: DataFrame, least: Fraction) -> DataFrame:
-    """The places of those `later` and `earlier` lines that pass the length filter and the bitmap filter."""
-    size, other_size = F.col("later.size"), F.col("earlier.size")
-    changed, changed_in_half = (F.col(f"later.{name}").bitwiseXOR(F.col(f"earlier.{name}")) for name in _SKETCH[1:])
-    # A class whose parity differs holds a token that only one of the lines has.
-    differences = F.bit_count(changed_in_half) + F.bit_count(changed.bitwiseXOR(changed_in_half))
-    return (
-        joined.where("earlier.doc < later.doc OR earlier.doc = later.doc AND earlier.mark < later.mark")
-        .where(_reaches(F.least(size, other_size), size + other_size, least))
-        .where(_reaches(F.shiftright(size + other_size - differences, 1), size + other_size, least))
-        .selectExpr("later.doc", "later.mark", "earlier.doc AS earlier_doc", "earlier.mark AS earlier_mark")
-    )
+def _sketches_allow_match(least: Fraction) -> Column:
+    """The length filter and the bitmap filter, for `one` line and an `other`."""
+    size, other_size = F.col("one.size"), F.col("other.size")
+    changed, in_half = (F.zeroifnull(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in _SKETCH[1:])
+    # Each bit that differs stands for a token that only one of the lines has.
+    differences = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
+    overlap = F.least(size, other_size, F.shiftright(size + other_size - differences, 1))
+    return _reaches(overlap, size + other_size, least)
+
+
+def _pair() -> list[Column]:
+    places = F.struct("one.doc", "one.number"), F.struct("other.doc", "other.number")
+    return [F.greatest(*places).alias("later"), F.least(*places).alias("earlier")]
 
 
-def _likely_matches(firsts: DataFrame, least: Fraction) -> DataFrame:
+def _likely_matches(lines: DataFrame, least: Fraction) -> DataFrame:
     """Each line paired with the first one that has its anchor."""
-    crowds = firsts.groupBy("anchor").agg(F.min(F.struct(*_PLACE, *_SKETCH)).alias("first"), F.count("*").alias("lines"))
-    leaders = materialize(crowds.where(F.col("lines") > 1).select("anchor", "first.*"))
-    return _filtered_pairs(firsts.alias("later").join(leaders.alias("earlier"), "anchor"), least)
+    leaders = materialize(earliest(lines.drop("prefix"), ["anchor"], _PLACE))
+    joined = lines.alias("one").join(leaders.alias("other"), "anchor")
+    return joined.where(_OTHER_IS_EARLIER).where(_sketches_allow_match(least)).select(*_pair())
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs that share a prefix token and pass all filters.
+def _candidates(lines: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs that share enough prefix tokens and pass all filters.
 
-    A match passes the positional filter at its first common token, as all its other common tokens follow that one.
+    A match passes the positional filter at its first common tokens, as all others follow those. In the shorter line
+    they lie further to the front, so a line is indexed by a shorter prefix, and looks for lines no longer than itself.
+    A settled line needs no further match; it is indexed by its whole prefix and only waits to be found.
     """
+    settled, size = F.col("settled").isNotNull(), F.col("size")
+    index_prefix = F.slice("prefix", 1, _share_of(size, (1 - least) / (1 + least)) + _hits_needed(size, least))
 
-    def postings(lines: DataFrame) -> DataFrame:
-        return lines.select(*_PLACE, *_SKETCH, F.posexplode("prefix").alias("position", "token"))
+    def postings(rows: DataFrame, tokens: Column) -> DataFrame:
+        placed = rows.select(*_PLACE, *_SKETCH, "settled", F.posexplode(tokens).alias("position", "token"))
+        return placed.withColumn("room", size - F.col("position") + _hits_needed(size, least) - 1)
 
-    joined = postings(later).alias("later").join(postings(earlier).alias("earlier"), "token")
-    remaining = F.expr("least(later.size - later.position, earlier.size - earlier.position)")
-    in_position = joined.where(_reaches(remaining, F.expr("later.size + earlier.size"), least))
-    return _filtered_pairs(in_position, least).distinct()
+    probes = postings(lines.where(~settled), F.col("prefix")).alias("one")
+    index = postings(lines, F.when(settled, F.col("prefix")).otherwise(index_prefix)).alias("other")
+    return (
+        probes.join(index, "token")
+        .where(_reaches(F.least("one.room", "other.room"), F.col("one.size") + F.col("other.size"), least))
+        .where(_sketches_allow_match(least))
+        .where(f"if(other.settled OR other.size = one.size, {_OTHER_IS_EARLIER}, other.size < one.size)")
+        .groupBy(*_pair(), _hits_needed(F.least("one.size", "other.size"), least).alias("needed"))
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+    )
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
-    """The places of the later lines of those `pairs` whose words do match."""
-    pairs = materialize(pairs)
-    # Most lines are in no pair. Those whose slot no pair names are dropped before the shuffle.
-    slot = F.pmod(F.hash(*_PLACE), FETCH_SLOTS).alias("slot")
-    wanted = pairs.select(*_PLACE).union(pairs.select("earlier_doc", "earlier_mark")).select(slot).distinct()
-    fetched = materialize(lines.select("*", slot).join(F.broadcast(wanted), "slot", "left_semi").select(*_PLACE, "line"))
-    both = pairs.join(fetched, _PLACE).join(
-        fetched.toDF("earlier_doc", "earlier_mark", "earlier_line"), ["earlier_doc", "earlier_mark"]
-    )
+    """The `later` lines of those `pairs` whose words do match."""
+    pairs = materialize(pairs.select("later", "earlier"))
+    wanted = prefilter(lines, pairs.select(F.inline(F.array("later", "earlier"))), _PLACE)
+    fetched = materialize(wanted.select(F.struct(*_PLACE).alias("later"), "digest", "line"))
+    both = pairs.join(fetched, "later").join(fetched.selectExpr("later AS earlier", "line AS earlier_line"), "earlier")
 
     def match(sets: Column) -> Column:
         return _reaches(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]), least)
 
     word_sets = F.array(*(F.array_distinct(words_of(F.col(name))) for name in ("line", "earlier_line")))
-    return materialize(both.where(let(word_sets, match)).select(*_PLACE).distinct())
+    return materialize(both.where(let(word_sets, match)).select("later.*", "digest").distinct())
+
 
+def _without(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFrame:
+    """Rebuild each text without its `removed` lines, in time linear in its length."""
+    name = spare_name(docs, "marks")
 
-def _with_only(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFrame:
-    """Rebuild each text from its lines without words, and those whose marks are listed in `kept`."""
-    marks = spare_name(docs, "marks")
+    def mark(number: Column, digest: Column) -> Column:
+        return F.shiftleft(number.cast("long"), 32) + F.shiftrightunsigned(digest, 32)
 
     def rebuilt(lines: Column) -> Column:
-        own = F.transform(lines, _mark)
-        filled = F.filter(own, lambda _, number: has_word(lines[number]))
-        staying = F.array_except(own, F.array_except(filled, F.coalesce(marks, F.array())))
+        staying = F.array_except(F.transform(lines, lambda line, number: mark(number, F.xxhash64(line))), name)
+        picked = F.transform(staying, lambda own: lines[F.shiftright(own, 32).cast("int")])
         return let(
-            F.transform(staying, lambda mark: lines[F.shiftright(mark, 32).cast("int")]),
+            F.when(F.col(name).isNull(), lines).otherwise(picked),
             lambda left: F.struct(
                 F.array_join(left, "\n").alias(text),
                 F.zeroifnull(F.array_size(lines)).alias("n_lines"),
@@ -192,6 +212,7 @@ def _with_only(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFra
             ),
         )
 
-    keyed = docs.where(F.col(key).isNotNull()).join(kept.toDF(key, marks), key, "left")
+    marks = materialize(removed.groupBy("doc").agg(F.collect_set(mark(F.col("number"), F.col("digest"))).alias(name)))
+    keyed = docs.where(F.col(key).isNotNull()).join(marks.toDF(key, name), key, "left")
     everything = docs.where(F.col(key).isNull()).unionByName(keyed, allowMissingColumns=True)
-    return with_fields(everything, let(F.split(text, "\n"), rebuilt)).drop(marks)
+    return with_fields(everything, let(F.split(text, "\n"), rebuilt)).drop(name)

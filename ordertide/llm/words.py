@@ -9,11 +9,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordertide.functions.expressions import any_of
+
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for null."""
-    # Splitting at a single character is much faster than matching each word with a pattern.
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    # Searching for single characters, and splitting at one, is much faster than any pattern.
+    has_controls = any_of(text.contains(blank) for blank in "\n\t\x0b\x0c\r")
+    spaced = F.when(has_controls, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(F.coalesce(text, F.lit("")))
     return F.array_remove(F.split(spaced, " "), "")
 
 
