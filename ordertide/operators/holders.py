@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.times import micros_between, moment
-from ordertide.operators.ordered import following, max_before, scan
+from ordertide.operators.ordered import Scan, following, max_before, scan_in_steps
 from ordertide.operators.skew import lookup
 from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER
 from ordertide.session import materialize
@@ -33,10 +33,13 @@ def _tenures(changes: DataFrame, key: str) -> DataFrame:
     """The periods from `since` up to `until`, null if open, in which a document is live with one value of `key`."""
     held = changes.select("document_id", *CAPTURE_ORDER, F.when(~F.col("deleted"), F.col(key)).alias(key)).distinct()
     state = F.struct(*CAPTURE_ORDER, key)
-    arrivals = scan(held, ["document_id"], ARRIVAL_ORDER, known=max_before(state))
     takes_effect = F.col("known").isNull() | (state > F.col("known"))
-    turns = arrivals.where(takes_effect & ~F.col(key).eqNullSafe(F.col("known")[key])).drop("known")
-    periods = scan(turns, ["document_id"], ARRIVAL_ORDER, next=following("appended_at")).select(
+
+    def turns(rows: DataFrame, add: Scan) -> DataFrame:
+        changed = add(rows, known=max_before(state)).where(takes_effect & ~F.col(key).eqNullSafe(F.col("known")[key]))
+        return add(changed.drop("known"), next=following("appended_at"))
+
+    periods = scan_in_steps(held, ["document_id"], ARRIVAL_ORDER, turns).select(
         key, "document_id", F.col("appended_at").alias("since"), F.col("next.appended_at").alias("until")
     )
     return periods.where(F.col(key).isNotNull() & ~F.col("since").eqNullSafe(F.col("until")))

@@ -16,6 +16,8 @@ from ordertide.session import materialize
 
 _BLOCK = "_block"
 
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -77,15 +79,27 @@ def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Neighbour
 ) -> DataFrame:
     """Add `columns`, each computed along `order` within `keys`. `order` must tell a key's rows apart."""
-    windowed = {name: step.over(step.value, keys, order) for name, step in columns.items()}
+    return scan_in_steps(rows, keys, order, lambda part, add: add(part, **columns))
+
+
+def scan_in_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """`steps(rows, add)`, in which `add(rows, **columns)` is a scan. Ordinary keys are shuffled once for all steps."""
+
+    def in_windows(part: DataFrame, **columns: Running | Neighbour) -> DataFrame:
+        return part.withColumns({name: step.over(step.value, keys, order) for name, step in columns.items()})
+
+    def in_blocks(part: DataFrame, **columns: Running | Neighbour) -> DataFrame:
+        return _scan_in_blocks(part, keys, order, columns)
+
     if fits_one_task(rows):
-        return rows.withColumns(windowed)
+        return steps(rows, in_windows)
     rows = materialize(rows)
     is_heavy = heavy_key_test(rows, keys)
     if is_heavy is None:
-        return rows.withColumns(windowed)
-    heavy = _scan_in_blocks(rows.where(is_heavy), keys, order, columns)
-    return rows.where(~is_heavy).withColumns(windowed).unionByName(heavy)
+        return steps(rows, in_windows)
+    return steps(rows.where(~is_heavy), in_windows).unionByName(steps(rows.where(is_heavy), in_blocks))
 
 
 def _sorted_with_ids(rows: DataFrame, order: Sequence[str], drop_copies: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ _TYPICAL_ROW_BYTES = 64
 
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and takes the ordinary path.
 _MAX_HEAVY_KEYS = 10_000
+_MAX_HEAVY_PARTNER_BYTES = 2**26
 # Heavy keys are found in a sample that holds about so many rows of the lightest of them.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
@@ -108,5 +109,9 @@ def lookup(
     if is_heavy is None:
         return rows.join(table, keys, how)
     ordinary = rows.where(~is_heavy).join(table, keys, how)
-    heavy = rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), keys, how)
-    return ordinary.unionByName(heavy)
+    partners = table.where(is_heavy)
+    if estimated_bytes(partners) > _MAX_HEAVY_PARTNER_BYTES:
+        partners = materialize(partners)
+    # If even these few rows are too wide to broadcast, it is left to adaptive execution to split the join.
+    partners = F.broadcast(partners) if estimated_bytes(partners) <= _MAX_HEAVY_PARTNER_BYTES else partners
+    return ordinary.unionByName(rows.where(is_heavy).join(partners, keys, how))

@@ -22,7 +22,16 @@ from ordertide.operators.messages import (
     payload_or_default,
     spread,
 )
-from ordertide.operators.ordered import as_of_join, exact_quantiles, following, previous, scan, sum_before
+from ordertide.operators.ordered import (
+    Scan,
+    as_of_join,
+    exact_quantiles,
+    following,
+    previous,
+    scan,
+    scan_in_steps,
+    sum_before,
+)
 from ordertide.operators.skew import lookup
 from ordertide.plans.replicas import customer_values
 from ordertide.plans.shop import is_open
@@ -50,15 +59,13 @@ def versions_of(changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
     fields = [name for name in changes.columns if name not in ("document_id", "deleted", *CAPTURE_ORDER)]
     # A deletion's state is null, so repeated deletions drop out like repeated images.
     states = changes.distinct().withColumn("state", F.when(~F.col("deleted"), F.struct(*tracked)))
-    compared = scan(states, ["document_id"], CAPTURE_ORDER, before=previous("state"))
-    turns = compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("state", "before")
-    bounded = scan(
-        turns,
-        ["document_id"],
-        CAPTURE_ORDER,
-        earlier_versions=sum_before((~F.col("deleted")).cast("long")),
-        end=following("captured_at"),
-    )
+
+    def turns(rows: DataFrame, add: Scan) -> DataFrame:
+        changed = add(rows, before=previous("state")).where(~F.col("state").eqNullSafe(F.col("before.state")))
+        earlier_versions = sum_before((~F.col("deleted")).cast("long"))
+        return add(changed.drop("state", "before"), earlier_versions=earlier_versions, end=following("captured_at"))
+
+    bounded = scan_in_steps(states, ["document_id"], CAPTURE_ORDER, turns)
     return bounded.where(~F.col("deleted")).select(
         "document_id",
         (F.zeroifnull("earlier_versions") + 1).alias("version"),
