@@ -9,12 +9,13 @@ from ordertide.functions.times import micros_between, moment
 from ordertide.operators.ordered import Scan, following, max_before, scan_in_steps
 from ordertide.operators.skew import lookup
 from ordertide.schemas import ARRIVAL_ORDER, CAPTURE_ORDER
-from ordertide.session import materialize
+from ordertide.session import keeps_only_result, materialize
 
 # Every time is a number of microseconds since the year 1, below 2^_TIME_BITS.
 _TIME_BITS = 62
 
 
+@keeps_only_result
 def key_holders(changes: DataFrame, key: str) -> DataFrame:
     """For each value of `key`: the lowest live `document_id` that has it from the time `since` on, or null if none.
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.skew import lookup
-from ordertide.session import materialize
+from ordertide.session import keeps_only_result, materialize
 
 
+@keeps_only_result
 def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """Each `state` with its `moves_out` and `probability`. `moves` has one row per source, target and weight."""
     moves = materialize(moves.toDF("source", "target", "weight"))

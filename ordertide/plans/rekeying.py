@@ -7,7 +7,7 @@ from ordertide.operators.messages import capture_time, decode_records
 from ordertide.operators.ordered import number_rows
 from ordertide.operators.skew import lookup
 from ordertide.schemas import TOPIC_RECORD
-from ordertide.session import scratch_scope
+from ordertide.session import materialize, scratch_scope
 from ordertide.sources.files import export_parquet
 
 OLD_POSITION = ["source_partition", "source_offset"]
@@ -34,7 +34,7 @@ def rekey_topic(records: DataFrame, target: str, partitions: int) -> DataFrame:
     placed = keyed.withColumn("partition_id", F.pmod(spread_by, partitions))
     order = ["msg_key", "captured_at", "appended_at", *OLD_POSITION]
     with scratch_scope():
-        numbered = number_rows(placed, order, "record_offset", ["partition_id"], drop_copies=True)
+        numbered = number_rows(materialize(placed), order, "record_offset", ["partition_id"], drop_copies=True)
         return export_parquet(numbered.select(*TOPIC_RECORD.names, *OLD_POSITION), target)
 
 

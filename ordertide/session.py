@@ -1,9 +1,10 @@
 """The Spark session, and scratch space on the cluster's shared storage."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,21 @@ def scratch_scope() -> Iterator[None]:
             table.remove()
 
 
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many steps: its result is materialized, and the tables staged on the way are removed."""
+
+    @wraps(build)
+    def tidy(*arguments, **options) -> DataFrame:
+        with scratch_scope():
+            rows = materialize(build(*arguments, **options))
+            folder = _scoped_tables.get().pop()
+        if (outer := _scoped_tables.get()) is not None:
+            outer.append(folder)
+        return rows
+
+    return tidy
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several outputs are written. Blocks of a lost executor are recomputed."""

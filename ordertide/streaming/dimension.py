@@ -78,7 +78,7 @@ def with_customer_at_arrival(events: DataFrame, states: DataFrame) -> DataFrame:
     """
     events = materialize(shed_bytes(events, states))
     states = materialize(prefilter(states, prefilter(states, events, ["customer_id"]), ["document_id"]))
-    holders = materialize(key_holders(states, "customer_id"))
+    holders = key_holders(states, "customer_id")
     held = as_of_join(events, holders, key="customer_id", time="appended_at", since="since", rank=["since"], name="by")
     matched = as_of_join(
         held.withColumn("document_id", F.col("by.document_id")),
