@@ -56,3 +56,11 @@ def similarity_threshold(value: float) -> Fraction:
     if not 0 < value <= 1:
         raise ValueError(f"A similarity threshold must be above 0 and at most 1, not {value}")
     return Fraction(value).limit_denominator(10_000)
+
+
+def is_similar(overlap, sizes, least: Fraction):
+    """Whether two sets whose `sizes` add up so, with `overlap` in common, have a Jaccard similarity of `least` or more.
+
+    Works alike on numpy arrays and on Spark columns of 64-bit integers.
+    """
+    return overlap * (least.denominator + least.numerator) >= sizes * least.numerator

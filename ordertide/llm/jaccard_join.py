@@ -22,15 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.frames import similarity_threshold, spare_name
+from ordertide.llm.frames import is_similar, similarity_threshold, spare_name
 from ordertide.llm.shingles import count_private_shingles, shingle_sets
 from ordertide.llm.tasks import list_array, map_texts, offsets_of, valid_text
 from ordertide.operators.components import connected_components
 from ordertide.operators.skew import lookup
-from ordertide.session import materialize
+from ordertide.session import keeps_only_result, materialize
 
 # A group holds about this many sets and shingles at most, unless one set alone is larger.
-GROUP_SETS = 128
+GROUP_SETS = 512
 GROUP_SHINGLES = 2**18
 
 # A column of the matrix is searched in pieces of about this many groups.
@@ -64,6 +64,7 @@ class _Group(NamedTuple):
         return np.array(rows)
 
 
+@keeps_only_result
 def link_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", *, width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -142,7 +143,7 @@ def _sets_with_overlap(
     total = documents.agg(F.sum(F.col("size") * F.col("rows"))).first()[0] or 0
     counted = sets.join(count_private_shingles(texts, width, total), "id", "left")
     overlap = F.col("size") - F.when(F.col("rows") == 1, F.zeroifnull("private")).otherwise(0)
-    return materialize(counted.where(overlap * least.denominator >= F.col("size") * least.numerator))
+    return materialize(counted.where(is_similar(overlap, F.col("size") + overlap, least)))
 
 
 def _build_groups(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -168,13 +169,14 @@ def _groups_to_compare(groups: DataFrame, least: Fraction) -> DataFrame:
 
     Order all tokens by their number of groups. Two sets can link only if they have a token in common among the first
     of each, just over the share 1 - `least`. So a common phrase leads nowhere unless a text consists of little else.
+    Even then, their overlap is at most the `room` that their first common token leaves in either.
     """
     cells = groups.select("group", F.posexplode("tokens").alias("position", "token"))
     columns = materialize(cells.groupBy("token").agg(F.count("*").alias("groups")).where(F.col("groups") > 1))
     shared = cells.join(columns, "token").groupBy("group")
     shared = shared.agg(F.collect_list(F.struct("position", "groups")).alias("shared"))
 
-    @F.arrow_udf("array<struct<token: long, groups: long>>")
+    @F.arrow_udf("array<struct<token: long, groups: long, room: long>>")
     def rarest(rows: pa.Array) -> pa.Array:
         found = [_rarest_tokens(row, least) for row in rows]
         return list_array(pa.concat_arrays(found), [len(tokens) for tokens in found])
@@ -182,18 +184,16 @@ def _groups_to_compare(groups: DataFrame, least: Fraction) -> DataFrame:
     probes = groups.join(shared, "group").select(
         "group",
         F.array_min("sizes").alias("shortest"),
-        F.array_max("sizes").alias("longest"),
         rarest(F.struct(*_Group._fields, "shared")).alias("rarest"),
     )
-    probes = materialize(probes).select("group", "shortest", "longest", F.inline("rarest"))
+    probes = materialize(probes).select("group", "shortest", F.inline("rarest"))
     pieces = F.ceil(F.col("groups") / _COLUMN_PIECE)
     asking = probes.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).alias("asking")
     filed = probes.withColumn("piece", F.pmod("group", pieces)).alias("filed")
     return (
         asking.join(filed, ["token", "piece"])
         .where(F.col("asking.group") < F.col("filed.group"))
-        .where(F.col("asking.longest") * least.denominator >= F.col("filed.shortest") * least.numerator)
-        .where(F.col("filed.longest") * least.denominator >= F.col("asking.shortest") * least.numerator)
+        .where(is_similar(F.least("asking.room", "filed.room"), F.expr("asking.shortest + filed.shortest"), least))
         .select("asking.group", F.col("filed.group").alias("other"))
         .distinct()
     )
@@ -205,12 +205,13 @@ def _rarest_tokens(row: pa.StructScalar, least: Fraction) -> pa.StructArray:
     positions, counts = (field.to_numpy() for field in row["shared"].values.flatten())
     groups = np.ones(len(group.tokens), np.int64)
     groups[positions] = counts
-    chosen = np.zeros(len(group.tokens), bool)
+    room = np.zeros(len(group.tokens), np.int64)
     for own in map(np.sort, group.sets()):
         spare = len(own) * (least.denominator - least.numerator) // least.denominator
-        chosen[own[np.argsort(groups[own], kind="stable")[: spare + 1]]] = True
-    chosen &= groups > 1
-    return pa.StructArray.from_arrays([group.tokens[chosen], groups[chosen]], ["token", "groups"])
+        first = own[np.argsort(groups[own], kind="stable")[: spare + 1]]
+        room[first] = np.maximum(room[first], len(own) - np.arange(len(first)))
+    chosen = (room > 0) & (groups > 1)
+    return pa.StructArray.from_arrays([group.tokens[chosen], groups[chosen], room[chosen]], ["token", "groups", "room"])
 
 
 def _open_groups(groups: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
@@ -236,17 +237,21 @@ def _link(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.Rec
 
 def _compare(queries: _Group, group: _Group, least: Fraction) -> np.ndarray:
     """Which of `queries` link to which members of `group`."""
-    _, in_queries, in_group = np.intersect1d(queries.tokens, group.tokens, assume_unique=True, return_indices=True)
+    if queries.ids[0] == group.ids[0]:
+        # In its own group, a set is held against the union of the other members.
+        in_queries = in_group = np.flatnonzero(np.bincount(group.members) > 1)
+    else:
+        _, in_queries, in_group = np.intersect1d(queries.tokens, group.tokens, assume_unique=True, return_indices=True)
     asked = queries.bitmaps(in_queries)
     bound = np.bitwise_count(asked).sum(axis=1, dtype=np.int64)
-    qualifies = bound * least.denominator >= np.maximum(queries.sizes, group.sizes.min()) * least.numerator
+    qualifies = is_similar(bound, queries.sizes + np.maximum(bound, group.sizes.min()), least)
     linked = np.zeros((len(queries.ids), len(group.ids)), bool)
     if qualifies.any():
         members = group.bitmaps(in_group)
         for query in np.flatnonzero(qualifies):
             common = np.bitwise_count(members & asked[query]).sum(axis=1, dtype=np.int64)
-            either = queries.sizes[query] + group.sizes - common
-            linked[query] = (common * least.denominator >= either * least.numerator) & (group.ids != queries.ids[query])
+            others = group.ids != queries.ids[query]
+            linked[query] = others & is_similar(common, queries.sizes[query] + group.sizes, least)
     return linked
 
 

@@ -14,7 +14,7 @@ from ordertide.llm.frames import spare_name, with_fields
 from ordertide.llm.words import words_of
 from ordertide.operators.ordered import number_rows, scan, sum_before
 from ordertide.operators.skew import lookup
-from ordertide.session import materialize
+from ordertide.session import keeps_only_result, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -45,14 +45,12 @@ def plan_mix(
     origin = F.struct(F.col(source).isNull().alias("is_null"), F.col(source).cast("string").alias("name"))
     draw = F.struct(F.xxhash64(F.lit(seed), key).alias("hash"), F.col(key).alias("key"))
     size = F.size(words_of(F.col(text))).cast("long")
-    units = materialize(docs.select(origin.alias("origin"), draw.alias("draw"), size.alias("size")))
-    totals = materialize(units.groupBy("origin").agg(F.sum("size").alias("source_size")))
-    quotas = materialize(_with_quotas(materialize(_with_weights(totals, weights)), budget, max_epochs))
-    plans = quotas.join(_cuts(units, quotas), "origin", "left")
+    units = docs.select(origin.alias("origin"), draw.alias("draw"), size.alias("size"))
+    plans = _source_plans(units, weights, budget, max_epochs)
 
     origin_name, plan_name = spare_name(docs, "origin"), spare_name(docs, "plan")
     plans = plans.select(F.col("origin").alias(origin_name), F.struct("*").alias(plan_name))
-    planned = lookup(docs.withColumn(origin_name, origin), plans, [origin_name])
+    planned = lookup(docs.withColumn(origin_name, origin), plans, [origin_name], stored_table=True)
     plan, words = F.col(plan_name), F.col("size")
     shared_rest = F.call_function("div", words.cast("decimal(19)") * plan["cut_words"], plan["cut_size"])
     in_last_epoch = F.when(draw < plan["cut"], words).when(draw == plan["cut"], shared_rest).otherwise(0)
@@ -78,6 +76,15 @@ def take_mix(planned: DataFrame, text: str = "text") -> DataFrame:
     return copies.withColumn(text, F.when(wanted < size, beginning).otherwise(F.col(text)))
 
 
+@keeps_only_result
+def _source_plans(units: DataFrame, weights: Weights, budget: int | None, max_epochs: int) -> DataFrame:
+    """One row per `origin` of `units`, with its target, its whole epochs, and where its last one is cut."""
+    units = materialize(units)
+    totals = materialize(units.groupBy("origin").agg(F.sum("size").alias("source_size")))
+    quotas = materialize(_with_quotas(materialize(_with_weights(totals, weights)), budget, max_epochs))
+    return quotas.join(_cuts(units, quotas), "origin", "left")
+
+
 def _with_weights(totals: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

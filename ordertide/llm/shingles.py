@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ordertide.llm.tasks import list_array, offsets_of, prepare_workers, text_slices
 from ordertide.llm.words import running_words
 
-# About so many shingles meet in one call of a task.
+# About so many shingles meet in one task.
 BUCKET_SHINGLES = 2**21
 
 
@@ -80,9 +80,11 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
 
     return (
         docs.select("id", "text")
-        .mapInArrow(scatter, "bucket long, single array<int>, owners array<long>, repeated array<int>")
+        .mapInArrow(scatter, "bucket int, single array<int>, owners array<long>, repeated array<int>")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(count_in_bucket, "bucket long, ids array<long>, counts array<long>")
+        .applyInArrow(count_in_bucket, "bucket int, ids array<long>, counts array<long>")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, "id long, private long")
     )
@@ -105,7 +107,7 @@ def _deal(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> dict[str,
 
 
 def _bucket_rows(columns: dict[str, pa.ListArray]) -> pa.RecordBatch:
-    filled = np.flatnonzero(sum(lists.value_lengths().to_numpy() for lists in columns.values()))
+    filled = np.flatnonzero(sum(lists.value_lengths().to_numpy() for lists in columns.values())).astype(np.int32)
     return pa.record_batch({"bucket": filled} | {name: lists.take(filled) for name, lists in columns.items()})
 
 

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -36,9 +37,9 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, "code")
-    folder.write_bytes("ordertide-tasks.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(folder.locate("ordertide-tasks.zip"))
+    folder, name = scratch_folder(spark, "code"), f"ordertide-{uuid4().hex}.zip"
+    folder.write_bytes(name, archive.getvalue())
+    spark.sparkContext.addPyFile(folder.locate(name))
     _supplied_contexts.add(spark.sparkContext)
 
 

@@ -78,6 +78,21 @@ def test_group_is_opened_only_if_its_union_allows_a_link():
     assert not jaccard_join._compare(queries, far, Fraction(4, 5)).any()
 
 
+def test_crowd_that_shares_a_passage_but_cannot_link_pairs_no_groups(spark, monkeypatch):
+    open_groups, pairs = jaccard_join._open_groups, []
+
+    def counted(groups, paired, least):
+        pairs.append((groups.count() > 10, paired.count()))
+        return open_groups(groups, paired, least)
+
+    monkeypatch.setattr(jaccard_join, "GROUP_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "_open_groups", counted)
+    passage = " ".join(f"p{number}" for number in range(100))
+    texts = [passage + "".join(f" d{doc}w{number}" for number in range(15)) for doc in range(500)]
+    assert link_near_duplicates(docs_of(spark, texts)).where("n_links > 0").isEmpty()
+    assert pairs == [(True, 0)]
+
+
 def test_one_row_of_each_group_stays_despite_odd_keys_and_columns(spark):
     rows = [(-5, "a b"), (-5, "a b"), (2, "A B"), (3, None), (4, None), (None, "a b"), (7, "one"), (7, "other")]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string"), "id", "size", "component_id", "_version")
