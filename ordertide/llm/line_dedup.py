@@ -6,26 +6,31 @@ filter, a positional filter and a bitmap filter (Sandes et al., 2020) before the
 """
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.expressions import let
-from ordertide.llm.frames import similarity_threshold, spare_name, with_fields
+from ordertide.llm.frames import is_similar, similarity_threshold, spare_name, with_fields
 from ordertide.llm.words import has_word, words_of
 from ordertide.operators.merge import earliest
 from ordertide.operators.skew import prefilter
-from ordertide.session import materialize, setting
+from ordertide.session import keeps_only_result, materialize, setting
 
-# Words are counted in so many cells, and every task receives one integer for each.
+# Words are counted in so many cells, and every task receives one byte for each.
 RARITY_BITS = 18
 RARITY_CELLS = 2**RARITY_BITS
+# Tokens are joined in so many parts, one after the other, which divides the shuffle files held at any time.
+JOIN_PARTS = 2
+
+_CROWD_PART = 1_024
+_NEIGHBOURS = 16
 
 _PLACE = ["doc", "number"]
 # The hash of a line's text tells apart the lines of rows that share a key.
 _LINE = [*_PLACE, "digest"]
 _SKETCH = ["size", "bits", "more_bits"]
-_OTHER_IS_EARLIER = "other.doc < one.doc OR other.doc = one.doc AND other.number < one.number"
 
 
 def remove_repeated_lines(
@@ -40,7 +45,12 @@ def remove_repeated_lines(
     A null text stays null and has no lines. Rows with a null key take no part and stay as they are. Of lines with the
     same key and number neither is earlier, so repeated rows all get the same result.
     """
-    least = similarity_threshold(threshold)
+    return _without(docs, _repeated_lines(docs, key, text, similarity_threshold(threshold)), key, text)
+
+
+@keeps_only_result
+def _repeated_lines(docs: DataFrame, key: str, text: str, least: Fraction) -> DataFrame:
+    """Each key with the marks of its lines that match an earlier one, if it has any."""
     lines = _lines(docs, key, text)
     profiles = materialize(_profiles(lines, _frequency_levels(docs, text), least))
 
@@ -51,10 +61,16 @@ def remove_repeated_lines(
     copies = crowded.select(*_LINE).join(originals, _LINE, "left_anti")
     settled = _verified(_likely_matches(originals, least), lines, least)
 
-    flagged = originals.join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+    flagged = materialize(originals.join(settled.withColumn("settled", F.lit(True)), _LINE, "left"))
     distinct = prefilter(profiles, anchors, ["anchor"], "left_anti").unionByName(flagged, allowMissingColumns=True)
-    found = _verified(_candidates(distinct, least), lines, least)
-    return _without(docs, copies.union(settled).union(found), key, text)
+    parts = [materialize(_candidates(distinct, least, part)) for part in range(JOIN_PARTS)]
+    found = _verified(reduce(lambda some, more: some.union(more), parts).distinct(), lines, least)
+    mark = _mark(F.col("number"), F.col("digest"))
+    return copies.union(settled).union(found).groupBy("doc").agg(F.collect_set(mark).alias("marks"))
+
+
+def _mark(number: Column, digest: Column) -> Column:
+    return F.shiftleft(number.cast("long"), 32) + F.shiftrightunsigned(digest, 32)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -63,7 +79,7 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _frequency_levels(docs: DataFrame, text: str) -> Column:
-    """An array with the logarithm of each cell's count of words over all texts, shifted to an integer's top bits.
+    """An array with the logarithm of each cell's count of words over all texts.
 
     A rare word that shares a cell with a common one is taken for common, and words are only parted at spaces and line
     ends here. Either costs candidates, never a match: any order will do as long as all lines use the same.
@@ -75,7 +91,7 @@ def _frequency_levels(docs: DataFrame, text: str) -> Column:
     with setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)):
         counts = materialize(cells.groupBy("cell").count())
     counts = every_cell.toDF("cell").join(counts, "cell", "left").fillna(1)
-    level = F.shiftleft((2 * F.log2("count")).cast("int"), 24)
+    level = (2 * F.log2("count")).cast("byte")
     return counts.agg(F.sort_array(F.collect_list(F.struct("cell", level.alias("level"))))["level"]).scalar()
 
 
@@ -98,17 +114,17 @@ def _profiles(lines: DataFrame, levels: Column, least: Fraction) -> DataFrame:
 
     def token(word_hash: Column) -> Column:
         level = F.zeroifnull(F.get("levels", word_hash.bitwiseAND(RARITY_CELLS - 1)))
-        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        return F.shiftleft(level, 24).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     hashes = F.transform(F.array_distinct(words_of(F.col("line"))), lambda word: F.hash(word))
     ordered = lines.withColumn("levels", levels).withColumn("tokens", F.sort_array(F.transform(hashes, token)))
     tokens, size = F.col("tokens"), F.size("tokens")
-    prefix_length = _share_of(size, 1 - least) + _hits_needed(size, least)
+    prefix_length = _share_of(size, 1 - least) + 1
     next_hashes = F.transform(F.slice(tokens, prefix_length, prefix_length + 2), lambda one: F.shiftleft(one, 8))
     half = F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)
     return ordered.select(
         *_LINE,
-        size.alias("size"),
+        size.cast("long").alias("size"),
         _parity_bits(tokens).alias("bits"),
         F.when(size > 64, _parity_bits(half)).alias("more_bits"),
         F.xxhash64(F.slice(F.sort_array(next_hashes), 1, 2)).alias("anchor"),
@@ -120,65 +136,62 @@ def _share_of(size: Column, share: Fraction) -> Column:
     return (size.cast("long") * share.numerator / share.denominator).cast("int")
 
 
-def _hits_needed(size: Column, least: Fraction) -> Column:
-    """How many prefix tokens a match must share. Lines too long for the bitmap to tell much get a longer prefix."""
-    return _share_of(size, least / 100) + 1
-
-
-def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:
-    """Whether two sets that have `sizes` words between them, `overlap` of them in common, are similar enough."""
-    return overlap.cast("long") * (least.denominator + least.numerator) >= sizes.cast("long") * least.numerator
-
-
-def _sketches_allow_match(least: Fraction) -> Column:
-    """The length filter and the bitmap filter, for `one` line and an `other`."""
-    size, other_size = F.col("one.size"), F.col("other.size")
-    changed, in_half = (F.zeroifnull(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in _SKETCH[1:])
+def _overlap_bound(one: Column, other: Column) -> Column:
+    """The most words that two lines can share, by their lengths and their bitmaps."""
+    changed, in_half = (F.zeroifnull(one[name].bitwiseXOR(other[name])) for name in ("bits", "more_bits"))
     # Each bit that differs stands for a token that only one of the lines has.
     differences = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
-    overlap = F.least(size, other_size, F.shiftright(size + other_size - differences, 1))
-    return _reaches(overlap, size + other_size, least)
+    return F.least(one["size"], other["size"], F.shiftright(one["size"] + other["size"] - differences, 1))
 
 
-def _pair() -> list[Column]:
-    places = F.struct("one.doc", "one.number"), F.struct("other.doc", "other.number")
-    return [F.greatest(*places).alias("later"), F.least(*places).alias("earlier")]
+def _likely_matches(lines: DataFrame, least: Fraction) -> DataFrame:
+    """Each line paired with the most promising of the few before it that have its anchor. Large crowds are split."""
+    crowds = materialize(lines.groupBy("anchor").count().where(F.col("count") > 1))
+    crowd = Window.partitionBy("anchor", F.pmod("digest", F.ceil(F.col("count") / _CROWD_PART))).orderBy(*_PLACE)
+    one, place = F.struct(*_SKETCH), F.struct(*_PLACE)
+    before = F.collect_list(F.struct(*_SKETCH, place.alias("place"))).over(crowd.rowsBetween(-_NEIGHBOURS, -1))
 
+    def promise(other: Column) -> Column:
+        overlap = _overlap_bound(one, other)
+        bound = overlap / (one["size"] + other["size"] - overlap)
+        return F.struct(bound.alias("bound"), other["place"].alias("earlier"))
 
-def _likely_matches(lines: DataFrame, least: Fraction) -> DataFrame:
-    """Each line paired with the first one that has its anchor."""
-    leaders = materialize(earliest(lines.drop("prefix"), ["anchor"], _PLACE))
-    joined = lines.alias("one").join(leaders.alias("other"), "anchor")
-    return joined.where(_OTHER_IS_EARLIER).where(_sketches_allow_match(least)).select(*_pair())
+    tries = F.when(F.col("count") > _NEIGHBOURS, 3).otherwise(1)
+    best = F.slice(F.sort_array(F.transform("before", promise), asc=False), 1, tries)
+    paired = lines.join(crowds, "anchor").withColumn("before", before).select(place.alias("later"), F.inline(best))
+    return paired.where(F.col("bound") >= float(least)).where("earlier < later")
 
 
-def _candidates(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs that share enough prefix tokens and pass all filters.
+def _candidates(lines: DataFrame, least: Fraction, part: int) -> DataFrame:
+    """The pairs that pass all filters, and whose first common token lies in both prefixes and in this `part`.
 
-    A match passes the positional filter at its first common tokens, as all others follow those. In the shorter line
-    they lie further to the front, so a line is indexed by a shorter prefix, and looks for lines no longer than itself.
+    A match passes the positional filter at its first common token, as all others follow that one. In the shorter line
+    it lies further to the front, so a line is indexed by a shorter prefix, and looks for lines no longer than itself.
     A settled line needs no further match; it is indexed by its whole prefix and only waits to be found.
     """
-    settled, size = F.col("settled").isNotNull(), F.col("size")
-    index_prefix = F.slice("prefix", 1, _share_of(size, (1 - least) / (1 + least)) + _hits_needed(size, least))
-
-    def postings(rows: DataFrame, tokens: Column) -> DataFrame:
-        placed = rows.select(*_PLACE, *_SKETCH, "settled", F.posexplode(tokens).alias("position", "token"))
-        return placed.withColumn("room", size - F.col("position") + _hits_needed(size, least) - 1)
+    settled, size, position = F.col("settled").isNotNull(), F.col("size"), F.col("position")
+    postings = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    postings = postings.where(F.col("token") % JOIN_PARTS == part).withColumn("previous", F.get("prefix", position - 1))
+    probes = postings.where(~settled).alias("one")
+    index = postings.where(settled | (position <= _share_of(size, (1 - least) / (1 + least)))).alias("other")
+    is_earlier = "other.doc < one.doc OR other.doc = one.doc AND other.number < one.number"
+    remaining = F.expr("least(one.size - one.position, other.size - other.position)")
+    sizes = F.expr("one.size + other.size")
+
+    def of_both(names: list[str]) -> list[Column]:
+        return [F.struct(*(f"{side}.{name}" for name in names)) for side in ("one", "other")]
 
-    probes = postings(lines.where(~settled), F.col("prefix")).alias("one")
-    index = postings(lines, F.when(settled, F.col("prefix")).otherwise(index_prefix)).alias("other")
     return (
         probes.join(index, "token")
-        .where(_reaches(F.least("one.room", "other.room"), F.col("one.size") + F.col("other.size"), least))
-        .where(_sketches_allow_match(least))
-        .where(f"if(other.settled OR other.size = one.size, {_OTHER_IS_EARLIER}, other.size < one.size)")
-        .groupBy(*_pair(), _hits_needed(F.least("one.size", "other.size"), least).alias("needed"))
-        .count()
-        .where(F.col("count") >= F.col("needed"))
+        .where(f"if(other.settled OR other.size = one.size, {is_earlier}, other.size < one.size)")
+        .where(is_similar(remaining, sizes, least))
+        .where(is_similar(_overlap_bound(*of_both(_SKETCH)), sizes, least))
+        .where("(one.previous = other.previous) IS NOT TRUE")
+        .select(F.greatest(*of_both(_PLACE)).alias("later"), F.least(*of_both(_PLACE)).alias("earlier"))
     )
 
 
+@keeps_only_result
 def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     """The `later` lines of those `pairs` whose words do match."""
     pairs = materialize(pairs.select("later", "earlier"))
@@ -187,21 +200,19 @@ def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     both = pairs.join(fetched, "later").join(fetched.selectExpr("later AS earlier", "line AS earlier_line"), "earlier")
 
     def match(sets: Column) -> Column:
-        return _reaches(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]), least)
+        overlap, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
+        return is_similar(overlap.cast("long"), sizes.cast("long"), least)
 
     word_sets = F.array(*(F.array_distinct(words_of(F.col(name))) for name in ("line", "earlier_line")))
-    return materialize(both.where(let(word_sets, match)).select("later.*", "digest").distinct())
+    return both.where(let(word_sets, match)).select("later.*", "digest").distinct()
 
 
-def _without(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFrame:
-    """Rebuild each text without its `removed` lines, in time linear in its length."""
+def _without(docs: DataFrame, marks: DataFrame, key: str, text: str) -> DataFrame:
+    """Rebuild each text without the lines in `marks`, in time linear in its length."""
     name = spare_name(docs, "marks")
 
-    def mark(number: Column, digest: Column) -> Column:
-        return F.shiftleft(number.cast("long"), 32) + F.shiftrightunsigned(digest, 32)
-
     def rebuilt(lines: Column) -> Column:
-        staying = F.array_except(F.transform(lines, lambda line, number: mark(number, F.xxhash64(line))), name)
+        staying = F.array_except(F.transform(lines, lambda line, number: _mark(number, F.xxhash64(line))), name)
         picked = F.transform(staying, lambda own: lines[F.shiftright(own, 32).cast("int")])
         return let(
             F.when(F.col(name).isNull(), lines).otherwise(picked),
@@ -212,7 +223,6 @@ def _without(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFr
             ),
         )
 
-    marks = materialize(removed.groupBy("doc").agg(F.collect_set(mark(F.col("number"), F.col("digest"))).alias(name)))
     keyed = docs.where(F.col(key).isNotNull()).join(marks.toDF(key, name), key, "left")
     everything = docs.where(F.col(key).isNull()).unionByName(keyed, allowMissingColumns=True)
     return with_fields(everything, let(F.split(text, "\n"), rebuilt)).drop(name)
