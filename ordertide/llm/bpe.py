@@ -10,7 +10,7 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import spare_name, unpack
@@ -22,6 +22,7 @@ MAX_VOCABULARY_BYTES = 2**26
 CACHED_PIECES = 2**18
 
 _ID = np.dtype("<i4")
+_TOKENS = "token_ids: array<int>, token_offsets: array<int>"
 
 
 class Vocabulary:
@@ -100,11 +101,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     There are no special tokens; their spellings are ordinary text. A null or empty text has no tokens. Rows are
     encoded one by one, whatever their length, without a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    result_type = "struct<token_ids: array<int>, token_offsets: array<int>>"
-    tokens = map_texts(docs.sparkSession, text, lambda texts: shared.value.encode(texts), result_type)
-    name = spare_name(docs, "tokens")
-    return unpack(docs.withColumn(name, tokens), name)
+    return _with_results(docs, vocabulary, text, Vocabulary.encode, _TOKENS)
+
+
+def round_trip_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode_texts` and `decode_tokens` in one pass through one Python worker.
+
+    Also adds `packed_ids`: the ids as little-endian 32-bit integers, in which form training jobs map them into memory.
+    """
+    return _with_results(docs, vocabulary, text, _round_trip, f"{_TOKENS}, packed_ids: binary, decoded: binary")
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -117,28 +122,25 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        return _in_slices(shared.value.decode, lists)
+        parts = bounded_slices(_lengths(lists) * _ID.itemsize)
+        return pa.concat_arrays([shared.value.decode(lists[part]) for part in parts])
 
     return docs.withColumn("decoded", decoded(ids))
 
 
-def packed_ids(spark: SparkSession, ids: Column) -> Column:
-    """`ids` as little-endian 32-bit integers, the form in which training jobs map them into memory."""
-    prepare_workers(spark)
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return _in_slices(_pack_lists, lists)
-
-    return packed(ids)
-
-
-def _pack_lists(lists: pa.ListArray) -> pa.Array:
-    return _join_like(lists, lists.flatten().view(pa.binary(_ID.itemsize)).cast(pa.binary()))
+def _with_results(
+    docs: DataFrame, vocabulary: Vocabulary, text: str, work: Callable[[Vocabulary, pa.Array], pa.Array], fields: str
+) -> DataFrame:
+    shared, name = docs.sparkSession.sparkContext.broadcast(vocabulary), spare_name(docs, "tokens")
+    results = map_texts(docs.sparkSession, text, lambda texts: work(shared.value, texts), f"struct<{fields}>")
+    return unpack(docs.withColumn(name, results), name)
 
 
-def _in_slices(work: Callable[[pa.ListArray], pa.Array], lists: pa.ListArray) -> pa.Array:
-    return pa.concat_arrays([work(lists[part]) for part in bounded_slices(_lengths(lists) * _ID.itemsize)])
+def _round_trip(vocabulary: Vocabulary, texts: pa.Array) -> pa.StructArray:
+    ids, offsets = vocabulary.encode(texts).flatten()
+    packed = _join_like(ids, ids.flatten().view(pa.binary(_ID.itemsize)).cast(pa.binary()))
+    names = ["token_ids", "token_offsets", "packed_ids", "decoded"]
+    return pa.StructArray.from_arrays([ids, offsets, packed, vocabulary.decode(ids)], names)
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:

@@ -44,12 +44,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    return bpe.round_trip_texts(read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(spark, F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

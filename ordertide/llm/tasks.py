@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import ordertide
 from ordertide.session import scratch_folder
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
@@ -29,7 +29,7 @@ def prepare_workers(spark: SparkSession) -> None:
     Unless the session sets their size, Arrow batches are also made small: a worker holds several copies of one.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(ordertide.__file__).parent
@@ -74,6 +74,8 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts):
                 yield work(texts[part])
+        # The worker lives on, and would keep its peak of memory while other stages run.
+        pa.default_memory_pool().release_unused()
 
     return over_texts(valid_text(text))
 
