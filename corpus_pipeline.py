@@ -2,12 +2,16 @@
 
 Each stage is a function `(spark, docs, sf_dir) -> DataFrame`. Its result is written as Parquet under
 `spark.checkpoint.dir` and read back as the next one's `docs`, so a lost executor never costs an earlier stage.
+
+Every stage reads whole texts, drops columns other than a document's own, and turns an empty table into an empty one.
+A null text counts as empty, null is a source like any other, and rows with a null id are never taken for
+duplicates. Ties go to the lower id. Repeated rows share their fate until the third stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.bpe import decode_tokens, encode_texts
+from ordertide.llm.bpe import round_trip_texts
 from ordertide.llm.jaccard_join import drop_near_duplicates
 from ordertide.llm.language import identify_language, train_language_model
 from ordertide.llm.line_dedup import remove_repeated_lines
@@ -44,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
-    vocabulary = read_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return round_trip_texts(docs, read_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
