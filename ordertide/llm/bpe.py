@@ -20,6 +20,7 @@ from ordertide.llm.tasks import bounded_slices, list_array, map_texts, offsets_o
 # The vocabulary is broadcast, so its file may be no larger than this.
 MAX_VOCABULARY_BYTES = 2**26
 CACHED_PIECES = 2**18
+LONGEST_CACHED_PIECE = 64
 
 _ID = np.dtype("<i4")
 _TOKENS = "token_ids: array<int>, token_offsets: array<int>"
@@ -35,7 +36,7 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         # The cache doesn't refer back to this object, so it is freed together with it.
-        self._packed_ids = lru_cache(CACHED_PIECES)(partial(_packed_piece, self.ranks))
+        self._cached = lru_cache(CACHED_PIECES)(partial(_packed_piece, self.ranks))
 
     @classmethod
     def read(cls, path: str | Path) -> "Vocabulary":
@@ -63,6 +64,9 @@ class Vocabulary:
         columns = [list_array(ids, counts), list_array(offsets.astype(np.int32), counts)]
         return pa.StructArray.from_arrays(columns, ["token_ids", "token_offsets"])
 
+    def _packed_ids(self, piece: bytes) -> bytes:
+        return self._cached(piece) if len(piece) <= LONGEST_CACHED_PIECE else _packed_piece(self.ranks, piece)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
@@ -100,6 +104,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
     There are no special tokens; their spellings are ordinary text. A null or empty text has no tokens. Rows are
     encoded one by one, whatever their length, without a shuffle.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
     return _with_results(docs, vocabulary, text, Vocabulary.encode, _TOKENS)
 

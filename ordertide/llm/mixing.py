@@ -40,6 +40,8 @@ def plan_mix(
     Null is a source like any other, and a null or empty text has size 0. Rows of a source with equal keys, null
     included, are drawn together: if the budget ends among them, they share its rest by size, rounded down.
     Only keys and sizes are sorted. The texts receive one cut per source.
+
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     # A struct stands for the source, so that null joins like any other value.
     origin = F.struct(F.col(source).isNull().alias("is_null"), F.col(source).cast("string").alias("name"))

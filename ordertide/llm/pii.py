@@ -214,6 +214,8 @@ def find_personal_data(
     Positions count code points from 0, the end excluded. Spans are ordered by start, then as `recognizers` lists
     their kinds. Kinds may overlap, but a span of a further kind is left out if it lies within an earlier one. A null
     or empty text has no spans. Rows are judged one by one, without a shuffle, in time linear in the text's length.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

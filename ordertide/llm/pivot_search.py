@@ -111,7 +111,8 @@ def search_top_k(
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` highest inner products, or all if fewer.
 
     Ties go to the smaller `vec_id`. With `skip_own`, the vector with the query's own key is no candidate. Queries are
-    subject to the same rules as indexed rows. They travel in blocks, so there may be any number of them.
+    subject to the same rules as indexed rows. They travel in blocks, so there may be any number of them. Other
+    columns are ignored, and an empty index or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -70,6 +70,8 @@ def judge_quality(
 
     A document fails the base rules if it has under `min_words` words, as a null or empty one has, or if more than
     `max_repeat_percent` of them are repeated. It is then never kept. Rows are judged one by one, without a shuffle.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)

@@ -119,6 +119,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", th
 
     The default takes a miss for about twice as bad as a false alarm. Every word of the text counts, however long it
     is. A text that is null or has no letters scores 0 throughout.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     fields = ", ".join(f"`{category}`: double" for category in chain.links)
@@ -161,7 +163,7 @@ def _fit(bags: _Bags, inputs: np.ndarray, truth: np.ndarray, rows: np.ndarray) -
     harmless words doesn't cancel the others.
     """
     if not (rows & truth).any():
-        return Link(bags.vocabulary[:0], np.zeros(0), np.eye(inputs.shape[1])[0] * -np.log(rows.sum() + 100))
+        return Link(pa.array([], pa.int64()), np.zeros(0), np.eye(inputs.shape[1])[0] * -np.log(rows.sum() + 100))
     vocabulary, log_odds = _telling_words(bags, truth, rows)
     texts, words = bags.occurrences(vocabulary)
     size = len(vocabulary)

@@ -79,6 +79,8 @@ def judge_urls(
     `rules` maps texts like `example.org/en/` to verdicts. A rule fits its host and all subdomains if the URL's path
     starts with the rule's. The longest one that fits decides, and of equally long ones the last by name. Where none
     fits, `rule` is null and the URL is blocked if it scores `threshold` or more. A null URL counts as empty.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError(f"Each rule must read host/path and map to {ALLOW} or {BLOCK}")
