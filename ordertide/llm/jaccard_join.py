@@ -75,7 +75,7 @@ def link_near_duplicates(
     shingles are compared by 64-bit hashes. A text that is null or has no word links to nothing.
 
     Rows with a null key are left out. Rows that share a key are one document, whose text is the one with the
-    greatest hash. Other columns are ignored.
+    greatest hash. Texts of any length count whole. Other columns are ignored, and an empty table gives no rows.
     """
     least = similarity_threshold(threshold)
     texts = docs.select(F.col(key).cast("long").alias("id"), valid_text(text).alias("text")).dropna(subset="id")
@@ -114,16 +114,17 @@ def drop_near_duplicates(
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:
-    """Per id: its number of `rows`, the `version` that counts, and that set's `size`, `digest` and `least` hash."""
+    """Per id: its number of `rows`, the `version` that counts, and its set's `size`, `digest` and end hashes."""
 
     def summaries(batch: pa.Array) -> pa.Array:
         shingles, sizes = shingle_sets(batch, width)
         sets = np.split(shingles.view(np.int64), offsets_of(sizes)[1:-1])
         digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-        least = pa.array([own[0] if len(own) else 0 for own in sets], pa.int64())
-        return pa.StructArray.from_arrays([sizes, digests, least], ["size", "digest", "least"])
+        ends = [pa.array([own[end] if len(own) else 0 for own in sets], pa.int64()) for end in (0, -1)]
+        return pa.StructArray.from_arrays([sizes, digests, *ends], ["size", "digest", "low", "high"])
 
-    summary = map_texts(texts.sparkSession, "text", summaries, "struct<size: long, digest: binary, least: long>")
+    fields = "size: long, digest: binary, low: long, high: long"
+    summary = map_texts(texts.sparkSession, "text", summaries, f"struct<{fields}>")
     versions = texts.select("id", F.struct("version", summary.alias("set")).alias("chosen"))
     chosen = versions.groupBy("id").agg(F.max("chosen").alias("chosen"), F.count("*").alias("rows"))
     return chosen.select("id", "rows", "chosen.version", "chosen.set.*")
@@ -131,7 +132,7 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
 
 def _distinct_sets(documents: DataFrame) -> DataFrame:
     """The first document with each non-empty set, and the number of `copies` of that set."""
-    first = F.min(F.struct("id", "rows", "version", "size", "least")).alias("first")
+    first = F.min(F.struct("id", "rows", "version", "size", "low", "high")).alias("first")
     counted = documents.where(F.col("size") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
     return counted.select("digest", "copies", "first.*")
 
@@ -147,11 +148,17 @@ def _sets_with_overlap(
 
 
 def _build_groups(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The matrix by rows. Sets are grouped by their least hash, which similar ones tend to share; crowds are split."""
+    """The matrix by rows.
+
+    Similar sets tend to share their lowest hash, and are grouped by it. A crowd, as a common phrase can cause, is
+    split by the highest hash, which still keeps similar sets together. What is still too large is split by id.
+    """
     load = F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_SHINGLES)
-    crowds = sets.groupBy("least").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    group = F.xxhash64("least", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
-    placed = lookup(sets, crowds, ["least"]).select("id", "version", "copies", group.alias("group"))
+    placed = sets.withColumn("group", F.col("low"))
+    for splitter in ("high", "id"):
+        crowds = placed.groupBy("group").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+        part = F.pmod(F.xxhash64(splitter), F.coalesce("parts", F.lit(1)))
+        placed = lookup(placed, crowds, ["group"]).withColumn("group", F.xxhash64("group", part)).drop("parts")
 
     def build(rows: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(rows["text"].combine_chunks(), width)
@@ -161,7 +168,7 @@ def _build_groups(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         return pa.table({"group": rows["group"][:1]} | lists)
 
     members = texts.dropDuplicates(["id", "version"]).join(placed, ["id", "version"])
-    return members.groupBy("group").applyInArrow(build, _GROUP)
+    return members.select("group", "id", "copies", "text").groupBy("group").applyInArrow(build, _GROUP)
 
 
 def _groups_to_compare(groups: DataFrame, least: Fraction) -> DataFrame:
