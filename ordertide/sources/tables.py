@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ordertide.operators.merge import latest
-from ordertide.operators.skew import estimated_bytes, fits_broadcast, prefilter
+from ordertide.operators.skew import estimated_bytes, fits_broadcast, input_bytes, prefilter
 from ordertide.schemas import LONG
 from ordertide.session import materialize
 from ordertide.sources.files import ConcurrentWriteError, Folder, Journal
@@ -34,6 +34,8 @@ BUCKET_BYTES = "spark.ordertide.bucketBytes"
 _DEFAULT_BUCKET_BYTES = str(2**28)
 _MAX_BUCKETS = 2**14
 _BUCKET = "key_bucket"
+# Spark's estimate for a source of unknown size lies above this.
+_UNKNOWN_BYTES = 2**56
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +55,7 @@ class Version:
     schema: dict
     snapshot: str | None = None
     increments: list[str] = field(default_factory=list)
+    snapshot_bytes: int = 0
     buckets: int = 1
     replaced_at: int = 1
     claimed: int = 0
@@ -132,7 +135,9 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **properties) -> None:
         if not self.has_batch(batch):
-            contents = {"snapshot": self._write("snapshot", rows), "buckets": 1, "increments": [], "claimed": 0}
+            size = min(estimated_bytes(rows), input_bytes(rows))
+            snapshot = self._write_snapshot(self.version(), rows, size if size < _UNKNOWN_BYTES else 0)
+            contents = snapshot | {"increments": [], "claimed": 0}
             self._commit(
                 lambda old: old.but(**contents, replaced_at=old.number + 1, properties=old.properties | properties),
                 batch,
@@ -149,7 +154,8 @@ class Table:
     def compact(self, arrange: Step = lambda rows: rows) -> None:
         """Fold the increments into a new snapshot. Rows stay the same, and writes made meanwhile are kept."""
         folded = self._commit(lambda old: old.but(claimed=len(old.increments)))
-        snapshot = self._write_snapshot(folded, arrange(self._rows(folded)), self._size(folded.folders))
+        size = folded.snapshot_bytes + self._size(folded.increments)
+        snapshot = self._write_snapshot(folded, arrange(self._rows(folded)), size)
 
         def swap(current: Version) -> Version:
             if current.folders[: len(folded.folders)] != folded.folders:
@@ -197,7 +203,7 @@ class Table:
             return self.spark.range(0).select().to(schema.toNullable())
         return self.spark.read.schema(schema).parquet(*map(self._folder.locate, folders))
 
-    def _write(self, kind: str, rows: DataFrame, write_number: int | None = None) -> str:
+    def _write(self, kind: str, rows: DataFrame, write_number: int) -> str:
         folder = f"{kind}-{uuid4().hex}"
         numbered = self._conformed(self.version(), rows).withColumn(WRITE_NUMBER, F.lit(write_number).cast(LONG))
         numbered.write.parquet(self._folder.locate(folder))
@@ -210,7 +216,7 @@ class Table:
         """Store `rows`, of about `size` bytes, and return the fields of a version that has them as its snapshot."""
         folder = f"snapshot-{uuid4().hex}"
         self._conformed(version, rows).write.parquet(self._folder.locate(folder))
-        return {"snapshot": folder}
+        return {"snapshot": folder, "snapshot_bytes": self._size([folder])}
 
     def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> Version:
         """Apply `change` to the current version; if another job commits first, apply it to that one's."""
@@ -307,12 +313,12 @@ class KeyedTable(Table):
         else:
             writer = (rows.sortWithinPartitions(*self.layout) if self.layout else rows).write
         writer.parquet(self._folder.locate(folder))
-        return {"snapshot": folder, "buckets": buckets}
+        return {"snapshot": folder, "snapshot_bytes": self._size([folder]), "buckets": buckets}
 
     def _tidy(self) -> None:
         version = self.version()
         pending = self._size(version.increments)
-        if pending > self._bucket_bytes() and len(version.folders) > 1 and 5 * pending > self._size(version.folders):
+        if len(version.folders) > 1 and pending > max(self._bucket_bytes(), version.snapshot_bytes / 4):
             # If another compaction finishes first, it has done the job.
             with suppress(ConcurrentWriteError):
                 self.compact()
