@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ordertide.llm.frames import with_fields
 from ordertide.llm.tasks import list_array, map_texts, offsets_of
 from ordertide.llm.words import code_points, distinct_terms, words_of
+from ordertide.operators.skew import lookup
+from ordertide.session import materialize
 
 UNDETERMINED = "und"
 BUCKETS = 2**17
@@ -98,12 +100,12 @@ def train_language_model(
     excerpt = F.slice(words, F.pmod("key", F.size(words)) + 1, F.pmod(F.xxhash64("key"), _LONGEST_EXCERPT) + 1)
     texts = sample.select("lang", "rank", F.posexplode(F.array("text", F.array_join(excerpt, " "))))
     bag = map_texts(docs.sparkSession, "col", _bags, "struct<buckets: array<int>, counts: array<int>>")
-    table = texts.select("lang", "rank", "pos", bag.alias("bag")).toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("rank", "lang", "pos")]).flatten()
+    table = texts.select("rank", "lang", "pos", bag.alias("bag")).toArrow().flatten()
+    rows = sorted(zip(*(column.to_numpy() for column in table.columns)), key=lambda row: row[:3])
 
     languages = sorted(table["lang"].unique().to_pylist()) or [UNDETERMINED]
     fitting, calibration = [], []
-    for lang, rank, position, buckets, counts in zip(*(column.to_numpy() for column in table.columns)):
+    for rank, lang, position, buckets, counts in rows:
         if total := int(counts.sum()):
             example = _Example(buckets, (counts / total).astype(np.float32), total, languages.index(lang), position > 0)
             (fitting if rank % _CALIBRATION_SHARE else calibration).append(example)
@@ -116,6 +118,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     The whole text counts, each distinct word once, so that repetition is no evidence. A text is rejected if the model
     is unsure or has seen too few of its subwords, as with an unknown script; `lang_pred` is then still the best
     guess, the first by name in a tie. A text that is null or has no letter gets `und` and 0, and is rejected.
+
+    Repeated rows get equal results, an empty table stays empty, and a column named like an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result_type = "struct<lang_pred: string, lang_score: double, lang_rejected: boolean>"
@@ -126,7 +130,11 @@ def _sample(docs: DataFrame, per_language: int, max_documents: int) -> DataFrame
     """Distinct texts with a `rank` within their `lang`. They are chosen by hash, so that no other text is shuffled."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    ranked = usable.select("lang", "key").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    keys = materialize(usable.select("lang", "key").distinct())
+    # Hashes are even, so a language's lowest lie below a bound that its count gives. Only those are ranked.
+    bound = 2.0**64 * (2 * per_language + 50) / F.col("count") - 2.0**63
+    lowest = lookup(keys, keys.groupBy("lang").count(), ["lang"]).where(F.col("key") <= bound).drop("count")
+    ranked = lowest.withColumn("rank", rank).where(F.col("rank") <= per_language)
     chosen = ranked.orderBy("rank", "key", "lang").limit(max_documents)
     return usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
 
