@@ -15,7 +15,7 @@ REPEAT_WINDOW = 5
 def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add these counts over the whole text, all 0 for a null or empty one. Words lie between ASCII white space.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`: the code points in words.
+    - `n_words`, and `word_chars`: the code points in words.
     - `n_symbols`: characters among `#*$%&|<>`. `n_capitals`. `n_non_letters`: other characters in words than letters.
     - `n_lines`: lines that hold a word. `n_dup_lines`: those of them equal to an earlier line.
     - `n_repeat_words`: words within a run of five that occurs twice or more, its first occurrence included.
@@ -25,7 +25,6 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     def statistics(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(whole, F.lit("[#*$%&|<>]")),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
@@ -82,6 +81,8 @@ def judge_quality(
 
 
 def _features() -> dict[str, Column]:
+    """The share of distinct words is left out: it falls with length, so a rule on it rejects very long good texts."""
+
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
@@ -90,7 +91,6 @@ def _features() -> dict[str, Column]:
         "capital_share": ratio("n_capitals", "word_chars"),
         "non_letter_share": ratio("n_non_letters", "word_chars"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),

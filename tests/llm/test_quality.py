@@ -46,6 +46,11 @@ def test_rules_hold_on_unseen_documents(spark, medium_data):
     assert kept_share[0] <= 0.15
 
 
+def test_good_document_far_longer_than_any_example_is_kept(spark, data_root):
+    verdicts = queries.quality_verdicts(spark, str(data_root / "sf0.1"))
+    assert [row["kept"] for row in dicts(verdicts.where("n_words > 20000"))] == [True]
+
+
 def test_covering_finds_conjunctions_and_pruning_ignores_noise():
     chance = np.random.default_rng(0)
     features = {name: chance.random(3_000) for name in ("a", "b", "c", "noise")}
