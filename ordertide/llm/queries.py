@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm import bpe, jaccard_join, language, line_dedup, mixing, pii, pivot_search, quality
+from ordertide.operators.messages import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared among the cores if their files are too small for Spark to split."""
+    return spread(read_table(spark, data_dir, "documents"), ["doc_id"])
+
+
 def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The 50k byte-level vocabulary in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
     return bpe.Vocabulary.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
@@ -33,7 +39,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
         F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
@@ -44,7 +50,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
-    return bpe.round_trip_texts(read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir)).select(
+    return bpe.round_trip_texts(read_documents(spark, data_dir), read_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -54,18 +60,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str, *, width: int = 3, threshold: float = 0.9) -> DataFrame:
     """Per document: its number of shingles, its class of near duplicates, and how many documents it links to."""
-    return jaccard_join.link_near_duplicates(read_table(spark, data_dir, "documents"), width=width, threshold=threshold)
+    return jaccard_join.link_near_duplicates(read_documents(spark, data_dir), width=width, threshold=threshold)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Per document: its text without the lines that nearly repeat an earlier one, and how many those were."""
-    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=threshold)
+    cleaned = line_dedup.remove_repeated_lines(read_documents(spark, data_dir), threshold=threshold)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its statistics, and whether the base rules and the rules learned from the labels keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     rules = quality.learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality.judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "quality_rule")
@@ -82,12 +88,12 @@ def top_inner_products(spark: SparkSession, data_dir: str, *, k: int = 5, query_
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its predicted language. A quarter of the documents is held out of training, to measure by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     identified = language.identify_language(docs, language.train_language_model(docs.where(~held_out)))
     return identified.selectExpr("doc_id", "held_out", "lang_pred", "lang_score AS score", "lang_rejected AS rejected")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words a mix takes in which the sources weigh 5, 2, 1, 5, 2, 1, ..."""
-    planned = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    planned = mixing.plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     return planned.select("doc_id", "size", "source_size", "target", "taken")
