@@ -16,7 +16,7 @@ from ordertide.llm.jaccard_join import drop_near_duplicates
 from ordertide.llm.language import identify_language, train_language_model
 from ordertide.llm.line_dedup import remove_repeated_lines
 from ordertide.llm.mixing import plan_mix, take_mix
-from ordertide.llm.queries import SOURCE_WEIGHTS, read_table, read_vocabulary
+from ordertide.llm.queries import SOURCE_WEIGHTS, read_documents, read_vocabulary
 from ordertide.llm.tasks import valid_text
 from ordertide.llm.words import has_word
 from ordertide.session import scratch_folder, scratch_scope
@@ -69,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents.parquet` in `sf_dir`. A stage's working tables go once its result is written."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         folder = scratch_folder(spark, name).locate()
         with scratch_scope():
