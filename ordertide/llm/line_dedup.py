@@ -24,7 +24,7 @@ RARITY_CELLS = 2**RARITY_BITS
 # Tokens are joined in so many parts, one after the other, which divides the shuffle files held at any time.
 JOIN_PARTS = 2
 
-_CROWD_PART = 1_024
+_CROWD_PART = 128
 _NEIGHBOURS = 16
 
 _PLACE = ["doc", "number"]
@@ -43,7 +43,9 @@ def remove_repeated_lines(
     itself. No match is missed. Lines without a word always stay.
 
     A null text stays null and has no lines. Rows with a null key take no part and stay as they are. Of lines with the
-    same key and number neither is earlier, so repeated rows all get the same result.
+    same key and number neither is earlier, so repeated rows all get the same result. Texts of any length count whole.
+
+    An empty table stays empty, and a column named like an added one is replaced.
     """
     return _without(docs, _repeated_lines(docs, key, text, similarity_threshold(threshold)), key, text)
 
