@@ -11,7 +11,7 @@ from ordertide.plans.exports import update_status_totals
 from ordertide.plans.load import OrderLoad
 from ordertide.sources.commits import ConsumerGroup
 from ordertide.sources.tables import Batch, Table
-from ordertide.streaming.progress import Handler, LogReader, follow
+from ordertide.streaming.progress import Handler, LogReader
 
 
 def stream_orders(records: DataFrame, load: OrderLoad, state: str, every: str | None = None) -> StreamingQuery:
@@ -47,9 +47,9 @@ def stream_orders_with_totals(
 ) -> StreamingQuery:
     """Load into a Parquet warehouse, and bring its `totals` per status and tier up to date after each batch."""
 
-    def handle(batch_records: DataFrame, batch: Batch) -> None:
+    def handle(batch_records: DataFrame, batch: Batch | None) -> None:
         load.apply(batch_records, batch)
         update_status_totals(totals, load.warehouse)
 
     update_status_totals(totals, load.warehouse)
-    return follow(records, state, handle, every)
+    return LogReader(records, state).follow(handle, every)
