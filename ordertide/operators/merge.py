@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.skew import prefilter
+from ordertide.session import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -23,6 +26,21 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Order, *aggregates: Colu
     return _pick(rows, keys, [F.max_by(F.struct(*values), F.struct(*order))], aggregates)
 
 
+def latest_of_mostly_unique(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """`latest` for stored `rows` in which few keys repeat. Of the other rows, only a hash of the key is shuffled.
+
+    A key that merely hashes like a repeated one is reduced with those, which leaves its row as it is.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return rows
+    contested, single = (
+        prefilter(hashed, repeated, ["_key_hash"], how).drop("_key_hash") for how in ("left_semi", "left_anti")
+    )
+    return single.unionByName(materialize(latest(contested, keys, order)))
+
+
 def net_upserts(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,6 @@
 """Importing change events and collection exports in the store's own JSON, for capture and load to read."""
 
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from ordertide.domain import CUSTOMERS, ORDERS
 from ordertide.functions import json
 from ordertide.functions.expressions import first_that_holds
 from ordertide.functions.wrappers import unwrapped, wrapped_time
-from ordertide.operators.merge import latest
+from ordertide.operators.merge import latest_of_mostly_unique
 from ordertide.operators.ordered import number_rows
 from ordertide.schemas import CHANGE, CUSTOMER_DOCUMENT, ORDER_DOCUMENT, TEXT, TIME, struct_of
-from ordertide.session import materialize, scratch_scope
+from ordertide.session import materialize, scratch_scope, setting
 from ordertide.sources.collections import documents_from_json, open_collection
 from ordertide.sources.feed import change_columns
 from ordertide.sources.files import Folder
@@ -21,6 +21,7 @@ from ordertide.sources.tables import KeyedTable
 
 FEED = "feed"
 DOCUMENT_SHAPES = {ORDERS: ORDER_DOCUMENT, CUSTOMERS: CUSTOMER_DOCUMENT}
+SOURCES = (FEED, *DOCUMENT_SHAPES)
 
 IMPORTED_LINE = struct_of(
     source=TEXT,
@@ -39,6 +40,26 @@ REJECTED_LINE = struct_of(source=TEXT, line=TEXT, reason=TEXT)
 _CHANGE_WITH_TOKEN = StructType([*CHANGE, StructField("token", TEXT)])
 
 
+class ImportedLines:
+    """A keyed table for each source. Sources share no key, so their lines are never merged or compacted together."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._tables = {
+            source: KeyedTable(spark, f"{location}/{source}", ["line_key"]).create(IMPORTED_LINE) for source in SOURCES
+        }
+        # Older import folders have one table for all sources, whose lines are taken over once.
+        combined = KeyedTable(spark, location, ["source", "line_key"])
+        for source, table in self._tables.items():
+            if combined.exists() and table.is_unwritten():
+                table.replace(combined.read().where(F.col("source") == source))
+
+    def append(self, source: str, lines: DataFrame) -> None:
+        self._tables[source].append(lines)
+
+    def read(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (table.read() for table in self._tables.values()))
+
+
 class StoreImport:
     """A folder with the `feed`, the `orders` and `customers` collections, and what became of each imported line.
 
@@ -48,25 +69,26 @@ class StoreImport:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._location = spark, location
-        self.lines = KeyedTable(spark, f"{location}/lines", ["source", "line_key"]).create(IMPORTED_LINE)
+        self.lines = ImportedLines(spark, f"{location}/lines")
         self.rejects = KeyedTable(spark, f"{location}/rejects", ["source", "line"]).create(REJECTED_LINE)
 
     def add(self, source: str, files: str) -> None:
         """Import the JSON lines in `files`. `source` is FEED or the name of a collection."""
-        if source not in (FEED, *DOCUMENT_SHAPES):
+        if source not in SOURCES:
             raise ValueError(f"Unknown source {source!r}")
-        with scratch_scope():
+        # Nearly all that is written here is JSON text, which zstd packs far better than Spark's default codec.
+        with scratch_scope(), setting(self._spark, "spark.sql.parquet.compression.codec", "zstd"):
             parsed = materialize(_parse(self._spark.read.text(files), source))
             self.rejects.append(parsed.select(*REJECTED_LINE.names).dropna().distinct())
             good = parsed.where(F.col("reason").isNull()).drop("line")
-            distinct = materialize(latest(good, ["line_key"], ["plain"]))
+            distinct = latest_of_mostly_unique(good, ["line_key"], ["plain"])
             if source == FEED:
                 self._extend_feed(distinct.select(F.col("line_key").alias("token"), "change.*"))
             else:
                 shape = DOCUMENT_SHAPES[source]
                 documents = documents_from_json(distinct.select(F.col("plain").alias("value")), shape)
                 open_collection(self._spark, f"{self._location}/{source}", shape).append(documents)
-            self.lines.append(distinct)
+            self.lines.append(source, distinct.withColumns(_copied_columns(source == FEED)))
 
     def _extend_feed(self, changes: DataFrame) -> None:
         """Append the changes with new tokens, numbered in token order after all that the feed has."""
@@ -79,8 +101,21 @@ class StoreImport:
         numbered.to(_CHANGE_WITH_TOKEN).write.mode("append").parquet(folder.locate())
 
 
+def _copied_columns(is_feed: bool) -> dict[str, Column]:
+    """The columns of IMPORTED_LINE that repeat a parsed value. They are added last, so as not to be staged twice."""
+    if not is_feed:
+        return {"document_id": F.col("line_key"), "document": F.col("plain")}
+    return {
+        "document_id": F.col("change.document_key._id"),
+        "operation": F.col("change.operation_type"),
+        "collection": F.col("change.ns.coll"),
+        "wall_time": F.col("change.wall_time"),
+        "document": F.when(F.col("field_count").isNotNull(), F.col("change.full_document")),
+    }
+
+
 def _parse(lines: DataFrame, source: str) -> DataFrame:
-    """The columns of IMPORTED_LINE, the `plain` JSON, a feed's `change`, and a `reason` and the `line` if it is bad."""
+    """IMPORTED_LINE but for its copied columns, the `plain` JSON, a feed's `change`, and a bad `line` and `reason`."""
     rows = lines.where(F.trim("value") != "").withColumn("source", F.lit(source))
     # Each step is a generator, so that later ones use its values instead of parsing again.
     for step in _parsing_steps(source == FEED):
@@ -100,18 +135,10 @@ def _parsing_steps(is_feed: bool) -> list[dict[str, Column]]:
     if is_feed:
         key = F.when(json.value_type(members["_id"]) == "object", json.member_texts(members["_id"])["_data"])
         steps.append({"fields": json.members(wrapped["fullDocument"]), "change": F.struct(*change_columns(members))})
-        own = {
-            "document_id": F.col("change.document_key._id"),
-            "operation": F.col("change.operation_type"),
-            "collection": F.col("change.ns.coll"),
-            "wall_time": F.col("change.wall_time"),
-            "document": F.when(fields.isNotNull(), F.col("change.full_document")),
-        }
-        incomplete = own["operation"].isNull() | own["wall_time"].isNull()
+        incomplete = F.col("change.operation_type").isNull() | F.col("change.wall_time").isNull()
     else:
         key, incomplete = json.value_text(members["_id"]), F.lit(False)
         steps.append({"fields": wrapped})
-        own = {"document_id": key, "document": plain}
     times = {
         name: F.when(json.value_type(fields[name]) == "object", wrapped_time(json.value_text(fields[name])))
         for name in ("created_at", "updated_at")
@@ -120,4 +147,4 @@ def _parsing_steps(is_feed: bool) -> list[dict[str, Column]]:
         bad_json=wrapped.isNull(), bad_wrapper=plain.isNull(), no_key=key.isNull(), incomplete=incomplete
     )
     field_count = F.array_size(F.map_keys(fields))
-    return [*steps, {"line_key": key, **own, **times, "field_count": field_count, "reason": reason}]
+    return [*steps, {"line_key": key, **times, "field_count": field_count, "reason": reason}]

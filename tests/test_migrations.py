@@ -5,11 +5,15 @@ from collections import defaultdict
 from datetime import datetime
 
 from ordertide.cli import main
+from ordertide.operators import merge
 from ordertide.plans.erasure import erase_deleted_customers
-from ordertide.plans.imports import FEED, StoreImport
+from ordertide.plans.imports import FEED, IMPORTED_LINE, StoreImport
 from ordertide.queries import upkeep
 from ordertide.queries.workspace import Workspace
+from ordertide.schemas import ORDER_DOCUMENT
+from ordertide.sources.collections import read_collection
 from ordertide.sources.dataset import Dataset
+from ordertide.sources.tables import KeyedTable
 from ordertide.sources.warehouse import Warehouse
 from tests.one_by_one import Rejected, read_message, read_time
 from tests.support import (
@@ -119,3 +123,58 @@ def test_imported_lines_feed_capture_and_load_and_bad_ones_are_set_aside(spark,
     main(["run", *(f"--{name}={tmp_path / name}" for name in ("feed", "topics", "warehouse", "customers", "state"))])
     loaded = Warehouse(spark, str(tmp_path / "warehouse")).read().select("status", "customer_name", "order_created_at")
     assert bag(loaded) == bag([("delivered", "Imported", created)])
+
+
+def import_lines(spark, folder, source: str, values: list[dict]) -> StoreImport:
+    (folder / "export.json").write_text("\n".join(map(json.dumps, values)))
+    target = StoreImport(spark, str(folder))
+    target.add(source, str(folder / "export.json"))
+    return target
+
+
+def change_event(token: str, operation: str = "insert", **more) -> dict:
+    return {"_id": {"_data": token}, "operationType": operation, "wallTime": {"$date": {"$numberLong": "0"}}, **more}
+
+
+def test_import_neither_rewrites_nor_shuffles_the_lines_of_other_sources(spark, tmp_path, as_if_huge, capsys):
+    import_lines(spark, tmp_path, FEED, [change_event(str(n)) for n in range(500)])
+    for source in ("orders", "customers"):
+        target = import_lines(spark, tmp_path, source, [{"_id": str(n)} for n in range(500)])
+
+    lines = target.lines.read()
+    assert bag(lines.groupBy("source").count()) == bag([(FEED, 500), ("orders", 500), ("customers", 500)])
+    assert not list((tmp_path / "lines").rglob("snapshot-*"))
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_import_reduces_only_the_lines_whose_key_repeats(spark, tmp_path, monkeypatch):
+    reduced, latest = [], merge.latest
+
+    def counting(rows, *arguments):
+        reduced.append(rows.count())
+        return latest(rows, *arguments)
+
+    monkeypatch.setattr(merge, "latest", counting)
+    documents = [{"_id": str(n), "status": "pending"} for n in range(100)]
+    import_lines(spark, tmp_path, "orders", [{"_id": "7", "status": "shipped"}, *documents, documents[3]])
+    events = [change_event(f"{n:03}", fullDocument=None) for n in range(100)]
+    target = import_lines(spark, tmp_path, FEED, [change_event("007", "update", fullDocument={}), *events])
+    assert reduced == [4, 2]
+
+    orders = read_collection(spark, str(tmp_path / "orders"), ORDER_DOCUMENT).select("document_id", "status")
+    assert bag(orders) == bag([(str(n), "shipped" if n == 7 else "pending") for n in range(100)])
+    feed = spark.read.parquet(str(tmp_path / FEED)).select("change_id", "operation_type")
+    assert bag(feed) == bag([(n + 1, "update" if n == 7 else "insert") for n in range(100)])
+    changes = target.lines.read().where(f"source = '{FEED}'").select("line_key", "document")
+    assert bag(changes) == bag([(f"{n:03}", "{}" if n == 7 else None) for n in range(100)])
+
+
+def test_import_keeps_the_lines_of_a_folder_with_one_table_for_all_sources(spark, tmp_path):
+    stored = [("orders", "a", 9), ("orders", "b", 9), ("customers", "a", 9)]
+    combined = KeyedTable(spark, str(tmp_path / "lines"), ["source", "line_key"]).create(IMPORTED_LINE)
+    combined.append(spark.createDataFrame(stored, "source string, line_key string, field_count int"))
+    import_lines(spark, tmp_path, "orders", [{"_id": "a"}])
+
+    lines = StoreImport(spark, str(tmp_path)).lines.read()
+    assert bag(lines.select("source", "line_key", "field_count")) == bag([("orders", "a", 1), *stored[1:]])
